@@ -1,0 +1,26 @@
+"""Helpers for the NumPy kernels that run on Arrow batches inside tasks."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Regroup a task's batches into tables of ``rows`` rows; the last may be shorter."""
+    pending: list[pa.RecordBatch] = []
+    waiting = 0
+    for batch in batches:
+        pending.append(batch)
+        waiting += len(batch)
+        while waiting >= rows:
+            table = pa.Table.from_batches(pending)
+            yield table.slice(0, rows)
+            pending, waiting = table.slice(rows).to_batches(), waiting - rows
+    if waiting:
+        yield pa.Table.from_batches(pending)
+
+
+def column_matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Numeric columns as the rows of a matrix of doubles, with NaN for null."""
+    return np.array([column.to_numpy(zero_copy_only=False) for column in table.columns], dtype=np.float64)
