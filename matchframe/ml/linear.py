@@ -64,8 +64,12 @@ class LinearModel(Model):
 
     coefficients: np.ndarray
 
-    def linear_sql(self, values: Sequence[str] | None = None) -> list[str]:
-        """SQL for the three functions of the unscaled predictors, or of ``values`` in their place."""
+    def linear_sql(self, names: Sequence[str], values: Sequence[str] | None = None) -> str:
+        """SQL that adds the three functions as ``names``, of the unscaled predictors or of ``values`` for them.
+
+        They come out of a one-row generator. Otherwise a later filter on the prediction is rewritten
+        in terms of the predictors, and planning time doubles with each of them.
+        """
         values = values or [f"`{name}`" for name in self.scaler.columns]
         centred = [f"({value} - {double_sql(low)})" for value, low in zip(values, self.scaler.low, strict=True)]
         functions = []
@@ -73,7 +77,7 @@ class LinearModel(Model):
             per_unit = np.array(weights) / self.scaler.span
             terms = [f"{double_sql(weight)} * {value}" for weight, value in zip(per_unit, centred, strict=True)]
             functions.append(" + ".join([double_sql(intercept), *terms]))
-        return functions
+        return f"stack(1, {', '.join(functions)}) AS ({', '.join(names)})"
 
 
 class LogisticModel(LinearModel):
@@ -89,7 +93,7 @@ class LogisticModel(LinearModel):
         shares = [f"exp({logit} - greatest({', '.join(logits)}))" for logit in logits]
         chances = [f"{share} / ({' + '.join(shares)}) AS {name}" for share, name in zip(shares, PROBABILITIES, strict=True)]
         return [
-            ["*", *[f"{sql} AS {logit}" for sql, logit in zip(self.linear_sql(values), logits, strict=True)]],
+            ["*", self.linear_sql(logits, values)],
             [f"* EXCEPT ({', '.join(logits)})", *chances],
             ["*", f"{best_label_sql(*PROBABILITIES)} AS prediction"],
         ]
@@ -104,13 +108,11 @@ class SvmModel(LinearModel):
     """One decision function per pair of labels. Each casts a vote, and the lowest label wins ties."""
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        ballots = {
-            f"_vote_{first}_{second}": f"IF({decision} >= 0, {first}, {second})"
-            for (first, second), decision in zip(LABEL_PAIRS, self.linear_sql(), strict=True)
-        }
+        margins = [f"_margin_{first}_{second}" for first, second in LABEL_PAIRS]
+        ballots = [f"IF(_margin_{first}_{second} >= 0, {first}, {second})" for first, second in LABEL_PAIRS]
         votes = [" + ".join(f"int({ballot} = {label})" for ballot in ballots) for label in LABELS]
-        voted = rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in ballots.items()])
-        return voted.selectExpr("*", f"{best_label_sql(*votes)} AS prediction").drop(*ballots)
+        decided = rows.selectExpr("*", self.linear_sql(margins))
+        return decided.selectExpr(f"* EXCEPT ({', '.join(margins)})", f"{best_label_sql(*votes)} AS prediction")
 
 
 class Score(NamedTuple):
