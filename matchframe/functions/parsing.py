@@ -32,11 +32,6 @@ def empty_as_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def repeats(text: Column, separator: str) -> Column:
-    """Whether the separator occurs more than once, so that the two pieces are ambiguous."""
-    return text.rlike(f"(?s){separator}.*{separator}")
-
-
 def parse_season(text: Column) -> Column:
     """The starting year of a season: 2020 for ``2020/2021``, ``2020/21`` or ``2020``."""
     return _read_as(F.substring_index(text, SEASON_SEPARATOR, 1), _WHOLE_NUMBER, "bigint")

@@ -144,7 +144,9 @@ class Dataset:
         partials = self._blocks.mapInArrow(partial(_measure_blocks, measure=measure, combine=combine), schema)
         while tasks > FAN_IN:
             tasks = math.ceil(tasks / FAN_IN)
-            partials = partials.repartition(tasks).mapInArrow(partial(_combine_partials, combine=combine), schema)
+            # Routing by task number sends a retried task's sums where its first attempt sent them.
+            gathered = partials.withColumn("task", F.spark_partition_id()).repartition(tasks, "task")
+            partials = gathered.mapInArrow(partial(_combine_partials, combine=combine), schema)
         return _combined(_from_batches(partials.toArrow().to_batches()), combine)
 
     def _describe(self, parts: Parts) -> np.ndarray:

@@ -91,7 +91,8 @@ class LogisticModel(LinearModel):
         """The select lists that add probabilities and prediction when applied one after another."""
         logits = [f"_logit_{label}" for label in LABELS]
         shares = [f"exp({logit} - greatest({', '.join(logits)}))" for logit in logits]
-        chances = [f"{share} / ({' + '.join(shares)}) AS {name}" for share, name in zip(shares, PROBABILITIES, strict=True)]
+        total = " + ".join(shares)
+        chances = [f"{share} / ({total}) AS {name}" for share, name in zip(shares, PROBABILITIES, strict=True)]
         return [
             ["*", self.linear_sql(logits, values)],
             [f"* EXCEPT ({', '.join(logits)})", *chances],
@@ -187,7 +188,9 @@ def logistic_fold_scores(
     data: Dataset, candidates: Sequence[tuple[LogisticRegression, Sequence[str]]], folds: Sequence[Fold]
 ) -> list[list[Score]]:
     """Cross-validate every setting and predictor list together. Scaling is fitted anew for each fold."""
-    fits = [(setting, data.scaler(columns, fold.train), fold.train) for setting, columns in candidates for fold in folds]
+    fits = [
+        (setting, data.scaler(columns, fold.train), fold.train) for setting, columns in candidates for fold in folds
+    ]
     scores = score_models(data, fit_logistic_models(data, fits), [fold.test for fold in folds] * len(candidates))
     return [scores[start : start + len(folds)] for start in range(0, len(scores), len(folds))]
 
@@ -208,12 +211,12 @@ class LinearSvm(Classifier):
     def _fit_each(self, data: Dataset, columns: Sequence[str], part_sets: Sequence[Parts]) -> list[SvmModel]:
         scalers = [data.scaler(columns, parts) for parts in part_sets]
         views = [View.of(data, scaler, parts) for scaler, parts in zip(scalers, part_sets, strict=True)]
-        duels = [(view, pair) for view in views for pair in LABEL_PAIRS]
+        duels = [(view, pair[0], self.c * np.isin(LABELS, pair)) for view in views for pair in LABEL_PAIRS]
         solutions = np.zeros((len(duels), 1, len(columns) + 1))
         for width in _HINGE_SMOOTHING:
             problems = [
-                Problem(view, partial(_smooth_hinge, positive=pair[0], width=width), self.c * np.isin(LABELS, pair), start)
-                for (view, pair), start in zip(duels, solutions, strict=True)
+                Problem(view, partial(_smooth_hinge, positive=positive, width=width), weights, start)
+                for (view, positive, weights), start in zip(duels, solutions, strict=True)
             ]
             minimise(data, problems)
             solutions = np.array([problem.coefficients for problem in problems])

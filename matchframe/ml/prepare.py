@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.outcomes import label_of
-from matchframe.schemas import AWAY_WIN, DRAW, HOME_WIN, MISSING, NUMERIC_FEATURES
+from matchframe.schemas import AWAY_WIN, DRAW, HOME_WIN, LABELS, MISSING, NUMERIC_FEATURES
 
 # One indicator per value of `ls_winner`. They are fixed, so every table gives the same predictors.
 LAST_WINNER_INDICATORS = {
@@ -59,8 +59,9 @@ def assemble_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(df)
 
 
-def balanced_weights(df: DataFrame, label: str = "label") -> DataFrame:
-    """Add a ``weight`` that gives every class the same total, the weights summing to the row count."""
-    # There is one weight per class, so they are always small enough to broadcast.
-    weights = df.groupBy(label).count().selectExpr(label, "sum(count) OVER () / (count(*) OVER () * count) AS weight")
-    return df.join(F.broadcast(weights), label).select(*df.columns, "weight")
+def balanced_weights(df: DataFrame) -> DataFrame:
+    """Add a ``weight`` that gives every ``label`` the same total, the weights summing to the row count."""
+    counts = df.selectExpr(*[f"count_if(label = {label})" for label in LABELS]).first()
+    classes = sum(count > 0 for count in counts)
+    weights = [sum(counts) / (classes * count) if count else 0.0 for count in counts]
+    return df.withColumn("weight", F.get(F.lit(weights), F.col("label").cast("int")))

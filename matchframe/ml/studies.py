@@ -92,9 +92,7 @@ def value_bets(scored: DataFrame, stake: float = STAKE) -> DataFrame:
 
     Adds the highest such product as ``best_worth``, the ``pick`` (null for no bet) and its ``net`` result.
     """
-    worths = {
-        f"worth_{label}": F.col(chance) * price_of(F.lit(label)) for label, chance in zip(LABELS, PROBABILITIES, strict=True)
-    }
+    worths = {f"worth_{label}": F.col(PROBABILITIES[label]) * price_of(F.lit(label)) for label in LABELS}
     pick = F.col("pick")
     return (
         scored.where(" AND ".join(f"{name} > 1" for name in ODDS))

@@ -9,55 +9,79 @@ from matchframe.functions import parsing
 from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme, points_for, winner_of
 from matchframe.schemas import AWAY_WIN, CLEANED_FIELDS, HOME_WIN, ODDS, RAW_FIELDS
 
+_SCORES = ("home_score", "away_score")
+_TYPED_FIELDS = ("season", "date", *_SCORES, *ODDS)
 
-def _raw_text() -> dict[str, Column]:
-    return {name: F.expr(f"CAST({name} AS string)") for name in RAW_FIELDS}
 
+def _repeats(field: str, separator: str) -> str:
+    return f"{field} LIKE '%{separator}%{separator}%'"
 
-def _problems(date_pattern: str | None) -> dict[str, Column]:
-    """Per raw field, what is wrong with it; null if nothing is."""
-    text = _raw_text()
 
-    def malformed(name: str, value: Column) -> Column:
-        return F.when((text[name] != "") & value.isNull(), "malformed")
+# Per raw field, its possible problems in order of precedence. `read_<name>` is the parsed value.
+_PROBLEMS = {
+    "season": {"missing": "nvl(season, '') = ''", "malformed": "read_season IS NULL"},
+    "date": {"malformed": "date <> '' AND read_date IS NULL"},
+    "match_name": {"extra_separator": _repeats("match_name", parsing.TEAM_SEPARATOR)},
+    "result": {
+        "missing": "nvl(result, '') = ''",
+        "extra_separator": _repeats("result", parsing.SCORE_SEPARATOR),
+        "malformed": "read_home_score IS NULL OR read_away_score IS NULL",
+    },
+    **{name: {"malformed": f"{name} <> '' AND read_{name} IS NULL"} for name in ODDS},
+}
 
-    def missing(name: str) -> Column:
-        return F.when(parsing.empty_as_null(text[name]).isNull(), "missing")
 
-    def extra_separator(name: str, separator: str) -> Column:
-        return F.when(parsing.repeats(text[name], separator), "extra_separator")
+def _problem_sql(field: str) -> str:
+    cases = " ".join(f"WHEN {condition} THEN '{problem}'" for problem, condition in _PROBLEMS[field].items())
+    return f"CASE {cases} END"
 
-    score = parsing.split_score(text["result"])
-    goals = parsing.clean_score(score["home_score"]) + parsing.clean_score(score["away_score"])
-    return {
-        "season": F.coalesce(missing("season"), malformed("season", parsing.parse_season(text["season"]))),
-        "date": malformed("date", parsing.parse_date(text["date"], date_pattern)),
-        "match_name": extra_separator("match_name", parsing.TEAM_SEPARATOR),
-        "result": F.coalesce(
-            missing("result"), extra_separator("result", parsing.SCORE_SEPARATOR), malformed("result", goals)
-        ),
-        **{name: malformed(name, parsing.clean_odds(text[name])) for name in ODDS},
+
+def _score_texts() -> dict[str, Column]:
+    pieces = parsing.split_score(F.col("result"))
+    return {name: pieces[name] for name in _SCORES}
+
+
+def _with_parsed_values(raw: DataFrame, date_pattern: str | None) -> DataFrame:
+    """Add ``read_<name>`` for every typed column; null where the text cannot be read."""
+    typed = [name for name, kind in raw.dtypes if name in RAW_FIELDS and kind != "string"]
+    values = {
+        "season": parsing.parse_season(F.col("season")),
+        "date": parsing.parse_date(F.col("date"), date_pattern),
+        **{name: parsing.clean_score(text) for name, text in _score_texts().items()},
+        **{name: parsing.clean_odds(F.col(name)) for name in ODDS},
     }
+    as_text = raw.withColumns({name: F.col(name).cast("string") for name in typed})
+    return as_text.withColumns({f"read_{name}": value for name, value in values.items()})
 
 
-def first_fault(date_pattern: str | None = None) -> Column:
-    """Why a raw row cannot be cleaned, such as ``date: malformed``; null for an acceptable row."""
-    return F.coalesce(*[F.concat(F.lit(f"{name}: "), problem) for name, problem in _problems(date_pattern).items()])
+def check_rows(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
+    """Parse raw rows for :func:`typed_matches` and add their first ``fault``, such as ``date: malformed``.
+
+    The fault is null for an acceptable row. It comes out of a one-row generator, so that a filter on
+    it stays above the parsing and does not repeat it.
+    """
+    faults = ", ".join(f"'{field}: ' || {_problem_sql(field)}" for field in _PROBLEMS)
+    return _with_parsed_values(raw, date_pattern).selectExpr("*", f"stack(1, coalesce({faults})) AS fault")
 
 
 def rejected_rows(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """The raw rows that cannot be cleaned, unchanged, with their first ``fault``."""
-    return raw.withColumn("fault", first_fault(date_pattern)).where("fault IS NOT NULL")
+    return check_rows(raw, date_pattern).where("fault IS NOT NULL").select(*raw.columns, "fault")
 
 
 def field_faults(raw: DataFrame, keys: Sequence[str] = ("match_id",), date_pattern: str | None = None) -> DataFrame:
     """One row per faulty raw field: the row's keys, ``field``, ``problem`` and the unchanged ``value``."""
-    text = _raw_text()
-    checks = [
-        F.struct(F.lit(name).alias("field"), problem.alias("problem"), text[name].alias("value"))
-        for name, problem in _problems(date_pattern).items()
-    ]
-    return raw.select(*keys, F.inline(F.array(*checks))).where("problem IS NOT NULL")
+    checks = ", ".join(f"'{field}', {_problem_sql(field)}, {field}" for field in _PROBLEMS)
+    return (
+        _with_parsed_values(raw, date_pattern)
+        .selectExpr(*keys, f"stack({len(_PROBLEMS)}, {checks}) AS (field, problem, value)")
+        .where("problem IS NOT NULL")
+    )
+
+
+def _with_winner(scored: DataFrame, compat: bool) -> DataFrame:
+    compared = _score_texts().values() if compat else map(F.col, _SCORES)
+    return scored.withColumn("winner", winner_of(*compared))
 
 
 def match_outcome(raw: DataFrame, compat: bool = False) -> DataFrame:
@@ -65,48 +89,36 @@ def match_outcome(raw: DataFrame, compat: bool = False) -> DataFrame:
 
     ``compat`` compares the two scores as text, as older outputs did, so ``10:2`` is an away win.
     """
-    score = parsing.split_score(F.col("result"))
-    pieces = {name: score[name] for name in ("home_score", "away_score")}
-    scored = raw.withColumns({name: parsing.clean_score(piece) for name, piece in pieces.items()})
-    return scored.withColumn("winner", winner_of(*(pieces.values() if compat else map(F.col, pieces))))
+    scores = {name: parsing.clean_score(text) for name, text in _score_texts().items()}
+    return _with_winner(raw.withColumns(scores), compat)
 
 
 def match_points(matches: DataFrame, scheme: PointScheme = TWO_FOR_A_WIN) -> DataFrame:
     """Add the points that each side earned, following ``winner``."""
-    winner = F.col("winner")
-    return matches.withColumns(
-        {"h_match_points": points_for(winner, HOME_WIN, scheme), "a_match_points": points_for(winner, AWAY_WIN, scheme)}
-    )
+    sides = {"h_match_points": HOME_WIN, "a_match_points": AWAY_WIN}
+    return matches.withColumns({name: points_for(F.col("winner"), side, scheme) for name, side in sides.items()})
 
 
 def typed_matches(
-    raw: DataFrame,
-    keys: Sequence[str] = ("match_id",),
-    compat: bool = False,
-    scheme: PointScheme = TWO_FOR_A_WIN,
-    date_pattern: str | None = None,
+    checked: DataFrame, keys: Sequence[str] = ("match_id",), compat: bool = False, scheme: PointScheme = TWO_FOR_A_WIN
 ) -> DataFrame:
-    """The keys and cleaned columns of every raw row, unchecked: what cannot be read is null."""
-    text = _raw_text()
-    teams = parsing.split_teams(text["match_name"])
-    parsed = raw.withColumns(
+    """The keys and the cleaned columns of rows from :func:`check_rows`."""
+    teams = parsing.split_teams(F.col("match_name"))
+    typed = checked.withColumns(
         {
-            "season": parsing.parse_season(text["season"]),
-            "date": parsing.parse_date(text["date"], date_pattern),
-            "match_name": parsing.empty_as_null(text["match_name"]),
+            "match_name": parsing.empty_as_null(F.col("match_name")),
             "home_team": teams["home_team"],
             "away_team": teams["away_team"],
-            **{name: parsing.clean_odds(text[name]) for name in ODDS},
+            **{name: F.col(f"read_{name}") for name in _TYPED_FIELDS},
         }
     )
-    return match_points(match_outcome(parsed, compat), scheme).select(*keys, *CLEANED_FIELDS)
+    return match_points(_with_winner(typed, compat), scheme).select(*keys, *CLEANED_FIELDS)
 
 
 def clean_matches(
     raw: DataFrame,
     compat: bool = False,
     strict: bool = True,
-    keys: Sequence[str] = ("match_id",),
     scheme: PointScheme = TWO_FOR_A_WIN,
     date_pattern: str | None = None,
 ) -> DataFrame:
@@ -115,13 +127,11 @@ def clean_matches(
     A malformed row fails the query if ``strict``. Otherwise it is left out, and
     :func:`rejected_rows` returns it.
     """
-    fault = first_fault(date_pattern)
-    keep = fault.isNull()
-    if strict:
-        keep = F.when(keep, True).otherwise(F.raise_error(F.concat_ws(" ", F.lit("Cannot clean row"), *keys, fault)))
-    return typed_matches(raw.where(keep), keys, compat, scheme, date_pattern)
+    if_malformed = "raise_error(concat('Cannot clean row ', match_id, ', ', fault))" if strict else "false"
+    accepted = check_rows(raw, date_pattern).where(f"IF(fault IS NULL, true, {if_malformed})")
+    return typed_matches(accepted, compat=compat, scheme=scheme)
 
 
 def flag_wrong_winners(matches: DataFrame) -> DataFrame:
     """Add ``differs``: whether the scores contradict the stored winner."""
-    return matches.withColumn("differs", F.col("winner") != winner_of(F.col("home_score"), F.col("away_score")))
+    return matches.withColumn("differs", F.col("winner") != winner_of(*map(F.col, _SCORES)))

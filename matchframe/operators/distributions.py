@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.operators.ordering import OrderedGroups
-from matchframe.runtime import materialize, materialize_counted
+from matchframe.runtime import materialize_counted
 from matchframe.schemas import MISSING
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -141,8 +141,8 @@ def season_drift(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy(*group, "value")
         .agg(F.sum("now").alias("now"), F.sum("past").alias("past"))
     )
-    curves = OrderedGroups.of(steps, group, ["value"], distinct).running(sums={"now_up_to": "now", "past_up_to": "past"})
-    gap = "abs(try_divide(now_up_to, known) - try_divide(past_up_to, known_before))"
+    curves = OrderedGroups.of(steps, group, ["value"], distinct).running(sums={"now_sum": "now", "past_sum": "past"})
+    gap = "abs(try_divide(now_sum, known) - try_divide(past_sum, known_before))"
     # The summary has one row per season and column, so it is always small enough to broadcast.
     drift = curves.frame().join(F.broadcast(summary), group).groupBy(*group).agg(F.expr(f"max({gap}) AS drift"))
     return summary.join(drift, group, "left").selectExpr(

@@ -27,11 +27,13 @@ def settled_picks(picks: DataFrame) -> DataFrame:
 
 def confusion_matrix(picks: DataFrame) -> DataFrame:
     """Per model, the ``row_count`` of all nine combinations of label and prediction, empty ones included."""
-    cells = ", ".join(
-        f"struct({label}L AS label, {pick}L AS prediction, count_if(label = {label} AND prediction = {pick}) AS row_count)"
-        for label, pick in product(LABELS, LABELS)
-    )
-    return settled_picks(picks).groupBy("model").agg(F.expr(f"array({cells}) AS cells")).selectExpr("model", "inline(cells)")
+
+    def cell(label: int, pick: int) -> str:
+        count = f"count_if(label = {label} AND prediction = {pick})"
+        return f"struct({label}L AS label, {pick}L AS prediction, {count} AS row_count)"
+
+    cells = F.expr(f"array({', '.join(cell(label, pick) for label, pick in product(LABELS, LABELS))}) AS cells")
+    return settled_picks(picks).groupBy("model").agg(cells).selectExpr("model", "inline(cells)")
 
 
 def classification_report(picks: DataFrame, digits: int | None = None) -> DataFrame:
@@ -75,8 +77,8 @@ def classification_report(picks: DataFrame, digits: int | None = None) -> DataFr
 
 def latest_picks(forecasts: DataFrame) -> DataFrame:
     """Each model's last valid pick per match; the lowest prediction breaks ties."""
-    valid = forecasts.where(f"prediction IN {LABELS}")
-    return valid.groupBy("match_id", "model").agg(F.expr("max_by(prediction, struct(issued_at, -prediction)) AS prediction"))
+    latest = F.expr("max_by(prediction, struct(issued_at, -prediction)) AS prediction")
+    return forecasts.where(f"prediction IN {LABELS}").groupBy("match_id", "model").agg(latest)
 
 
 def consensus_picks(forecasts: DataFrame) -> DataFrame:
@@ -92,7 +94,9 @@ def model_agreement(forecasts: DataFrame, matches: DataFrame) -> DataFrame:
     Picks are never paired up row by row. Each task lays its matches out as 0/1 matrices with one
     column per model, and the products of those matrices are the counts for all pairs.
     """
-    by_match = latest_picks(forecasts).groupBy("match_id").agg(F.expr("collect_list(struct(model, prediction)) AS picks"))
+    # A match holds one pick per model by now, however often it was picked.
+    picks = F.expr("collect_list(struct(model, prediction)) AS picks")
+    by_match = latest_picks(forecasts).groupBy("match_id").agg(picks)
     truth = matches.select("match_id", label_of(F.col("winner")).alias("truth"))
     schema = "model_a string, model_b string, " + ", ".join(f"{name} bigint" for name in _AGREEMENT)
     return (

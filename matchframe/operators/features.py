@@ -10,7 +10,7 @@ from matchframe.operators import form, meetings
 from matchframe.operators.columns import fill_missing
 from matchframe.operators.names import name_mentions
 from matchframe.operators.standings import attach_previous_rank, attach_rank, standings
-from matchframe.runtime import materialize, run_together
+from matchframe.runtime import run_together
 from matchframe.schemas import AWAY_WIN, HOME_WIN, SIDE_FEATURES, SIDE_PREFIXES, TEAM_FEATURES
 from matchframe.sources.stored import seasons_of
 
@@ -45,7 +45,7 @@ def _tables_for(matches: DataFrame, seasons: Collection[int] | None) -> DataFram
     """The final tables of some seasons and of the ones just before them."""
     if seasons is not None:
         matches = _in_seasons(matches, {*seasons, *(season - 1 for season in seasons)})
-    return materialize(standings(matches).select("season", "team", "rank"))
+    return standings(matches)
 
 
 def _in_seasons(df: DataFrame, seasons: Collection[int] | None) -> DataFrame:

@@ -21,7 +21,7 @@ RECORD = ("wins", "draws", "losses")
 FORM = tuple(f"l_{name}" for name in MEASURES)
 STREAKS = ("win_streak", "loss_streak", "draw_streak")
 VENUE_SPLITS = tuple(f"{venue}_{name}" for venue in (HOME, AWAY) for name in (*MEASURES, *RECORD))
-STATE = (*MEASURES, *RECORD, *VENUE_SPLITS, *FORM, *STREAKS)
+STATE = (*MEASURES, *RECORD, *FORM, *STREAKS)
 
 
 def dated_entries(matches: DataFrame) -> DataFrame:
@@ -34,37 +34,56 @@ def _result_kind(points: str, scheme: PointScheme) -> str:
     return f"CASE {points} {cases} END"
 
 
-def _states_after(entries: DataFrame, longest: int | None, n: int, scheme: PointScheme) -> OrderedGroups:
-    """Add ``after_<name>`` for every name of STATE. The last entry of a date holds that date's state."""
-    gains = {name: name for name in MEASURES}
-    gains |= {name: f"IF(points = {worth}, 1L, 0L)" for name, worth in zip(RECORD, scheme, strict=True)}
-    sums = {f"after_{name}": gain for name, gain in gains.items()}
-    for venue in (HOME, AWAY):
-        sums |= {f"after_{venue}_{name}": f"IF(host = '{venue}', {gain}, 0L)" for name, gain in gains.items()}
+def _earlier(name: str, steps: int) -> str:
+    """The column that holds a value of the entry ``steps`` places back."""
+    return f"{name}_{steps}_back" if steps else name
 
-    def back(name: str, steps: int) -> str:
-        return f"{name}_{steps}_back" if steps else name
 
-    def form(name: str) -> str:
-        last_n = [f"nvl({back(name, steps)}, 0)" for steps in range(n)]
-        sharing_a_date = f"IF({back('date', n)} = {back('date', n - 1)}, {back(name, n)}, 0)"
-        return f"({' + '.join([*last_n, sharing_a_date])}) / {n}"
+def _gains(scheme: PointScheme) -> dict[str, str]:
+    """SQL for what an entry adds to each running total, overall and per venue."""
+    overall = {name: name for name in MEASURES}
+    overall |= {name: f"IF(points = {worth}, 1L, 0L)" for name, worth in zip(RECORD, scheme, strict=True)}
+    per_venue = {
+        f"{venue}_{name}": f"IF(host = '{venue}', {gain}, 0L)"
+        for venue in (HOME, AWAY)
+        for name, gain in overall.items()
+    }
+    return overall | per_venue
 
-    lags = {back(name, steps): (name, steps) for name in ("date", *MEASURES) for steps in range(1, n + 1)}
-    # With both venues on one date, the worse result names the streak and both positions count.
-    two_today = "date = date_1_back"
-    worst_today = f"IF({two_today}, least(points, previous), points)"
+
+def _form(name: str, back: int, n: int) -> str:
+    """SQL for the mean over ``n`` entries, the newest ``back`` places ago, and one more if it shares a date."""
+    last_n = [f"nvl({_earlier(name, steps)}, 0)" for steps in range(back, back + n)]
+    same_date = f"{_earlier('date', back + n)} = {_earlier('date', back + n - 1)}"
+    return f"({' + '.join(last_n)} + IF({same_date}, {_earlier(name, back + n)}, 0)) / {n}"
+
+
+def _run_start(back: int) -> str:
+    """SQL whose running maximum is the ordinal at which the run of the entry ``back`` places ago began."""
+    return f"IF({_earlier('points', back)} <> {_earlier('points', back + 1)}, ordinal - {back}, 1)"
+
+
+def _with_states(entries: DataFrame, back: int, longest: int | None, n: int, scheme: PointScheme) -> DataFrame:
+    """Add the team's figures as ``state_<name>``: after each entry if ``back`` is 0, before it if 1."""
+    gains = _gains(scheme)
+    depth = back + max(n, 2)
+    lags = {_earlier(name, steps): (name, steps) for name in ("date", *MEASURES) for steps in range(1, depth + 1)}
+    # With both venues on the latest date, the worse result names the streak and both positions count.
+    both_venues = f"{_earlier('date', back)} = {_earlier('date', back + 1)}"
+    worst = f"least({_earlier('points', back)}, IF({both_venues}, {_earlier('points', back + 1)}, NULL))"
     return (
         OrderedGroups.of(entries, TEAM_SEASON, ENTRY_ORDER, longest)
-        .running(sums=sums)
-        .runs("points")
-        .lagged({**lags, "previous_counter": ("streak_counter", 1)})
+        .running(sums={"ordinal": "1L", **{f"total_{name}": gain for name, gain in gains.items()}})
+        .lagged(lags)
+        .running(maxima={"run_start": _run_start(back), "run_start_before": _run_start(back + 1)})
         .derive(
-            streak_kind=f"nvl({_result_kind(worst_today, scheme)}, 'draw')",
-            streak=f"streak_counter + IF({two_today}, previous_counter, 0)",
-            **{f"after_l_{name}": form(name) for name in MEASURES},
+            streak_kind=f"nvl({_result_kind(worst, scheme)}, 'draw')",
+            streak=f"ordinal - {back} - run_start + 1 + IF({both_venues}, ordinal - {back} - run_start_before, 0)",
+            **{f"state_{name}": f"total_{name} - {gain if back else 0}" for name, gain in gains.items()},
+            **{f"state_l_{name}": _form(name, back, n) for name in MEASURES},
         )
-        .derive(**{f"after_{kind}_streak": f"IF(streak_kind = '{kind}', streak, 0)" for kind in scheme._fields})
+        .derive(**{f"state_{kind}_streak": f"IF(streak_kind = '{kind}', streak, 0)" for kind in scheme._fields})
+        .frame()
     )
 
 
@@ -75,36 +94,37 @@ def _with_rest(states: DataFrame) -> DataFrame:
 def prematch_states(matches: DataFrame, n: int = FORM_LENGTH, scheme: PointScheme = TWO_FOR_A_WIN) -> DataFrame:
     """Each team's state before each of its kick-offs, from strictly earlier matches of the season.
 
-    One row per season, team and date, with the columns of STATE and ``days_ls_match``. Form is the
+    One row per season, team and date, with STATE, VENUE_SPLITS and ``days_ls_match``. Form is the
     sum over the last ``n`` entries and any that share a date with them, always divided by ``n``.
     A match without a date has no history and is part of none.
     """
-    states = _states_after(team_date_totals(both_sides(matches)), timeline_bound(matches), n, scheme)
-    shifted = states.lagged({f"before_{name}": (f"after_{name}", 1) for name in STATE}).frame()
-    first_of_date = shifted.where("ordinal = 1 OR NOT (date <=> date_1_back)")
-    values = [f"IF(date IS NULL OR ordinal = 1, 0, before_{name}) AS {name}" for name in STATE]
+    states = _with_states(team_date_totals(both_sides(matches)), 1, timeline_bound(matches), n, scheme)
+    first_of_date = states.where("ordinal = 1 OR NOT (date <=> date_1_back)")
+    values = [f"IF(date IS NULL, 0, state_{name}) AS {name}" for name in (*STATE, *VENUE_SPLITS)]
     return _with_rest(first_of_date.selectExpr(*KICK_OFF, "date_1_back AS last_date", *values))
 
 
 def states_as_of(
     fixtures: DataFrame, matches: DataFrame, n: int = FORM_LENGTH, scheme: PointScheme = TWO_FOR_A_WIN
 ) -> DataFrame:
-    """The rows of :func:`prematch_states` for the kick-offs of ``fixtures``, with ``matches`` as history."""
-    kick_offs = both_sides(fixtures, ["team"]).where("team IS NOT NULL").select(*KICK_OFF).distinct()
+    """STATE and ``days_ls_match`` for each team and kick-off of ``fixtures``, with ``matches`` as history."""
+    kick_offs = both_sides(fixtures, ["team"]).where("team IS NOT NULL").select(*KICK_OFF)
     longest = 2 * timeline_bound(matches.select("date").union(fixtures.select("date")))
-    history = _states_after(dated_entries(matches), longest, n, scheme).frame()
-    history = history.select(*KICK_OFF, "ordinal", *[f"after_{name}" for name in STATE])
+    history = _with_states(dated_entries(matches), 0, longest, n, scheme)
+    history = history.select(*KICK_OFF, "ordinal", *[f"state_{name}" for name in STATE])
+    values = [f"nvl(earlier.state_{name}, 0) AS {name}" for name in STATE]
     found = as_of(kick_offs, history, TEAM_SEASON, longest)
-    found = found.unionByName(kick_offs.where("date IS NULL"), allowMissingColumns=True)
-    values = [f"nvl(earlier.after_{name}, 0) AS {name}" for name in STATE]
     return _with_rest(found.selectExpr(*KICK_OFF, "earlier.date AS last_date", *values))
 
 
 def current_form(entries: DataFrame, n: int = FORM_LENGTH, scheme: PointScheme = TWO_FOR_A_WIN) -> DataFrame:
-    """Each team's totals, form and streak after its latest entry of the season."""
-    values = [f"after_{name} AS {name}" for name in (*MEASURES, *FORM)]
+    """Each team's totals, form and streak after its latest entry of the season.
+
+    ``entries`` may hold several partial sums of one entry, as a log of arriving batches does.
+    """
+    values = [f"state_{name} AS {name}" for name in (*MEASURES, *FORM)]
     state = f"struct(date AS last_date, {', '.join(values)}, streak_kind, streak)"
-    states = _states_after(entries, None, n, scheme).frame()
+    states = _with_states(team_date_totals(entries), 0, timeline_bound(entries), n, scheme)
     latest = states.groupBy(*TEAM_SEASON).agg(F.expr(f"max_by({state}, ordinal) AS state"))
     return latest.select(*TEAM_SEASON, "state.*")
 

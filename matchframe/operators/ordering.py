@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchframe.runtime import materialize, materialize_counted, task_rows
+from matchframe.runtime import materialize, materialize_counted, materialize_measured, task_rows
 
 SLICE = "_slice"
 MAX_SLICES = 100_000
@@ -20,57 +20,86 @@ def _sort_column(item: str) -> Column:
     return F.desc_nulls_last(item[1:]) if item.startswith("-") else F.asc_nulls_last(item)
 
 
+def _reverse_sort_column(item: str) -> Column:
+    return F.asc_nulls_first(item[1:]) if item.startswith("-") else F.desc_nulls_first(item)
+
+
 def _over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     items = [f"`{item[1:]}` DESC" if item.startswith("-") else f"`{item}` NULLS LAST" for item in order]
     return f"OVER (PARTITION BY {', '.join(f'`{key}`' for key in keys)} ORDER BY {', '.join(items)} {frame})"
 
 
+def _with_sql(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return df.selectExpr("*", *[f"{sql} AS `{name}`" for name, sql in columns.items()])
+
+
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on the keys as grouping compares them, where null is a value."""
+    renamed = {key: f"_group_{key}" for key in keys}
+    same_group = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+
+def _cut(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], longest: int | None
+) -> tuple[DataFrame, DataFrame | None, int]:
+    """The groups that fit a task, the other groups' rows with their SLICE, and the number of slices."""
+    limit = task_rows(df.sparkSession)
+    if longest is None or longest > limit:
+        df, longest = materialize_counted(df)
+    if longest <= limit:
+        return df, None, 0
+    hot, total = materialize_measured(df.groupBy(*keys).count().where(f"count > {limit}"), rows="sum(count)")
+    if not total["rows"]:
+        return df, None, 0
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    slices = min(max(math.ceil(total["rows"] / limit), cores), MAX_SLICES)
+    ranged = _join_groups(df, hot, keys, "semi").repartitionByRange(slices, *map(_sort_column, [*keys, *order]))
+    # Slice boundaries come from a sample, so they are fixed by storing the rows.
+    return _join_groups(df, hot, keys, "anti"), materialize(ranged.withColumn(SLICE, F.spark_partition_id())), slices
+
+
+def with_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add SLICE, a number that never falls along a group's order and cuts it into pieces that fit a task."""
+    short, sliced, slices = _cut(df, keys, order, longest=None)
+    whole = short.withColumn(SLICE, F.lit(0))
+    return whole.unionByName(sliced) if slices else whole
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, with window functions that survive hot keys.
 
-    A plain window sends a whole group through one task. It is used while groups are known to be
-    short. Otherwise the rows are cut into sorted slices of equal size, windows run within each
-    slice, and the few values that cross a slice boundary are handed over separately.
+    A plain window sends a whole group through one task, so it serves only the ``short`` groups.
+    Longer ones are ``sliced`` into sorted pieces of equal size. Windows run within each slice, and
+    what a slice needs to know of earlier ones is worked out first and handed to it as one row.
 
     ``order`` names columns, with a leading ``-`` for descending; nulls sort last. It must tell the
     rows of a group apart.
     """
 
-    rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    sliced: bool
-    stored: bool = False
+    short: DataFrame
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(
         cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], longest: int | None = None
     ) -> "OrderedGroups":
-        """Arrange ``df``. A small ``longest``, a known bound on any group, saves counting the rows."""
-        limit = task_rows(df.sparkSession)
-        if longest is None or longest > limit:
-            df, longest = materialize_counted(df)
-        if longest <= limit:
-            return cls(df, tuple(keys), tuple(order), sliced=False)
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        slices = min(max(math.ceil(longest / limit), cores), MAX_SLICES)
-        ranged = df.repartitionByRange(slices, *map(_sort_column, [*keys, *order]))
-        # Slice boundaries come from a sample, so they are fixed by storing the rows.
-        rows = materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
-        return cls(rows, tuple(keys), tuple(order), sliced=True, stored=True)
+        """Arrange ``df``. A small ``longest``, a known bound on any group, saves measuring the groups."""
+        short, sliced, slices = _cut(df, keys, order, longest)
+        # One task per slice, which adaptive execution would otherwise merge again by their size in bytes.
+        return cls(tuple(keys), tuple(order), short, sliced.repartitionById(slices, SLICE) if slices else None)
 
     def frame(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.rows.drop(SLICE)
-
-    def slices(self) -> DataFrame:
-        """The rows with their slice number, which never falls along the order of a group."""
-        return self.rows if self.sliced else self.rows.withColumn(SLICE, F.lit(0))
+        return self.short if self.sliced is None else self.short.unionByName(self.sliced.drop(SLICE))
 
     def derive(self, **columns: str) -> "OrderedGroups":
         """Add columns that are SQL expressions of their own row."""
-        return self._with(self.rows.selectExpr("*", *[f"{sql} AS `{name}`" for name, sql in columns.items()]))
+        sliced = None if self.sliced is None else _with_sql(self.sliced, columns)
+        return replace(self, short=_with_sql(self.short, columns), sliced=sliced)
 
     def running(
         self, sums: Mapping[str, str] | None = None, maxima: Mapping[str, str] | None = None
@@ -78,31 +107,45 @@ class OrderedGroups:
         """Add sums and maxima of SQL expressions, from the group's first row through each row."""
         parts = {name: ("sum", f"nvl({sql}, 0)") for name, sql in (sums or {}).items()}
         parts |= {name: ("max", sql) for name, sql in (maxima or {}).items()}
-        rows = self._reusable_rows()
-        over = _over(self._window_keys(), self.order, _UP_TO_THIS_ROW)
-        local = rows.selectExpr("*", *[f"{fn}({sql}) {over} AS `{name}`" for name, (fn, sql) in parts.items()])
-        return self._with(self._with_earlier_slices(local, rows, parts) if self.sliced else local)
+        in_group, in_slice = (_over(keys, self.order, _UP_TO_THIS_ROW) for keys in (self.keys, self._slice_keys))
+        short = _with_sql(self.short, {name: f"{fn}({sql}) {in_group}" for name, (fn, sql) in parts.items()})
+        if self.sliced is None:
+            return replace(self, short=short)
+        earlier_slices = _over(self.keys, [SLICE], _BEFORE_THIS_ROW)
+        totals = self.sliced.groupBy(*self._slice_keys).agg(
+            *[F.expr(f"{fn}({sql}) AS `{name}`") for name, (fn, sql) in parts.items()]
+        )
+        carry = ", ".join(f"{fn}(`{name}`) {earlier_slices} AS `{name}`" for name, (fn, _) in parts.items())
+        merge = {"sum": "{} + nvl(_carry.`{}`, 0)", "max": "greatest({}, _carry.`{}`)"}
+        columns = {name: merge[fn].format(f"{fn}({sql}) {in_slice}", name) for name, (fn, sql) in parts.items()}
+        carried = _with_sql(totals, {"_carry": f"struct({carry})"})
+        return replace(self, short=short, sliced=self._continued(carried, columns))
 
     def lagged(self, lags: Mapping[str, tuple[str, int]]) -> "OrderedGroups":
         """Add values of earlier rows, given as ``{name: (column, rows back)}``."""
-
-        def lags_within(keys: Sequence[str]) -> list[str]:
-            over = _over(keys, self.order)
-            return [f"lag(`{column}`, {back}) {over} AS `{name}`" for name, (column, back) in lags.items()]
-
-        if not self.sliced:
-            return self._with(self.rows.selectExpr("*", *lags_within(self.keys)))
+        in_group, in_slice = (_over(keys, self.order) for keys in (self.keys, self._slice_keys))
+        short = _with_sql(self.short, {name: f"lag(`{of}`, {back}) {in_group}" for name, (of, back) in lags.items()})
+        if self.sliced is None:
+            return replace(self, short=short)
+        # A slice is handed the last `depth` rows before it, which are among the last rows of earlier slices.
         depth = max(back for _, back in lags.values())
-        in_slice = _over(self._window_keys(), self.order)
-        marked = self._reusable_rows().selectExpr(
-            "*",
-            *lags_within(self._window_keys()),
-            f"row_number() {in_slice} <= {depth} AS _head",
-            f"lead(true, {depth}) {in_slice} IS NULL AS _tail",
+        backwards = Window.partitionBy(*self._slice_keys).orderBy(*map(_reverse_sort_column, self.order))
+        just_before = _over(self.keys, [SLICE, "-_from_end"], f"ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING")
+        values = F.struct(*sorted({of for of, _ in lags.values()})).alias("_values")
+        carried = (
+            self.sliced.select(*self._slice_keys, values, F.row_number().over(backwards).alias("_from_end"))
+            .where(f"_from_end <= {depth}")
+            .selectExpr("*", f"collect_list(_values) {just_before} AS _before")
+            .groupBy(*self._slice_keys)
+            .agg(F.expr("max_by(_before, _from_end) AS _carry"))
         )
-        # Only the first rows of a slice look beyond it, and only at the last rows of earlier ones.
-        heads = marked.where("_head OR _tail").drop(*lags).selectExpr("*", *lags_within(self.keys))
-        return self._with(marked.where("NOT _head").unionByName(heads.where("_head")).drop("_head", "_tail"))
+        place = f"row_number() {in_slice}"
+        columns = {
+            name: f"""IF({place} > {back}, lag(`{of}`, {back}) {in_slice},
+                         try_element_at(_carry, {place} - {back + 1}).`{of}`)"""
+            for name, (of, back) in lags.items()
+        }
+        return replace(self, short=short, sliced=self._continued(carried, columns))
 
     def numbered(self, name: str) -> "OrderedGroups":
         """Number the rows of each group from 1."""
@@ -111,45 +154,30 @@ class OrderedGroups:
     def runs(self, value: str) -> "OrderedGroups":
         """Mark runs of equal ``value``.
 
-        Adds the row's ``ordinal`` in its group, the ``previous`` row's value, ``start_of_streak`` and
-        ``streak_counter``, the row's position in its run from 1.
+        Adds the row's ``ordinal`` in its group, the ``previous`` row's value, ``start_of_streak``, the
+        run's ``streak_id`` and ``streak_counter``, the row's position in its run. All count from 1.
         """
         return (
             self.numbered("ordinal")
             .lagged({"previous": (value, 1)})
             .derive(start_of_streak=f"ordinal = 1 OR NOT (`{value}` <=> previous)")
-            .running(maxima={"streak_start": "IF(start_of_streak, ordinal, NULL)"})
+            .running(
+                sums={"streak_id": "bigint(start_of_streak)"},
+                maxima={"streak_start": "IF(start_of_streak, ordinal, NULL)"},
+            )
             .derive(streak_counter="ordinal - streak_start + 1")
         )
 
-    def _with(self, rows: DataFrame) -> "OrderedGroups":
-        return replace(self, rows=rows, stored=False)
-
-    def _window_keys(self) -> tuple[str, ...]:
-        return (*self.keys, SLICE) if self.sliced else self.keys
-
-    def _reusable_rows(self) -> DataFrame:
-        return materialize(self.rows) if self.sliced and not self.stored else self.rows
-
-    def _with_earlier_slices(
-        self, local: DataFrame, rows: DataFrame, parts: Mapping[str, tuple[str, str]]
-    ) -> DataFrame:
-        keys = self._window_keys()
-        totals = rows.groupBy(*keys).agg(*[F.expr(f"{fn}({sql}) AS `{name}`") for name, (fn, sql) in parts.items()])
-        earlier = _over(self.keys, [SLICE], _BEFORE_THIS_ROW)
-        carried = totals.selectExpr(
-            *[f"`{key}` AS `_carry_{key}`" for key in keys],
-            *[f"{fn}(`{name}`) {earlier} AS `_carry_{name}`" for name, (fn, _) in parts.items()],
-            f"count(*) {earlier} > 0 AS _continues",
-        ).where("_continues")
-        # Only a slice's first group can continue an earlier one: at most MAX_SLICES rows are broadcast.
-        same_group = F.expr(" AND ".join(f"`{key}` <=> `_carry_{key}`" for key in keys))
-        combine = {"sum": "`{0}` + nvl(`_carry_{0}`, 0)", "max": "greatest(`{0}`, `_carry_{0}`)"}
-        return (
-            local.join(F.broadcast(carried), same_group, "left")
-            .withColumns({name: F.expr(combine[fn].format(name)) for name, (fn, _) in parts.items()})
-            .drop(*carried.columns)
-        )
+    @property
+    def _slice_keys(self) -> tuple[str, ...]:
+        return (*self.keys, SLICE)
+
+    def _continued(self, carried: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        """Add ``columns`` to the sliced rows. They may use ``_carry``, which ``carried`` holds per slice."""
+        numbered = carried.selectExpr(*self._slice_keys, "_carry", f"row_number() {_over(self.keys, [SLICE])} AS _nth")
+        # Only a slice's first group can continue an earlier one, so at most MAX_SLICES rows are broadcast.
+        handed_over = F.broadcast(materialize(numbered.where("_nth > 1").drop("_nth")))
+        return _with_sql(_join_groups(self.sliced, handed_over, self._slice_keys, "left"), columns).drop("_carry")
 
 
 def timeline_bound(dated: DataFrame) -> int:
@@ -171,9 +199,8 @@ def streak_runs(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, longest: int | None = None
 ) -> DataFrame:
     """Add ``start_of_streak``, ``streak_id`` and ``streak_counter`` for runs of equal ``value``."""
-    runs = OrderedGroups.of(df, keys, order, longest).runs(value)
-    numbered = runs.running(sums={"streak_id": "CAST(start_of_streak AS bigint)"})
-    return numbered.frame().select(*df.columns, "start_of_streak", "streak_id", "streak_counter")
+    runs = OrderedGroups.of(df, keys, order, longest).runs(value).frame()
+    return runs.select(*df.columns, "start_of_streak", "streak_id", "streak_counter")
 
 
 def as_of(probes: DataFrame, history: DataFrame, keys: Sequence[str], longest: int | None = None) -> DataFrame:
@@ -184,11 +211,11 @@ def as_of(probes: DataFrame, history: DataFrame, keys: Sequence[str], longest: i
     their sum and not their product.
     """
     values = [name for name in history.columns if name not in (*keys, "date")]
-    asked = probes.select(*keys, "date").dropna().distinct()
+    asked = probes.select(*keys, "date").dropna(subset=list(keys)).distinct()
     known = history.where("date IS NOT NULL").select(*keys, "date", F.struct("date", *values).alias("row"))
     merged = known.unionByName(asked, allowMissingColumns=True).selectExpr("*", "row IS NOT NULL AS known")
     series = OrderedGroups.of(merged, keys, ["date", "known"], longest).running(maxima={"earlier": "row"})
-    return series.frame().where("NOT known").select(*keys, "date", "earlier")
+    return series.frame().where("NOT known").selectExpr(*keys, "date", "IF(date IS NULL, NULL, earlier) AS earlier")
 
 
 def sort_rows(df: DataFrame, keys: Sequence[str], descending: bool | Sequence[bool] = False) -> DataFrame:

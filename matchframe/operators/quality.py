@@ -54,24 +54,24 @@ def season_coverage(matches: DataFrame) -> DataFrame:
 
     One scan builds two HyperLogLog sketches per season; only those are shuffled and accumulated.
     """
-    sides = both_sides(with_pair(matches), ["team"])
-    hashes = {
-        "teams": "IF(team IS NULL, NULL, xxhash64(team))",
-        "pairings": "IF(at_home AND team_a <> team_b, xxhash64(team_a, team_b), NULL)",
-    }
-    sketches = sides.groupBy("season").agg(
-        F.expr("count_if(at_home) AS match_count"),
-        *[F.expr(f"hll_sketch_agg({value}, {_SKETCH_BITS}) AS {name}_sketch") for name, value in hashes.items()],
-    )
-    return sketches.selectExpr(
-        "season",
-        "match_count",
-        *[f"hll_sketch_estimate({name}_sketch) AS {name}" for name in hashes],
-        *[
-            f"hll_sketch_estimate(hll_union_agg({name}_sketch) OVER (ORDER BY season)) AS {name}_so_far"
-            for name in hashes
-        ],
+    items = """stack(3,
+        'teams', IF(home_team IS NULL, NULL, xxhash64(home_team)),
+        'teams', IF(away_team IS NULL, NULL, xxhash64(away_team)),
+        'pairings', IF(team_a <> team_b, xxhash64(team_a, team_b), NULL)) AS (kind, item)"""
+    estimates = (
+        with_pair(matches)
+        .selectExpr("season", items)
+        .groupBy("season", "kind")
+        .agg(F.expr("count(*) AS rows"), F.expr(f"hll_sketch_agg(item, {_SKETCH_BITS}) AS own"))
+        .selectExpr("*", "hll_union_agg(own) OVER (PARTITION BY kind ORDER BY season) AS so_far")
     )
+    figures = [
+        f"max(hll_sketch_estimate({sketch})) FILTER (WHERE kind = '{kind}') AS {kind}{suffix}"
+        for sketch, suffix in [("own", ""), ("so_far", "_so_far")]
+        for kind in ("teams", "pairings")
+    ]
+    match_count = "max(rows) FILTER (WHERE kind = 'pairings') AS match_count"
+    return estimates.groupBy("season").agg(*map(F.expr, [match_count, *figures]))
 
 
 def audit_forecasts(forecasts: DataFrame, matches: DataFrame, fixtures: DataFrame) -> DataFrame:

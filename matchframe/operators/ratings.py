@@ -151,21 +151,20 @@ def _elo_by_joins(ties: DataFrame) -> DataFrame:
     calendar, last = materialize_measured(
         calendar.selectExpr("*", "row_number() OVER (PARTITION BY season ORDER BY month) AS step"), step="max(step)"
     )
-    ties = materialize(ties.join(calendar, ["season", "month"]), partition_by=["step"])
-    ratings = materialize(ties.select("season", "team").distinct().withColumn("rating", F.lit(ELO_START)))
+    ties = materialize(ties.join(calendar, ["season", "month"]).hint("rebalance", "step"), partition_by=["step"])
+    ratings = materialize(ties.select("season", "team").distinct().withColumn("rating_before", F.lit(ELO_START)))
     change = _elo_change(*map(F.col, ["played", "score", "rating_before", "other"]))
+    outcome = ["max(month) AS month", "sum(played) AS played", "rating_before + nvl(sum(change), 0) AS rating_after"]
     months = []
     for step in range(1, last["step"] + 1):
-        if months:
-            latest = ratings.join(months[-1], ["season", "team"], "left")
-            ratings = materialize(latest.selectExpr("season", "team", "nvl(rating_after, rating) AS rating"))
-        months.append(
-            materialize(
-                ties.where(f"step = {step}")
-                .join(ratings.toDF("season", "team", "rating_before"), ["season", "team"])
-                .join(ratings.toDF("season", "opponent", "other"), ["season", "opponent"])
-                .groupBy("season", "team", "month", "rating_before")
-                .agg(F.sum("played").alias("played"), (F.col("rating_before") + F.sum(change)).alias("rating_after"))
-            )
+        games = (
+            ties.where(f"step = {step}")
+            .join(ratings, ["season", "team"])
+            .join(ratings.toDF("season", "opponent", "other"), ["season", "opponent"])
+            .select(*ratings.columns, "month", "played", change.alias("change"))
         )
-    return reduce(DataFrame.unionByName, months)
+        # Idle teams come along without a month, so one table holds this month's rows and the next one's ratings.
+        everyone = games.unionByName(ratings, allowMissingColumns=True)
+        months.append(materialize(everyone.groupBy(*ratings.columns).agg(*map(F.expr, outcome))))
+        ratings = months[-1].selectExpr("season", "team", "rating_after AS rating_before")
+    return reduce(DataFrame.unionByName, months).where("month IS NOT NULL")

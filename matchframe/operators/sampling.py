@@ -11,14 +11,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchframe.operators.ordering import OrderedGroups
-from matchframe.runtime import task_rows
+from matchframe.runtime import materialize, task_rows
 
 SEED = 101
 TEST_SIZE = 0.2
 
 # Digests are counted by this many more hexadecimal digits at a time, in at most 4096 buckets.
 _DIGITS = 3
+# Ranking cuts each group into 65,536 even buckets by this many digits.
+_BUCKET_DIGITS = 4
 
 
 def digest_of(key: str, seed: int = SEED) -> Column:
@@ -49,7 +50,9 @@ def _nth_in_shuffle(keys: DataFrame, share: Fraction) -> tuple[str, int] | None:
             return tuple(first.agg(F.max(F.struct("digest", "key"))).first()[0])
 
 
-def train_test_split(df: DataFrame, key: str = "match_id", test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
+def train_test_split(
+    df: DataFrame, key: str = "match_id", test_size: float = TEST_SIZE, seed: int = SEED
+) -> DataFrame:
     """Add ``split``: ``test`` for exactly ``ceil(test_size * n)`` rows and ``train`` for the others.
 
     The split is a comparison with one boundary row, so the table itself is never shuffled.
@@ -62,33 +65,48 @@ def train_test_split(df: DataFrame, key: str = "match_id", test_size: float = TE
     return df.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
+def _shuffled(df: DataFrame, key: str, seed: int) -> DataFrame:
+    return df.withColumn("digest", digest_of(key, seed)).selectExpr("*", f"left(digest, {_BUCKET_DIGITS}) AS bucket")
+
+
+def _bucket_sizes(shuffled: DataFrame, group: str) -> DataFrame:
+    """Per group and bucket, its ``rows`` and the group's ``rows_before`` it."""
+    sizes = shuffled.groupBy(group, "bucket").agg(F.expr("count(*) AS rows"))
+    return sizes.selectExpr("*", f"sum(rows) OVER (PARTITION BY `{group}` ORDER BY bucket) - rows AS rows_before")
+
+
 def stratified_folds(
     df: DataFrame, folds: Sequence[int], key: str = "match_id", label: str = "label", seed: int = SEED
 ) -> DataFrame:
-    """Add ``fold_of_<k>`` for each k: every label's rows are dealt to the k folds in shuffled order."""
-    shuffled = OrderedGroups.of(df.withColumn("digest", digest_of(key, seed)), [label], ["digest", key])
-    return shuffled.numbered("place").frame().selectExpr(*df.columns, *[f"(place - 1) % {k} AS fold_of_{k}" for k in folds])
+    """Add ``fold_of_<k>`` for each k: every label's rows are dealt to the k folds in shuffled order.
+
+    Rows are numbered within their bucket, so no task sorts a whole class. Labels must not be null.
+    """
+    shuffled = _shuffled(df, key, seed)
+    in_bucket = f"row_number() OVER (PARTITION BY `{label}`, bucket ORDER BY digest, `{key}`)"
+    return (
+        shuffled.join(_bucket_sizes(shuffled, label), [label, "bucket"])
+        .selectExpr(*df.columns, f"rows_before + {in_bucket} - 1 AS place")
+        .selectExpr(*df.columns, *[f"place % {k} AS fold_of_{k}" for k in folds])
+    )
 
 
 def sample_per_group(df: DataFrame, group: str, size: int, key: str = "match_id", seed: int = SEED) -> DataFrame:
     """Keep the first ``size`` rows of each group in the shuffle, with a ``weight`` that restores its total.
 
-    Counts per digest prefix show where each group's sample ends, so only those rows are ranked.
+    Bucket sizes show where each group's sample ends, so only the rows up to there are ranked.
     """
-    keyed = df.withColumn("digest", digest_of(key, seed)).selectExpr("*", f"left(digest, {_DIGITS + 1}) AS prefix")
-    before = f"OVER (PARTITION BY `{group}` ORDER BY prefix ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    ends = (
-        keyed.groupBy(group, "prefix")
-        .agg(F.expr("count(*) AS rows"))
-        .selectExpr("*", f"nvl(sum(rows) {before}, 0) < {size} AS needed")
+    shuffled = _shuffled(df, key, seed)
+    ends = materialize(
+        _bucket_sizes(shuffled, group)
         .groupBy(F.col(group).alias("sampled_group"))
         .agg(
-            F.expr("max(prefix) FILTER (WHERE needed) AS last_prefix"),
+            F.expr(f"max(bucket) FILTER (WHERE rows_before < {size}) AS last_bucket"),
             F.expr(f"sum(rows) / least(sum(rows), {size}) AS weight"),
         )
     )
     return (
-        keyed.join(ends, F.expr(f"`{group}` <=> sampled_group AND prefix <= last_prefix"))
+        shuffled.join(ends, F.expr(f"`{group}` <=> sampled_group AND bucket <= last_bucket"))
         .withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy("digest", key)))
         .where(f"place <= {size}")
         .select(*df.columns, "weight")

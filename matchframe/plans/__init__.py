@@ -1 +1 @@
-"""Batch jobs. Each reads its input from paths, applies the operators and writes its output."""
+"""The jobs. Each reads its input from paths, applies the operators and writes its output."""

@@ -10,7 +10,7 @@ from matchframe.operators.distributions import feature_histograms, pairwise_dist
 from matchframe.operators.profiling import feature_summary
 from matchframe.runtime import run_together
 from matchframe.schemas import MATCH_FEATURES, NUMERIC_FEATURES, PLOTTED_FEATURES
-from matchframe.sources.tables import read_for_reuse, write_table
+from matchframe.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -20,15 +20,16 @@ def run_analysis(spark: SparkSession, source: str, output: str, model: str | Non
 
     Histograms cover the features of the saved ``model`` if one is given, else all numeric features.
     """
-    features = read_for_reuse(spark, source, MATCH_FEATURES)
+    features = read_table(spark, source, MATCH_FEATURES, reused=True)
     shown = load_model(spark, model).features if model else NUMERIC_FEATURES
     log.info("Features: %s", ", ".join(shown))
     indicators = [f"{predictor_sql(name)} AS {name}" for name in shown if name not in features.columns]
+    encoded = features.selectExpr("*", *indicators)
     summary, *_ = run_together(
         spark,
         [
             lambda: write_table(feature_summary(features), f"{output}/summary"),
-            lambda: write_table(feature_histograms(features.selectExpr("*", *indicators), shown), f"{output}/histograms"),
+            lambda: write_table(feature_histograms(encoded, shown), f"{output}/histograms"),
             lambda: write_table(pairwise_distributions(features, PLOTTED_FEATURES), f"{output}/pairs"),
         ],
     )

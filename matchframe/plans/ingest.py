@@ -30,7 +30,7 @@ def run_cleaning(
     Malformed rows are written to ``rejects`` with their fault. Without that path the job is strict:
     it stops at the first one, before the old output is touched.
     """
-    raw = spread(read_table(spark, source, RAW_MATCHES, multiline))
+    raw = spread(read_table(spark, source, RAW_MATCHES, multiline=multiline))
     malformed = rejected_rows(raw, date_pattern)
     if rejects is None and (row := malformed.first()) is not None:
         raise MalformedRowError(f"Cannot clean row {row.match_id}, {row.fault}")

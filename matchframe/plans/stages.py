@@ -14,7 +14,7 @@ from matchframe.plans.training import Training
 from matchframe.runtime import run_together
 from matchframe.schemas import MATCH_FEATURES
 from matchframe.sources.files import Location
-from matchframe.sources.tables import read_for_reuse, write_table
+from matchframe.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +46,11 @@ def run_all_stages(spark: SparkSession, source: str, folder: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, source: str, predictions: str, model: str) -> None:
-    features = read_for_reuse(spark, source, MATCH_FEATURES)
+    features = read_table(spark, source, MATCH_FEATURES, reused=True)
     with Training.on(features) as training:
         picks = training.tuning.model.transform(training.test_rows).select("match_id", "label", "prediction")
         settled = bet_payouts(picks.join(features, "match_id"))
         shown = settled.select("match_id", *SHOWN_FEATURES, "label", "prediction", "payout")
-        run_together(spark, [lambda: write_table(shown, predictions), lambda: save_model(spark, training.refit(), model)])
+        run_together(
+            spark, [lambda: write_table(shown, predictions), lambda: save_model(spark, training.refit(), model)]
+        )

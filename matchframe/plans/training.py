@@ -22,7 +22,7 @@ from matchframe.operators.evaluation import classification_report, confusion_mat
 from matchframe.operators.features import build_features, fixture_features
 from matchframe.runtime import materialize, run_together
 from matchframe.schemas import CLEANED_MATCHES, FIXTURES, MATCH_FEATURES, ODDS, PROBABILITIES
-from matchframe.sources.tables import read_for_reuse, write_table
+from matchframe.sources.tables import read_table, write_table
 
 # The classifiers that are tested on held-out matches beside the tuned logistic model.
 RIVALS = {"forest": RandomForest(trees=100), "knn": NearestNeighbours(k=5), "svm": LinearSvm(c=0.02)}
@@ -115,7 +115,7 @@ def run_training(
         )
         return report("summary", _summary(scores, returns, training.selected.features))
 
-    with Training.on(read_for_reuse(spark, source, MATCH_FEATURES), exclude, compat) as training:
+    with Training.on(read_table(spark, source, MATCH_FEATURES, reused=True), exclude, compat) as training:
         summary, *_ = run_together(
             spark,
             [
@@ -145,12 +145,13 @@ def _summary(scores: DataFrame, returns: DataFrame, features: Sequence[str]) ->
 
 def run_fixture_forecast(spark: SparkSession, fixtures: str, matches: str, model: str, output: str) -> DataFrame:
     """Train on the whole archive, save the ``model``, forecast the fixtures with it and return the table written."""
-    archive = read_for_reuse(spark, matches, CLEANED_MATCHES)
+    archive = read_table(spark, matches, CLEANED_MATCHES, reused=True)
     upcoming, _ = run_together(
         spark,
         [
-            lambda: materialize(fixture_features(read_for_reuse(spark, fixtures, FIXTURES), archive)),
+            lambda: materialize(fixture_features(read_table(spark, fixtures, FIXTURES, reused=True), archive)),
             lambda: save_model(spark, refit_full(materialize(build_features(archive)), FORECAST_PREDICTORS), model),
         ],
     )
-    return write_table(load_model(spark, model).score(upcoming).select("match_id", "prediction", *PROBABILITIES), output)
+    scored = load_model(spark, model).score(upcoming)
+    return write_table(scored.select("match_id", "prediction", *PROBABILITIES), output)

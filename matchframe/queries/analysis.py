@@ -4,18 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import columns, correlation, distributions, profiling, sampling
 from matchframe.plans.analysis import run_analysis
+from matchframe.queries.inputs import feature_table, table_path
 from matchframe.runtime import scratch_folder, spread
 from matchframe.schemas import MATCH_FEATURES, NUMERIC_FEATURES, PLOTTED_FEATURES
-from matchframe.sources.tables import load_table, table_path
 
 SAMPLE_PER_OUTCOME = 500
 
-
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored features of a data folder."""
-    return load_table(spark, data_dir, "match_features")
-
-
 _CELLS = " UNION ALL ".join(
     f"SELECT match_id, season, winner, '{name}' AS feature, {name}::DOUBLE AS x FROM match_features"
     for name in NUMERIC_FEATURES
@@ -39,7 +33,8 @@ def _profile_sql(position: int, name: str, kind: str) -> str:
 
 
 TABLE_PROFILE_SQL = " UNION ALL ".join(
-    _profile_sql(position, field.name, field.dataType.simpleString()) for position, field in enumerate(MATCH_FEATURES, 1)
+    _profile_sql(position, field.name, field.dataType.simpleString())
+    for position, field in enumerate(MATCH_FEATURES, 1)
 )
 
 
@@ -118,7 +113,8 @@ def pairwise_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAIRWISE_DISTRIBUTIONS_SQL = f"""
 WITH binned AS (
-    SELECT match_id, feature, CASE WHEN lo = hi THEN 0 ELSE least(19, floor((x - lo) * 20 / (hi - lo))) END::BIGINT AS bin
+    SELECT match_id, feature,
+        CASE WHEN lo = hi THEN 0 ELSE least(19, floor((x - lo) * 20 / (hi - lo))) END::BIGINT AS bin
     FROM (SELECT *, min(x) OVER (PARTITION BY feature) AS lo, max(x) OVER (PARTITION BY feature) AS hi FROM ({_CELLS}))
     WHERE x IS NOT NULL AND feature IN {PLOTTED_FEATURES})
 SELECT a.feature AS feature_x, b.feature AS feature_y, a.bin AS bin_x, b.bin AS bin_y, count(*) AS row_count

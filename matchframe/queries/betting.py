@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import backtest, evaluation, quality
+from matchframe.queries.inputs import archive, forecasts, load_table
 from matchframe.queries.models import LABEL_SQL
-from matchframe.queries.teams import archive
-from matchframe.sources.tables import load_table
-
-
-def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "forecasts")
 
 
 def cents_sql(amount: str, divisor: str = "1") -> str:
@@ -39,7 +34,7 @@ QUALIFY row_number() OVER (PARTITION BY match_id, model ORDER BY issued_at DESC,
 def audit_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's repeated, empty, unknown, late and wrongly labelled picks."""
     fixtures = load_table(spark, data_dir, "fixtures")
-    return quality.audit_forecasts(_forecasts(spark, data_dir), archive(spark, data_dir), fixtures)
+    return quality.audit_forecasts(forecasts(spark, data_dir), archive(spark, data_dir), fixtures)
 
 
 AUDIT_FORECASTS_SQL = f"""
@@ -54,7 +49,7 @@ GROUP BY model"""
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted outcomes for each model."""
-    return evaluation.confusion_matrix(_forecasts(spark, data_dir))
+    return evaluation.confusion_matrix(forecasts(spark, data_dir))
 
 
 CONFUSION_COUNTS_SQL = f"""
@@ -65,7 +60,7 @@ FROM ({_SETTLED}) s, range(3) l, range(3) p GROUP BY 1, 2, 3"""
 
 def classification_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per model and outcome, with accuracy and averages."""
-    return evaluation.classification_report(_forecasts(spark, data_dir))
+    return evaluation.classification_report(forecasts(spark, data_dir))
 
 
 CLASSIFICATION_SCORES_SQL = f"""
@@ -77,7 +72,8 @@ WITH classes AS (
         count(*) FILTER (label = range) AS support
     FROM ({_SETTLED}), range(3) WHERE range IN (label, prediction) GROUP BY model, range)
 FROM classes
-UNION ALL SELECT model, 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT FROM classes GROUP BY model
+UNION ALL SELECT model, 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT
+    FROM classes GROUP BY model
 UNION ALL SELECT model, 'weighted avg', weighted_avg("precision", support), weighted_avg(recall, support),
     weighted_avg(f1, support), sum(support)::BIGINT FROM classes GROUP BY model
 UNION ALL SELECT model, 'accuracy', avg((label = prediction)::INT) AS share, share, share, count(*)
@@ -86,7 +82,7 @@ UNION ALL SELECT model, 'accuracy', avg((label = prediction)::INT) AS share, sha
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often every two models agree, and who is right when they do not."""
-    return evaluation.model_agreement(_forecasts(spark, data_dir), archive(spark, data_dir))
+    return evaluation.model_agreement(forecasts(spark, data_dir), archive(spark, data_dir))
 
 
 MODEL_AGREEMENT_SQL = f"""
@@ -102,7 +98,7 @@ WHERE a.model < b.model GROUP BY ALL"""
 
 def consensus_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One majority pick per match from all models' latest picks."""
-    return evaluation.consensus_picks(_forecasts(spark, data_dir))
+    return evaluation.consensus_picks(forecasts(spark, data_dir))
 
 
 CONSENSUS_PICKS_SQL = f"""
@@ -116,7 +112,7 @@ FROM (
 
 def bet_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flat bet of 100 on every pick, settled."""
-    settled = backtest.bet_payouts(_forecasts(spark, data_dir))
+    settled = backtest.bet_payouts(forecasts(spark, data_dir))
     return settled.select("match_id", "model", "label", "prediction", "winning_odd", "payout")
 
 
@@ -138,12 +134,13 @@ BACKTEST_SUMMARY_SQL = f"SELECT {_summary_sql('net')} FROM ({SETTLED_BETS_SQL})
 
 def backtest_summary_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary at the swapped draw and away prices of older backtests, and how far it is off."""
-    return backtest.swapped_price_summary(_forecasts(spark, data_dir))
+    return backtest.swapped_price_summary(forecasts(spark, data_dir))
 
 
 BACKTEST_SUMMARY_COMPAT_SQL = f"""
 SELECT {_summary_sql("swapped")}, {cents_sql("sum(swapped) - sum(net)")} AS overstated FROM (
-    SELECT *, if(label = prediction, 100 * coalesce([a_odd, d_odd, h_odd][label + 1], -33), 0)::DECIMAL(28, 8) - 100 AS swapped
+    SELECT *, coalesce([a_odd, d_odd, h_odd][label + 1], -33) AS swapped_price,
+        if(label = prediction, 100 * swapped_price, 0)::DECIMAL(28, 8) - 100 AS swapped
     FROM ({SETTLED_BETS_SQL}))
 GROUP BY model"""
 
@@ -167,15 +164,16 @@ GROUP BY season, model"""
 
 def backtest_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns by model, season and price range, with all subtotals."""
-    return backtest.backtest_breakdown(_forecasts(spark, data_dir), archive(spark, data_dir))
+    return backtest.backtest_breakdown(forecasts(spark, data_dir), archive(spark, data_dir))
 
 
 BACKTEST_BREAKDOWN_SQL = f"""
-SELECT coalesce(tipster, '(all)') AS model, coalesce(played_in, '(all)') AS season, coalesce(band, '(all)') AS price_band,
-    {_COUNTS}, {cents_sql("sum(net)")} AS net_return
+SELECT coalesce(tipster, '(all)') AS model, coalesce(played_in, '(all)') AS season,
+    coalesce(band, '(all)') AS price_band, {_COUNTS}, {cents_sql("sum(net)")} AS net_return
 FROM (
     SELECT model AS tipster, coalesce(season::VARCHAR, 'unknown') AS played_in, {price_sql("prediction")} AS price,
-        CASE WHEN price <= 1 THEN 'none' WHEN price < 2 THEN 'short' WHEN price < 4 THEN 'middle' ELSE 'long' END AS band,
+        CASE WHEN price <= 1 THEN 'none' WHEN price < 2 THEN 'short' WHEN price < 4 THEN 'middle'
+            ELSE 'long' END AS band,
         label, prediction, net
     FROM ({SETTLED_BETS_SQL}) LEFT JOIN (SELECT match_id, season FROM cleaned_matches) USING (match_id))
 GROUP BY CUBE (tipster, played_in, band) HAVING bets > 0"""
@@ -183,7 +181,7 @@ GROUP BY CUBE (tipster, played_in, band) HAVING bets > 0"""
 
 def bankroll_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's running profit day by day, with its fall from the best level so far."""
-    return backtest.bankroll_curve(_forecasts(spark, data_dir), archive(spark, data_dir))
+    return backtest.bankroll_curve(forecasts(spark, data_dir), archive(spark, data_dir))
 
 
 BANKROLL_CURVE_SQL = f"""
@@ -198,7 +196,7 @@ FROM (
 
 def bootstrap_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around each model's percentage return, to tell skill from luck."""
-    return backtest.bootstrap_returns(_forecasts(spark, data_dir))
+    return backtest.bootstrap_returns(forecasts(spark, data_dir))
 
 
 def odds_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

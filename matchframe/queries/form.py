@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import features, form, meetings, ordering
 from matchframe.operators.sides import MEASURES
-from matchframe.queries.teams import archive, sides_sql, totals_sql
-from matchframe.sources.tables import load_table
+from matchframe.queries.inputs import archive, load_table
+from matchframe.queries.teams import sides_sql, totals_sql
 
 
 def entries_sql(matches: str = "cleaned_matches") -> str:

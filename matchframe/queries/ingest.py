@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators.cleaning import flag_wrong_winners
 from matchframe.plans.ingest import run_cleaning, run_file_load, run_validation
+from matchframe.queries.inputs import csv_copy, load_table, table_path
 from matchframe.runtime import scratch_folder, spread
 from matchframe.schemas import CLEANED_FIELDS, ODDS
 from matchframe.sources.deliveries import column_types, parse_deliveries
-from matchframe.sources.tables import load_table, table_path
 
 _NUMBER = " *[-0-9]{1,9} *"
 _PROBLEMS = {
@@ -49,14 +49,14 @@ def cleaned_sql(source: str, keys: str = "match_id", compared: str = "score") ->
         FROM (SELECT * FROM {source} WHERE {ACCEPTABLE_SQL}))"""
 
 
-def _clean(spark: SparkSession, data_dir: str, compat: bool) -> DataFrame:
+def _clean(spark: SparkSession, source: str, compat: bool) -> DataFrame:
     folder = scratch_folder(spark, "cleaning")
-    return run_cleaning(spark, table_path(data_dir, "raw_matches"), f"{folder}/cleaned", f"{folder}/rejected", compat)
+    return run_cleaning(spark, source, f"{folder}/cleaned", f"{folder}/rejected", compat)
 
 
 def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job: typed matches with teams, scores, winner, odds and points."""
-    return _clean(spark, data_dir, compat=False)
+    return _clean(spark, csv_copy(spark, data_dir, "raw_matches"), compat=False)
 
 
 CLEAN_MATCHES_SQL = cleaned_sql("raw_matches")
@@ -64,7 +64,7 @@ CLEAN_MATCHES_SQL = cleaned_sql("raw_matches")
 
 def clean_matches_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean with scores compared as text, as older outputs were, and flag the winners this gets wrong."""
-    return flag_wrong_winners(_clean(spark, data_dir, compat=True))
+    return flag_wrong_winners(_clean(spark, table_path(data_dir, "raw_matches"), compat=True))
 
 
 CLEAN_MATCHES_COMPAT_SQL = f"""

@@ -16,10 +16,10 @@ from matchframe.ml.scaling import Scaler
 from matchframe.operators import sampling
 from matchframe.plans import stages
 from matchframe.plans.training import Training, run_fixture_forecast, run_training
-from matchframe.queries.analysis import feature_table
+from matchframe.queries.inputs import feature_table, table_path
 from matchframe.runtime import scratch_folder
 from matchframe.schemas import NUMERIC_FEATURES, ODDS, PROBABILITIES
-from matchframe.sources.tables import table_path, write_table
+from matchframe.sources.tables import write_table
 
 LABEL_SQL = "CASE winner WHEN 'HOME_TEAM' THEN 2 WHEN 'AWAY_TEAM' THEN 1 ELSE 0 END::BIGINT"
 
@@ -30,7 +30,8 @@ def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MODEL_INPUT_SQL = f"""
-SELECT match_id, {LABEL_SQL} AS label, {", ".join(f"coalesce({name}, -33)::DOUBLE AS {name}" for name in NUMERIC_FEATURES)},
+SELECT match_id, {LABEL_SQL} AS label,
+    {", ".join(f"coalesce({name}, -33)::DOUBLE AS {name}" for name in NUMERIC_FEATURES)},
     if(ls_winner <> '-33', 0, 1)::DOUBLE AS ls_winner_none, if(ls_winner = 'AWAY_TEAM', 1, 0)::DOUBLE AS ls_winner_away,
     if(ls_winner = 'DRAW', 1, 0)::DOUBLE AS ls_winner_draw, if(ls_winner = 'HOME_TEAM', 1, 0)::DOUBLE AS ls_winner_home
 FROM match_features"""
@@ -43,7 +44,8 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOLDOUT_SPLIT_SQL = f"""
 SELECT match_id, {LABEL_SQL} AS label,
-    if(row_number() OVER (ORDER BY md5('101:' || match_id), match_id) <= ceil(count(*) OVER () / 5), 'test', 'train') AS split
+    if(row_number() OVER (ORDER BY md5('101:' || match_id), match_id) <= ceil(count(*) OVER () / 5),
+        'test', 'train') AS split
 FROM match_features"""
 
 
@@ -69,7 +71,9 @@ FROM ({MODEL_INPUT_SQL}) JOIN ({HOLDOUT_SPLIT_SQL}) USING (match_id)"""
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's cross-validation folds, and the weight that balances the classes."""
     train = holdout_split(spark, data_dir).where("split = 'train'").drop("split")
-    return prepare.balanced_weights(sampling.stratified_folds(train, [selection.COMPARISON_FOLDS, selection.TUNING_FOLDS]))
+    sizes = [selection.COMPARISON_FOLDS, selection.TUNING_FOLDS]
+    dealt = sampling.stratified_folds(prepare.balanced_weights(train), sizes)
+    return dealt.selectExpr("* EXCEPT (weight)", "weight")
 
 
 STRATIFIED_FOLDS_SQL = f"""
@@ -174,7 +178,8 @@ def refit_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
         bundle = training.refit()
     save_model(spark, bundle, path)
     outputs = ["prediction", *PROBABILITIES]
-    before = bundle.score(prepare.encode_label(features)).withColumnsRenamed({name: f"saved_{name}" for name in outputs})
+    scored = bundle.score(prepare.encode_label(features))
+    before = scored.withColumnsRenamed({name: f"saved_{name}" for name in outputs})
     same = " AND ".join(f"abs({name} - saved_{name}) <= 1e-9" for name in outputs)
     return load_model(spark, path).score(before).selectExpr("match_id", "label", *outputs, f"{same} AS same_as_saved")
 

@@ -8,13 +8,11 @@ from matchframe.functions import outcomes, parsing
 from matchframe.ml import prepare
 from matchframe.operators import cleaning, columns, ordering
 from matchframe.operators.sides import GUEST_NAME
-from matchframe.queries.analysis import feature_table
+from matchframe.queries.inputs import archive, csv_copy, feature_table, load_table
 from matchframe.queries.models import LABEL_SQL, MODEL_INPUT_SQL
-from matchframe.queries.teams import SEASON_TOTALS_SQL, archive, season_totals
-from matchframe.runtime import scratch_folder, spread
-from matchframe.schemas import CLEANED_MATCHES, NUMERIC_FEATURES, ODDS
+from matchframe.queries.teams import SEASON_TOTALS_SQL, season_totals
+from matchframe.schemas import CLEANED_MATCHES, NUMERIC_FEATURES, ODDS, RAW_MATCHES
 from matchframe.sources import csv_files
-from matchframe.sources.tables import load_table
 
 THREE_FOR_A_WIN = outcomes.PointScheme(win=3, draw=1, loss=0)
 
@@ -23,11 +21,17 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "raw_matches")
 
 
+def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw results as read from CSV by their header, with all their stray spaces, commas and quotes."""
+    return csv_files.read_csv(spark, csv_copy(spark, data_dir, "raw_matches"), RAW_MATCHES)
+
+
+READ_CSV_SQL = f"SELECT {', '.join(RAW_MATCHES.names)} FROM raw_matches"
+
+
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive as CSV and return what the files hold, which is every value unchanged."""
-    path = scratch_folder(spark, "csv")
-    csv_files.write_csv(spread(archive(spark, data_dir)), path)
-    return csv_files.read_written_csv(spark, path, CLEANED_MATCHES)
+    return csv_files.read_written_csv(spark, csv_copy(spark, data_dir, "cleaned_matches"), CLEANED_MATCHES)
 
 
 WRITE_CSV_SQL = "SELECT * FROM cleaned_matches"
@@ -110,7 +114,8 @@ def days_between(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "result_feed").select("event_id", "match_id", delay.alias("delay_days"))
 
 
-DAYS_BETWEEN_SQL = "SELECT event_id, match_id, (epoch_us(received_at) - epoch_us(sent_at)) / 864e8 AS delay_days FROM result_feed"
+DAYS_BETWEEN_SQL = """
+SELECT event_id, match_id, (epoch_us(received_at) - epoch_us(sent_at)) / 864e8 AS delay_days FROM result_feed"""
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +123,11 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.fill_missing(archive(spark, data_dir))
 
 
-FILL_MISSING_SQL = f"""
-SELECT * REPLACE ({", ".join(f"coalesce({name}, '-33') AS {name}" for name in ("match_name", "home_team", "away_team", *ODDS))})
+FILL_MISSING_SQL = """
+SELECT * REPLACE (
+    coalesce(match_name, '-33') AS match_name, coalesce(home_team, '-33') AS home_team,
+    coalesce(away_team, '-33') AS away_team, coalesce(h_odd, -33) AS h_odd, coalesce(d_odd, -33) AS d_odd,
+    coalesce(a_odd, -33) AS a_odd)
 FROM cleaned_matches"""
 
 
@@ -129,7 +137,8 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.project_columns(archive(spark, data_dir), keep, {"date": "kick_off"})
 
 
-PROJECT_COLUMNS_SQL = "SELECT match_id, date AS kick_off, home_team, home_score, away_score, away_team FROM cleaned_matches"
+PROJECT_COLUMNS_SQL = """
+SELECT match_id, date AS kick_off, home_team, home_score, away_score, away_team FROM cleaned_matches"""
 
 
 def filter_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,4 +204,5 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("match_id", "label", vector_to_array("features").alias("features"))
 
 
-ASSEMBLE_FEATURES_SQL = f"SELECT match_id, label, [{', '.join(prepare.PREDICTORS)}] AS features FROM ({MODEL_INPUT_SQL})"
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT match_id, label, [{", ".join(prepare.PREDICTORS)}] AS features FROM ({MODEL_INPUT_SQL})"""

@@ -4,33 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.ml.bundle import refit_full, save_model
 from matchframe.ml.prepare import FORECAST_PREDICTORS
-from matchframe.queries.analysis import feature_table
+from matchframe.plans import streams
 from matchframe.queries.archive import DECIDING_EVENTS_SQL, MERGE_RESULT_FEED_SQL, USABLE_EVENTS_SQL
 from matchframe.queries.betting import SETTLED_BETS_SQL, cents_sql, price_sql
 from matchframe.queries.form import entries_sql
+from matchframe.queries.inputs import feature_table, table_path
 from matchframe.queries.models import LABEL_SQL
-from matchframe.queries.teams import archive, standings_sql
+from matchframe.queries.teams import standings_sql
 from matchframe.runtime import scratch_folder
-from matchframe.sources.tables import table_path
-from matchframe.streaming.ingest import FeedCleaner, FileLoader
-from matchframe.streaming.picks import BetAccount, LiveScores, ModelMonitor
-from matchframe.streaming.tables import LiveForm, LiveStandings
 
 FIRST_LIVE_SEASON = 2023
 
 
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load result files as they arrive, and return the ledger of what each gave."""
-    loader = FileLoader(spark, scratch_folder(spark, "file-loader"))
-    loader.start(table_path(data_dir, "result_files")).awaitTermination()
-    return loader.read()
+    return streams.follow_files(spark, table_path(data_dir, "result_files"), scratch_folder(spark, "file-loader"))
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the live feed into typed events, each stored once."""
-    cleaner = FeedCleaner(spark, scratch_folder(spark, "feed-cleaner"))
-    cleaner.start(table_path(data_dir, "result_feed")).awaitTermination()
-    return cleaner.read()
+    return streams.follow_feed(spark, table_path(data_dir, "result_feed"), scratch_folder(spark, "feed-cleaner"))
 
 
 STREAM_CLEAN_FEED_SQL = USABLE_EVENTS_SQL
@@ -38,9 +31,8 @@ STREAM_CLEAN_FEED_SQL = USABLE_EVENTS_SQL
 
 def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the archive's league tables current with the feed."""
-    tables = LiveStandings(spark, scratch_folder(spark, "live-standings"))
-    tables.start(table_path(data_dir, "result_feed"), archive(spark, data_dir)).awaitTermination()
-    return tables.read()
+    feed, matches = table_path(data_dir, "result_feed"), table_path(data_dir, "cleaned_matches")
+    return streams.follow_standings(spark, feed, matches, scratch_folder(spark, "live-standings"))
 
 
 STREAM_STANDINGS_SQL = f"WITH merged AS ({MERGE_RESULT_FEED_SQL}) {standings_sql('merged')}"
@@ -48,9 +40,7 @@ STREAM_STANDINGS_SQL = f"WITH merged AS ({MERGE_RESULT_FEED_SQL}) {standings_sql
 
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each team's totals, form and streak ready for its next match."""
-    form = LiveForm(spark, scratch_folder(spark, "live-form"))
-    form.start(table_path(data_dir, "cleaned_matches")).awaitTermination()
-    return form.read()
+    return streams.follow_form(spark, table_path(data_dir, "cleaned_matches"), scratch_folder(spark, "live-form"))
 
 
 STREAM_TEAM_FORM_SQL = f"""
@@ -65,9 +55,8 @@ GROUP BY season, team"""
 
 def stream_settle_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle open picks as their results arrive, and return each model's account."""
-    account = BetAccount(spark, scratch_folder(spark, "bet-account"))
-    account.start(table_path(data_dir, "forecasts"), table_path(data_dir, "result_feed")).awaitTermination()
-    return account.read()
+    forecasts, feed = table_path(data_dir, "forecasts"), table_path(data_dir, "result_feed")
+    return streams.follow_bets(spark, forecasts, feed, scratch_folder(spark, "bet-account"))
 
 
 STREAM_SETTLE_BETS_SQL = f"""
@@ -83,9 +72,7 @@ GROUP BY model"""
 
 def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each model's accuracy and return over sliding four-week windows."""
-    monitor = ModelMonitor(spark, scratch_folder(spark, "model-monitor"))
-    monitor.start(table_path(data_dir, "forecasts")).awaitTermination()
-    return monitor.read()
+    return streams.follow_models(spark, table_path(data_dir, "forecasts"), scratch_folder(spark, "model-monitor"))
 
 
 STREAM_MODEL_MONITOR_SQL = f"""
@@ -99,6 +86,5 @@ def stream_score_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "live-scores")
     past = feature_table(spark, data_dir).where(f"season < {FIRST_LIVE_SEASON}")
     save_model(spark, refit_full(past, FORECAST_PREDICTORS), f"{folder}/model")
-    scores = LiveScores(spark, folder)
-    scores.start(table_path(data_dir, "match_features"), f"{folder}/model", FIRST_LIVE_SEASON).awaitTermination()
-    return scores.read()
+    features = table_path(data_dir, "match_features")
+    return streams.follow_scores(spark, features, f"{folder}/model", folder, FIRST_LIVE_SEASON)

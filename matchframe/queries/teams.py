@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import networks, ratings, sides
 from matchframe.operators import standings as tables
-from matchframe.sources.tables import load_table
-
-
-def archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned matches of a data folder."""
-    return load_table(spark, data_dir, "cleaned_matches")
+from matchframe.queries.inputs import archive
 
 
 def sides_sql(matches: str = "cleaned_matches") -> str:
@@ -20,7 +15,8 @@ def sides_sql(matches: str = "cleaned_matches") -> str:
     SELECT match_id, 'home' AS host, season, date, home_team AS team, away_team AS opponent,
         h_match_points AS points, home_score AS goals, away_score AS goals_sf FROM {matches}
     UNION ALL
-    SELECT match_id, 'away', season, date, away_team, home_team, a_match_points, away_score, home_score FROM {matches}"""
+    SELECT match_id, 'away', season, date, away_team, home_team,
+        a_match_points, away_score, home_score FROM {matches}"""
 
 
 def totals_sql(keys: str, matches: str = "cleaned_matches") -> str:
@@ -53,7 +49,8 @@ def team_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TEAM_HISTORY_SQL = f"""
-SELECT * EXCLUDE (season, team) FROM ({sides_sql()}) WHERE team = 'Touring XI' AND season = 2022 AND date < '2023-01-01'"""
+SELECT * EXCLUDE (season, team) FROM ({sides_sql()})
+WHERE team = 'Touring XI' AND season = 2022 AND date < '2023-01-01'"""
 
 
 def venue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +106,8 @@ def prematch_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 PREMATCH_RANK_SQL = f"""
 WITH daily AS (
     SELECT season, morning, team, row_number() OVER (
-        PARTITION BY season, morning ORDER BY sum(points) DESC, sum(goals - goals_sf) DESC, sum(goals) DESC, team) AS place
+        PARTITION BY season, morning
+        ORDER BY sum(points) DESC, sum(goals - goals_sf) DESC, sum(goals) DESC, team) AS place
     FROM (SELECT DISTINCT season, date::DATE AS morning FROM cleaned_matches) JOIN ({sides_sql()}) USING (season)
     WHERE date < morning AND team IS NOT NULL GROUP BY season, morning, team),
 sizes AS (SELECT season, morning, count(*) AS teams FROM daily GROUP BY ALL)
@@ -129,7 +127,8 @@ _CLUB_SIDES = f"SELECT * FROM ({sides_sql()}) WHERE team <> 'Touring XI'"
 
 INFER_LEAGUES_SQL = f"""
 WITH RECURSIVE s AS ({_CLUB_SIDES}),
-links AS (SELECT season, team, opponent FROM s WHERE opponent <> 'Touring XI' GROUP BY ALL HAVING count(DISTINCT host) = 2),
+links AS (
+    SELECT season, team, opponent FROM s WHERE opponent <> 'Touring XI' GROUP BY ALL HAVING count(DISTINCT host) = 2),
 reach AS (
     SELECT DISTINCT season, team, team AS member FROM s
     UNION SELECT r.season, r.team, l.opponent FROM reach r JOIN links l ON l.season = r.season AND l.team = r.member),
@@ -137,7 +136,8 @@ leagues AS (SELECT season, team, min(member) AS league, count(*) AS league_size
 inside AS (
     SELECT s.* FROM s JOIN reach r ON r.season = s.season AND r.team = s.team AND r.member = s.opponent
     WHERE s.team <> s.opponent)
-SELECT *, row_number() OVER (PARTITION BY season, league ORDER BY points DESC, goals_df DESC, goals DESC, team) AS league_rank
+SELECT *, row_number() OVER (
+    PARTITION BY season, league ORDER BY points DESC, goals_df DESC, goals DESC, team) AS league_rank
 FROM (
     SELECT season, team, league, league_size, coalesce(sum(points), 0)::BIGINT AS points,
         coalesce(sum(goals - goals_sf), 0)::BIGINT AS goals_df, coalesce(sum(goals), 0)::BIGINT AS goals

@@ -15,10 +15,12 @@ def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(header=True, escape='"', multiLine=multiline, enforceSchema=False)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
-) -> DataFrame:
-    """Read a CSV file or folder from any producer. Empty fields are null.
+def _read_as(spark: SparkSession, path: str, layout: StructType, multiline: bool) -> DataFrame:
+    return _reader(spark, multiline).csv(path, schema=layout, nullValue=_NULL_MARKER, mode="FAILFAST")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True) -> DataFrame:
+    """Read a CSV file or folder from any producer. Unquoted empty fields are null.
 
     Without ``schema`` the types are inferred. With it, the declared columns that the header names
     are returned, whatever their order in the file, and a value of the wrong type is an error.
@@ -27,15 +29,13 @@ def read_csv(
     if schema is None:
         return _reader(spark, multiline).csv(path, inferSchema=True)
     header = _reader(spark, multiline).csv(path).columns
-    layout = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    rows = _reader(spark, multiline).csv(path, schema=StructType(layout), mode="FAILFAST")
-    return rows.select(*[name for name in schema.names if name in header])
+    layout = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
+    return _read_as(spark, path, layout, multiline).select(*[name for name in schema.names if name in header])
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back exactly the rows that this module wrote, telling empty text from null."""
-    reader = _reader(spark, multiline=True).options(nullValue=_NULL_MARKER, lineSep="\n", mode="FAILFAST")
-    return reader.csv(path, schema=schema).select(*schema.names)
+    """Read back exactly the rows that this module wrote from a table with this ``schema``."""
+    return _read_as(spark, path, schema, multiline=True).select(*schema.names)
 
 
 def _writer(df: DataFrame) -> DataFrameWriter:

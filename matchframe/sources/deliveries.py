@@ -39,8 +39,11 @@ def as_deliveries(binary_files: DataFrame) -> DataFrame:
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file, from a folder of ``*.csv`` files or a Parquet table of their contents."""
-    if is_parquet(path):
+    """One row per file, from a folder of ``*.csv`` files or a Parquet table of their contents.
+
+    Spark's file listing passes over files of zero bytes, so in a folder those are never seen.
+    """
+    if is_parquet(spark, path):
         return spark.read.schema(RESULT_FILES).parquet(path)
     return as_deliveries(spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(path))
 

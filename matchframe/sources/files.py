@@ -26,6 +26,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def holds(self, pattern: str) -> bool:
+        """Whether a name in this folder matches a glob pattern."""
+        return bool(self._fs.globStatus(self._new_path(self._path, pattern)))
+
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 

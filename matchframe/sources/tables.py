@@ -2,49 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from matchframe.runtime import materialize
-from matchframe.schemas import TABLES
+from matchframe.schemas import SIDE_FEATURES
 from matchframe.sources.csv_files import read_csv
+from matchframe.sources.files import Location
 
 
-def is_parquet(path: str) -> bool:
-    """Files and folders named ``*.parquet`` are Parquet; every other input is CSV."""
-    return path.rstrip("/").endswith(".parquet")
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a path is named ``*.parquet`` or holds files of that name. Every other input is CSV."""
+    return path.rstrip("/").endswith(".parquet") or Location(spark, path).holds("*.parquet")
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the named table."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, reused: bool = False, multiline: bool = True
+) -> DataFrame:
+    """Read a job's input from Parquet or CSV. If the job says it is ``reused``, CSV is parsed only once.
 
-
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables of :data:`matchframe.schemas.TABLES`, from a data folder."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
-    """Read a job's input from Parquet or CSV.
-
-    CSV rows without a ``match_id`` are numbered in the order they are read. The numbered rows are
-    stored at once, so that every later step and every retried task sees the same ids.
+    Rows without a ``match_id`` are numbered in the order they are read. The numbered rows are stored
+    at once, so that every later step and every retried task sees the same ids.
     """
-    if is_parquet(path):
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
-    rows = read_csv(spark, path, schema, multiline)
-    absent = [name for name in schema.names if name not in rows.columns]
-    if absent == schema.names[:1] == ["match_id"]:
-        return materialize(rows.select(F.monotonically_increasing_id().alias("match_id"), "*"))
-    if absent:
+    columnar = is_parquet(spark, path)
+    rows = spark.read.parquet(path) if columnar else read_csv(spark, path, _with_decimal_features(schema), multiline)
+    unnumbered = schema.names[0] == "match_id" and "match_id" not in rows.columns
+    if unnumbered:
+        rows = rows.withColumn("match_id", F.monotonically_increasing_id())
+    if absent := [name for name in schema.names if name not in rows.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    return rows
+    rows = rows.selectExpr(*[f"CAST({one.name} AS {one.dataType.simpleString()}) AS {one.name}" for one in schema])
+    return materialize(rows) if unnumbered or (reused and not columnar) else rows
 
 
-def read_for_reuse(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Like :func:`read_table`, for a job that scans its input often: CSV is parsed only once."""
-    rows = read_table(spark, path, schema)
-    return rows if is_parquet(path) else materialize(rows)
+def _with_decimal_features(schema: StructType) -> StructType:
+    """Feature files written by pandas hold whole numbers such as ranks in the form ``3.0``."""
+    return StructType([StructField(one.name, DoubleType()) if one.name in SIDE_FEATURES else one for one in schema])
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -62,3 +62,15 @@ class BatchLog:
     def through(self, batch_id: int, seasons: Collection[int] | None = None) -> DataFrame:
         """The summaries of all batches up to and including ``batch_id``."""
         return self.table.read(seasons, version=max(batch_id, 0)).where(f"batch <= {batch_id}").drop("batch")
+
+
+class MatchLookup:
+    """Fetches the rows of one batch's matches from much larger tables."""
+
+    def __init__(self, batch: DataFrame):
+        self.ids = batch.select("match_id")
+        self.span = self.ids.selectExpr("min(match_id)", "max(match_id)").first()
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        """The table's rows for these matches. Their range of ids lets the scan skip the files of old ones."""
+        return table.where(F.col("match_id").between(*self.span)).join(self.ids, "match_id", "semi")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from matchframe.operators.cleaning import first_fault, typed_matches
-from matchframe.operators.corrections import is_usable, typed_events
+from matchframe.operators.cleaning import check_rows, typed_matches
+from matchframe.operators.corrections import USABLE, typed_events
 from matchframe.runtime import materialize, run_together
-from matchframe.schemas import RESULT_FEED, RESULT_FILES, TYPED_EVENTS
+from matchframe.schemas import RAW_FIELDS, RESULT_FEED, RESULT_FILES, TYPED_EVENTS
 from matchframe.sources import deliveries
 from matchframe.sources.stored import StoredTable
 from matchframe.sources.tables import is_parquet
@@ -31,7 +31,7 @@ class FileLoader:
 
     def start(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Follow a folder of ``*.csv`` files, or a Parquet table of their contents."""
-        if is_parquet(source):
+        if is_parquet(self.spark, source):
             files = pace.read(self.spark, source, RESULT_FILES)
         else:
             reader = pace.reader(self.spark).format("binaryFile").options(**deliveries.FOLDER_OPTIONS)
@@ -45,16 +45,16 @@ class FileLoader:
     def update(self, files: DataFrame, batch_id: int) -> None:
         """Load one batch. The ledger is written last, so it lists only files that are fully stored."""
         parsed = materialize(deliveries.parse_deliveries(files))
-        records = materialize(deliveries.loaded_records(parsed).withColumn("fault", first_fault()))
+        records = materialize(check_rows(deliveries.loaded_records(parsed)))
+        keys = ["file_id", "record_no"]
         outputs = {
-            self.cleaned: typed_matches(records.where("fault IS NULL"), keys=["file_id", "record_no"]),
-            self.rejected_records: records.where("fault IS NOT NULL"),
+            self.cleaned: typed_matches(records.where("fault IS NULL"), keys),
+            self.rejected_records: records.where("fault IS NOT NULL").select(*keys, *RAW_FIELDS, "fault"),
             self.rejected_files: deliveries.rejected_files(parsed),
         }
         run_together(self.spark, [partial(table.append, rows, batch_id) for table, rows in outputs.items()])
-        counts = records.groupBy("file_id").agg(
-            F.expr("count(*) AS records"), F.expr("count_if(fault IS NULL) AS accepted"), F.count("fault").alias("rejected")
-        )
+        tallies = ["count(*) AS records", "count_if(fault IS NULL) AS accepted", "count(fault) AS rejected"]
+        counts = records.groupBy("file_id").agg(*map(F.expr, tallies))
         entries = parsed.select("file_id", "file_name", "status").join(counts, "file_id", "left").fillna(0)
         self.ledger.append(entries, batch_id)
 
@@ -80,7 +80,7 @@ class FeedCleaner:
 
     @staticmethod
     def _sorted_out(feed: DataFrame) -> DataFrame:
-        marked = feed.withColumn("usable", is_usable())
+        marked = check_rows(feed).selectExpr("*", f"{USABLE} AS usable")
         kept = marked.selectExpr("*", f"IF(usable, NULL, struct({', '.join(feed.columns)})) AS original")
         return typed_events(kept, "original", "usable")
 

@@ -12,7 +12,7 @@ from matchframe.operators.corrections import deciding_events, usable_events
 from matchframe.runtime import materialize, run_together
 from matchframe.schemas import FORECASTS, LABELS, MATCH_FEATURES, PROBABILITIES, RESULT_FEED
 from matchframe.sources.stored import StoredTable
-from matchframe.streaming.batches import CATCH_UP, BatchLog, Pace
+from matchframe.streaming.batches import CATCH_UP, BatchLog, MatchLookup, Pace
 
 _COUNTS = ("pending", "voided", "settled", "correct")
 
@@ -54,16 +54,17 @@ class BetAccount:
         new_bets, new_events = run_together(
             self.spark, [lambda: self.bets.record(bets, batch_id), lambda: self.decisions.record(events, batch_id)]
         )
-        ids = new_bets.select("match_id").union(new_events.select("match_id"))
-        lines = self._bookings(ids, batch_id, sign=1)
+        lookup = MatchLookup(new_bets.select("match_id").union(new_events.select("match_id")))
+        lines = self._bookings(lookup, batch_id, sign=1)
         if batch_id:
-            lines = lines.union(self._bookings(ids, batch_id - 1, sign=-1)).union(self.table.read(version=batch_id - 1))
+            account = self.table.read(version=batch_id - 1)
+            lines = lines.union(self._bookings(lookup, batch_id - 1, sign=-1)).union(account)
         totals = [*[F.sum(name).alias(name) for name in _COUNTS], money(F.sum("net")).alias("net")]
         self.table.replace(lines.groupBy("model").agg(*totals), version=batch_id)
 
-    def _bookings(self, ids: DataFrame, batch_id: int, sign: int) -> DataFrame:
-        bets = self.bets.through(batch_id).join(ids, "match_id", "semi")
-        results = deciding_events(self.decisions.through(batch_id).join(ids, "match_id", "semi"))
+    def _bookings(self, lookup: MatchLookup, batch_id: int, sign: int) -> DataFrame:
+        bets = lookup.rows_of(self.bets.through(batch_id))
+        results = deciding_events(lookup.rows_of(self.decisions.through(batch_id)))
         results = results.select("match_id", "withdrawn", label_of(F.col("winner")).alias("label"))
         cases = ("withdrawn IS NULL", "withdrawn", "NOT withdrawn", "NOT withdrawn AND label = prediction")
         counts = [f"IF({case}, {sign} * bets, 0) AS {name}" for name, case in zip(_COUNTS, cases, strict=True)]

@@ -12,7 +12,7 @@ from matchframe.operators.standings import rank_totals, standings
 from matchframe.runtime import materialize_measured
 from matchframe.schemas import CLEANED_MATCHES, RESULT_FEED
 from matchframe.sources.stored import StoredTable, seasons_of
-from matchframe.streaming.batches import CATCH_UP, BatchLog, Pace
+from matchframe.streaming.batches import CATCH_UP, BatchLog, MatchLookup, Pace
 
 
 def _signed_sides(matches: DataFrame, sign: int) -> DataFrame:
@@ -43,9 +43,9 @@ class LiveStandings:
     def update(self, archive: DataFrame, events: DataFrame, batch_id: int) -> None:
         """Take back what the batch's matches counted so far, add what they count now, and rank their seasons."""
         arrived = self.decisions.record(usable_events(events), batch_id)
-        ids = arrived.select("match_id")
-        earlier = self.decisions.through(batch_id - 1).join(ids, "match_id", "semi")
-        counted = apply_decisions(archive.join(ids, "match_id", "semi"), deciding_events(earlier))
+        lookup = MatchLookup(arrived)
+        earlier = lookup.rows_of(self.decisions.through(batch_id - 1))
+        counted = apply_decisions(lookup.rows_of(archive), deciding_events(earlier))
         counting = decided_matches(deciding_events(earlier.unionByName(arrived)))
         change, touched = materialize_measured(
             season_totals(_signed_sides(counted, -1).union(_signed_sides(counting, 1))), seasons="collect_set(season)"
@@ -82,7 +82,7 @@ class LiveForm:
         arrived = self.entries.record(both_sides(matches.where("date IS NOT NULL")), batch_id)
         seasons, key = seasons_of(arrived), list(TEAM_SEASON)
         teams = arrived.select(*key).distinct()
-        form = current_form(team_date_totals(self.entries.through(batch_id, seasons).join(teams, key, "semi")))
+        form = current_form(self.entries.through(batch_id, seasons).join(teams, key, "semi"))
         if batch_id:
             form = form.unionByName(self.table.read(seasons, version=batch_id - 1).join(teams, key, "anti"))
         self.table.replace(form, seasons, version=batch_id)
