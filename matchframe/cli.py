@@ -14,7 +14,7 @@ from matchframe.session import get_spark
 from matchframe.sources.tables import write_table
 from matchframe.streaming.batches import Pace
 
-_BATCH_JOBS = {
+BATCH_JOBS = {
     "load-files": (ingest.run_file_load, ["source", "output", "rejects"]),
     "validate": (ingest.run_validation, ["source", "quarantine", "--date-pattern"]),
     "clean": (
@@ -31,7 +31,7 @@ _BATCH_JOBS = {
     "refresh": (features.run_refresh, ["archive", "feed", "features"]),
 }
 
-_STREAMING_JOBS = {
+STREAMING_JOBS = {
     "stream-files": (streams.follow_files, ["source", "folder"]),
     "stream-feed": (streams.follow_feed, ["feed", "folder"]),
     "stream-standings": (streams.follow_standings, ["feed", "matches", "folder"]),
@@ -83,9 +83,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **_OPTIONS.get(argument, {}))
         return command
 
-    for name, (job, arguments) in _BATCH_JOBS.items():
+    for name, (job, arguments) in BATCH_JOBS.items():
         add(name, job, arguments)
-    for name, (job, arguments) in _STREAMING_JOBS.items():
+    for name, (job, arguments) in STREAMING_JOBS.items():
         add(name, job, [*arguments, "--every", "--files-per-batch"])
     query = add("query", run_query, ["--output"])
     query.add_argument("name", choices=all_queries(), metavar="name")

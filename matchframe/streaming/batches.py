@@ -60,8 +60,8 @@ class BatchLog:
         return self.table.read(version=batch_id).where(f"batch = {batch_id}").drop("batch")
 
     def through(self, batch_id: int, seasons: Collection[int] | None = None) -> DataFrame:
-        """The summaries of all batches up to and including ``batch_id``."""
-        return self.table.read(seasons, version=max(batch_id, 0)).where(f"batch <= {batch_id}").drop("batch")
+        """The summaries of all batches through ``batch_id``, which is the latest or the one before it."""
+        return self.table.read(seasons).where(f"batch <= {batch_id}").drop("batch")
 
 
 class MatchLookup:

@@ -6,6 +6,7 @@ import pytest
 
 from matchframe.queries.catalog import all_queries
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.plans import assert_distributed
 
 QUERIES = all_queries()
 STATED = {
@@ -23,9 +24,10 @@ SPLITTING = ["build_features", "fixture_features", "prematch_rank", "infer_leagu
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_rows(spark, odd_dir, name):
-    expected = run_sql(odd_dir, STATED[name])
+    result, expected = QUERIES[name](spark, odd_dir), run_sql(odd_dir, STATED[name])
     assert len(expected)
-    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+    assert_distributed(result)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", MAIN_JOBS)
