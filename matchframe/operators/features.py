@@ -9,43 +9,36 @@ from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme
 from matchframe.operators import form, meetings
 from matchframe.operators.columns import fill_missing
 from matchframe.operators.names import name_mentions
-from matchframe.operators.standings import attach_previous_rank, attach_rank, standings
-from matchframe.runtime import run_together
+from matchframe.operators.sides import attach_to_sides, hot_sides
+from matchframe.operators.skew import HotKeys
+from matchframe.operators.standings import both_ranks, standings
+from matchframe.runtime import materialize, run_together
 from matchframe.schemas import AWAY_WIN, HOME_WIN, SIDE_FEATURES, SIDE_PREFIXES, TEAM_FEATURES
 from matchframe.sources.stored import seasons_of
 
+_WHEN = ("season", "date")
 
-def attach_team_state(matches: DataFrame, states: DataFrame) -> DataFrame:
-    """Add the columns of a table keyed by season, team and date, as ``ht_*`` and as ``at_*``.
 
-    The kick-off is part of the join key, so even the busiest team is spread over many tasks.
-    """
-    values = [name for name in states.columns if name not in form.KICK_OFF]
-    for team, prefix in SIDE_PREFIXES.items():
-        side = states.selectExpr(
-            *[f"{key} AS state_{key}" for key in form.KICK_OFF], *[f"{name} AS {prefix}{name}" for name in values]
-        )
-        same_kick_off = F.expr(f"season = state_season AND {team} = state_team AND date <=> state_date")
-        matches = matches.join(side, same_kick_off, "left").drop(*[f"state_{key}" for key in form.KICK_OFF])
-    return matches
+def attach_team_state(matches: DataFrame, states: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Add the columns of a table keyed by season, team and date, as ``ht_*`` and as ``at_*``."""
+    return attach_to_sides(matches, states, _WHEN, null_safe=["date"], hot=hot)
 
 
-def _assemble(rows: DataFrame, states: DataFrame, table: DataFrame) -> DataFrame:
+def _assemble(rows: DataFrame, states: DataFrame, ranks: DataFrame, hot: HotKeys) -> DataFrame:
     """Join ranks and states to rows that have ``ls_winner`` already, and fill what is unknown."""
     # Ranks go onto the states, which are summed per kick-off, and not onto a hot team's matches.
-    own = {"team": ""}
-    ranked = attach_previous_rank(attach_rank(states, table, own), table, own)
-    joined = attach_team_state(rows, ranked.select(*form.KICK_OFF, *TEAM_FEATURES))
+    ranked = states.join(ranks, list(form.TEAM_SEASON), "left")
+    joined = attach_team_state(rows, ranked.select(*form.KICK_OFF, *TEAM_FEATURES), hot)
     sums = {prefix + name for prefix in SIDE_PREFIXES.values() for name in form.STATE}
     features = [f"nvl({name}, 0) AS {name}" if name in sums else name for name in SIDE_FEATURES]
     return fill_missing(joined.selectExpr(*rows.drop("ls_winner").columns, *features, "ls_winner"))
 
 
-def _tables_for(matches: DataFrame, seasons: Collection[int] | None) -> DataFrame:
-    """The final tables of some seasons and of the ones just before them."""
+def _ranks_in(matches: DataFrame, seasons: Collection[int] | None) -> DataFrame:
+    """The final and the previous ranks of some seasons, or of all."""
     if seasons is not None:
         matches = _in_seasons(matches, {*seasons, *(season - 1 for season in seasons)})
-    return standings(matches)
+    return materialize(both_ranks(standings(matches)))
 
 
 def _in_seasons(df: DataFrame, seasons: Collection[int] | None) -> DataFrame:
@@ -66,32 +59,30 @@ def build_features(
     """
     mentions = name_mentions(matches) if compat else None
     wanted = _in_seasons(matches, seasons)
-    rows, states, table = run_together(
-        matches.sparkSession,
-        [
-            lambda: _in_seasons(meetings.last_meeting_winner(matches, mentions), seasons),
-            lambda: form.prematch_states(wanted, scheme=scheme),
-            lambda: _tables_for(matches, seasons),
-        ],
-    )
-    if compat:
-        rest = form.rest_days(wanted, mentions)
-        states = form.with_season_goal_form(states).drop("days_ls_match").join(rest, list(form.KICK_OFF), "left")
-    return _assemble(rows, states, table)
+    branches = [
+        lambda: _in_seasons(meetings.last_meeting_winner(matches, mentions), seasons),
+        lambda: _older_states(wanted, mentions, scheme) if compat else form.prematch_states(wanted, scheme=scheme),
+        lambda: _ranks_in(matches, seasons),
+        lambda: hot_sides(wanted, _WHEN),
+    ]
+    return _assemble(*run_together(matches.sparkSession, branches))
+
+
+def _older_states(matches: DataFrame, mentions: DataFrame, scheme: PointScheme) -> DataFrame:
+    states = form.with_season_goal_form(form.prematch_states(matches, scheme=scheme)).drop("days_ls_match")
+    return states.join(form.rest_days(matches, mentions), ["team", *_WHEN], "left")
 
 
 def fixture_features(fixtures: DataFrame, matches: DataFrame, scheme: PointScheme = TWO_FOR_A_WIN) -> DataFrame:
     """Add the same features to unplayed fixtures, from the ``matches`` before each kick-off."""
     seasons = seasons_of(fixtures)
-    rows, states, table = run_together(
-        matches.sparkSession,
-        [
-            lambda: meetings.last_meeting_winner_as_of(fixtures, matches),
-            lambda: form.states_as_of(fixtures, _in_seasons(matches, seasons), scheme=scheme),
-            lambda: _tables_for(matches, seasons),
-        ],
-    )
-    return _assemble(rows, states, table)
+    branches = [
+        lambda: meetings.last_meeting_winner_as_of(fixtures, matches),
+        lambda: form.states_as_of(fixtures, _in_seasons(matches, seasons), scheme=scheme),
+        lambda: _ranks_in(matches, seasons),
+        lambda: hot_sides(fixtures, _WHEN),
+    ]
+    return _assemble(*run_together(matches.sparkSession, branches))
 
 
 def outcomes_by_rest(matches: DataFrame, widest_gap: int = 7) -> DataFrame:

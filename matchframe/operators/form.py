@@ -13,7 +13,8 @@ from matchframe.operators.sides import AWAY, HOME, MEASURES, both_sides, team_da
 
 FORM_LENGTH = 3
 
-TEAM_SEASON = ("season", "team")
+# The team comes first because Spark sorts fastest when the first key tells most rows apart.
+TEAM_SEASON = ("team", "season")
 KICK_OFF = ("season", "team", "date")
 ENTRY_ORDER = ("date", "-host")
 
@@ -126,7 +127,7 @@ def current_form(entries: DataFrame, n: int = FORM_LENGTH, scheme: PointScheme =
     state = f"struct(date AS last_date, {', '.join(values)}, streak_kind, streak)"
     states = _with_states(team_date_totals(entries), 0, timeline_bound(entries), n, scheme)
     latest = states.groupBy(*TEAM_SEASON).agg(F.expr(f"max_by({state}, ordinal) AS state"))
-    return latest.select(*TEAM_SEASON, "state.*")
+    return latest.select("season", "team", "state.*")
 
 
 def _dated_states(matches: DataFrame, n: int = FORM_LENGTH, scheme: PointScheme = TWO_FOR_A_WIN) -> DataFrame:

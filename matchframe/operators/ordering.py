@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchframe.operators.skew import join_on
 from matchframe.runtime import materialize, materialize_counted, materialize_measured, task_rows
 
 SLICE = "_slice"
@@ -35,9 +36,7 @@ def _with_sql(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on the keys as grouping compares them, where null is a value."""
-    renamed = {key: f"_group_{key}" for key in keys}
-    same_group = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+    return join_on(rows, groups, keys, how, null_safe=keys)
 
 
 def _cut(

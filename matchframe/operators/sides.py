@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.outcomes import goal_difference
 from matchframe.operators.columns import filter_season, matches_involving
+from matchframe.operators.skew import HotKeys
+from matchframe.schemas import SIDE_PREFIXES
 
 HOME, AWAY = "home", "away"
 MEASURES = ("points", "goals", "goals_sf")
@@ -32,6 +34,26 @@ def both_sides(matches: DataFrame, columns: Sequence[str] = tuple(_SIDE_SOURCES)
     return matches.selectExpr("*", "explode(array(true, false)) AS at_home").selectExpr("*", *picks)
 
 
+def hot_sides(matches: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot combinations of either team and ``keys``."""
+    return HotKeys.find(matches, *[[team, *keys] for team in SIDE_PREFIXES])
+
+
+def attach_to_sides(
+    matches: DataFrame, table: DataFrame, keys: Sequence[str], null_safe: Sequence[str] = (), hot: HotKeys | None = None
+) -> DataFrame:
+    """Look up both teams in a table keyed by ``team`` and ``keys``. Its other columns become ``ht_*`` and ``at_*``.
+
+    Pass ``hot`` from :func:`hot_sides` if ``matches`` is too costly to compute for a sample.
+    """
+    values = [name for name in table.columns if name not in ("team", *keys)]
+    hot = hot or hot_sides(matches, keys)
+    for team, prefix in SIDE_PREFIXES.items():
+        side = table.selectExpr(f"team AS {team}", *keys, *[f"{name} AS {prefix}{name}" for name in values])
+        matches = hot.left_join(matches, side, [team, *keys], null_safe)
+    return matches
+
+
 def with_goal_difference(df: DataFrame) -> DataFrame:
     """Add ``goals_df``, goals scored minus goals conceded."""
     return df.withColumn("goals_df", goal_difference(F.col("goals"), F.col("goals_sf")))

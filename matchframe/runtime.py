@@ -61,7 +61,11 @@ def clear_scratch(spark: SparkSession) -> None:
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``df`` once into a scratch table and return that table."""
+    """Compute ``df`` once into a scratch table and return that table.
+
+    This also serves a lookup table that was grouped by its join key. Joined directly it needs no
+    shuffle of its own, and without one Spark cannot split a hot key on the other side.
+    """
     spark = df.sparkSession
     folder = scratch_folder(spark, "table")
     df.write.parquet(folder, partitionBy=list(partition_by) or None)

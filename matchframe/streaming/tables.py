@@ -11,7 +11,7 @@ from matchframe.operators.sides import MEASURES, both_sides, season_totals, team
 from matchframe.operators.standings import rank_totals, standings
 from matchframe.runtime import materialize_measured
 from matchframe.schemas import CLEANED_MATCHES, RESULT_FEED
-from matchframe.sources.stored import StoredTable, seasons_of
+from matchframe.sources.stored import StoredTable
 from matchframe.streaming.batches import CATCH_UP, BatchLog, MatchLookup, Pace
 
 
@@ -80,8 +80,9 @@ class LiveForm:
         are kept in a table and not per key in memory, where one busy team would fill a task.
         """
         arrived = self.entries.record(both_sides(matches.where("date IS NOT NULL")), batch_id)
-        seasons, key = seasons_of(arrived), list(TEAM_SEASON)
-        teams = arrived.select(*key).distinct()
+        key = list(TEAM_SEASON)
+        teams, touched = materialize_measured(arrived.select(*key).distinct(), seasons="collect_set(season)")
+        seasons = touched["seasons"]
         form = current_form(self.entries.through(batch_id, seasons).join(teams, key, "semi"))
         if batch_id:
             form = form.unionByName(self.table.read(seasons, version=batch_id - 1).join(teams, key, "anti"))
