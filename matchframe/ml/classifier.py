@@ -42,6 +42,8 @@ class Classifier(ABC):
         """Per fold, how many of its test rows a model of its training rows predicts right."""
 
         def hits(fold: Fold) -> int:
+            if not (data.count(fold.train) and data.count(fold.test)):
+                return 0
             predicted = self.fit(data, columns, fold.train).transform(data.subset(fold.test))
             return predicted.selectExpr("count_if(label = prediction)").first()[0]
 

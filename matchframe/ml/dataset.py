@@ -128,6 +128,11 @@ class Dataset:
         """The number of rows in some parts."""
         return int(self.label_counts(parts).sum())
 
+    def require_rows(self, parts: Parts = None) -> None:
+        """Stop a step that has no meaning without training rows."""
+        if not self.count(parts):
+            raise ValueError("There are no rows to train on.")
+
     def scaler(self, columns: Sequence[str], parts: Parts = None) -> Scaler:
         """The min-max scaler of some predictors on some parts. It needs no further pass."""
         low, negated_high = np.split(np.nan_to_num(self._describe(parts)[len(LABELS) :], posinf=0.0), 2)

@@ -1,7 +1,7 @@
 """Multinomial logistic regression and a one-versus-one linear support-vector classifier."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations
 from typing import NamedTuple
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from matchframe.functions.outcomes import best_label_sql
 from matchframe.ml.classifier import Classifier, Fold, Model
 from matchframe.ml.dataset import Block, Dataset, Parts, Sums
-from matchframe.ml.newton import Problem, View, designs, minimise
+from matchframe.ml.newton import FULL_PRECISION, Loss, Problem, View, designs, minimise
 from matchframe.ml.scaling import Scaler, double_sql
 from matchframe.schemas import LABELS, PROBABILITIES
 
@@ -22,8 +22,12 @@ LABEL_PAIRS = tuple(combinations(LABELS, 2))
 # basis of that plane, which leaves the penalty as it is and saves a third of the unknowns.
 _CONTRASTS = np.array([[1, 1], [-1, 1], [0, -2]]) / np.sqrt([2, 6])
 
-# The hinge loss has no curvature, so it is approached through ever sharper smooth versions.
-_HINGE_SMOOTHING = (0.4, 0.12, 0.04, 0.015)
+# The hinge loss has no curvature, so it is approached through ever sharper smooth versions, given
+# as width and tolerance. All but the last only supply a starting point.
+_HINGE_SMOOTHING = ((0.4, 1e-3), (0.12, 1e-3), (0.04, 1e-4), (0.015, 1e-6))
+
+# Fits that only yield an accuracy need no last digits in their probabilities.
+_FOLD_TOLERANCE = 1e-5
 
 
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
@@ -34,10 +38,13 @@ def _log_softmax(scores: np.ndarray) -> np.ndarray:
 def _log_loss(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     log_chances = _log_softmax(_CONTRASTS @ scores)
     chances = np.exp(log_chances)
-    mean = _CONTRASTS.T @ chances
-    second_moment = (_CONTRASTS.T[:, None] * _CONTRASTS.T) @ chances
-    losses = -log_chances[labels, np.arange(len(labels))]
-    return losses, mean - _CONTRASTS.T.take(labels, axis=1), second_moment - mean[:, None] * mean
+    slopes = _CONTRASTS.T @ chances - _CONTRASTS.T.take(labels, axis=1)
+    curvatures = np.array([chances[first] * chances[second] for first, second in LABEL_PAIRS])
+    return -log_chances[labels, np.arange(len(labels))], slopes, curvatures
+
+
+# The log loss curves along the difference of every two labels, by the product of their chances.
+_LOG_LOSS = Loss(_log_loss, np.array([_CONTRASTS[first] - _CONTRASTS[second] for first, second in LABEL_PAIRS]))
 
 
 def _smooth_hinge(
@@ -47,7 +54,11 @@ def _smooth_hinge(
     shortfall = (1 - side * scores) / width
     softplus = np.logaddexp(0, shortfall)
     share = np.exp(shortfall - softplus)
-    return width * softplus[0], -side * share, (share * (1 - share) / width)[None]
+    return width * softplus[0], -side * share, share * (1 - share) / width
+
+
+def _hinge_loss(positive: int, width: float) -> Loss:
+    return Loss(partial(_smooth_hinge, positive=positive, width=width), axes=np.ones((1, 1)))
 
 
 def _votes(decisions: np.ndarray) -> np.ndarray:
@@ -168,7 +179,7 @@ class LogisticRegression(Classifier):
         if start is None:
             start = np.zeros((_CONTRASTS.shape[1], len(scaler.columns) + 1))
         view = View.of(data, scaler, parts)
-        return Problem(view, _log_loss, self.c * weights[self.class_weight], start, self.fit_intercept)
+        return Problem(view, _LOG_LOSS, self.c * weights[self.class_weight], start, self.fit_intercept)
 
     def fit(self, data: Dataset, columns: Sequence[str], parts: Parts = None) -> LogisticModel:
         return fit_logistic_models(data, [(self, data.scaler(columns, parts), parts)])[0]
@@ -177,9 +188,11 @@ class LogisticRegression(Classifier):
         return [score.hits for score in logistic_fold_scores(data, [(self, columns)], folds)[0]]
 
 
-def fit_logistic_models(data: Dataset, fits: Sequence[tuple[LogisticRegression, Scaler, Parts]]) -> list[LogisticModel]:
+def fit_logistic_models(
+    data: Dataset, fits: Sequence[tuple[LogisticRegression, Scaler, Parts]], tolerance: float = FULL_PRECISION
+) -> list[LogisticModel]:
     """Fit one model per setting, scaler and set of training parts, sharing every pass."""
-    problems = [setting.problem(data, scaler, parts) for setting, scaler, parts in fits]
+    problems = [replace(setting.problem(data, scaler, parts), tolerance=tolerance) for setting, scaler, parts in fits]
     minimise(data, problems)
     return [LogisticModel.solved(scaler, problem) for (_, scaler, _), problem in zip(fits, problems, strict=True)]
 
@@ -191,7 +204,8 @@ def logistic_fold_scores(
     fits = [
         (setting, data.scaler(columns, fold.train), fold.train) for setting, columns in candidates for fold in folds
     ]
-    scores = score_models(data, fit_logistic_models(data, fits), [fold.test for fold in folds] * len(candidates))
+    models = fit_logistic_models(data, fits, _FOLD_TOLERANCE)
+    scores = score_models(data, models, [fold.test for fold in folds] * len(candidates))
     return [scores[start : start + len(folds)] for start in range(0, len(scores), len(folds))]
 
 
@@ -213,9 +227,9 @@ class LinearSvm(Classifier):
         views = [View.of(data, scaler, parts) for scaler, parts in zip(scalers, part_sets, strict=True)]
         duels = [(view, pair[0], self.c * np.isin(LABELS, pair)) for view in views for pair in LABEL_PAIRS]
         solutions = np.zeros((len(duels), 1, len(columns) + 1))
-        for width in _HINGE_SMOOTHING:
+        for width, tolerance in _HINGE_SMOOTHING:
             problems = [
-                Problem(view, partial(_smooth_hinge, positive=positive, width=width), weights, start)
+                Problem(view, _hinge_loss(positive, width), weights, start, tolerance=tolerance)
                 for (view, positive, weights), start in zip(duels, solutions, strict=True)
             ]
             minimise(data, problems)

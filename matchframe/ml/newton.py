@@ -16,15 +16,23 @@ from matchframe.ml.dataset import Block, Dataset, Parts, Sums
 from matchframe.ml.scaling import Scaler
 
 MAX_PASSES = 1000
+FULL_PRECISION = 1e-13
 
 # A fit ends with the Newton step that promises to lower the objective by less than this.
 _LAST_GAIN = 1e-4
 # Added to the Hessian's diagonal, so that an unpenalised intercept without rows stays solvable.
 _RIDGE = 1e-9
 
-# From scores (outputs x rows) and labels to each row's loss, slopes (outputs x rows) and
-# curvatures (outputs x outputs x rows).
-Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+class Loss(NamedTuple):
+    """A loss of each row's scores, whose curvature is a weighted sum over a few fixed ``axes``.
+
+    ``measure`` takes scores (outputs x rows) and labels. It gives each row's loss, its slopes
+    (outputs x rows) and its non-negative curvatures (axes x rows). ``axes`` is axes x outputs.
+    """
+
+    measure: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    axes: np.ndarray
 
 
 class View(NamedTuple):
@@ -62,7 +70,8 @@ class Problem:
     """Minimise the summed loss, weighted by label, plus half the squared coefficients.
 
     ``coefficients`` holds the starting point and then the solution: one row per output, ending in
-    the unpenalised intercept, which stays 0 without ``fit_intercept``.
+    the unpenalised intercept, which stays 0 without ``fit_intercept``. A step that gains less than
+    ``tolerance`` times the objective is the last.
     """
 
     view: View
@@ -70,12 +79,13 @@ class Problem:
     label_weights: np.ndarray
     coefficients: np.ndarray
     fit_intercept: bool = True
+    tolerance: float = FULL_PRECISION
     hessian: np.ndarray | None = field(default=None, init=False)
     _accepted: np.ndarray | None = field(default=None, init=False)
     _objective: float = field(default=np.inf, init=False)
 
     def advance(self, sums: np.ndarray) -> bool:
-        """Move on from the loss, gradient and Hessian at the current point. True once solved."""
+        """Move on from the loss, gradient and second moments at the current point. True once solved."""
         point = self.coefficients
         is_weight = np.ones(point.shape)
         is_weight[:, -1] = 0
@@ -85,12 +95,14 @@ class Problem:
             return False
         self._accepted, self._objective = point, objective
         gradient = sums[1 : 1 + point.size] + (is_weight * point).ravel()
-        self.hessian = sums[1 + point.size :].reshape(point.size, -1) + np.diag(is_weight.ravel() + _RIDGE)
+        moments = sums[1 + point.size :].reshape(len(self.loss.axes), point.shape[1], -1)
+        curved = (np.kron(np.outer(axis, axis), own) for axis, own in zip(self.loss.axes, moments, strict=True))
+        self.hessian = sum(curved) + np.diag(is_weight.ravel() + _RIDGE)
         free = np.flatnonzero(is_weight.ravel() + self.fit_intercept)
         step = np.zeros(point.size)
         step[free] = solve_symmetric(self.hessian[np.ix_(free, free)], gradient[free])
         self.coefficients = point - step.reshape(point.shape)
-        return gradient @ step < max(_LAST_GAIN * min(1.0, self.label_weights.max()), 1e-13 * objective)
+        return gradient @ step < max(_LAST_GAIN * min(1.0, self.label_weights.max()), self.tolerance * objective)
 
 
 def solve_symmetric(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -99,18 +111,15 @@ def solve_symmetric(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _derivatives(block: Block, views: Sequence[View], points: Sequence[tuple]) -> Sums:
-    """Per model, the block's loss, gradient and Hessian as one vector."""
+    """Per model, the block's loss, its gradient and its second moments along each axis, as one vector."""
     for numbers, design, labels in designs(block, views):
         for number in numbers:
             loss, label_weights, coefficients = points[number]
             weight = label_weights[labels]
-            losses, slopes, curvatures = loss(coefficients @ design, labels)
-            outputs, width = coefficients.shape
-            hessian = np.empty((outputs, width, outputs, width))
-            for a in range(outputs):
-                for b in range(a + 1):
-                    hessian[a, :, b] = hessian[b, :, a] = (design * (curvatures[a, b] * weight)) @ design.T
-            yield number, np.concatenate([[losses @ weight], ((slopes * weight) @ design.T).ravel(), hessian.ravel()])
+            losses, slopes, curvatures = loss.measure(coefficients @ design, labels)
+            stretched = (design * stretch for stretch in np.sqrt(curvatures * weight))
+            moments = np.array([rows @ rows.T for rows in stretched])
+            yield number, np.concatenate([[losses @ weight], ((slopes * weight) @ design.T).ravel(), moments.ravel()])
 
 
 def minimise(data: Dataset, problems: Sequence[Problem]) -> None:

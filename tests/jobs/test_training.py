@@ -76,6 +76,11 @@ def test_unknown_predictors_cannot_be_excluded(spark, odd_dir):
         pass
 
 
+def test_training_on_nothing_is_a_clear_error(spark, odd_dir):
+    with pytest.raises(ValueError, match="no rows"), Training.on(feature_table(spark, odd_dir).limit(0)) as training:
+        training.refit()
+
+
 def test_picks_are_settled_at_the_unchanged_odds(spark, odd_dir):
     table = {row["match_id"]: row for row in read_rows(odd_dir, "match_features")}
     found = by_key(models.holdout_predictions(spark, odd_dir), "match_id", "model")
