@@ -110,7 +110,7 @@ def states_as_of(
 ) -> DataFrame:
     """STATE and ``days_ls_match`` for each team and kick-off of ``fixtures``, with ``matches`` as history."""
     kick_offs = both_sides(fixtures, ["team"]).where("team IS NOT NULL").select(*KICK_OFF)
-    longest = 2 * timeline_bound(matches.select("date").union(fixtures.select("date")))
+    longest = 2 * timeline_bound(matches.select("season", "date").union(fixtures.select("season", "date")))
     history = _with_states(dated_entries(matches), 0, longest, n, scheme)
     history = history.select(*KICK_OFF, "ordinal", *[f"state_{name}" for name in STATE])
     values = [f"nvl(earlier.state_{name}, 0) AS {name}" for name in STATE]

@@ -179,14 +179,14 @@ class OrderedGroups:
         return _with_sql(_join_groups(self.sliced, handed_over, self._slice_keys, "left"), columns).drop("_carry")
 
 
-def timeline_bound(dated: DataFrame) -> int:
-    """A generous bound on any series that has up to two rows per distinct ``date`` of a table.
+def timeline_bound(dated: DataFrame, within: Sequence[str] = ("season",)) -> int:
+    """A generous bound on any series that has up to two rows per distinct ``date``, ``within`` some keys.
 
-    Kick-off times are few even where matches are many, so this one-column scan usually shows that
-    the busiest team's history fits a task once it is summed per kick-off.
+    Kick-off times are few even where matches are many, so this narrow scan usually shows that the
+    busiest team's history fits a task once it is summed per kick-off.
     """
-    estimate = dated.selectExpr("approx_count_distinct(date, 0.15)").first()[0]
-    return 3 * (estimate + 1)
+    estimates = dated.groupBy(*within).agg(F.expr("approx_count_distinct(date, 0.15) AS dates"))
+    return 3 * (estimates.selectExpr("nvl(max(dates), 0)").first()[0] + 1)
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:

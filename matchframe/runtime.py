@@ -94,18 +94,9 @@ def discard(*tables: DataFrame) -> None:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Use every core for heavy per-row work on an input of only a few small files.
-
-    An input that is large enough to be split over the cores by the scan is left as it is.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if not 0 < len(files) < cores:
-        return df
-    row_group_bytes = 128 * 2**20
-    small = sum(Location.of_uri(spark, uri).size() for uri in files) < cores * row_group_bytes
-    return df.repartition(cores) if small else df
+    """Use every core for heavy per-row work on a small scan. One that has a split per core stays as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def run_together(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list:

@@ -1,7 +1,6 @@
 """Small-file access through Hadoop, so that every path Spark can read works here as well."""
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -10,16 +9,10 @@ class Location:
     """A file or folder on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    @classmethod
-    def of_uri(cls, spark: SparkSession, uri: str) -> "Location":
-        """The location of a percent-encoded URI, as listed by ``DataFrame.inputFiles``."""
-        return cls(spark, unquote(uri))
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -30,9 +23,6 @@ class Location:
         """Whether a name in this folder matches a glob pattern."""
         return bool(self._fs.globStatus(self._new_path(self._path, pattern)))
 
-    def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
-
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

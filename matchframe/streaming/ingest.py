@@ -9,10 +9,9 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from matchframe.operators.cleaning import check_rows, typed_matches
 from matchframe.operators.corrections import USABLE, typed_events
-from matchframe.runtime import materialize, run_together
+from matchframe.runtime import materialize, run_together, spread
 from matchframe.schemas import RAW_FIELDS, RESULT_FEED, RESULT_FILES, TYPED_EVENTS
 from matchframe.sources import deliveries
-from matchframe.sources.stored import StoredTable
 from matchframe.sources.tables import is_parquet
 from matchframe.streaming.batches import CATCH_UP, Pace
 
@@ -20,14 +19,14 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 
 class FileLoader:
-    """Loads result files as they arrive, cleans their records and keeps a ledger of what each gave."""
+    """Loads result files as they arrive, cleans their records and keeps a ledger of what each gave.
+
+    The Parquet tables ``cleaned``, ``rejected_records``, ``rejected_files`` and ``ledger`` get one
+    partition per batch, which a replayed batch writes anew.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.cleaned = StoredTable(spark, f"{folder}/cleaned")
-        self.rejected_files = StoredTable(spark, f"{folder}/rejected_files")
-        self.rejected_records = StoredTable(spark, f"{folder}/rejected_records")
-        self.ledger = StoredTable(spark, f"{folder}/ledger")
 
     def start(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Follow a folder of ``*.csv`` files, or a Parquet table of their contents."""
@@ -38,25 +37,28 @@ class FileLoader:
             files = deliveries.as_deliveries(reader.schema(_BINARY_FILES).load(source))
         return pace.writer(files, self.folder).foreachBatch(self.update).start()
 
-    def read(self) -> DataFrame:
-        """The ledger: each file's status and its number of records, accepted and rejected."""
-        return self.ledger.read()
+    def read(self, table: str = "ledger") -> DataFrame:
+        """One of the tables. The ledger has each file's status and its number of records, accepted and rejected."""
+        return self.spark.read.parquet(f"{self.folder}/{table}").drop("batch")
 
     def update(self, files: DataFrame, batch_id: int) -> None:
         """Load one batch. The ledger is written last, so it lists only files that are fully stored."""
-        parsed = materialize(deliveries.parse_deliveries(files))
+
+        def append(table: str, rows: DataFrame) -> None:
+            rows.write.mode("overwrite").parquet(f"{self.folder}/{table}/batch={batch_id}")
+
+        parsed = materialize(deliveries.parse_deliveries(spread(files)))
         records = materialize(check_rows(deliveries.loaded_records(parsed)))
         keys = ["file_id", "record_no"]
         outputs = {
-            self.cleaned: typed_matches(records.where("fault IS NULL"), keys),
-            self.rejected_records: records.where("fault IS NOT NULL").select(*keys, *RAW_FIELDS, "fault"),
-            self.rejected_files: deliveries.rejected_files(parsed),
+            "cleaned": typed_matches(records.where("fault IS NULL"), keys),
+            "rejected_records": records.where("fault IS NOT NULL").select(*keys, *RAW_FIELDS, "fault"),
+            "rejected_files": deliveries.rejected_files(parsed),
         }
-        run_together(self.spark, [partial(table.append, rows, batch_id) for table, rows in outputs.items()])
+        run_together(self.spark, [partial(append, table, rows) for table, rows in outputs.items()])
         tallies = ["count(*) AS records", "count_if(fault IS NULL) AS accepted", "count(fault) AS rejected"]
         counts = records.groupBy("file_id").agg(*map(F.expr, tallies))
-        entries = parsed.select("file_id", "file_name", "status").join(counts, "file_id", "left").fillna(0)
-        self.ledger.append(entries, batch_id)
+        append("ledger", parsed.select("file_id", "file_name", "status").join(counts, "file_id", "left").fillna(0))
 
 
 class FeedCleaner:

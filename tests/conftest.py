@@ -20,7 +20,8 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = get_spark("local[*]", SETTINGS)
+    # As on a cluster, a failed task gets another attempt.
+    session = get_spark("local[*,2]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

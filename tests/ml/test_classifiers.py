@@ -2,16 +2,17 @@ from dataclasses import asdict
 
 import numpy as np
 import pytest
+from pyspark.ml import classification
 
 from matchframe.ml import studies
 from matchframe.ml.dataset import FAN_IN, Dataset
 from matchframe.ml.forest import RandomForest
 from matchframe.ml.linear import LinearSvm, LogisticRegression
 from matchframe.ml.neighbours import NearestNeighbours
-from matchframe.ml.prepare import PREDICTORS
+from matchframe.ml.prepare import PREDICTORS, assemble_features
 from matchframe.queries import models
 from matchframe.queries.inputs import feature_table
-from matchframe.schemas import PROBABILITIES
+from matchframe.schemas import ODDS, PROBABILITIES
 from tests.support import exact_models as exact
 from tests.support.compare import assert_same_rows
 
@@ -41,6 +42,14 @@ def test_logistic_settings_on_odd_rows(odd_dir, odd_holdout, setting):
     np.testing.assert_allclose(found[CHANCES], expected, rtol=1e-3)
 
 
+def test_the_logistic_fit_is_the_one_mllib_finds(odd_holdout):
+    data, _ = odd_holdout
+    model = LogisticRegression().fit(data, ODDS)
+    scaled = assemble_features(model.scaler.transform(data.rows), ODDS)
+    mllib = classification.LogisticRegression(regParam=1 / data.count(), standardization=False, tol=1e-10).fit(scaled)
+    np.testing.assert_allclose(model.coefficients[:, :-1], mllib.coefficientMatrix.toArray(), atol=1e-3)
+
+
 def test_the_sums_of_many_tasks_are_combined_on_the_cluster(spark):
     rows = spark.range(0, 1000, 1, FAN_IN + 8).selectExpr("id % 3 AS label", "double(id) AS x")
     with Dataset(rows, ["x"]) as data:
