@@ -24,3 +24,9 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
 def column_matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     """Numeric columns as the rows of a matrix of doubles, with NaN for null."""
     return np.array([column.to_numpy(zero_copy_only=False) for column in table.columns], dtype=np.float64)
+
+
+def number_names(first: pa.ChunkedArray, second: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct names of two text columns, and both columns as positions among them."""
+    encoded = pa.concat_arrays(first.chunks + second.chunks).dictionary_encode()
+    return encoded.dictionary, *np.split(encoded.indices.to_numpy().astype(np.int64), 2)

@@ -1,160 +1,154 @@
 """Find the ratings at which every team's expected total equals the total it really reached.
 
 The input has one *term* per ``(season, node, other)``, in both directions, with a ``weight`` and the
-amount ``seen``. For log ratings x and a link f, every node must satisfy
+amount ``seen``. A prior adds one more term per node, against an imaginary node rated 1.
 
-    prior * f(0) + sum(seen) = prior * f(x) + sum(weight * f(x + sign * x_other)).
+One *sweep* sums each node's terms and proposes a step for it. Such steps alone need hundreds of
+sweeps, since a whole league can drift together. Anderson acceleration (Walker and Ni, 2011) mixes
+the latest proposals so that their steps cancel, and needs about twenty.
 
-Plain fixed-point updates need hundreds of passes for this, since a whole league can drift together.
-Newton steps, solved by preconditioned conjugate gradients, need a few dozen.
+The formulas take NumPy arrays with ``fn=numpy`` and Columns with ``fn=pyspark.sql.functions``.
 """
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from types import ModuleType
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.batches import number_names
+from matchframe.operators.skew import HotKeys
 from matchframe.runtime import discard, materialize, materialize_measured
 
-LOGISTIC, MULTIPLICATIVE = "logistic", "multiplicative"
+# The largest relative error that a rating may have.
+TOLERANCE = 0.004
 
-# The equations are diagonally dominant by the prior's slope, so a node's imbalance over that slope
-# bounds the relative error of the ratings. Iteration stops when it is below this for every node.
-TOLERANCE = 1e-3
+_MIXED_PROPOSALS = 10
+_MAX_SWEEPS = 10_000
+# With this damping an unmixed step always lowers the cost.
+_DAMPING = 0.8
 
-# No log rating moves further in one Newton step. That makes each step an improvement.
-_LONGEST_MOVE = 0.75
-# A Newton step is good enough once its squared residual has shrunk by this factor.
-_STEP_PRECISION = 1e-3
-_MAX_STEPS = 200
-_MAX_REFINEMENTS = 200
+_NODE = ["node", "season"]
+_OTHER = ["other", "season"]
+_SUMS = ("expected", "slope", "cost")
 
-_NODE = ["season", "node"]
-_OTHER = ["season", "other"]
+Values = np.ndarray | Column
 
 
-@dataclass(frozen=True)
-class Balance:
-    """A rating model. Its formulas take NumPy arrays with ``np.exp`` or Columns with ``F.exp``."""
+def bradley_terry(weight: Values, own: Values, other: Values, fn: ModuleType) -> tuple[Values, Values, Values]:
+    """Wins in ``weight`` matches: their expected number, its slope in the log rating, and its integral."""
+    expected = weight * own / (own + other)
+    return expected, expected * other / (own + other), weight * fn.log(own + other)
 
-    link: str
-    prior: float
 
-    @property
-    def sign(self) -> int:
-        """Whether a higher rating of the other node lowers or raises the expected amount."""
-        return -1 if self.link == LOGISTIC else 1
+def poisson(weight: Values, own: Values, other: Values, fn: ModuleType) -> tuple[Values, Values, Values]:
+    """Goals at a base of ``weight``: their expected number, which is also its own slope and integral."""
+    expected = weight * own * other
+    return expected, expected, expected
 
-    def expectation(self, weight, x, exp):
-        """The expected amount at log rating ``x``, and its slope."""
-        if self.link == MULTIPLICATIVE:
-            return weight * exp(x), weight * exp(x)
-        chance = 1 / (1 + exp(-x))
-        return weight * chance, weight * chance / (1 + exp(x))
 
-    def pull(self, x, exp):
-        """The prior's contribution to a node's imbalance, and its slope."""
-        expected, slope = self.expectation(self.prior, x, exp)
-        return float(self.expectation(self.prior, 0.0, np.exp)[0]) - expected, slope
+@dataclass(frozen=True)
+class Balance:
+    """A rating model: :func:`bradley_terry` or :func:`poisson`, and the weight of the prior."""
 
+    term: Callable[[Values, Values, Values, ModuleType], tuple[Values, Values, Values]]
+    prior: float
 
-def _error_bound(imbalance, prior_slope, seen):
-    """The error that an imbalance allows, leaving room for the floating-point noise of large sums."""
-    return imbalance / (prior_slope + 1e-9 * seen)
+    def review(self, x: Values, seen: Values, sums: Sequence[Values], sweep: int, fn: ModuleType) -> dict[str, Values]:
+        """From each node's log rating and summed terms: its error, its part of the cost and its proposal."""
+        expected, slope, cost = sums
+        prior_expected, prior_slope, prior_cost = self.term(self.prior, fn.exp(x), 1.0, fn)
+        target = seen + self.term(self.prior, 1.0, 1.0, np)[0]
+        imbalance, steepness = target - expected - prior_expected, slope + prior_slope
+        step = _DAMPING * imbalance / (steepness + fn.abs(imbalance))
+        return {
+            "rating": fn.exp(x),
+            # The equations are diagonally dominant by the prior's slope. The rest allows for rounding.
+            "error": fn.abs(imbalance) / (prior_slope + 1e-5 + 1e-9 * seen),
+            "cost": cost / 2 + prior_cost - target * x,
+            f"proposal_{sweep}": x + step,
+            f"step_{sweep}": step * fn.sqrt(steepness),
+        }
+
+
+def _mixed(nodes: Mapping[str, np.ndarray] | DataFrame, shares: Mapping[int, float], fn: ModuleType) -> Values:
+    """Log ratings mixed from the proposals of some sweeps, never further than 1 from the newest."""
+    newest = nodes[f"proposal_{max(shares)}"]
+    return newest + fn.tanh(sum(share * (nodes[f"proposal_{sweep}"] - newest) for sweep, share in shares.items()))
+
+
+def _history(sweeps: Sequence[int]) -> list[str]:
+    return [f"{kind}_{sweep}" for sweep in sweeps for kind in ("proposal", "step")]
+
+
+def _sweep_until_balanced(sweep: Callable[[int, Mapping[int, float], Sequence[int]], Mapping]) -> None:
+    """Call ``sweep`` with its number, the shares to mix by and the earlier sweeps to keep.
+
+    It returns the largest ``error``, the total ``cost``, and the ``overlaps`` of its steps with those
+    of the kept sweeps and with themselves.
+    """
+    shares, kept, overlaps, cost = {0: 1.0}, [], np.zeros((0, 0)), np.inf
+    for number in range(1, _MAX_SWEEPS):
+        found = sweep(number, shares, kept)
+        if found["error"] < TOLERANCE:
+            return
+        if len(shares) > 1 and found["cost"] > cost + 1e-12 * abs(cost):
+            # The mix made things worse, so start afresh from the last plain proposal.
+            shares, kept, overlaps = {kept[-1]: 1.0}, [], np.zeros((0, 0))
+            continue
+        cost, overlaps = found["cost"], np.pad(overlaps, (0, 1))
+        overlaps[-1] = overlaps[:, -1] = found["overlaps"]
+        kept, overlaps = [*kept, number][-_MIXED_PROPOSALS:], overlaps[-_MIXED_PROPOSALS:, -_MIXED_PROPOSALS:]
+        weights = np.linalg.solve(overlaps + np.diag(1e-10 * overlaps.diagonal()), np.ones(len(kept)))
+        shares = dict(zip(kept, (weights / weights.sum()).tolist(), strict=True))
+    raise ArithmeticError("The ratings did not converge.")
 
 
-def solve_in_task(terms: pd.DataFrame, balance: Balance) -> pd.DataFrame:
+def solve_in_task(terms: pa.Table, balance: Balance) -> pa.Table:
     """The ``rating`` of every node of one season whose terms fit in memory."""
-    node, names = pd.factorize(terms["node"])
-    other, weight = names.get_indexer(terms["other"]), terms["weight"].to_numpy()
-    seen = np.bincount(node, terms["seen"])
-    x = np.zeros(len(names))
-    for _ in range(_MAX_STEPS):
-        expected, slope = balance.expectation(weight, x[node] + balance.sign * x[other], np.exp)
-        pull, prior_slope = balance.pull(x, np.exp)
-        residual = seen - np.bincount(node, expected) + pull
-        if np.abs(_error_bound(residual, prior_slope, seen)).max() < TOLERANCE:
-            return pd.DataFrame({"season": terms["season"].iloc[0], "node": names, "rating": np.exp(x)})
-        diagonal = np.bincount(node, slope) + prior_slope
-        move, direction = np.zeros_like(x), residual / diagonal
-        size = first_size = residual @ direction
-        for _ in range(_MAX_REFINEMENTS):
-            effect = diagonal * direction + balance.sign * np.bincount(node, slope * direction[other])
-            length = size / (direction @ effect)
-            move, residual = move + length * direction, residual - length * effect
-            size, last_size = residual @ (residual / diagonal), size
-            if size < _STEP_PRECISION * first_size:
-                break
-            direction = residual / diagonal + size / last_size * direction
-        x += move * min(1.0, _LONGEST_MOVE / np.abs(move).max())
-    raise ArithmeticError("The ratings did not converge.")
+    names, node, other = number_names(terms["node"], terms["other"])
+    weight, seen = terms["weight"].to_numpy(), np.bincount(node, terms["seen"])
+    nodes = {"proposal_0": np.zeros(len(names))}
 
+    def sweep(number: int, shares: Mapping[int, float], kept: Sequence[int]) -> Mapping:
+        nonlocal nodes
+        x = _mixed(nodes, shares, np)
+        rating = np.exp(x)
+        sums = [np.bincount(node, values) for values in balance.term(weight, rating[node], rating[other], np)]
+        nodes = {name: nodes[name] for name in _history(kept)} | balance.review(x, seen, sums, number, np)
+        overlaps = [nodes[f"step_{number}"] @ nodes[f"step_{earlier}"] for earlier in [*kept, number]]
+        return {"error": nodes["error"].max(), "cost": nodes["cost"].sum(), "overlaps": overlaps}
 
-def solve_by_joins(terms: DataFrame, balance: Balance) -> DataFrame:
-    """The ``rating`` of every node, for seasons of any size. Only a few sums leave the cluster."""
-    joint = F.col("x") + balance.sign * F.col("other_x")
-    expected, slope = balance.expectation(F.col("weight"), joint, F.exp)
-    pull, prior_slope = balance.pull(F.col("x"), F.exp)
-    nodes = materialize(terms.groupBy(*_NODE).agg(F.sum("seen").alias("seen")).withColumn("x", F.lit(0.0)))
-    for _ in range(_MAX_STEPS):
-        slopes = materialize(
-            terms.join(nodes.select(*_NODE, "x"), _NODE)
-            .join(nodes.selectExpr("season", "node AS other", "x AS other_x"), _OTHER)
-            .select(*_NODE, "other", expected.alias("expected"), slope.alias("slope"))
-        )
-        sums = slopes.groupBy(*_NODE).agg(F.sum("expected").alias("expected"), F.sum("slope").alias("slope"))
-        residual = F.col("seen") - F.col("expected") + pull
-        system, worst = materialize_measured(
-            nodes.join(sums, _NODE).select(
-                *nodes.columns,
-                residual.alias("residual"),
-                (F.col("slope") + prior_slope).alias("diagonal"),
-                _error_bound(residual, prior_slope, F.col("seen")).alias("error"),
-            ),
-            error="max(abs(error))",
-        )
-        if worst["error"] < TOLERANCE:
-            discard(slopes)
-            return system.selectExpr(*_NODE, "exp(x) AS rating")
-        nodes = _newton_step(system.drop("error"), slopes, balance.sign)
-        discard(slopes, system)
-    raise ArithmeticError("The ratings did not converge.")
+    _sweep_until_balanced(sweep)
+    return pa.table({"season": terms["season"][: len(names)], "node": names, "rating": nodes["rating"]})
 
 
-def _newton_step(system: DataFrame, slopes: DataFrame, sign: int) -> DataFrame:
-    """Move every ``x`` by conjugate gradients. Each refinement is one pass, which also yields its sums."""
-    state = system.selectExpr("*", "0D AS move", "residual / diagonal AS direction")
-    passes, first_size = [], None
-    for _ in range(_MAX_REFINEMENTS):
-        from_others = (
-            slopes.join(state.selectExpr("season", "node AS other", "direction"), _OTHER)
-            .groupBy(*_NODE)
-            .agg(F.expr(f"{sign} * sum(slope * direction) AS from_others"))
-        )
-        stored, sums = materialize_measured(
-            state.join(from_others, _NODE).selectExpr(*state.columns, "diagonal * direction + from_others AS effect"),
-            size="sum(residual * residual / diagonal)",
-            curvature="sum(direction * effect)",
-            overlap="sum(residual * effect / diagonal)",
-            effect_size="sum(effect * effect / diagonal)",
+def solve_by_joins(terms: DataFrame, balance: Balance) -> DataFrame:
+    """The ``rating`` of every node, for seasons of any size. A sweep is one job that returns a dozen sums."""
+    hubs = HotKeys.find(terms, _NODE)
+    nodes = materialize(terms.groupBy(*_NODE).agg(F.sum("seen").alias("seen")).withColumn("proposal_0", F.lit(0.0)))
+    parts = balance.term(F.col("weight"), F.col("own_rating"), F.col("other_rating"), F)
+
+    def sweep(number: int, shares: Mapping[int, float], kept: Sequence[int]) -> Mapping:
+        nonlocal nodes
+        before, current = nodes, nodes.select(*_NODE, "seen", *_history(kept), _mixed(nodes, shares, F).alias("x"))
+        ratings = current.select(*_NODE, F.exp("x"))
+        rated = hubs.left_join(terms, ratings.toDF(*_OTHER, "other_rating"), _OTHER, deal_by="node")
+        rated = hubs.left_join(rated, ratings.toDF(*_NODE, "own_rating"), _NODE, deal_by="other")
+        sums = rated.groupBy(*_NODE).agg(*[F.sum(part).alias(name) for name, part in zip(_SUMS, parts, strict=True)])
+        review = balance.review(F.col("x"), F.col("seen"), [F.col(name) for name in _SUMS], number, F)
+        overlaps = ", ".join(f"sum(step_{number} * step_{earlier})" for earlier in [*kept, number])
+        nodes, found = materialize_measured(
+            current.join(sums, _NODE).withColumns(review).drop("x", "expected", "slope"),
+            error="max(error)",
+            cost="sum(cost)",
+            overlaps=f"array({overlaps})",
         )
-        passes.append(stored)
-        first_size = first_size or sums["size"]
-        length = sums["size"] / sums["curvature"]
-        size = sums["size"] - 2 * length * sums["overlap"] + length**2 * sums["effect_size"]
-        state = stored.withColumns(
-            {
-                "move": F.col("move") + length * F.col("direction"),
-                "residual": F.col("residual") - length * F.col("effect"),
-            }
-        ).drop("effect")
-        if size < _STEP_PRECISION * first_size:
-            break
-        turned = F.col("residual") / F.col("diagonal") + size / sums["size"] * F.col("direction")
-        state = state.withColumn("direction", turned)
-    moved, longest = materialize_measured(state.select(*_NODE, "seen", "x", "move"), move="max(abs(move))")
-    discard(*passes)
-    share = min(1.0, _LONGEST_MOVE / longest["move"])
-    return moved.select(*_NODE, "seen", (F.col("x") + share * F.col("move")).alias("x"))
+        discard(before)
+        return found
+
+    _sweep_until_balanced(sweep)
+    return nodes.select("season", "node", "rating")

@@ -1,8 +1,10 @@
 """How feature values are distributed: histograms, pair grids, percentiles and drift between seasons."""
 
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,13 @@ from matchframe.schemas import MISSING
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
+# A KLL sketch of this size misses a rank by 0.04% of the rows at most once in a hundred times.
+SKETCH_SIZE = 8192
+# The sketches of this many tasks are merged first, so that no task merges those of all.
+_SKETCHES_PER_MERGE = 1000
 
-def _long_form(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+
+def long_form(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """One row per cell. ``feature`` is the column's number, which groups faster than its name."""
     cells = ", ".join(f"double(`{name}`)" for name in columns)
     return df.selectExpr(*keep, f"posexplode(array({cells})) AS (feature, value)")
@@ -36,7 +43,7 @@ def feature_histograms(df: DataFrame, columns: Sequence[str], bins: int | str =
     once into counts per distinct value; the exact quartiles and the bins both come from those.
     """
     counts, distinct = materialize_counted(
-        _long_form(df, columns).where("value IS NOT NULL").groupBy("feature", "value").agg(F.expr("count(*) AS rows"))
+        long_form(df, columns).where("value IS NOT NULL").groupBy("feature", "value").agg(F.expr("count(*) AS rows"))
     )
     # These summaries have one row per column, so they are always small enough to broadcast.
     ranges = counts.groupBy("feature").agg(*map(F.expr, ["sum(rows) AS n", "min(value) AS lo", "max(value) AS hi"]))
@@ -73,47 +80,53 @@ def pairwise_distributions(df: DataFrame, columns: Sequence[str], bins: int = 20
     ranges = df.selectExpr(*[f"array(double(min(`{name}`)), double(max(`{name}`)))" for name in columns]).first()
     binned = df.selectExpr(
         *[
-            f"int({_bin_of(f'double(`{name}`)', f'{lo or 0.0!r}D', f'{hi or 0.0!r}D', str(bins))}) AS `{name}`"
+            f"{_bin_of(f'double(`{name}`)', f'{lo or 0.0!r}D', f'{hi or 0.0!r}D', str(bins))} AS `{name}`"
             for name, (lo, hi) in zip(columns, ranges, strict=True)
         ]
     )
-    # Pair and cell are packed into one integer, so counting them needs only a tiny hash table.
-    pairs = list(combinations(columns, 2))
-    cells = ", ".join(f"({number} * {bins} + `{x}`) * {bins} + `{y}`" for number, (x, y) in enumerate(pairs))
-    pair = f"int(cell DIV {bins * bins})"
-    return (
-        binned.selectExpr(f"explode(array({cells})) AS cell")
-        .where("cell IS NOT NULL")
-        .groupBy("cell")
-        .agg(F.expr("count(*) AS row_count"))
-        .selectExpr(
-            f"{_name_of(pair, [x for x, _ in pairs])} AS feature_x",
-            f"{_name_of(pair, [y for _, y in pairs])} AS feature_y",
-            f"cell DIV {bins} % {bins} AS bin_x",
-            f"bigint(cell % {bins}) AS bin_y",
-            "row_count",
-        )
-    )
+    schema = "feature_x string, feature_y string, bin_x bigint, bin_y bigint, row_count bigint"
+    grids = binned.mapInArrow(partial(_count_grids, columns=columns, bins=bins), schema)
+    return grids.groupBy("feature_x", "feature_y", "bin_x", "bin_y").agg(F.sum("row_count").alias("row_count"))
+
+
+def _count_grids(batches: Iterator[pa.RecordBatch], columns: Sequence[str], bins: int) -> Iterator[pa.RecordBatch]:
+    """A task's counts for all pairs of binned columns, without a copy of each row per pair."""
+    x, y = np.triu_indices(len(columns), k=1)
+    # Nulls are counted in one more bin, which is cut off at the end.
+    side = bins + 1
+    counts = np.zeros((len(x), side * side), dtype=np.int64)
+    for batch in batches:
+        binned = [column.fill_null(bins).to_numpy() for column in batch.columns]
+        for pair, grid in enumerate(counts):
+            grid += np.bincount(binned[x[pair]] * side + binned[y[pair]], minlength=len(grid))
+    grids = counts.reshape(-1, side, side)[:, :bins, :bins]
+    (pair, bin_x, bin_y), names = np.nonzero(grids), np.array(columns)
+    cells = {"feature_x": names[x[pair]], "feature_y": names[y[pair]], "bin_x": bin_x, "bin_y": bin_y}
+    yield pa.record_batch({**cells, "row_count": grids[pair, bin_x, bin_y]})
 
 
 def approx_quantiles(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS, accuracy: int = 4000
+    df: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS, sketch_size: int = SKETCH_SIZE
 ) -> DataFrame:
-    """Percentiles of each column from mergeable sketches, within ``n / accuracy`` places of the truth."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    """Percentiles of each column from mergeable sketches. Each ``value`` is one of the column's ``n`` values."""
+    estimates = ", ".join(
+        f"{percent}L, IF(n > 0, kll_sketch_get_quantile_double(sketch, {percent / 100}D), NULL)" for percent in percents
+    )
     return (
-        _long_form(df, columns)
+        long_form(df.withColumn("lot", F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}")), columns, "lot")
+        .groupBy("feature", "lot")
+        .agg(F.expr("count(value) AS n"), F.expr(f"kll_sketch_agg_double(value, {sketch_size}) AS sketch"))
         .groupBy("feature")
-        .agg(F.expr("count(value) AS n"), F.expr(f"percentile_approx(value, array({shares}), {accuracy}) AS found"))
-        .selectExpr("*", f"posexplode(array({', '.join(f'{percent}L' for percent in percents)})) AS (place, percent)")
-        .selectExpr(f"{_name_of('feature', columns)} AS feature", "percent", "n", "get(found, place) AS value")
+        .agg(F.expr("sum(n) AS n"), F.expr(f"kll_merge_agg_double(sketch, {sketch_size}) AS sketch"))
+        .selectExpr("feature", "n", f"stack({len(percents)}, {estimates}) AS (percent, value)")
+        .selectExpr(f"{_name_of('feature', columns)} AS feature", "percent", "n", "value")
     )
 
 
 def season_drift(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per season and column, the known values and their Kolmogorov-Smirnov distance to the season before."""
     counts, distinct = materialize_counted(
-        _long_form(df, columns, "season")
+        long_form(df, columns, "season")
         .groupBy("season", "feature", F.expr(f"nullif(value, {MISSING}) AS value"))
         .agg(F.expr("count(*) AS rows"))
     )

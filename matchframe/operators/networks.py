@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.batches import in_chunks
+from matchframe.batches import in_chunks, number_names
 from matchframe.operators.meetings import PAIR
 from matchframe.operators.ordering import rank_within
 from matchframe.operators.sides import GUEST_NAME, both_sides
@@ -30,16 +30,13 @@ def _lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.nda
 def _local_stars(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Link each node to the node with the lowest lot that one chunk of edges connects it to."""
     for edges in in_chunks(batches, limit):
-        ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
-        codes = ends.indices.to_numpy()
-        lots = np.empty(len(ends.dictionary), dtype=np.int64)
-        lots[codes] = np.concatenate([edges["a_lot"].to_numpy(), edges["b_lot"].to_numpy()])
+        nodes, a, b = number_names(edges["a"], edges["b"])
+        lots = np.empty(len(nodes), dtype=np.int64)
+        lots[a], lots[b] = edges["a_lot"], edges["b_lot"]
         by_lot = np.argsort(lots)
-        left, right = np.split(np.argsort(by_lot)[codes], 2)
-        root = by_lot[_lowest_connected(left, right, len(lots))]
-        yield pa.record_batch(
-            {"node": ends.dictionary.take(by_lot), "root": ends.dictionary.take(root), "lot": lots[root]}
-        )
+        place = np.argsort(by_lot)
+        root = by_lot[_lowest_connected(place[a], place[b], len(nodes))]
+        yield pa.record_batch({"node": nodes.take(by_lot), "root": nodes.take(root), "lot": lots[root]})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

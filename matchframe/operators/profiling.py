@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType, StringType, StructField
 
 from matchframe.operators.columns import OUTCOME_INDICATORS, numeric_columns, outcome_indicators
 from matchframe.operators.correlation import target_correlations
+from matchframe.runtime import small_table
 from matchframe.schemas import MISSING
 
 
@@ -20,23 +21,40 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return _counts(df, column).orderBy(F.desc("row_count"), column)
 
 
+def _as_number(field: StructField) -> str:
+    """SQL for a number that is null, or the missing-value marker, exactly where the column is."""
+    column = f"`{field.name}`"
+    if isinstance(field.dataType, NumericType):
+        return f"double({column})"
+    is_marker = f"{column} = '{MISSING}'" if isinstance(field.dataType, StringType) else "false"
+    return f"CASE WHEN {is_marker} THEN {MISSING}D WHEN {column} IS NOT NULL THEN 0D END"
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """Per column: position, type, filled values, missing-value markers and numeric range, in one scan."""
-
-    def describe(position: int, field: StructField) -> str:
-        column = f"`{field.name}`"
-        markers, low, high = "0L", "NULL", "NULL"
-        if isinstance(field.dataType, NumericType):
-            markers, low, high = f"count_if({column} = {MISSING})", f"min({column})", f"max({column})"
-        elif isinstance(field.dataType, StringType):
-            markers = f"count_if({column} = '{MISSING}')"
-        return f"""named_struct(
-            'column_name', {field.name!r}, 'position', {position}L, 'data_type', '{field.dataType.simpleString()}',
-            'row_count', count(*), 'non_null', count({column}), 'markers', {markers},
-            'min_value', double({low}), 'max_value', double({high}))"""
-
-    columns = ", ".join(describe(position, field) for position, field in enumerate(df.schema, start=1))
-    return df.selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")
+    layout = small_table(
+        df.sparkSession,
+        [
+            (field.name, position, field.dataType.simpleString(), isinstance(field.dataType, NumericType))
+            for position, field in enumerate(df.schema, start=1)
+        ],
+        "column_name string, position bigint, data_type string, is_numeric boolean",
+    )
+    counts = {"row_count": "count(*)", "non_null": "count(value)", "markers": f"count_if(value = {MISSING})"}
+    extremes = {"min_value": "min(value)", "max_value": "max(value)"}
+    # Five aggregates over cells run far faster than five per column, which outgrow generated code.
+    figures = (
+        df.selectExpr(f"posexplode(array({', '.join(map(_as_number, df.schema))})) AS (place, value)")
+        .groupBy("place")
+        .agg(*[F.expr(f"{sql} AS {name}") for name, sql in (counts | extremes).items()])
+    )
+    return layout.join(figures, F.expr("position = place + 1"), "left").selectExpr(
+        "column_name",
+        "position",
+        "data_type",
+        *[f"nvl({name}, 0) AS {name}" for name in counts],
+        *[f"IF(is_numeric, {name}, NULL) AS {name}" for name in extremes],
+    )
 
 
 def feature_summary(features: DataFrame) -> DataFrame:

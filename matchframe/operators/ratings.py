@@ -8,11 +8,12 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.operators.balance import LOGISTIC, MULTIPLICATIVE, Balance, solve_by_joins, solve_in_task
+from matchframe.batches import number_names
+from matchframe.operators.balance import Balance, bradley_terry, poisson, solve_by_joins, solve_in_task
 from matchframe.operators.sides import GUEST_NAME, both_sides
 from matchframe.runtime import materialize, materialize_counted, materialize_measured, task_rows
 from matchframe.schemas import AWAY_WIN, HOME_WIN
@@ -29,7 +30,7 @@ _SCORE = f"CASE winner WHEN '{HOME_WIN}' THEN double(at_home) WHEN '{AWAY_WIN}'
 def _rate_seasons(
     sums: DataFrame,
     rows: int,
-    in_task: Callable[[pd.DataFrame], pd.DataFrame],
+    in_task: Callable[[pa.Table], pa.Table],
     by_joins: Callable[[DataFrame], DataFrame],
     schema: str,
 ) -> DataFrame:
@@ -37,12 +38,12 @@ def _rate_seasons(
     limit = task_rows(sums.sparkSession)
     large = seasons_of(sums.groupBy("season").count().where(f"count > {limit}")) if rows > limit else []
     is_large = F.col("season").isin(large)
-    rated = sums.where(~is_large).groupBy("season").applyInPandas(in_task, schema)
+    rated = sums.where(~is_large).groupBy("season").applyInArrow(in_task, schema)
     return rated.unionByName(by_joins(sums.where(is_large))) if large else rated
 
 
 def _solve(terms: DataFrame, rows: int, balance: Balance) -> DataFrame:
-    def in_task(season: pd.DataFrame) -> pd.DataFrame:
+    def in_task(season: pa.Table) -> pa.Table:
         return solve_in_task(season, balance)
 
     by_joins = partial(solve_by_joins, balance=balance)
@@ -65,7 +66,7 @@ def team_strengths(matches: DataFrame, prior_draws: float = 2.0) -> DataFrame:
         .agg(F.expr("count(*) AS played"), F.expr(f"sum({_SCORE}) AS score"))
     )
     terms = ties.selectExpr("season", "team AS node", "opponent AS other", "double(played) AS weight", "score AS seen")
-    strengths = _solve(terms, rows, Balance(LOGISTIC, prior_draws)).toDF("season", "team", "strength")
+    strengths = _solve(terms, rows, Balance(bradley_terry, prior_draws)).toDF("season", "team", "strength")
     totals = ties.groupBy("season", "team").agg(F.sum("played").alias("played"), F.sum("score").alias("score"))
     return totals.join(strengths, ["season", "team"])
 
@@ -98,7 +99,7 @@ def attack_defence_ratings(matches: DataFrame, prior_goals: float = 3.0) -> Data
         "double(goals) AS seen",
     )
     ratings = (
-        _solve(terms, 2 * rows, Balance(MULTIPLICATIVE, prior_goals))
+        _solve(terms, 2 * rows, Balance(poisson, prior_goals))
         .groupBy("season", F.expr("substr(node, 2) AS team"))
         .agg(
             F.expr("max(rating) FILTER (WHERE startswith(node, 'A')) AS attack"),
@@ -129,20 +130,20 @@ def _elo_change(played, score, own, other):
     return ELO_STEP * (score - played / (1 + 10 ** ((other - own) / ELO_SCALE)))
 
 
-def _elo_in_task(ties: pd.DataFrame) -> pd.DataFrame:
-    own, teams = pd.factorize(ties["team"])
-    ties = ties.assign(own=own, other=teams.get_indexer(ties["opponent"]))
-    ratings = np.full(len(teams), ELO_START)
-    months = []
-    for month, games in ties.groupby("month", sort=True):
-        change = _elo_change(games["played"], games["score"], ratings[games["own"]], ratings[games["other"]])
-        sums = games.assign(change=change).groupby("own")[["played", "change"]].sum()
-        before = ratings[sums.index]
-        ratings[sums.index] += sums.pop("change")
-        months.append(
-            sums.assign(team=teams[sums.index], month=month, rating_before=before, rating_after=ratings[sums.index])
-        )
-    return pd.concat(months).assign(season=ties["season"].iloc[0])
+def _elo_in_task(ties: pa.Table) -> pa.Table:
+    teams, own, other = number_names(ties["team"], ties["opponent"])
+    month, played, score = (ties[name].to_numpy() for name in ("month", "played", "score"))
+    ratings, rated = np.full(len(teams), ELO_START), []
+    for first_day in np.unique(month):
+        games = np.flatnonzero(month == first_day)
+        change = _elo_change(played[games], score[games], ratings[own[games]], ratings[other[games]])
+        active, first_game, owner = np.unique(own[games], return_index=True, return_inverse=True)
+        before = ratings[active]
+        ratings[active] += np.bincount(owner, change)
+        keys = {name: ties[name].take(games[first_game]) for name in ("season", "team", "month")}
+        matches = np.bincount(owner, played[games]).astype(np.int64)
+        rated.append(pa.table({**keys, "played": matches, "rating_before": before, "rating_after": ratings[active]}))
+    return pa.concat_tables(rated)
 
 
 def _elo_by_joins(ties: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Salted joins, for looking up a key that a large share of all matches has in common.
+"""Salted joins, for looking up a key that a large share of all rows has in common.
 
 Adaptive execution finds skew by compressed bytes. Copies of one match compress so well that they
 slip past it, so the joins that return features to matches count rows instead.
@@ -34,32 +34,37 @@ def join_on(
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a match table's hot keys, and the number of ``lanes`` that each is spread over."""
+    """The hashes of a table's hot keys, and the number of ``lanes`` that each is spread over."""
 
     hashes: tuple[int, ...]
     lanes: int
 
     @classmethod
-    def find(cls, matches: DataFrame, *keys: Sequence[str]) -> "HotKeys":
+    def find(cls, rows: DataFrame, *keys: Sequence[str]) -> "HotKeys":
         """Look for hot values of several ``keys`` in one sample. A miss costs time but never changes a result."""
-        spark = matches.sparkSession
+        spark = rows.sparkSession
         limit = task_rows(spark)
         share = min(1.0, _SAMPLED_ROWS / (_HOT_SHARE * limit))
         hashes = ", ".join(f"xxhash64({', '.join(key)})" for key in keys)
-        counts = matches.sample(share, seed=0).selectExpr(f"explode(array({hashes})) AS hash").groupBy("hash").count()
+        counts = rows.sample(share, seed=0).selectExpr(f"explode(array({hashes})) AS hash").groupBy("hash").count()
         hot = counts.where(f"count > {share * _HOT_SHARE * limit}").orderBy(F.desc("count")).take(_MOST_KEYS)
         tasks = math.ceil(hot[0]["count"] / share / limit) if hot else 0
         lanes = min(max(tasks, _LANES_PER_CORE * spark.sparkContext.defaultParallelism), _MOST_LANES)
         return cls(tuple(row.hash for row in hot), lanes)
 
     def left_join(
-        self, matches: DataFrame, table: DataFrame, keys: Sequence[str], null_safe: Collection[str] = ()
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        keys: Sequence[str],
+        null_safe: Collection[str] = (),
+        deal_by: str = "match_id",
     ) -> DataFrame:
-        """Deal the matches of a hot key into lanes, and give each lane a copy of that key's row in ``table``."""
+        """Deal the ``rows`` of a hot key into lanes, and give each lane a copy of that key's row in ``table``."""
         if not self.hashes:
-            return join_on(matches, table, keys, "left", null_safe)
+            return join_on(rows, table, keys, "left", null_safe)
         hot = ", ".join(f"{value}L" for value in self.hashes)
         lanes = f"IF(xxhash64({', '.join(keys)}) IN ({hot}), {self.lanes}, 1)"
-        dealt = matches.selectExpr("*", f"pmod(hash(match_id), {lanes}) AS _lane")
+        dealt = rows.selectExpr("*", f"pmod(hash(`{deal_by}`), {lanes}) AS _lane")
         copied = table.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
         return join_on(dealt, copied, [*keys, "_lane"], "left", null_safe).drop("_lane")
