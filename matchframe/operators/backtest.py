@@ -1,5 +1,7 @@
 """Flat-stake backtests of picks against the odds, and how well the odds themselves are calibrated."""
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -47,7 +49,7 @@ def _bet_counts() -> list[Column]:
     return [F.expr("count(*) AS bets"), F.expr("count_if(label = prediction) AS correct")]
 
 
-def backtest_summary(payouts: DataFrame, stake: float = STAKE, *also: Column) -> DataFrame:
+def backtest_summary(payouts: DataFrame, stake: float = STAKE, also: Sequence[Column] = ()) -> DataFrame:
     """Each model's bets, investment, net return and percentage return, and ``also`` other aggregates."""
     bets = F.count(F.lit(1))
     # Narrow operands leave a decimal quotient enough digits to tell an exact half from a near one.
@@ -65,7 +67,7 @@ def swapped_price_summary(picks: DataFrame, stake: float = STAKE) -> DataFrame:
     """The summary at the swapped prices of older backtests, and by how much they ``overstated`` returns."""
     fair = payout_of(F.col("label"), F.col("prediction"), stake)
     overstated = to_cents(F.sum(money(F.col("payout") - fair))).alias("overstated")
-    return backtest_summary(bet_payouts(picks, stake, compat=True), stake, overstated)
+    return backtest_summary(bet_payouts(picks, stake, compat=True), stake, also=[overstated])
 
 
 def baseline_picks(matches: DataFrame) -> DataFrame:
@@ -142,7 +144,7 @@ def bootstrap_returns(
     return models.drop("tasks").join(intervals, "model", "left")
 
 
-def _redraw(replicates: int):
+def _redraw(replicates: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def redraw(payouts: pd.DataFrame) -> pd.DataFrame:
         payouts = payouts.sort_values("payout")
         random = np.random.default_rng(int(payouts["seed"].iloc[0]) % 2**64)

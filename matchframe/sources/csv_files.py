@@ -60,7 +60,6 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_csv_by_season(df: DataFrame, path: str) -> None:
     """Write one ``season=<year>`` folder per season, replacing only the seasons in ``df``.
 
-    Rebalancing gathers a small season into one file and splits a large one over many tasks.
+    Nothing is shuffled: each task writes its own part of every season it holds.
     """
-    writer = _writer(df.hint("rebalance", "season"))
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy("season").csv(path)
+    _writer(df).option("partitionOverwriteMode", "dynamic").partitionBy("season").csv(path)
