@@ -65,8 +65,8 @@ def backtest_summary(payouts: DataFrame, stake: float = STAKE, also: Sequence[Co
 
 def swapped_price_summary(picks: DataFrame, stake: float = STAKE) -> DataFrame:
     """The summary at the swapped prices of older backtests, and by how much they ``overstated`` returns."""
-    fair = payout_of(F.col("label"), F.col("prediction"), stake)
-    overstated = to_cents(F.sum(money(F.col("payout") - fair))).alias("overstated")
+    fair_return = F.sum(money(payout_of(F.col("label"), F.col("prediction"), stake) - stake))
+    overstated = to_cents(F.bround(net_return(stake), 2) - F.bround(fair_return, 2)).alias("overstated")
     return backtest_summary(bet_payouts(picks, stake, compat=True), stake, also=[overstated])
 
 

@@ -138,7 +138,7 @@ def backtest_summary_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BACKTEST_SUMMARY_COMPAT_SQL = f"""
-SELECT {_summary_sql("swapped")}, {cents_sql("sum(swapped) - sum(net)")} AS overstated FROM (
+SELECT {_summary_sql("swapped")}, net_return - {cents_sql("sum(net)")} AS overstated FROM (
     SELECT *, coalesce([a_odd, d_odd, h_odd][label + 1], -33) AS swapped_price,
         if(label = prediction, 100 * swapped_price, 0)::DECIMAL(28, 8) - 100 AS swapped
     FROM ({SETTLED_BETS_SQL}))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from matchframe.sources.files import check_replaceable
+
 # A file whose records may span lines is read by one task, so written files are kept this small.
 RECORDS_PER_FILE = 1_000_000
 
@@ -54,6 +56,7 @@ def _writer(df: DataFrame) -> DataFrameWriter:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a folder of CSV parts, each with a header and no index column."""
+    check_replaceable(df.sparkSession, path)
     _writer(df).csv(path)
 
 

@@ -49,3 +49,10 @@ class Location:
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+
+
+def check_replaceable(spark: SparkSession, path: str, own_names: str = "{part-*,_SUCCESS,_temporary}") -> None:
+    """Refuse to overwrite a folder that has files but none that an earlier run of the same writer leaves."""
+    folder = Location(spark, path)
+    if folder.holds("*") and not folder.holds(own_names):
+        raise FileExistsError(f"{path} holds other files and is not overwritten")

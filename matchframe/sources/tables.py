@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from matchframe.runtime import materialize
 from matchframe.schemas import SIDE_FEATURES
 from matchframe.sources.csv_files import read_csv
-from matchframe.sources.files import Location
+from matchframe.sources.files import Location, check_replaceable
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
@@ -41,5 +41,6 @@ def _with_decimal_features(schema: StructType) -> StructType:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return it as stored."""
+    check_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,7 +14,9 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # A zone with summer time shows that no result depends on the session's zone.
     "spark.sql.session.timeZone": "America/New_York",
+    # Thousands of small queries share one session.
     "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -136,9 +136,9 @@ def _forecasts(random):
     return picks + picks[:20] + lone
 
 
-def write_odd_tables(folder):
+def write_odd_tables(folder, seed=7):
     """Write all standard tables into ``folder``, with their rows in random order."""
-    random = Random(7)
+    random = Random(seed)
     tables = {
         "raw_matches": _raw_matches(random),
         "result_files": _result_files(random),
