@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme
 from matchframe.plans import analysis, archive, features, ingest, stages, streams, training
 from matchframe.queries.catalog import all_queries
-from matchframe.runtime import clear_scratch
+from matchframe.runtime import scratch_scope
 from matchframe.session import get_spark
 from matchframe.sources.tables import write_table
 from matchframe.streaming.batches import Pace
@@ -109,7 +109,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("matchframe").setLevel(logging.INFO)
     spark = get_spark()
-    try:
+    with scratch_scope(spark):
         run(spark, arguments).show()
-    finally:
-        clear_scratch(spark)

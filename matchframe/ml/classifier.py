@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from matchframe.ml.dataset import Dataset, Parts
 from matchframe.ml.scaling import Scaler
-from matchframe.runtime import run_together
+from matchframe.runtime import run_together, scratch_scope
 
 
 class Fold(NamedTuple):
@@ -44,7 +44,8 @@ class Classifier(ABC):
         def hits(fold: Fold) -> int:
             if not (data.count(fold.train) and data.count(fold.test)):
                 return 0
-            predicted = self.fit(data, columns, fold.train).transform(data.subset(fold.test))
-            return predicted.selectExpr("count_if(label = prediction)").first()[0]
+            with scratch_scope(data.spark):
+                predicted = self.fit(data, columns, fold.train).transform(data.subset(fold.test))
+                return predicted.selectExpr("count_if(label = prediction)").first()[0]
 
         return run_together(data.spark, [partial(hits, fold) for fold in folds])

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.batches import column_matrix, in_chunks
+from matchframe.kernels import column_matrix, in_chunks
 from matchframe.ml.scaling import Scaler
 from matchframe.schemas import LABELS
 

@@ -1,7 +1,7 @@
 """Fit many penalised linear models in the same few passes over a dataset.
 
 Model selection fits hundreds of small models to the same rows. MLlib would fit them one after
-another with about a hundred passes each. With only a few dozen predictors the Hessian is cheap, so
+another with some seventy passes each. With only a few dozen predictors the Hessian is cheap, so
 Newton's method needs about six passes, and every pass serves all models at once.
 """
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.batches import number_names
+from matchframe.kernels import number_names
 from matchframe.operators.skew import HotKeys
 from matchframe.runtime import discard, materialize, materialize_measured
 

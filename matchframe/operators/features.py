@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme
 from matchframe.operators import form, meetings
-from matchframe.operators.columns import fill_missing
+from matchframe.operators.columns import fill_missing, seasons_of
 from matchframe.operators.names import name_mentions
-from matchframe.operators.sides import attach_to_sides, hot_sides
+from matchframe.operators.sides import TEAM_SEASON, attach_to_sides, hot_sides
 from matchframe.operators.skew import HotKeys
 from matchframe.operators.standings import both_ranks, standings
 from matchframe.runtime import materialize, run_together
 from matchframe.schemas import AWAY_WIN, HOME_WIN, SIDE_FEATURES, SIDE_PREFIXES, TEAM_FEATURES
-from matchframe.sources.stored import seasons_of
 
 _WHEN = ("season", "date")
 
@@ -27,7 +26,7 @@ def attach_team_state(matches: DataFrame, states: DataFrame, hot: HotKeys | None
 def _assemble(rows: DataFrame, states: DataFrame, ranks: DataFrame, hot: HotKeys) -> DataFrame:
     """Join ranks and states to rows that have ``ls_winner`` already, and fill what is unknown."""
     # Ranks go onto the states, which are summed per kick-off, and not onto a hot team's matches.
-    ranked = states.join(ranks, list(form.TEAM_SEASON), "left")
+    ranked = states.join(ranks, TEAM_SEASON, "left")
     joined = attach_team_state(rows, ranked.select(*form.KICK_OFF, *TEAM_FEATURES), hot)
     sums = {prefix + name for prefix in SIDE_PREFIXES.values() for name in form.STATE}
     features = [f"nvl({name}, 0) AS {name}" if name in sums else name for name in SIDE_FEATURES]

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme, days_between
 from matchframe.operators.ordering import OrderedGroups, as_of, streak_runs, timeline_bound
-from matchframe.operators.sides import AWAY, HOME, MEASURES, both_sides, team_date_totals
+from matchframe.operators.sides import AWAY, HOME, MEASURES, TEAM_SEASON, both_sides, team_date_totals
 
 FORM_LENGTH = 3
 
-# The team comes first because Spark sorts fastest when the first key tells most rows apart.
-TEAM_SEASON = ("team", "season")
 KICK_OFF = ("season", "team", "date")
 ENTRY_ORDER = ("date", "-host")
 

@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.batches import in_chunks, number_names
+from matchframe.kernels import in_chunks, number_names
 from matchframe.operators.meetings import PAIR
 from matchframe.operators.ordering import rank_within
-from matchframe.operators.sides import GUEST_NAME, both_sides
+from matchframe.operators.sides import GUEST_NAME, TEAM_SEASON, both_sides
 from matchframe.operators.standings import TABLE_ORDER
 from matchframe.runtime import discard, materialize, materialize_counted, task_rows
 
@@ -77,7 +77,7 @@ def _name_groups(teams: DataFrame, links: DataFrame, scope: Sequence[str], group
     """Add to ``teams`` the smallest name and the size of their connected group within ``scope``."""
 
     def node(team: str) -> str:
-        return f"concat_ws(':', {', '.join([*scope, team])})"
+        return f"concat_ws(':', {', '.join([team, *scope])})"
 
     components = connected_components(links.selectExpr(f"{node('team_a')} AS a", f"{node('team_b')} AS b"))
     members = materialize(
@@ -126,8 +126,8 @@ def infer_leagues(matches: DataFrame, shared_names: Sequence[str] = (GUEST_NAME,
     members = _name_groups(ties.select("season", "team").distinct(), links, ["season"], "league")
     rivals = members.selectExpr("season", "team AS opponent", "league AS opponent_league")
     totals = (
-        ties.join(members, ["season", "team"])
-        .join(rivals, ["season", "opponent"], "left")
+        ties.join(members, TEAM_SEASON)
+        .join(rivals, ["opponent", "season"], "left")
         .groupBy("season", "team", "league", "league_size")
         .agg(*[F.expr(f"sum(IF(league = opponent_league, {name}, 0)) AS {name}") for name in measures])
     )

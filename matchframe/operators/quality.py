@@ -8,7 +8,7 @@ from matchframe.operators.meetings import with_pair
 from matchframe.operators.sides import both_sides
 from matchframe.schemas import LABELS
 
-_SAME_MATCH = ("season", "date", "home_team", "away_team")
+_SAME_MATCH = ("home_team", "away_team", "date", "season")
 
 # A sketch has 2 to this power registers, for a standard error below 1%.
 _SKETCH_BITS = 14

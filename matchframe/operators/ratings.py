@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.batches import number_names
+from matchframe.kernels import number_names
 from matchframe.operators.balance import Balance, bradley_terry, poisson, solve_by_joins, solve_in_task
-from matchframe.operators.sides import GUEST_NAME, both_sides
+from matchframe.operators.columns import seasons_of
+from matchframe.operators.sides import GUEST_NAME, TEAM_SEASON, both_sides
 from matchframe.runtime import materialize, materialize_counted, materialize_measured, task_rows
 from matchframe.schemas import AWAY_WIN, HOME_WIN
-from matchframe.sources.stored import seasons_of
 
 ELO_START = 1500.0
 ELO_STEP = 20.0
@@ -68,7 +68,7 @@ def team_strengths(matches: DataFrame, prior_draws: float = 2.0) -> DataFrame:
     terms = ties.selectExpr("season", "team AS node", "opponent AS other", "double(played) AS weight", "score AS seen")
     strengths = _solve(terms, rows, Balance(bradley_terry, prior_draws)).toDF("season", "team", "strength")
     totals = ties.groupBy("season", "team").agg(F.sum("played").alias("played"), F.sum("score").alias("score"))
-    return totals.join(strengths, ["season", "team"])
+    return totals.join(strengths, TEAM_SEASON)
 
 
 def attack_defence_ratings(matches: DataFrame, prior_goals: float = 3.0) -> DataFrame:
@@ -107,7 +107,7 @@ def attack_defence_ratings(matches: DataFrame, prior_goals: float = 3.0) -> Data
         )
     )
     totals = ties.groupBy("season", "team").agg(*[F.sum(name).alias(name) for name in ("played", "goals", "goals_sf")])
-    return totals.join(ratings, ["season", "team"])
+    return totals.join(ratings, TEAM_SEASON)
 
 
 def elo_ratings(matches: DataFrame, shared_names: Sequence[str] = (GUEST_NAME,)) -> DataFrame:
@@ -160,8 +160,8 @@ def _elo_by_joins(ties: DataFrame) -> DataFrame:
     for step in range(1, last["step"] + 1):
         games = (
             ties.where(f"step = {step}")
-            .join(ratings, ["season", "team"])
-            .join(ratings.toDF("season", "opponent", "other"), ["season", "opponent"])
+            .join(ratings, TEAM_SEASON)
+            .join(ratings.toDF("season", "opponent", "other"), ["opponent", "season"])
             .select(*ratings.columns, "month", "played", change.alias("change"))
         )
         # Idle teams come along without a month, so one table holds this month's rows and the next one's ratings.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import features, form, meetings, ordering
-from matchframe.operators.sides import MEASURES
+from matchframe.operators.sides import MEASURES, TEAM_SEASON
 from matchframe.queries.inputs import archive, load_table
 from matchframe.queries.teams import sides_sql, totals_sql
 
@@ -158,7 +158,7 @@ WHERE points IN (0, 1, 2) GROUP BY 1, 2"""
 
 def last_three_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest results behind each team's current form."""
-    latest = ordering.last_n_rows(form.dated_entries(archive(spark, data_dir)), form.TEAM_SEASON, "date")
+    latest = ordering.last_n_rows(form.dated_entries(archive(spark, data_dir)), TEAM_SEASON, "date")
     return latest.select(*form.KICK_OFF, "host", "recency", *MEASURES)
 
 

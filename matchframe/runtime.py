@@ -6,8 +6,10 @@ cut the lineage of iterative jobs and give the optimiser true sizes to choose jo
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from threading import Lock
 from typing import Any
@@ -25,7 +27,7 @@ from matchframe.sources.files import Location
 TASK_ROWS_SETTING = "spark.matchframe.taskRows"
 DEFAULT_TASK_ROWS = 500_000
 
-_RUN_NAME = f"matchframe-{uuid.uuid4().hex}"
+_scope = ContextVar("scratch_scope", default=f"matchframe-{uuid.uuid4().hex}")
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _local_folder_lock = Lock()
 
@@ -40,24 +42,36 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="matchframe-", ignore_cleanup_errors=True)
 
 
-def _run_folder(spark: SparkSession) -> str:
+def _own_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         with _local_folder_lock:
             shared = _local_folder().name
-    return f"{shared.rstrip('/')}/{_RUN_NAME}"
+    return f"{shared.rstrip('/')}/{_scope.get()}"
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh path in this run's part of the shared folder."""
-    return f"{_run_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch data of this run. DataFrames that read from it stop working."""
-    Location(spark, _run_folder(spark)).remove()
+    """Remove the scratch data of this run or scope. DataFrames that read from it stop working."""
+    Location(spark, _own_folder(spark)).remove()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch data that was made inside it."""
+    outer = _scope.set(f"matchframe-{uuid.uuid4().hex}")
+    try:
+        yield
+    finally:
+        made = _own_folder(spark)
+        _scope.reset(outer)
+        Location(spark, made).remove()
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -102,7 +116,7 @@ def spread(df: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in futures]
 
 

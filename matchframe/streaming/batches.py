@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from matchframe.runtime import scratch_scope
 from matchframe.sources.files import Location
 from matchframe.sources.stored import StoredTable
 
@@ -38,6 +39,17 @@ class Pace:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger)
 
+    def start_updates(
+        self, stream: DataFrame, folder: str, update: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Pass each batch's new or changed rows to ``update``, and remove the scratch data that this makes."""
+
+        def update_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                update(batch, batch_id)
+
+        return self.writer(stream, folder).outputMode("update").foreachBatch(update_and_tidy).start()
+
 
 CATCH_UP = Pace()
 

@@ -35,7 +35,7 @@ class FileLoader:
         else:
             reader = pace.reader(self.spark).format("binaryFile").options(**deliveries.FOLDER_OPTIONS)
             files = deliveries.as_deliveries(reader.schema(_BINARY_FILES).load(source))
-        return pace.writer(files, self.folder).foreachBatch(self.update).start()
+        return pace.start_updates(files, self.folder, self.update)
 
     def read(self, table: str = "ledger") -> DataFrame:
         """One of the tables. The ledger has each file's status and its number of records, accepted and rejected."""

@@ -40,7 +40,7 @@ class BetAccount:
         picks = pace.read(self.spark, forecasts, FORECASTS).where(f"label IS NULL AND prediction IN {LABELS}")
         events = pace.read(self.spark, feed, RESULT_FEED).selectExpr("struct(*) AS event")
         both = picks.selectExpr("struct(*) AS pick").unionByName(events, allowMissingColumns=True)
-        return pace.writer(both, self.folder).foreachBatch(self.update).start()
+        return pace.start_updates(both, self.folder, self.update)
 
     def read(self) -> DataFrame:
         """Per model, its pending, voided, settled and correct bets and its net return."""
@@ -95,7 +95,7 @@ class ModelMonitor:
             )
             .selectExpr("model", "to_date(window.start) AS window_start", "picks", "accuracy", "net_return")
         )
-        return pace.writer(windows, self.folder).outputMode("update").foreachBatch(self.update).start()
+        return pace.start_updates(windows, self.folder, self.update)
 
     def read(self) -> DataFrame:
         """One row per model and window."""

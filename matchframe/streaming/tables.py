@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matchframe.operators.corrections import apply_decisions, decided_matches, deciding_events, usable_events
-from matchframe.operators.form import TEAM_SEASON, current_form
-from matchframe.operators.sides import MEASURES, both_sides, season_totals, team_date_totals
+from matchframe.operators.form import current_form
+from matchframe.operators.sides import MEASURES, TEAM_SEASON, both_sides, season_totals, team_date_totals
 from matchframe.operators.standings import rank_totals, standings
 from matchframe.runtime import materialize_measured
 from matchframe.schemas import CLEANED_MATCHES, RESULT_FEED
@@ -34,7 +34,7 @@ class LiveStandings:
         if self.table.version() is None:
             self.table.replace(standings(archive))
         events = pace.read(self.spark, feed, RESULT_FEED)
-        return pace.writer(events, self.folder).foreachBatch(partial(self.update, archive)).start()
+        return pace.start_updates(events, self.folder, partial(self.update, archive))
 
     def read(self) -> DataFrame:
         """The current tables."""
@@ -67,7 +67,7 @@ class LiveForm:
     def start(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Follow arriving cleaned matches."""
         matches = pace.read(self.spark, source, CLEANED_MATCHES)
-        return pace.writer(matches, self.folder).foreachBatch(self.update).start()
+        return pace.start_updates(matches, self.folder, self.update)
 
     def read(self) -> DataFrame:
         """One row per season and team."""
@@ -80,10 +80,9 @@ class LiveForm:
         are kept in a table and not per key in memory, where one busy team would fill a task.
         """
         arrived = self.entries.record(both_sides(matches.where("date IS NOT NULL")), batch_id)
-        key = list(TEAM_SEASON)
-        teams, touched = materialize_measured(arrived.select(*key).distinct(), seasons="collect_set(season)")
+        teams, touched = materialize_measured(arrived.select(*TEAM_SEASON).distinct(), seasons="collect_set(season)")
         seasons = touched["seasons"]
-        form = current_form(self.entries.through(batch_id, seasons).join(teams, key, "semi"))
+        form = current_form(self.entries.through(batch_id, seasons).join(teams, TEAM_SEASON, "semi"))
         if batch_id:
-            form = form.unionByName(self.table.read(seasons, version=batch_id - 1).join(teams, key, "anti"))
+            form = form.unionByName(self.table.read(seasons, version=batch_id - 1).join(teams, TEAM_SEASON, "anti"))
         self.table.replace(form, seasons, version=batch_id)

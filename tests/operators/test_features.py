@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,6 +7,7 @@ from matchframe.functions.outcomes import PointScheme
 from matchframe.operators import form
 from matchframe.operators.cleaning import clean_matches, match_points
 from matchframe.operators.features import build_features, fixture_features
+from matchframe.operators.sides import team_history
 from matchframe.operators.standings import standings
 from matchframe.queries.inputs import archive
 from matchframe.schemas import FIXTURES, MATCH_FEATURES, RAW_MATCHES, TEAM_FEATURES
@@ -107,6 +110,22 @@ def test_other_form_lengths_and_point_schemes(ten_matches):
     assert tuples(ash, "points", "l_points", "wins", "win_streak") == [(9, 3, 3, 3)]
 
 
+def test_older_goal_form_spans_the_season(ten_matches):
+    ash = form.recent_goals(ten_matches, compat=True).where("team = 'Ash' AND date = '2019-09-07'")
+    assert tuples(ash, "l_goals", "l_goals_sf") == [(8 / 3, 2)]
+
+
+@pytest.mark.parametrize("venue, expected", [(None, [(1,), (3,)]), ("away", [(3,)])])
+def test_a_team_history_ends_strictly_before_its_moment(ten_matches, venue, expected):
+    assert tuples(team_history(ten_matches, "Ash", 2019, datetime(2019, 8, 24), venue), "match_id") == expected
+
+
+def test_every_match_stays_and_a_team_with_history_is_on_exactly_one_streak(spark, odd_dir, odd_features):
+    assert tuples(odd_features, "match_id") == tuples(archive(spark, odd_dir), "match_id")
+    streaks = " + ".join(f"int(ht_{name} > 0)" for name in form.STREAKS)
+    assert odd_features.where(f"{streaks} <> int(ht_days_ls_match > 0)").isEmpty()
+
+
 def test_later_results_change_no_earlier_feature_but_the_ranks(spark, odd_dir, odd_features):
     later = F.expr("date > TIMESTAMP_NTZ '2022-11-01'")
     edited = {name: F.when(later, 9).otherwise(F.col(name)) for name in ("home_score", "h_match_points")}

@@ -29,6 +29,16 @@ def test_only_scratch_tables_can_be_discarded(spark, odd_dir):
         runtime.discard(spark.read.parquet(f"{odd_dir}/fixtures.parquet"))
 
 
+def test_a_scope_removes_what_its_threads_made_and_nothing_else(spark):
+    def new_file():
+        return Path(urlparse(runtime.materialize(spark.range(3)).inputFiles()[0]).path)
+
+    before = new_file()
+    with runtime.scratch_scope(spark):
+        inside = [new_file(), *runtime.run_together(spark, [new_file])]
+    assert [file.exists() for file in (before, *inside, new_file())] == [True, False, False, True]
+
+
 def test_concurrent_calls_keep_their_order_and_their_errors(spark):
     assert runtime.run_together(spark, [spark.range(size).count for size in (5, 1, 3)]) == [5, 1, 3]
     with pytest.raises(ZeroDivisionError):
