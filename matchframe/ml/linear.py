@@ -96,6 +96,7 @@ class LogisticModel(LinearModel):
 
     @classmethod
     def solved(cls, scaler: Scaler, problem: Problem) -> "LogisticModel":
+        """The model of a solved problem, with a row of coefficients for each label."""
         return cls(scaler, _CONTRASTS @ problem.coefficients)
 
     def scoring_sql(self, values: Sequence[str] | None = None) -> list[list[str]]:
@@ -136,10 +137,12 @@ class Score(NamedTuple):
 
     @property
     def accuracy(self) -> float | None:
+        """The share of rows predicted right; None without rows."""
         return self.hits / self.rows if self.rows else None
 
     @property
     def log_loss(self) -> float | None:
+        """The mean negative log of the true label's probability; None without rows."""
         return self.summed_loss / self.rows if self.rows else None
 
 

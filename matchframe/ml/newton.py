@@ -45,6 +45,7 @@ class View(NamedTuple):
 
     @classmethod
     def of(cls, data: Dataset, scaler: Scaler, parts: Parts) -> "View":
+        """The view of some parts through a scaler."""
         return cls(None if parts is None else tuple(parts), tuple(data.places(scaler.columns)), scaler.low, scaler.span)
 
 

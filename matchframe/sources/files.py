@@ -14,9 +14,11 @@ class Location:
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether this is an existing file and no folder."""
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
     def holds(self, pattern: str) -> bool:
@@ -30,6 +32,7 @@ class Location:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def read_text(self) -> str:
+        """The whole content of this small file."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -48,6 +51,7 @@ class Location:
             raise FileExistsError(self._path.toString())
 
     def remove(self) -> None:
+        """Delete this folder. It is used only on scratch folders that the same run made."""
         self._fs.delete(self._path, True)
 
 

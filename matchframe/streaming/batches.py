@@ -24,6 +24,7 @@ class Pace:
     every: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A reader that takes no more new files per batch than allowed."""
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         return spark.readStream.options(**limit)
 
@@ -36,6 +37,7 @@ class Pace:
         return self.reader(spark).schema(schema).parquet(path)
 
     def writer(self, stream: DataFrame, folder: str) -> DataStreamWriter:
+        """A writer with this pace's trigger and its checkpoint in the job's ``folder``."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger)
 
