@@ -23,6 +23,8 @@ NON_PREDICTORS = (
 
 OUTCOME_INDICATORS = {"winner_h": HOME_WIN, "winner_a": AWAY_WIN, "winner_d": DRAW}
 
+MAX_SEASONS = 10_000
+
 
 def project_columns(df: DataFrame, keep: Sequence[str], rename: Mapping[str, str] | None = None) -> DataFrame:
     """Keep the given columns in the given order, renaming some."""
@@ -54,7 +56,10 @@ def outcome_indicators(df: DataFrame) -> DataFrame:
 
 def seasons_of(df: DataFrame) -> list[int]:
     """The distinct seasons of a table: a short list, however many rows there are."""
-    return sorted(row.season for row in df.select("season").dropna().distinct().collect())
+    seasons = df.select("season").dropna().distinct().orderBy("season").take(MAX_SEASONS + 1)
+    if len(seasons) > MAX_SEASONS:
+        raise ValueError(f"The season column has over {MAX_SEASONS} values, so it cannot hold years")
+    return [row.season for row in seasons]
 
 
 def filter_season(df: DataFrame, season: int, offset: int = 0) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.operators.ordering import OrderedGroups
-from matchframe.runtime import materialize_counted
+from matchframe.runtime import materialize, materialize_counted
 from matchframe.schemas import MISSING
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -131,7 +131,7 @@ def season_drift(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.expr("count(*) AS rows"))
     )
     group = ["season", "feature"]
-    summary = (
+    summary = materialize(
         counts.groupBy(*group)
         .agg(
             F.expr("sum(IF(value IS NULL, 0, rows)) AS known"),
@@ -156,8 +156,7 @@ def season_drift(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     curves = OrderedGroups.of(steps, group, ["value"], distinct).running(sums={"now_sum": "now", "past_sum": "past"})
     gap = "abs(try_divide(now_sum, known) - try_divide(past_sum, known_before))"
-    # The summary has one row per season and column, so it is always small enough to broadcast.
-    drift = curves.frame().join(F.broadcast(summary), group).groupBy(*group).agg(F.expr(f"max({gap}) AS drift"))
+    drift = curves.frame().join(summary, group).groupBy(*group).agg(F.expr(f"max({gap}) AS drift"))
     return summary.join(drift, group, "left").selectExpr(
         "season", f"{_name_of('feature', columns)} AS feature", "known", "missing", "mean", "drift"
     )

@@ -91,8 +91,8 @@ def attack_defence_ratings(matches: DataFrame, prior_goals: float = 3.0) -> Data
         F.expr("sum(home_goals) / sum(hosted) AS home_mean"),
         F.expr("sum(goals - home_goals) / sum(hosted) AS away_mean"),
     )
-    # The means are one row per season. Goals tie the scorer's attack to the other team's defence.
-    terms = ties.join(F.broadcast(means), "season").selectExpr(
+    # Goals tie the scorer's attack to the other team's defence.
+    terms = ties.join(materialize(means), "season").selectExpr(
         "season",
         "stack(2, 'A' || team, 'D' || opponent, 'D' || opponent, 'A' || team) AS (node, other)",
         "hosted * home_mean + (played - hosted) * away_mean AS weight",
