@@ -83,6 +83,16 @@ def baseline_backtest(matches: DataFrame, stake: float = STAKE) -> DataFrame:
     return bets.groupBy("season", "model").agg(*_bet_counts(), to_cents(net_return(stake)).alias("net_return"))
 
 
+def _sum_per_match(picks: DataFrame, stake: float, *also_by: Column) -> DataFrame:
+    """Each model's bets and ``net`` per match, so that a much-picked match brings few rows to a join."""
+    groups = bet_payouts(picks, stake).groupBy("match_id", "model", *also_by)
+    return groups.agg(*_bet_counts(), net_return(stake).alias("net"))
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 def backtest_breakdown(picks: DataFrame, matches: DataFrame, stake: float = STAKE) -> DataFrame:
     """Returns by model, season and price range of the pick, with every subtotal under ``(all)``."""
     price = price_of(F.col("prediction"))
@@ -90,12 +100,12 @@ def backtest_breakdown(picks: DataFrame, matches: DataFrame, stake: float = STAK
     keys = ["model", "season", "price_band"]
     # The cube multiplies its input by eight, so it is taken over the finest sums and not over the bets.
     return (
-        bet_payouts(picks, stake)
+        _sum_per_match(picks, stake, band.alias("price_band"))
         .join(matches.select("match_id", "season"), "match_id", "left")
-        .groupBy("model", F.expr("nvl(string(season), 'unknown') AS season"), band.alias("price_band"))
-        .agg(*_bet_counts(), net_return(stake).alias("net"))
+        .groupBy("model", F.expr("nvl(string(season), 'unknown') AS season"), "price_band")
+        .agg(*_sums("bets", "correct", "net"))
         .cube(*keys)
-        .agg(F.sum("bets").alias("bets"), F.sum("correct").alias("correct"), to_cents(F.sum("net")).alias("net_return"))
+        .agg(*_sums("bets", "correct"), to_cents(F.sum("net")).alias("net_return"))
         .fillna(ALL, subset=keys)
     )
 
@@ -106,10 +116,10 @@ def bankroll_curve(picks: DataFrame, matches: DataFrame, stake: float = STAKE) -
     # Bets are summed per day first, so a model's window is no longer than the calendar.
     so_far = "OVER (PARTITION BY model ORDER BY match_day)"
     curve = (
-        bet_payouts(picks, stake)
+        _sum_per_match(picks, stake)
         .join(days, "match_id")
         .groupBy("model", "match_day")
-        .agg(F.expr("count(*) AS bets"), net_return(stake).alias("net"))
+        .agg(*_sums("bets", "net"))
         .selectExpr("*", f"sum(net) {so_far} AS balance")
         .selectExpr("*", f"greatest(max(balance) {so_far}, 0) - balance AS drawdown")
     )

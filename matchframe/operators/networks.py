@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from matchframe.kernels import in_chunks, number_names
 from matchframe.operators.meetings import PAIR
 from matchframe.operators.ordering import rank_within
-from matchframe.operators.sides import GUEST_NAME, TEAM_SEASON, both_sides
+from matchframe.operators.sides import GUEST_NAME, OPPONENT_SEASON, TEAM_SEASON, both_sides
+from matchframe.operators.skew import HotKeys
 from matchframe.operators.standings import TABLE_ORDER
 from matchframe.runtime import discard, materialize, materialize_counted, task_rows
 
@@ -47,29 +48,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     only logarithmically many passes. Each task first merges what its own edges connect.
     """
     local_stars = partial(_local_stars, limit=task_rows(edges.sparkSession))
-    merges: list[DataFrame] = []
+    merges: list[tuple[DataFrame, int]] = []
     while True:
         lots = [f"xxhash64({len(merges)}, {end}) AS {end}_lot" for end in "ab"]
         stars, links = materialize_counted(
             edges.selectExpr("a", "b", *lots).mapInArrow(local_stars, "node string, root string, lot bigint")
         )
         merged, nodes = materialize_counted(stars.groupBy("node").agg(F.expr("min_by(root, lot) AS component")))
-        merges.append(merged)
+        merges.append((merged, nodes))
         if links == nodes:
             # No node was seen by two tasks, so every task held whole components.
             break
+        # A node has one link per chunk, but a hub can be the root of nearly all links.
         edges = materialize(
-            stars.join(merged.toDF("node", "a"), "node")
-            .join(merged.toDF("root", "b"), "root")
+            HotKeys.among(stars, links, ["root"])
+            .left_join(stars, merged.toDF("root", "b"), ["root"], deal_by="node")
+            .join(merged.toDF("node", "a"), "node")
             .where("a <> b")
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()
         )
         discard(stars)
-    labels = merges.pop()
-    for merged in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = merged.join(later, "component", "left").selectExpr("node", "nvl(final, component) AS component")
+    labels, _ = merges.pop()
+    for merged, nodes in reversed(merges):
+        giants = HotKeys.among(merged, nodes, ["component"])
+        relabelled = giants.left_join(merged, labels.toDF("component", "final"), ["component"], deal_by="node")
+        labels = relabelled.selectExpr("node", "nvl(final, component) AS component")
     return labels
 
 
@@ -80,13 +84,14 @@ def _name_groups(teams: DataFrame, links: DataFrame, scope: Sequence[str], group
         return f"concat_ws(':', {', '.join([team, *scope])})"
 
     components = connected_components(links.selectExpr(f"{node('team_a')} AS a", f"{node('team_b')} AS b"))
-    members = materialize(
+    members, count = materialize_counted(
         teams.selectExpr("*", f"{node('team')} AS node")
         .join(components, "node", "left")
         .selectExpr(*teams.columns, "nvl(component, node) AS component")
     )
     groups = members.groupBy("component").agg(F.min("team").alias(group), F.expr(f"count(*) AS {group}_size"))
-    return members.join(materialize(groups), "component").drop("component")
+    giants = HotKeys.among(members, count, ["component"])
+    return giants.left_join(members, materialize(groups), ["component"], deal_by="team").drop("component")
 
 
 def _own_sides(matches: DataFrame, shared_names: Sequence[str]) -> DataFrame:
@@ -114,7 +119,7 @@ def infer_leagues(matches: DataFrame, shared_names: Sequence[str] = (GUEST_NAME,
     linked if each has hosted the other, and a league is whatever such links connect.
     """
     measures = {"points": "points", "goals_df": "goals - goals_sf", "goals": "goals"}
-    ties = materialize(
+    ties, count = materialize_counted(
         _own_sides(matches, shared_names)
         .groupBy("season", "team", "opponent")
         .agg(
@@ -125,9 +130,10 @@ def infer_leagues(matches: DataFrame, shared_names: Sequence[str] = (GUEST_NAME,
     links = ties.where("two_legged AND team < opponent").select("season", "team", "opponent").toDF("season", *PAIR)
     members = _name_groups(ties.select("season", "team").distinct(), links, ["season"], "league")
     rivals = members.selectExpr("season", "team AS opponent", "league AS opponent_league")
+    hubs = HotKeys.among(ties, count, TEAM_SEASON, OPPONENT_SEASON)
+    in_leagues = hubs.left_join(ties, members, TEAM_SEASON, deal_by="opponent")
     totals = (
-        ties.join(members, TEAM_SEASON)
-        .join(rivals, ["opponent", "season"], "left")
+        hubs.left_join(in_leagues, rivals, OPPONENT_SEASON, deal_by="team")
         .groupBy("season", "team", "league", "league_size")
         .agg(*[F.expr(f"sum(IF(league = opponent_league, {name}, 0)) AS {name}") for name in measures])
     )

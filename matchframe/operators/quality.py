@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchframe.functions.outcomes import label_of
 from matchframe.operators.meetings import with_pair
 from matchframe.operators.sides import both_sides
+from matchframe.operators.skew import HotKeys
 from matchframe.schemas import LABELS
 
 _SAME_MATCH = ("home_team", "away_team", "date", "season")
@@ -75,17 +76,23 @@ def season_coverage(matches: DataFrame) -> DataFrame:
 
 
 def audit_forecasts(forecasts: DataFrame, matches: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """Per model, count repeated, empty, unknown, late and wrongly labelled picks."""
+    """Per model, count repeated, empty, unknown, late and wrongly labelled picks.
+
+    Copies of a pick are counted before the join, and a match that is still hot is salted by time of issue.
+    """
     played = matches.select("match_id", "date", label_of(F.col("winner")).alias("truth"))
     upcoming = fixtures.select("match_id", "date").join(played, "match_id", "anti")
     known = played.unionByName(upcoming, allowMissingColumns=True).withColumn("known", F.lit(True))
-    faults = [
-        f"count_if(prediction IS NULL OR prediction NOT IN {LABELS}) AS no_pick",
-        "count_if(known IS NULL) AS unknown_match",
-        "count_if(issued_at >= date) AS too_late",
-        "count_if(label <> truth) AS wrong_label",
-    ]
-    volume = forecasts.groupBy("model").agg(
-        F.expr("count(*) AS picks"), F.expr("count(*) - count(DISTINCT match_id) AS repeated")
+    counted = forecasts.groupBy("match_id", "model", "issued_at", "label").agg(
+        F.expr("count(*) AS copies"), F.expr(f"count_if(prediction IN {LABELS}) AS valid")
     )
-    return volume.join(forecasts.join(known, "match_id", "left").groupBy("model").agg(*map(F.expr, faults)), "model")
+    figures = [
+        "sum(copies) AS picks",
+        "sum(copies) - count(DISTINCT match_id) AS repeated",
+        "sum(copies - valid) AS no_pick",
+        "sum(IF(known IS NULL, copies, 0)) AS unknown_match",
+        "sum(IF(issued_at >= date, copies, 0)) AS too_late",
+        "sum(IF(label <> truth, copies, 0)) AS wrong_label",
+    ]
+    checked = HotKeys.find(forecasts, ["match_id"]).left_join(counted, known, ["match_id"], deal_by="issued_at")
+    return checked.groupBy("model").agg(*map(F.expr, figures))

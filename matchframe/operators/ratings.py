@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from matchframe.kernels import number_names
 from matchframe.operators.balance import Balance, bradley_terry, poisson, solve_by_joins, solve_in_task
 from matchframe.operators.columns import seasons_of
-from matchframe.operators.sides import GUEST_NAME, TEAM_SEASON, both_sides
+from matchframe.operators.sides import GUEST_NAME, OPPONENT_SEASON, TEAM_SEASON, both_sides
+from matchframe.operators.skew import HotKeys
 from matchframe.runtime import materialize, materialize_counted, materialize_measured, task_rows
 from matchframe.schemas import AWAY_WIN, HOME_WIN
 
@@ -156,14 +157,13 @@ def _elo_by_joins(ties: DataFrame) -> DataFrame:
     ratings = materialize(ties.select("season", "team").distinct().withColumn("rating_before", F.lit(ELO_START)))
     change = _elo_change(*map(F.col, ["played", "score", "rating_before", "other"]))
     outcome = ["max(month) AS month", "sum(played) AS played", "rating_before + nvl(sum(change), 0) AS rating_after"]
+    # Every tie is listed from both sides, so the hot teams are also the hot opponents.
+    hubs = HotKeys.find(ties, TEAM_SEASON)
     months = []
     for step in range(1, last["step"] + 1):
-        games = (
-            ties.where(f"step = {step}")
-            .join(ratings, TEAM_SEASON)
-            .join(ratings.toDF("season", "opponent", "other"), ["opponent", "season"])
-            .select(*ratings.columns, "month", "played", change.alias("change"))
-        )
+        rated = hubs.left_join(ties.where(f"step = {step}"), ratings, TEAM_SEASON, deal_by="opponent")
+        rated = hubs.left_join(rated, ratings.toDF("season", "opponent", "other"), OPPONENT_SEASON, deal_by="team")
+        games = rated.select(*ratings.columns, "month", "played", change.alias("change"))
         # Idle teams come along without a month, so one table holds this month's rows and the next one's ratings.
         everyone = games.unionByName(ratings, allowMissingColumns=True)
         months.append(materialize(everyone.groupBy(*ratings.columns).agg(*map(F.expr, outcome))))

@@ -16,6 +16,7 @@ MEASURES = ("points", "goals", "goals_sf")
 
 # The team comes first because Spark sorts fastest when the first key tells most rows apart.
 TEAM_SEASON = ["team", "season"]
+OPPONENT_SEASON = ["opponent", "season"]
 
 # The name that all guest sides share. It is not one team, so it must not link teams or leagues.
 GUEST_NAME = "Touring XI"

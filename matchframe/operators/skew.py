@@ -52,6 +52,11 @@ class HotKeys:
         lanes = min(max(tasks, _LANES_PER_CORE * spark.sparkContext.defaultParallelism), _MOST_LANES)
         return cls(tuple(row.hash for row in hot), lanes)
 
+    @classmethod
+    def among(cls, rows: DataFrame, count: int, *keys: Sequence[str]) -> "HotKeys":
+        """Like :meth:`find` where no key exceeds about ``count`` rows. If those fit a task, nothing is sampled."""
+        return cls.find(rows, *keys) if count > task_rows(rows.sparkSession) else cls((), 1)
+
     def left_join(
         self,
         rows: DataFrame,
@@ -64,7 +69,9 @@ class HotKeys:
         if not self.hashes:
             return join_on(rows, table, keys, "left", null_safe)
         hot = ", ".join(f"{value}L" for value in self.hashes)
-        lanes = f"IF(xxhash64({', '.join(keys)}) IN ({hot}), {self.lanes}, 1)"
+        # Equal numbers of different widths hash differently, so both sides hash the types of the rows.
+        typed = ", ".join(f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+        lanes = f"IF(xxhash64({typed}) IN ({hot}), {self.lanes}, 1)"
         dealt = rows.selectExpr("*", f"pmod(hash(`{deal_by}`), {lanes}) AS _lane")
         copied = table.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
         return join_on(dealt, copied, [*keys, "_lane"], "left", null_safe).drop("_lane")

@@ -8,6 +8,7 @@ from matchframe.runtime import materialize, run_together, spread
 from matchframe.schemas import CLEANED_MATCHES, RAW_MATCHES
 from matchframe.sources import deliveries
 from matchframe.sources.csv_files import read_written_csv, write_csv
+from matchframe.sources.files import check_apart
 from matchframe.sources.tables import read_table, write_table
 
 
@@ -30,6 +31,7 @@ def run_cleaning(
     Malformed rows are written to ``rejects`` with their fault. Without that path the job is strict:
     it stops at the first one, before the old output is touched.
     """
+    check_apart(spark, [source], [output, rejects])
     raw = spread(read_table(spark, source, RAW_MATCHES, multiline=multiline))
     malformed = rejected_rows(raw, date_pattern)
     if rejects is None and (row := malformed.first()) is not None:
@@ -44,12 +46,14 @@ def run_cleaning(
 
 def run_validation(spark: SparkSession, source: str, quarantine: str, date_pattern: str | None = None) -> DataFrame:
     """Write every raw field that would stop the cleaning job to the ``quarantine`` table, and return it."""
+    check_apart(spark, [source], [quarantine])
     raw = spread(read_table(spark, source, RAW_MATCHES))
     return write_table(field_faults(raw, date_pattern=date_pattern), quarantine)
 
 
 def run_file_load(spark: SparkSession, source: str, output: str, rejects: str) -> DataFrame:
     """Load delivered CSV files into the raw table at ``output`` and return it. Bad files go to ``rejects``."""
+    check_apart(spark, [source], [output, rejects])
     parsed = materialize(deliveries.parse_deliveries(spread(deliveries.read_deliveries(spark, source))))
     loaded, _ = run_together(
         spark,

@@ -22,6 +22,7 @@ from matchframe.operators.evaluation import classification_report, confusion_mat
 from matchframe.operators.features import build_features, fixture_features
 from matchframe.runtime import materialize, run_together
 from matchframe.schemas import CLEANED_MATCHES, FIXTURES, MATCH_FEATURES, ODDS, PROBABILITIES
+from matchframe.sources.files import check_apart
 from matchframe.sources.tables import read_table, write_table
 
 # The classifiers that are tested on held-out matches beside the tuned logistic model.
@@ -145,6 +146,7 @@ def _summary(scores: DataFrame, returns: DataFrame, features: Sequence[str]) ->
 
 def run_fixture_forecast(spark: SparkSession, fixtures: str, matches: str, model: str, output: str) -> DataFrame:
     """Train on the whole archive, save the ``model``, forecast the fixtures with it and return the table written."""
+    check_apart(spark, [fixtures, matches], [model, output])
     archive = read_table(spark, matches, CLEANED_MATCHES, reused=True)
     upcoming, _ = run_together(
         spark,

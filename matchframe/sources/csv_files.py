@@ -56,7 +56,7 @@ def _writer(df: DataFrame) -> DataFrameWriter:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a folder of CSV parts, each with a header and no index column."""
-    check_replaceable(df.sparkSession, path)
+    check_replaceable(df.sparkSession, path, "part-*.csv")
     _writer(df).csv(path)
 
 

@@ -1,15 +1,21 @@
 """Small-file access through Hadoop, so that every path Spark can read works here as well."""
 
 import uuid
+from collections.abc import Sequence
+from itertools import permutations, product
 
 from pyspark.sql import SparkSession
 
+# A file bears a name that starts so until it is published.
+DRAFT_PREFIX = ".draft-"
+
 
 class Location:
     """A file or folder on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -25,6 +31,16 @@ class Location:
         """Whether a name in this folder matches a glob pattern."""
         return bool(self._fs.globStatus(self._new_path(self._path, pattern)))
 
+    def holds_only(self, pattern: str) -> bool:
+        """Whether every name in this existing folder matches a glob pattern."""
+        matching = self._fs.listStatus(self._path, getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+        return len(matching) == len(self._fs.listStatus(self._path))
+
+    def contains(self, other: "Location") -> bool:
+        """Whether ``other`` is this path or lies below it, be they relative, absolute or full addresses."""
+        outer, inner = (one._fs.makeQualified(one._path).toString().rstrip("/") + "/" for one in (self, other))
+        return inner.startswith(outer)
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -41,7 +57,7 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Create this file by a rename, so that readers see all of it or nothing."""
-        draft = self._new_path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
+        draft = self._new_path(self._path.getParent(), f"{DRAFT_PREFIX}{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -55,8 +71,17 @@ class Location:
         self._fs.delete(self._path, True)
 
 
-def check_replaceable(spark: SparkSession, path: str, own_names: str = "{part-*,_SUCCESS,_temporary}") -> None:
-    """Refuse to overwrite a folder that has files but none that an earlier run of the same writer leaves."""
-    folder = Location(spark, path)
-    if folder.holds("*") and not folder.holds(own_names):
-        raise FileExistsError(f"{path} holds other files and is not overwritten")
+def check_replaceable(spark: SparkSession, path: str, *own_names: str) -> None:
+    """Refuse to overwrite a file, or a folder with anything but a writer's ``own_names`` and Spark's markers."""
+    target = Location(spark, path)
+    pattern = "{" + ",".join([*own_names, "_SUCCESS", "_temporary"]) + "}"
+    if target.exists() and (target.is_file() or not target.holds_only(pattern)):
+        raise FileExistsError(f"{path} holds something other than earlier output and is not overwritten")
+
+
+def check_apart(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str | None]) -> None:
+    """Refuse outputs whose writing would destroy an input or each other. None stands for an unused output."""
+    written = [path for path in outputs if path is not None]
+    for output, other in [*product(written, inputs), *permutations(written, 2)]:
+        if Location(spark, output).contains(Location(spark, other)):
+            raise ValueError(f"Writing to {output} would replace {other}")

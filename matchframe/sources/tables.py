@@ -41,6 +41,6 @@ def _with_decimal_features(schema: StructType) -> StructType:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return it as stored."""
-    check_replaceable(df.sparkSession, path)
+    check_replaceable(df.sparkSession, path, "part-*.parquet")
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,7 +19,16 @@ STATED = {
 MAIN_JOBS = ["clean_matches", "build_features", "analyze_features", "merge_result_feed", "backtest_summary"]
 
 # Between them these take every path that splits a group too large for one task.
-SPLITTING = ["build_features", "fixture_features", "prematch_rank", "infer_leagues", "feature_histograms"]
+SPLITTING = [
+    "build_features",
+    "fixture_features",
+    "prematch_rank",
+    "infer_leagues",
+    "team_networks",
+    "team_name_overlaps",
+    "feature_histograms",
+    "audit_forecasts",
+]
 
 
 @pytest.mark.parametrize("name", STATED)
