@@ -1,12 +1,12 @@
 import numpy as np
 import pytest
 
-from matchframe.operators import backtest, evaluation
+from matchframe.operators import backtest, evaluation, quality
 from matchframe.queries import betting
 from matchframe.queries.inputs import forecasts
 from matchframe.runtime import small_table
 from tests.support.compare import run_sql
-from tests.support.rows import by_key, tuples
+from tests.support.rows import by_key, frame, match, tuples
 
 PICKS = "model string, label bigint, prediction bigint, h_odd double, d_odd double, a_odd double"
 
@@ -77,3 +77,14 @@ def test_bootstrap_intervals_match_plain_resampling_and_repeat(spark, request, f
         returns = np.random.default_rng(0).choice(payouts, size=(5000, row.bets)).mean(axis=1) - 100
         assert np.percentile(returns, 0.5) <= row.low_pct <= np.percentile(returns, 6)
         assert np.percentile(returns, 94) <= row.high_pct <= np.percentile(returns, 99.5)
+
+
+def test_every_copy_of_a_pick_on_a_hot_match_counts(spark, limit_tasks, five_bets):
+    limit_tasks(100)
+    issued = "IF(copy <= 100, TIMESTAMP_NTZ '2020-08-02', TIMESTAMP_NTZ '2020-07-31') AS issued_at"
+    copies = five_bets.selectExpr("*", "explode(sequence(1, 1000)) AS copy").selectExpr("*", "1L AS match_id", issued)
+    matches = frame(spark, [match(1, "2020-08-01", "Ash", "Elm", 1, 0)])
+    assert tuples(quality.audit_forecasts(copies, matches, matches)) == [("tipster", 5000, 4999, 0, 0, 500, 4000)]
+    assert tuples(backtest.bankroll_curve(copies, matches), "bets", "balance") == [(5000, 195_000)]
+    overall = by_key(backtest.backtest_breakdown(copies, matches), "model", "season", "price_band")[(backtest.ALL,) * 3]
+    assert (overall.bets, overall.correct, overall.net_return) == (5000, 3000, 195_000)

@@ -1,5 +1,7 @@
 from itertools import product
 
+import pytest
+
 from matchframe.operators import names
 from matchframe.operators.columns import matches_involving
 from matchframe.runtime import small_table
@@ -7,15 +9,22 @@ from tests.support.rows import frame, match, tuples
 
 NAMES = "team string, sides bigint"
 
+# The second size makes the common pieces and spellings hot.
+TASK_SIZES = pytest.mark.parametrize("rows_per_task", [100_000, 4])
+
 
-def test_overlaps_equal_a_comparison_of_all_names(spark):
+@TASK_SIZES
+def test_overlaps_equal_a_comparison_of_all_names(spark, limit_tasks, rows_per_task):
+    limit_tasks(rows_per_task)
     words = ["".join(letters) for size in (1, 2, 3, 5, 6) for letters in product("a𝒴", repeat=size)] + ["a" * 250]
     found = names.name_overlaps(small_table(spark, [(word, 1) for word in words], NAMES))
     expected = [(short, long) for short in words for long in words if short in long and short != long]
     assert tuples(found, "team", "longer_name") == sorted(expected)
 
 
-def test_variants_ignore_case_spacing_and_unicode_form_but_not_accents(spark):
+@TASK_SIZES
+def test_variants_ignore_case_spacing_and_unicode_form_but_not_accents(spark, limit_tasks, rows_per_task):
+    limit_tasks(rows_per_task)
     spellings = [("Élan FC", 9), ("E\u0301lan FC", 9), (" ÉLAN  FC", 1), ("Elan FC", 5), ("Élan\tFC", 1)]
     found = names.name_variants(small_table(spark, spellings, NAMES))
     assert tuples(found, "team", "usual_name") == sorted((name, "E\u0301lan FC") for name, _ in spellings[:3])

@@ -21,6 +21,7 @@ MAIN_JOBS = ["clean_matches", "build_features", "analyze_features", "merge_resul
 # Between them these take every path that splits a group too large for one task.
 SPLITTING = [
     "build_features",
+    "build_features_compat",
     "fixture_features",
     "prematch_rank",
     "infer_leagues",
