@@ -17,7 +17,7 @@ from matchframe.operators.standings import TABLE_ORDER
 from matchframe.runtime import discard, materialize, materialize_counted, task_rows
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number that each one is connected to."""
     root = np.arange(nodes)
     while (apart := root[left] != root[right]).any():
@@ -36,7 +36,7 @@ def _local_stars(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.R
         lots[a], lots[b] = edges["a_lot"], edges["b_lot"]
         by_lot = np.argsort(lots)
         place = np.argsort(by_lot)
-        root = by_lot[_lowest_connected(place[a], place[b], len(nodes))]
+        root = by_lot[lowest_connected(place[a], place[b], len(nodes))]
         yield pa.record_batch({"node": nodes.take(by_lot), "root": nodes.take(root), "lot": lots[root]})
 
 

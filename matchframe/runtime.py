@@ -26,6 +26,7 @@ from matchframe.sources.files import Location
 
 TASK_ROWS_SETTING = "spark.matchframe.taskRows"
 DEFAULT_TASK_ROWS = 500_000
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope = ContextVar("scratch_scope", default=f"matchframe-{uuid.uuid4().hex}")
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -74,6 +75,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Location(spark, made).remove()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, so that the steps of a job do not add up on disk."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
