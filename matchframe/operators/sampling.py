@@ -11,7 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchframe.runtime import materialize, task_rows
+from matchframe.operators.skew import HotKeys
+from matchframe.runtime import materialize_measured, task_rows
 
 SEED = 101
 TEST_SIZE = 0.2
@@ -65,6 +66,18 @@ def train_test_split(
     return df.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
+def bounded_sample(df: DataFrame, rows: int, max_rows: int, key: str = "match_id", seed: int = SEED) -> DataFrame:
+    """Add to the ``rows`` rows of ``df`` a ``lot``, the hash of their key, and keep the ``max_rows`` lowest lots.
+
+    Lots are uniform, so all but a few more than those can be passed over where they are read.
+    """
+    drawn = df.withColumn("lot", F.xxhash64(F.lit(seed), key))
+    if rows <= max_rows:
+        return drawn
+    share = min((max_rows + 10 * math.sqrt(max_rows) + 50) / rows, 1.0)
+    return drawn.where(F.col("lot") <= (2 * share - 1) * 2.0**63).orderBy("lot").limit(max_rows)
+
+
 def _shuffled(df: DataFrame, key: str, seed: int) -> DataFrame:
     return df.withColumn("digest", digest_of(key, seed)).selectExpr("*", f"left(digest, {_BUCKET_DIGITS}) AS bucket")
 
@@ -97,16 +110,19 @@ def sample_per_group(df: DataFrame, group: str, size: int, key: str = "match_id"
     Bucket sizes show where each group's sample ends, so only the rows up to there are ranked.
     """
     shuffled = _shuffled(df, key, seed)
-    ends = materialize(
+    ends, largest = materialize_measured(
         _bucket_sizes(shuffled, group)
-        .groupBy(F.col(group).alias("sampled_group"))
+        .groupBy(group)
         .agg(
             F.expr(f"max(bucket) FILTER (WHERE rows_before < {size}) AS last_bucket"),
             F.expr(f"sum(rows) / least(sum(rows), {size}) AS weight"),
-        )
+        ),
+        rows=f"nvl(max(weight), 0) * {size}",
     )
     return (
-        shuffled.join(ends, F.expr(f"`{group}` <=> sampled_group AND bucket <= last_bucket"))
+        HotKeys.among(df, largest["rows"], [group])
+        .left_join(shuffled, ends, [group], null_safe=[group], deal_by=key)
+        .where("bucket <= last_bucket")
         .withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy("digest", key)))
         .where(f"place <= {size}")
         .select(*df.columns, "weight")

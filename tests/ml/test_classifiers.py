@@ -1,8 +1,9 @@
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
 from pyspark.ml import classification
+from pyspark.sql import functions as F
 
 from matchframe.ml import studies
 from matchframe.ml.dataset import FAN_IN, Dataset
@@ -10,6 +11,7 @@ from matchframe.ml.forest import RandomForest
 from matchframe.ml.linear import LinearSvm, LogisticRegression
 from matchframe.ml.neighbours import NearestNeighbours
 from matchframe.ml.prepare import PREDICTORS, assemble_features
+from matchframe.ml.trees import LEAF, TrainingRows, bootstrap_weights
 from matchframe.queries import models
 from matchframe.queries.inputs import feature_table
 from matchframe.schemas import ODDS, PROBABILITIES
@@ -78,6 +80,54 @@ def test_the_forest_does_not_depend_on_partitioning(odd_holdout):
         assert_same_rows(*[forest.fit(rows, PREDICTORS).transform(test) for rows in (data, reshuffled)])
 
 
+def test_trees_grow_until_their_leaves_are_pure(spark):
+    rows = spark.range(3000).selectExpr("id AS match_id", "pmod(hash(id), 3) AS label", "id % 55 x", "id DIV 55 y")
+    with Dataset(rows, ["x", "y"]) as data:
+        (tree,) = RandomForest(trees=1, max_depth=200).fit(data, ["x", "y"]).trees
+        (stump,) = RandomForest(trees=1, max_depth=1).fit(data, ["x", "y"]).trees
+    leaves = tree.counts.reshape(-1, 3)[tree.feature == LEAF]
+    assert len(leaves) > 1000 and (np.count_nonzero(leaves, axis=1) == 1).all()
+    assert len(stump.feature) == 3
+
+
+def test_every_split_has_the_least_gini_impurity():
+    random = np.random.default_rng(5)
+    values, labels, weights = random.integers(0, 12, (4, 300)) / 3, random.integers(0, 3, 300), random.poisson(1, 300)
+    tree = TrainingRows(values, labels).grow(weights, max_depth=30, candidates=4, random=random)
+
+    def impurity(*sides):
+        counts = [np.bincount(labels, weights * side, 3) for side in sides]
+        return sum(count.sum() - count @ count / count.sum() for count in counts)
+
+    reaching = {0: weights > 0}
+    for node, feature in enumerate(tree.feature):
+        inside = reaching[node]
+        assert list(tree.counts[3 * node : 3 * node + 3]) == list(np.bincount(labels, weights * inside, 3))
+        cuts = [inside & (row <= value) for row in values for value in np.unique(row[inside])[:-1]]
+        if feature == LEAF:
+            assert not cuts or len(set(labels[inside])) == 1
+        else:
+            left = inside & (values[feature] <= tree.threshold[node])
+            reaching |= {tree.left[node]: left, tree.left[node] + 1: inside ^ left}
+            assert impurity(left, inside ^ left) == pytest.approx(min(impurity(cut, inside ^ cut) for cut in cuts))
+
+
+def test_bootstrap_draws_depend_on_neither_the_other_rows_nor_the_other_trees():
+    lots = np.random.default_rng(6).integers(-(2**63), 2**63, 100_000)
+    first, second = bootstrap_weights(lots, 0), bootstrap_weights(lots, 1)
+    assert list(bootstrap_weights(lots[:50], 0)) == list(first[:50])
+    assert (first.mean(), first.var(), np.corrcoef(first, second)[0, 1]) == pytest.approx((1, 1, 0), abs=0.02)
+
+
+@pytest.mark.parametrize("classifier", [RandomForest(trees=3), NearestNeighbours()])
+def test_a_bounded_model_is_the_model_of_the_rows_with_the_lowest_lots(spark, classifier):
+    rows = spark.range(2000).selectExpr("id AS match_id", "pmod(hash(id), 3) AS label", "double(id % 7) AS x")
+    lowest = rows.orderBy(F.xxhash64(F.lit(101), "match_id")).limit(100)
+    with Dataset(rows, ["x"]) as everything, Dataset(lowest, ["x"]) as few:
+        models_of = [replace(classifier, max_rows=100).fit(everything, ["x"]), classifier.fit(few, ["x"])]
+    assert_same_rows(*[model.transform(rows) for model in models_of])
+
+
 @pytest.mark.parametrize("classifier", [LogisticRegression(), LinearSvm(), RandomForest(trees=2, max_depth=2)])
 def test_a_filter_on_predictions_stays_above_the_model(odd_holdout, classifier):
     data, test = odd_holdout
