@@ -7,11 +7,16 @@ One *sweep* sums each node's terms and proposes a step for it. Such steps alone
 sweeps, since a whole league can drift together. Anderson acceleration (Walker and Ni, 2011) mixes
 the latest proposals so that their steps cancel, and needs about twenty.
 
+Every season is mixed and stopped by its own figures. It therefore takes the same steps, and gets the
+same ratings, whether one task solves it or joins do.
+
 The formulas take NumPy arrays with ``fn=numpy`` and Columns with ``fn=pyspark.sql.functions``.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from types import ModuleType
 
 import numpy as np
@@ -20,13 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.kernels import number_names
+from matchframe.operators.columns import seasons_of
 from matchframe.operators.skew import HotKeys
-from matchframe.runtime import discard, materialize, materialize_measured
+from matchframe.runtime import discard, materialize
 
 # The largest relative error that a rating may have.
 TOLERANCE = 0.004
 
 _MIXED_PROPOSALS = 10
+# This keeps nearly parallel steps from magnifying rounding errors.
+_MIXING_RIDGE = 1e-6
 _MAX_SWEEPS = 10_000
 # With this damping an unmixed step always lowers the cost.
 _DAMPING = 0.8
@@ -74,9 +82,10 @@ class Balance:
         }
 
 
-def _mixed(nodes: Mapping[str, np.ndarray] | DataFrame, shares: Mapping[int, float], fn: ModuleType) -> Values:
-    """Log ratings mixed from the proposals of some sweeps, never further than 1 from the newest."""
-    newest = nodes[f"proposal_{max(shares)}"]
+def _mixed(
+    nodes: Mapping[str, np.ndarray] | DataFrame, shares: Mapping[int, Values], newest: Values, fn: ModuleType
+) -> Values:
+    """Log ratings mixed from the proposals of some sweeps, never further than 1 from the ``newest`` of them."""
     return newest + fn.tanh(sum(share * (nodes[f"proposal_{sweep}"] - newest) for sweep, share in shares.items()))
 
 
@@ -84,71 +93,80 @@ def _history(sweeps: Sequence[int]) -> list[str]:
     return [f"{kind}_{sweep}" for sweep in sweeps for kind in ("proposal", "step")]
 
 
-def _sweep_until_balanced(sweep: Callable[[int, Mapping[int, float], Sequence[int]], Mapping]) -> None:
-    """Call ``sweep`` with its number, the shares to mix by and the earlier sweeps to keep.
+class _Mixer:
+    """One season's way to its balance: the earlier sweeps that are ``kept``, and the ``shares`` to mix next."""
 
-    It returns the largest ``error``, the total ``cost``, and the ``overlaps`` of its steps with those
-    of the kept sweeps and with themselves.
-    """
-    shares, kept, overlaps, cost = {0: 1.0}, [], np.zeros((0, 0)), np.inf
-    for number in range(1, _MAX_SWEEPS):
-        found = sweep(number, shares, kept)
-        if found["error"] < TOLERANCE:
-            return
-        if len(shares) > 1 and found["cost"] > cost + 1e-12 * abs(cost):
+    def __init__(self):
+        self.shares, self.kept, self._overlaps, self._cost = {0: 1.0}, [], np.zeros((0, 0)), np.inf
+
+    def is_balanced_after(self, number: int, error: float, cost: float, overlaps: Mapping[int, float]) -> bool:
+        """Take a sweep's largest error, total cost, and the overlap of its steps with those of each sweep."""
+        if error < TOLERANCE:
+            return True
+        if len(self.shares) > 1 and cost > self._cost + 1e-12 * abs(self._cost):
             # The mix made things worse, so start afresh from the last plain proposal.
-            shares, kept, overlaps = {kept[-1]: 1.0}, [], np.zeros((0, 0))
-            continue
-        cost, overlaps = found["cost"], np.pad(overlaps, (0, 1))
-        overlaps[-1] = overlaps[:, -1] = found["overlaps"]
-        kept, overlaps = [*kept, number][-_MIXED_PROPOSALS:], overlaps[-_MIXED_PROPOSALS:, -_MIXED_PROPOSALS:]
-        weights = np.linalg.solve(overlaps + np.diag(1e-10 * overlaps.diagonal()), np.ones(len(kept)))
-        shares = dict(zip(kept, (weights / weights.sum()).tolist(), strict=True))
-    raise ArithmeticError("The ratings did not converge.")
+            self.shares, self.kept, self._overlaps = {self.kept[-1]: 1.0}, [], np.zeros((0, 0))
+            return False
+        matrix = np.pad(self._overlaps, (0, 1))
+        matrix[-1] = matrix[:, -1] = [overlaps[sweep] for sweep in [*self.kept, number]]
+        self.kept, self._cost = [*self.kept, number][-_MIXED_PROPOSALS:], cost
+        self._overlaps = matrix = matrix[-_MIXED_PROPOSALS:, -_MIXED_PROPOSALS:]
+        weights = np.linalg.solve(matrix + np.diag(_MIXING_RIDGE * matrix.diagonal()), np.ones(len(self.kept)))
+        self.shares = dict(zip(self.kept, (weights / weights.sum()).tolist(), strict=True))
+        return False
 
 
 def solve_in_task(terms: pa.Table, balance: Balance) -> pa.Table:
     """The ``rating`` of every node of one season whose terms fit in memory."""
     names, node, other = number_names(terms["node"], terms["other"])
     weight, seen = terms["weight"].to_numpy(), np.bincount(node, terms["seen"])
-    nodes = {"proposal_0": np.zeros(len(names))}
-
-    def sweep(number: int, shares: Mapping[int, float], kept: Sequence[int]) -> Mapping:
-        nonlocal nodes
-        x = _mixed(nodes, shares, np)
+    nodes, mixer = {"proposal_0": np.zeros(len(names))}, _Mixer()
+    for number in range(1, _MAX_SWEEPS):
+        x = _mixed(nodes, mixer.shares, nodes[f"proposal_{max(mixer.shares)}"], np)
         rating = np.exp(x)
         sums = [np.bincount(node, values) for values in balance.term(weight, rating[node], rating[other], np)]
-        nodes = {name: nodes[name] for name in _history(kept)} | balance.review(x, seen, sums, number, np)
-        overlaps = [nodes[f"step_{number}"] @ nodes[f"step_{earlier}"] for earlier in [*kept, number]]
-        return {"error": nodes["error"].max(), "cost": nodes["cost"].sum(), "overlaps": overlaps}
+        nodes = {name: nodes[name] for name in _history(mixer.kept)} | balance.review(x, seen, sums, number, np)
+        overlaps = {sweep: nodes[f"step_{number}"] @ nodes[f"step_{sweep}"] for sweep in [*mixer.kept, number]}
+        if mixer.is_balanced_after(number, nodes["error"].max(), nodes["cost"].sum(), overlaps):
+            return pa.table({"season": terms["season"][: len(names)], "node": names, "rating": nodes["rating"]})
+    raise ArithmeticError("The ratings did not converge.")
+
 
-    _sweep_until_balanced(sweep)
-    return pa.table({"season": terms["season"][: len(names)], "node": names, "rating": nodes["rating"]})
+def _mixed_by_season(nodes: DataFrame, mixers: Mapping[int, _Mixer]) -> Column:
+    sweeps = sorted({sweep for mixer in mixers.values() for sweep in mixer.shares})
+    recipes = {
+        season: {"newest": sweeps.index(max(mixer.shares)), "shares": [mixer.shares.get(one, 0.0) for one in sweeps]}
+        for season, mixer in mixers.items()
+    }
+    by_season = F.from_json(F.lit(json.dumps(recipes)), "map<string, struct<newest: int, shares: array<double>>>")
+    recipe = by_season[F.col("season").cast("string")]
+    newest = F.array(*[f"proposal_{sweep}" for sweep in sweeps])[recipe["newest"]]
+    return _mixed(nodes, {sweep: recipe["shares"][place] for place, sweep in enumerate(sweeps)}, newest, F)
 
 
 def solve_by_joins(terms: DataFrame, balance: Balance) -> DataFrame:
-    """The ``rating`` of every node, for seasons of any size. A sweep is one job that returns a dozen sums."""
+    """The ``rating`` of every node, for seasons of any size. A sweep returns a dozen sums per season."""
     hubs = HotKeys.find(terms, _NODE)
     nodes = materialize(terms.groupBy(*_NODE).agg(F.sum("seen").alias("seen")).withColumn("proposal_0", F.lit(0.0)))
     parts = balance.term(F.col("weight"), F.col("own_rating"), F.col("other_rating"), F)
-
-    def sweep(number: int, shares: Mapping[int, float], kept: Sequence[int]) -> Mapping:
-        nonlocal nodes
-        before, current = nodes, nodes.select(*_NODE, "seen", *_history(kept), _mixed(nodes, shares, F).alias("x"))
+    mixers, solved = {season: _Mixer() for season in seasons_of(nodes)}, []
+    for number in range(1, _MAX_SWEEPS):
+        unsolved = F.col("season").isin(*mixers)
+        kept = sorted({sweep for mixer in mixers.values() for sweep in mixer.kept})
+        mixed = _mixed_by_season(nodes, mixers).alias("x")
+        current = nodes.where(unsolved).select(*_NODE, "seen", *_history(kept), mixed)
         ratings = current.select(*_NODE, F.exp("x"))
-        rated = hubs.left_join(terms, ratings.toDF(*_OTHER, "other_rating"), _OTHER, deal_by="node")
+        rated = hubs.left_join(terms.where(unsolved), ratings.toDF(*_OTHER, "other_rating"), _OTHER, deal_by="node")
         rated = hubs.left_join(rated, ratings.toDF(*_NODE, "own_rating"), _NODE, deal_by="other")
         sums = rated.groupBy(*_NODE).agg(*[F.sum(part).alias(name) for name, part in zip(_SUMS, parts, strict=True)])
         review = balance.review(F.col("x"), F.col("seen"), [F.col(name) for name in _SUMS], number, F)
-        overlaps = ", ".join(f"sum(step_{number} * step_{earlier})" for earlier in [*kept, number])
-        nodes, found = materialize_measured(
-            current.join(sums, _NODE).withColumns(review).drop("x", "expected", "slope"),
-            error="max(error)",
-            cost="sum(cost)",
-            overlaps=f"array({overlaps})",
-        )
+        before, nodes = nodes, materialize(current.join(sums, _NODE).withColumns(review).drop("x", "expected", "slope"))
         discard(before)
-        return found
-
-    _sweep_until_balanced(sweep)
-    return nodes.select("season", "node", "rating")
+        overlaps = ", ".join(f"{sweep}, sum(step_{number} * step_{sweep})" for sweep in [*kept, number])
+        figures = nodes.groupBy("season").agg(F.max("error"), F.sum("cost"), F.expr(f"map({overlaps})")).collect()
+        if balanced := [season for season, *found in figures if mixers[season].is_balanced_after(number, *found)]:
+            solved.append(materialize(nodes.where(F.col("season").isin(balanced)).select("season", "node", "rating")))
+            mixers = {season: mixer for season, mixer in mixers.items() if season not in balanced}
+        if not mixers:
+            return reduce(DataFrame.unionByName, solved)
+    raise ArithmeticError("The ratings did not converge.")

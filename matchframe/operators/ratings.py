@@ -93,7 +93,8 @@ def attack_defence_ratings(matches: DataFrame, prior_goals: float = 3.0) -> Data
         F.expr("sum(goals - home_goals) / sum(hosted) AS away_mean"),
     )
     # Goals tie the scorer's attack to the other team's defence.
-    terms = ties.join(materialize(means), "season").selectExpr(
+    large = HotKeys.among(ties, rows, ["season"])
+    terms = large.left_join(ties, materialize(means), ["season"], deal_by="opponent").selectExpr(
         "season",
         "stack(2, 'A' || team, 'D' || opponent, 'D' || opponent, 'A' || team) AS (node, other)",
         "hosted * home_mean + (played - hosted) * away_mean AS weight",
