@@ -22,8 +22,6 @@ PREDICTORS = (*NUMERIC_FEATURES, *LAST_WINNER_INDICATORS)
 FINAL_RANKS = ("ht_rank", "at_rank")
 FORECAST_PREDICTORS = tuple(name for name in PREDICTORS if name not in FINAL_RANKS)
 
-MAX_CATEGORIES = 1000
-
 
 def predictor_sql(name: str) -> str:
     """SQL that computes a predictor from the columns of a feature table."""
@@ -43,13 +41,16 @@ def model_input(features: DataFrame, predictors: Sequence[str] = PREDICTORS, kee
     return encode_label(features).selectExpr("match_id", "label", *encoded, *keep)
 
 
-def one_hot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace text columns with one 0/1 column ``<column>_<value>`` per value that occurs, in sorted order."""
+def one_hot(df: DataFrame, columns: Sequence[str], max_categories: int = 1000) -> DataFrame:
+    """Replace text columns with one 0/1 column ``<column>_<value>`` per value that occurs, in sorted order.
+
+    A column with more than ``max_categories`` values is refused, since they become part of the plan.
+    """
     indicators = {}
     for name in columns:
-        values = sorted(row[0] for row in df.select(name).dropna().distinct().take(MAX_CATEGORIES + 1))
-        if len(values) > MAX_CATEGORIES:
-            raise ValueError(f"{name} has over {MAX_CATEGORIES} values, too many for a column each")
+        values = sorted(row[0] for row in df.select(name).dropna().distinct().take(max_categories + 1))
+        if len(values) > max_categories:
+            raise ValueError(f"{name} has over {max_categories} values, too many for a column each")
         indicators |= {f"{name}_{value}": F.col(name).eqNullSafe(value).cast("double") for value in values}
     return df.withColumns(indicators).drop(*columns)
 

@@ -23,7 +23,8 @@ NON_PREDICTORS = (
 
 OUTCOME_INDICATORS = {"winner_h": HOME_WIN, "winner_a": AWAY_WIN, "winner_d": DRAW}
 
-MAX_SEASONS = 10_000
+MAX_SEASONS_SETTING = "spark.matchframe.maxSeasons"
+DEFAULT_MAX_SEASONS = 10_000
 
 
 def project_columns(df: DataFrame, keep: Sequence[str], rename: Mapping[str, str] | None = None) -> DataFrame:
@@ -55,10 +56,11 @@ def outcome_indicators(df: DataFrame) -> DataFrame:
 
 
 def seasons_of(df: DataFrame) -> list[int]:
-    """The distinct seasons of a table: a short list, however many rows there are."""
-    seasons = df.select("season").dropna().distinct().orderBy("season").take(MAX_SEASONS + 1)
-    if len(seasons) > MAX_SEASONS:
-        raise ValueError(f"The season column has over {MAX_SEASONS} values, so it cannot hold years")
+    """The distinct seasons of a table. More than the session's MAX_SEASONS_SETTING are refused and not fetched."""
+    limit = int(df.sparkSession.conf.get(MAX_SEASONS_SETTING, str(DEFAULT_MAX_SEASONS)))
+    seasons = df.select("season").dropna().distinct().orderBy("season").take(limit + 1)
+    if len(seasons) > limit:
+        raise ValueError(f"The season column has over {limit} values. If that is right, raise {MAX_SEASONS_SETTING}.")
     return [row.season for row in seasons]
 
 
