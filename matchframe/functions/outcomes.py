@@ -31,8 +31,8 @@ def winner_of(home_score: Column, away_score: Column) -> Column:
 
 
 def points_for(winner: Column, side: str, scheme: PointScheme = TWO_FOR_A_WIN) -> Column:
-    """The points that ``side`` (``HOME_TEAM`` or ``AWAY_TEAM``) takes from a match."""
-    points = F.when(winner == side, scheme.win).when(winner == DRAW, scheme.draw).otherwise(scheme.loss)
+    """The points that ``side`` (``HOME_TEAM`` or ``AWAY_TEAM``) takes from a match; null without a winner."""
+    points = F.when(winner == side, scheme.win).when(winner == DRAW, scheme.draw).when(winner.isNotNull(), scheme.loss)
     return points.cast("bigint")
 
 

@@ -23,7 +23,7 @@ def _without_dashes(text: Column) -> Column:
 
 
 def _two_pieces(text: Column, separator: str, first: str, second: str) -> Column:
-    pieces = F.split(text, separator)
+    pieces = F.split(F.when(~text.like(f"%{separator}%{separator}%"), text), separator)
     return F.struct(empty_as_null(F.get(pieces, 0)).alias(first), empty_as_null(F.get(pieces, 1)).alias(second))
 
 
@@ -38,12 +38,12 @@ def parse_season(text: Column) -> Column:
 
 
 def split_teams(text: Column) -> Column:
-    """A struct of ``home_team`` and ``away_team``, untrimmed. Hyphens inside a name are kept."""
+    """A struct of ``home_team`` and ``away_team``, untrimmed; both null if there is a third piece."""
     return _two_pieces(text, TEAM_SEPARATOR, "home_team", "away_team")
 
 
 def split_score(text: Column) -> Column:
-    """A struct of ``home_score`` and ``away_score``, both still text."""
+    """A struct of ``home_score`` and ``away_score``, still text; both null if there is a third piece."""
     return _two_pieces(text, SCORE_SEPARATOR, "home_score", "away_score")
 
 

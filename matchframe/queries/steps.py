@@ -60,15 +60,15 @@ FROM raw_matches"""
 
 
 def split_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw match name beside the two teams it is split into."""
+    """Each raw match name beside the two teams it is split into; null where it has a third piece."""
     teams = parsing.split_teams(F.col("match_name"))
     return _raw(spark, data_dir).withColumn("teams", teams).select("match_id", "match_name", "teams.*")
 
 
 SPLIT_TEAMS_SQL = """
-SELECT match_id, match_name, nullif(split_part(match_name, ' - ', 1), '') AS home_team,
-    nullif(split_part(match_name, ' - ', 2), '') AS away_team
-FROM raw_matches"""
+SELECT match_id, match_name, if(len(pieces) > 2, NULL, nullif(pieces[1], '')) AS home_team,
+    if(len(pieces) > 2, NULL, nullif(pieces[2], '')) AS away_team
+FROM (SELECT *, string_split(match_name, ' - ') AS pieces FROM raw_matches)"""
 
 
 def match_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +81,10 @@ def _number_sql(text: str, form: str, data_type: str) -> str:
 
 
 MATCH_OUTCOME_SQL = f"""
-SELECT match_id, result, {_number_sql("split_part(result, ':', 1)", "[0-9]{1,9}", "BIGINT")} AS home_score,
-    {_number_sql("split_part(result, ':', 2)", "[0-9]{1,9}", "BIGINT")} AS away_score,
+SELECT match_id, result, {_number_sql("pieces[1]", "[0-9]{1,9}", "BIGINT")} AS home_score,
+    {_number_sql("pieces[2]", "[0-9]{1,9}", "BIGINT")} AS away_score,
     ['AWAY_TEAM', 'DRAW', 'HOME_TEAM'][sign(home_score - away_score) + 2] AS winner
-FROM raw_matches"""
+FROM (SELECT *, if(result LIKE '%:%:%', NULL, string_split(result, ':')) AS pieces FROM raw_matches)"""
 
 
 def clean_odds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from matchframe.functions.outcomes import PointScheme
+from matchframe.functions.parsing import split_teams
 from matchframe.operators import cleaning
 from matchframe.schemas import CLEANED_MATCHES, RAW_MATCHES
 from tests.support.rows import TEN_RESULTS, by_key, frame, raw_row, tuples
@@ -85,3 +86,11 @@ def test_other_date_patterns_point_schemes_and_numeric_odds(spark):
     raw = frame(spark, rows, RAW_MATCHES).selectExpr("* EXCEPT (h_odd)", "double(h_odd) AS h_odd")
     cleaned = cleaning.clean_matches(raw, strict=False, scheme=PointScheme(3, 1, 0), date_pattern="dd.MM.yyyy")
     assert tuples(cleaned, "date", "h_match_points", "h_odd") == [(datetime(2019, 10, 5), 3, 1.8)]
+
+
+def test_a_third_piece_makes_a_result_and_a_name_unreadable(spark):
+    rows = [raw_row(1, result="1:2:3"), raw_row(2, result="1:0 (1:0)"), raw_row(3, match_name="Ash - Elm - Oak")]
+    scored = cleaning.match_points(cleaning.match_outcome(frame(spark, rows, RAW_MATCHES)))
+    columns = ["home_score", "away_score", "winner", "h_match_points", "a_match_points"]
+    assert tuples(scored, *columns) == [(None,) * 5, (None,) * 5, (2, 0, "HOME_TEAM", 2, 0)]
+    assert scored.where("match_id = 3").select(split_teams(scored.match_name)).first()[0] == (None, None)
