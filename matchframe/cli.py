@@ -1,12 +1,13 @@
 """The command line: one sub-command per job, taking the job's paths and options."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme
+from matchframe.functions.outcomes import PointScheme
 from matchframe.plans import analysis, archive, features, ingest, stages, streams, training
 from matchframe.queries.catalog import all_queries
 from matchframe.runtime import scratch_scope
@@ -15,7 +16,7 @@ from matchframe.sources.tables import write_table
 from matchframe.streaming.batches import Pace
 
 BATCH_JOBS = {
-    "load-files": (ingest.run_file_load, ["source", "output", "rejects"]),
+    "load-files": (ingest.run_file_load, ["source", "output", "rejects", "--pattern"]),
     "validate": (ingest.run_validation, ["source", "quarantine", "--date-pattern"]),
     "clean": (
         ingest.run_cleaning,
@@ -49,11 +50,12 @@ def _point_scheme(text: str) -> PointScheme:
 _OPTIONS = {
     "--rejects": dict(help="set malformed rows aside here instead of stopping at the first"),
     "--compat": dict(action="store_true", help="reproduce the values of older outputs, defects included"),
-    "--points": dict(dest="scheme", type=_point_scheme, default=TWO_FOR_A_WIN, metavar="WIN,DRAW,LOSS"),
+    "--points": dict(dest="scheme", type=_point_scheme, metavar="WIN,DRAW,LOSS"),
     "--date-pattern": dict(help="a Spark datetime pattern for dates that are not ISO, such as dd.MM.yyyy"),
     "--single-line": dict(dest="multiline", action="store_false", help="no field holds a line break"),
+    "--pattern": dict(help="a glob pattern for the names of the files to load"),
     "--model": dict(help="a saved model whose features are to be shown"),
-    "--exclude": dict(nargs="+", default=(), metavar="PREDICTOR", help="predictors to train without"),
+    "--exclude": dict(nargs="+", metavar="PREDICTOR", help="predictors to train without"),
     "--first-season": dict(type=int, help="leave out the rows of earlier seasons"),
     "--every": dict(help="keep running, with a batch this often, such as '1 minute'"),
     "--files-per-batch": dict(type=int, help="the most new files to take in one batch"),
@@ -72,7 +74,7 @@ def _summary(function: Callable) -> str:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser of all sub-commands. A job's help text is its docstring."""
+    """The parser of all sub-commands. A job's help text is its docstring, and its defaults are its own."""
     parser = argparse.ArgumentParser(prog="matchframe", description="Football match analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
@@ -80,7 +82,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job), description=job.__doc__.replace("``", ""))
         command.set_defaults(job=job)
         for argument in arguments:
-            command.add_argument(argument, **_OPTIONS.get(argument, {}))
+            option = command.add_argument(argument, **_OPTIONS.get(argument, {}))
+            if option.option_strings and (parameter := inspect.signature(job).parameters.get(option.dest)):
+                option.default = parameter.default
         return command
 
     for name, (job, arguments) in BATCH_JOBS.items():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions import parsing
 from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme, points_for, winner_of
-from matchframe.schemas import AWAY_WIN, CLEANED_FIELDS, HOME_WIN, ODDS, RAW_FIELDS
+from matchframe.schemas import AWAY_WIN, CLEANED_FIELDS, HOME_WIN, ODDS, RAW_FIELDS, UNREADABLE_LINE
 
 _SCORES = ("home_score", "away_score")
 _TYPED_FIELDS = ("season", "date", *_SCORES, *ODDS)
@@ -31,11 +31,19 @@ _PROBLEMS = {
 }
 
 
-def _problem_sql(field: str) -> str:
+def problem_sql(field: str) -> str:
+    """SQL for what is wrong with a raw field in a row from :func:`check_rows`; null if nothing is."""
     cases = " ".join(f"WHEN {condition} THEN '{problem}'" for problem, condition in _PROBLEMS[field].items())
     return f"CASE {cases} END"
 
 
+def _checks(raw: DataFrame) -> dict[str, tuple[str, str]]:
+    """Per part of a raw row, SQL for its problem and for its text. The CSV line comes first, if it is known."""
+    line = {"line": (f"IF({UNREADABLE_LINE} IS NULL, NULL, 'unreadable')", UNREADABLE_LINE)}
+    fields = {field: (problem_sql(field), field) for field in _PROBLEMS}
+    return line | fields if UNREADABLE_LINE in raw.columns else fields
+
+
 def _score_texts() -> dict[str, Column]:
     pieces = parsing.split_score(F.col("result"))
     return {name: pieces[name] for name in _SCORES}
@@ -60,7 +68,7 @@ def check_rows(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
     The fault is null for an acceptable row. It comes out of a one-row generator, so that a filter on
     it stays above the parsing and does not repeat it.
     """
-    faults = ", ".join(f"'{field}: ' || {_problem_sql(field)}" for field in _PROBLEMS)
+    faults = ", ".join(f"'{field}: ' || {problem}" for field, (problem, _) in _checks(raw).items())
     return _with_parsed_values(raw, date_pattern).selectExpr("*", f"stack(1, coalesce({faults})) AS fault")
 
 
@@ -71,10 +79,10 @@ def rejected_rows(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
 
 def field_faults(raw: DataFrame, keys: Sequence[str] = ("match_id",), date_pattern: str | None = None) -> DataFrame:
     """One row per faulty raw field: the row's keys, ``field``, ``problem`` and the unchanged ``value``."""
-    checks = ", ".join(f"'{field}', {_problem_sql(field)}, {field}" for field in _PROBLEMS)
+    checks = [f"'{field}', {problem}, {text}" for field, (problem, text) in _checks(raw).items()]
     return (
         _with_parsed_values(raw, date_pattern)
-        .selectExpr(*keys, f"stack({len(_PROBLEMS)}, {checks}) AS (field, problem, value)")
+        .selectExpr(*keys, f"stack({len(checks)}, {', '.join(checks)}) AS (field, problem, value)")
         .where("problem IS NOT NULL")
     )
 

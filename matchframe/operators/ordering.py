@@ -12,6 +12,8 @@ from matchframe.runtime import materialize, materialize_counted, materialize_mea
 
 SLICE = "_slice"
 MAX_SLICES = 100_000
+# The aggregate behind `timeline_bound`.
+TIMELINE_BOUND = "3 * (approx_count_distinct(date, 0.15) + 1)"
 
 _UP_TO_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -185,8 +187,8 @@ def timeline_bound(dated: DataFrame, within: Sequence[str] = ("season",)) -> int
     Kick-off times are few even where matches are many, so this narrow scan usually shows that the
     busiest team's history fits a task once it is summed per kick-off.
     """
-    estimates = dated.groupBy(*within).agg(F.expr("approx_count_distinct(date, 0.15) AS dates"))
-    return 3 * (estimates.selectExpr("nvl(max(dates), 0)").first()[0] + 1)
+    estimates = dated.groupBy(*within).agg(F.expr(f"{TIMELINE_BOUND} AS bound"))
+    return estimates.selectExpr("nvl(max(bound), 0)").first()[0]
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
@@ -194,6 +196,18 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     return OrderedGroups.of(df, keys, order).numbered(name).frame()
 
 
+def number_rows(stored: DataFrame, chunk: Sequence[str], serial: str, name: str, start: int = 0) -> DataFrame:
+    """Number a stored table from ``start``, by its ``chunk`` columns and a ``serial`` that counts through each chunk.
+
+    Only one row per chunk is sorted; the others add their chunk's offset.
+    """
+    bounds = stored.groupBy(*chunk).agg(F.min(serial).alias("_first"), F.max(serial).alias("_last"))
+    chunks = OrderedGroups.of(bounds.withColumn("_whole", F.lit(0)), ["_whole"], chunk)
+    counted = chunks.running(sums={"_through": "_last - _first + 1"}).frame()
+    offsets = materialize(counted.selectExpr(*chunk, f"{start} + _through - _last - 1 AS _offset"))
+    return stored.join(offsets, list(chunk)).withColumn(name, F.col("_offset") + F.col(serial)).drop("_offset")
+
+
 def streak_runs(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, longest: int | None = None
 ) -> DataFrame:

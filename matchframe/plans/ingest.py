@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme
-from matchframe.operators.cleaning import clean_matches, field_faults, rejected_rows
+from matchframe.operators.cleaning import check_rows, field_faults, typed_matches
 from matchframe.runtime import materialize, run_together, spread
-from matchframe.schemas import CLEANED_MATCHES, RAW_MATCHES
+from matchframe.schemas import CLEANED_MATCHES, RAW_MATCHES, UNREADABLE_LINE
 from matchframe.sources import deliveries
 from matchframe.sources.csv_files import read_written_csv, write_csv
 from matchframe.sources.files import check_apart
@@ -28,16 +28,18 @@ def run_cleaning(
 ) -> DataFrame:
     """Clean the raw results at ``source``, overwrite the CSV at ``output`` and return its rows.
 
-    Malformed rows are written to ``rejects`` with their fault. Without that path the job is strict:
-    it stops at the first one, before the old output is touched.
+    Malformed rows, and CSV lines with too few or too many fields, are written to ``rejects`` with their
+    fault. Without that path the job is strict: it names the first one and stops before the old output
+    is touched. The input is parsed and checked once for both outputs.
     """
     check_apart(spark, [source], [output, rejects])
-    raw = spread(read_table(spark, source, RAW_MATCHES, multiline=multiline))
-    malformed = rejected_rows(raw, date_pattern)
-    if rejects is None and (row := malformed.first()) is not None:
-        raise MalformedRowError(f"Cannot clean row {row.match_id}, {row.fault}")
-    cleaned = clean_matches(raw, compat, strict=False, scheme=scheme, date_pattern=date_pattern)
-    writes = [lambda: write_csv(cleaned, output)]
+    raw = read_table(spark, source, RAW_MATCHES, multiline=multiline, lenient=True)
+    checked = materialize(check_rows(spread(raw), date_pattern))
+    malformed = checked.where("fault IS NOT NULL").select(*raw.columns, "fault")
+    if rejects is None and (row := malformed.orderBy("match_id").first()) is not None:
+        line = row.asDict().get(UNREADABLE_LINE)
+        raise MalformedRowError(f"Cannot clean row {row.match_id}, {row.fault}" + (f": {line}" if line else ""))
+    writes = [lambda: write_csv(typed_matches(checked.where("fault IS NULL"), compat=compat, scheme=scheme), output)]
     if rejects is not None:
         writes.append(lambda: write_csv(malformed, rejects))
     run_together(spark, writes)
@@ -47,14 +49,16 @@ def run_cleaning(
 def run_validation(spark: SparkSession, source: str, quarantine: str, date_pattern: str | None = None) -> DataFrame:
     """Write every raw field that would stop the cleaning job to the ``quarantine`` table, and return it."""
     check_apart(spark, [source], [quarantine])
-    raw = spread(read_table(spark, source, RAW_MATCHES))
+    raw = spread(read_table(spark, source, RAW_MATCHES, lenient=True))
     return write_table(field_faults(raw, date_pattern=date_pattern), quarantine)
 
 
-def run_file_load(spark: SparkSession, source: str, output: str, rejects: str) -> DataFrame:
+def run_file_load(
+    spark: SparkSession, source: str, output: str, rejects: str, pattern: str = deliveries.CSV_FILES
+) -> DataFrame:
     """Load delivered CSV files into the raw table at ``output`` and return it. Bad files go to ``rejects``."""
     check_apart(spark, [source], [output, rejects])
-    parsed = materialize(deliveries.parse_deliveries(spread(deliveries.read_deliveries(spark, source))))
+    parsed = materialize(deliveries.parse_deliveries(spread(deliveries.read_deliveries(spark, source, pattern))))
     loaded, _ = run_together(
         spark,
         [

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import columns, correlation, distributions, profiling, sampling
 from matchframe.plans.analysis import run_analysis
-from matchframe.queries.inputs import feature_table, table_path
+from matchframe.queries.inputs import csv_copy, feature_table
 from matchframe.runtime import scratch_folder, spread
 from matchframe.schemas import MATCH_FEATURES, NUMERIC_FEATURES, PLOTTED_FEATURES
 
@@ -64,7 +64,7 @@ GROUP BY ALL"""
 
 def analyze_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analysis job: features ranked by outcome, and counts of seasons, winners and filled values."""
-    return run_analysis(spark, table_path(data_dir, "match_features"), scratch_folder(spark, "analysis"))
+    return run_analysis(spark, csv_copy(spark, data_dir, "match_features"), scratch_folder(spark, "analysis"))
 
 
 ANALYZE_FEATURES_SQL = f"""

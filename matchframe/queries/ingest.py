@@ -7,7 +7,7 @@ from matchframe.plans.ingest import run_cleaning, run_file_load, run_validation
 from matchframe.queries.inputs import csv_copy, load_table, table_path
 from matchframe.runtime import scratch_folder, spread
 from matchframe.schemas import CLEANED_FIELDS, ODDS
-from matchframe.sources.deliveries import column_types, parse_deliveries
+from matchframe.sources.deliveries import UNPACKED_FILES, column_types, parse_deliveries, unpack_deliveries
 
 _NUMBER = " *[-0-9]{1,9} *"
 _PROBLEMS = {
@@ -84,9 +84,10 @@ VALIDATE_RAW_MATCHES_SQL = " UNION ALL ".join(
 
 
 def read_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load delivered CSV files into one raw table, whatever their column order."""
+    """Load a folder of delivered CSV files into one raw table, whatever their column order."""
     folder = scratch_folder(spark, "file-load")
-    return run_file_load(spark, table_path(data_dir, "result_files"), f"{folder}/records", f"{folder}/rejected")
+    unpack_deliveries(spread(load_table(spark, data_dir, "result_files")), f"{folder}/files")
+    return run_file_load(spark, f"{folder}/files", f"{folder}/records", f"{folder}/rejected", UNPACKED_FILES)
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from matchframe.ml.scaling import Scaler
 from matchframe.operators import sampling
 from matchframe.plans import stages
 from matchframe.plans.training import Training, run_fixture_forecast, run_training
-from matchframe.queries.inputs import feature_table, table_path
+from matchframe.queries.inputs import csv_copy, feature_table, table_path
 from matchframe.runtime import scratch_folder
 from matchframe.schemas import NUMERIC_FEATURES, ODDS, PROBABILITIES
 from matchframe.sources.tables import write_table
@@ -186,12 +186,13 @@ def refit_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job and return each tested model's scores and betting return."""
-    return run_training(spark, table_path(data_dir, "match_features"), scratch_folder(spark, "training"))
+    return run_training(spark, csv_copy(spark, data_dir, "match_features"), scratch_folder(spark, "training"))
 
 
 def train_and_evaluate_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job in the order of older runs, leaks and swapped prices included, for comparison."""
-    return run_training(spark, table_path(data_dir, "match_features"), scratch_folder(spark, "training"), compat=True)
+    source = csv_copy(spark, data_dir, "match_features")
+    return run_training(spark, source, scratch_folder(spark, "training"), compat=True)
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,6 +100,11 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return table
 
 
+def measure(df: DataFrame, **aggregates: str) -> dict[str, Any]:
+    """Evaluate named SQL aggregates over all rows."""
+    return df.selectExpr(*[f"{sql} AS `{name}`" for name, sql in aggregates.items()]).first().asDict()
+
+
 def materialize_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate named SQL aggregates over the rows as they are written."""
     observation = Observation()

@@ -25,6 +25,8 @@ MISSING = -33
 ODDS = ("h_odd", "d_odd", "a_odd")
 ODDS_BY_LABEL = ("d_odd", "a_odd", "h_odd")
 RAW_FIELDS = ("season", "date", "match_name", "result", *ODDS)
+# Beside the raw fields, the text of a CSV record that could not be split into them.
+UNREADABLE_LINE = "unreadable_line"
 
 # The features of one team in table order, and the prefix they get for each side of a match.
 TEAM_FEATURES = {

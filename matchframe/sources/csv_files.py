@@ -1,11 +1,14 @@
 """CSV with a header, in the RFC 4180 dialect that spreadsheets and pandas use."""
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from matchframe.schemas import UNREADABLE_LINE
+from matchframe.sources.csv_lines import FILE_PATH, POSITION, files_with_line_breaks, whole_records, with_position
 from matchframe.sources.files import check_replaceable
 
-# A file whose records may span lines is read by one task, so written files are kept this small.
+# Written files are kept so small that one task can read one back, whatever its fields hold.
 RECORDS_PER_FILE = 1_000_000
 
 # Spark reads an unquoted empty field as its null marker. With a marker that no real field holds,
@@ -17,27 +20,58 @@ def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(header=True, escape='"', multiLine=multiline, enforceSchema=False)
 
 
-def _read_as(spark: SparkSession, path: str, layout: StructType, multiline: bool) -> DataFrame:
-    return _reader(spark, multiline).csv(path, schema=layout, nullValue=_NULL_MARKER, mode="FAILFAST")
+def _parsed(records: DataFrame, header: list[str], layout: StructType, options: dict[str, str]) -> DataFrame:
+    """The fields of records given as text, once each file's first record has proved to be the ``header``."""
+    is_header = F.replace("record", F.lit('"')) == ",".join(header).replace('"', "")
+    other_header = F.raise_error(F.concat("_file", F.lit(f" does not have the header {','.join(header)}")))
+    data = records.where(F.when(F.col("_serial") > 1, True).when(is_header, False).otherwise(other_header))
+    fields = F.from_csv("record", layout.toDDL(), {**options, "escape": '"'})
+    return data.select(F.inline(F.array(fields)), *POSITION)
+
+
+def read_records(
+    spark: SparkSession, path: str, schema: StructType | None, multiline: bool = True, lenient: bool = False
+) -> DataFrame:
+    """Like :func:`read_csv`, with each record's POSITION.
+
+    If ``lenient``, a record with too few or too many fields or a value of the wrong type is no error.
+    Its text is then given as ``unreadable_line``, which is null for all other records.
+    """
+    spanning = files_with_line_breaks(spark, path) if multiline else []
+    found = _reader(spark, bool(spanning)).csv(path, inferSchema=schema is None).schema
+    schema, header = found if schema is None else schema, found.names
+    extra = [UNREADABLE_LINE] if lenient else []
+    layout = StructType(
+        [schema[name] if name in schema.names else StructField(name, StringType()) for name in header + extra]
+    )
+    options = {
+        "nullValue": _NULL_MARKER,
+        "mode": "PERMISSIVE" if lenient else "FAILFAST",
+        "columnNameOfCorruptRecord": UNREADABLE_LINE,
+        # Otherwise a record's length would be checked only by queries that use all columns.
+        "columnPruning": "false",
+    }
+    scan = _reader(spark, multiline=False).options(**options).csv(path, schema=layout)
+    rows = with_position(scan.where(~F.col(FILE_PATH).isin(spanning)))
+    if spanning:
+        rows = rows.union(_parsed(whole_records(spark, path, spanning), header, layout, options))
+    return rows.select(*[f"`{name}`" for name in schema.names if name in header], *extra, *POSITION)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True) -> DataFrame:
-    """Read a CSV file or folder from any producer. Unquoted empty fields are null.
+    """Read a CSV file or folder from any producer. Unquoted empty fields are null, and large files are split.
 
     Without ``schema`` the types are inferred. With it, the declared columns that the header names
     are returned, whatever their order in the file, and a value of the wrong type is an error.
-    Pass ``multiline=False`` if no field holds a line break: Spark can then split a large file.
+    Pass ``multiline=False`` if no field holds a line break: that saves the scan which looks for them.
     """
-    if schema is None:
-        return _reader(spark, multiline).csv(path, inferSchema=True)
-    header = _reader(spark, multiline).csv(path).columns
-    layout = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
-    return _read_as(spark, path, layout, multiline).select(*[name for name in schema.names if name in header])
+    return read_records(spark, path, schema, multiline).drop(*POSITION)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back exactly the rows that this module wrote from a table with this ``schema``."""
-    return _read_as(spark, path, schema, multiline=True).select(*schema.names)
+    rows = _reader(spark, multiline=True).csv(path, schema=schema, nullValue=_NULL_MARKER, mode="FAILFAST")
+    return rows.select(*schema.names)
 
 
 def _writer(df: DataFrame) -> DataFrameWriter:

@@ -4,14 +4,19 @@ Spark's CSV reader assumes one layout for a whole folder and repairs bad quoting
 file is one row, which SQL expressions check and split, so that it is loaded or rejected as a whole.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchframe.runtime import small_table
 from matchframe.schemas import RAW_FIELDS, RESULT_FILES
 from matchframe.sources.tables import is_parquet
 
 LOADED = "loaded"
-FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+CSV_FILES = "*.csv"
+UNPACKED_FILES = "part-*.txt"
+_ID_FOLDER = r"/file_id=(-?[0-9]+)/[^/]+\z"
 
 # RFC 4180 as patterns. Possessive quantifiers keep matching linear in the length of the file.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -28,24 +33,50 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?[0-9]+\.[0-9]+\z"
 
 
+def folder_options(pattern: str = CSV_FILES) -> dict[str, str]:
+    """Reader options for the files of a folder and its subfolders whose names match a glob pattern."""
+    return {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
+
+
 def as_deliveries(binary_files: DataFrame) -> DataFrame:
-    """Turn rows of Spark's ``binaryFile`` source into deliveries, identified by their path."""
+    """Turn rows of Spark's ``binaryFile`` source into deliveries.
+
+    A file in a folder of its own named ``file_id=<number>`` has that id, and any other a hash of its path.
+    """
     return binary_files.selectExpr(
-        "xxhash64(path) AS file_id",
+        f"coalesce(try_cast(regexp_extract(path, r'{_ID_FOLDER}') AS bigint), xxhash64(path)) AS file_id",
         "path AS file_name",
         "CAST(modificationTime AS timestamp_ntz) AS fetched_at",
         "CAST(content AS string) AS content",
     )
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file, from a folder of ``*.csv`` files or a Parquet table of their contents.
+def _zero_byte_files(binary_files: DataFrame) -> DataFrame:
+    """The deliveries that Spark lists for a ``binaryFile`` scan but passes over, as it does all files of zero bytes."""
+    paths = [(unquote(address).replace(":///", ":/", 1),) for address in binary_files.inputFiles()]
+    unread = small_table(binary_files.sparkSession, paths, "path string").join(binary_files, "path", "anti")
+    return as_deliveries(unread.selectExpr("path", "timestamp(NULL) AS modificationTime", "'' AS content"))
 
-    Spark's file listing passes over files of zero bytes, so in a folder those are never seen.
-    """
+
+def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per ``*.csv`` file of zero bytes in a folder."""
+    return _zero_byte_files(spark.read.format("binaryFile").options(**folder_options()).load(folder))
+
+
+def read_deliveries(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> DataFrame:
+    """One row per file, from a Parquet table of their contents or from a folder of files named like ``pattern``."""
     if is_parquet(spark, path):
         return spark.read.schema(RESULT_FILES).parquet(path)
-    return as_deliveries(spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(path))
+    files = spark.read.format("binaryFile").options(**folder_options(pattern)).load(path)
+    return as_deliveries(files).unionByName(_zero_byte_files(files))
+
+
+def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
+    """Have the executors restore a table of deliveries as files named like UNPACKED_FILES, which keep their ids.
+
+    Each file gains a line end, which changes none of its records.
+    """
+    deliveries.select("file_id", "content").write.partitionBy("file_id").text(folder, lineSep="\r\n")
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -73,17 +104,18 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def loaded_records(parsed: DataFrame) -> DataFrame:
-    """The seven raw fields of every record of the loaded files, found by header name."""
+def loaded_records(parsed: DataFrame, *also: str) -> DataFrame:
+    """The seven raw fields of every record of the loaded files, found by header name, and ``also`` file columns."""
     places = [f"CAST(array_position(header, '{name}') - 1 AS int) AS {name}_at" for name in RAW_FIELDS]
     return (
         parsed.where(F.col("status") == LOADED)
-        .selectExpr("file_id", "records", *places)
+        .selectExpr("file_id", "records", *places, *also)
         .selectExpr("* EXCEPT (records)", "posexplode(records) AS (place, record)")
         .selectExpr(
             "file_id",
             "place + 1L AS record_no",
             *[f"nullif(get(record, {name}_at), '') AS {name}" for name in RAW_FIELDS],
+            *also,
         )
     )
 

@@ -1,14 +1,22 @@
 """Input tables under their declared schemas, from Parquet or CSV."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from matchframe.runtime import materialize
-from matchframe.schemas import SIDE_FEATURES
-from matchframe.sources.csv_files import read_csv
+from matchframe.functions.parsing import parse_date
+from matchframe.operators.ordering import number_rows
+from matchframe.runtime import materialize, materialize_measured, measure
+from matchframe.schemas import SIDE_FEATURES, UNREADABLE_LINE
+from matchframe.sources.csv_files import read_records
+from matchframe.sources.csv_lines import POSITION, with_position
 from matchframe.sources.files import Location, check_replaceable
 
+# Where a record of the table that `load-files` writes came from.
+_LOADED_POSITION = ("file_id", "record_no")
+
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a path is named ``*.parquet`` or holds files of that name. Every other input is CSV."""
@@ -16,27 +24,57 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType, reused: bool = False, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    reused: bool = False,
+    multiline: bool = True,
+    lenient: bool = False,
+    date_pattern: str | None = None,
 ) -> DataFrame:
     """Read a job's input from Parquet or CSV. If the job says it is ``reused``, CSV is parsed only once.
 
-    Rows without a ``match_id`` are numbered in the order they are read. The numbered rows are stored
-    at once, so that every later step and every retried task sees the same ids.
+    Rows without a ``match_id`` are numbered from 0 by their file's path and their place in it, so the
+    ids are the same on every cluster. If ``lenient``, CSV rows also get an ``unreadable_line``. A
+    ``date_pattern`` says how to read a ``date`` that is given as text.
     """
     columnar = is_parquet(spark, path)
-    rows = spark.read.parquet(path) if columnar else read_csv(spark, path, _with_decimal_features(schema), multiline)
+    if columnar:
+        rows = with_position(spark.read.parquet(path))
+    else:
+        rows = read_records(spark, path, _as_written(schema, date_pattern), multiline, lenient)
     unnumbered = schema.names[0] == "match_id" and "match_id" not in rows.columns
-    if unnumbered:
-        rows = rows.withColumn("match_id", F.monotonically_increasing_id())
-    if absent := [name for name in schema.names if name not in rows.columns]:
+    given = schema.fields[1:] if unnumbered else schema.fields
+    if absent := [field.name for field in given if field.name not in rows.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    rows = rows.selectExpr(*[f"CAST({one.name} AS {one.dataType.simpleString()}) AS {one.name}" for one in schema])
-    return materialize(rows) if unnumbered or (reused and not columnar) else rows
+    if date_pattern and rows.schema["date"].dataType == StringType():
+        rows = rows.withColumn("date", _date_or_error(date_pattern))
+    extra = [UNREADABLE_LINE] if lenient and not columnar else []
+    columns = [*[F.col(field.name).cast(field.dataType) for field in given], *extra]
+    if not unnumbered:
+        return materialize(rows.select(*columns)) if reused and not columnar else rows.select(*columns)
+    *chunk, serial = _LOADED_POSITION if set(_LOADED_POSITION) <= set(rows.columns) else POSITION
+    stored = materialize(rows.select(*columns, *chunk, serial))
+    return number_rows(stored, chunk, serial, "match_id").select(*schema.names, *extra)
+
+
+def read_measured(
+    spark: SparkSession, path: str, schema: StructType, date_pattern: str | None = None, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Read an input that is reused, and evaluate named SQL aggregates over it. For CSV that takes no extra pass."""
+    rows = read_table(spark, path, schema, date_pattern=date_pattern)
+    return (rows, measure(rows, **aggregates)) if is_parquet(spark, path) else materialize_measured(rows, **aggregates)
+
+
+def _as_written(schema: StructType, date_pattern: str | None) -> StructType:
+    """The types to parse CSV by. Feature files written by pandas hold whole numbers in the form ``3.0``."""
+    types = dict.fromkeys(SIDE_FEATURES, DoubleType()) | ({"date": StringType()} if date_pattern else {})
+    return StructType([StructField(field.name, types.get(field.name, field.dataType)) for field in schema])
 
 
-def _with_decimal_features(schema: StructType) -> StructType:
-    """Feature files written by pandas hold whole numbers such as ranks in the form ``3.0``."""
-    return StructType([StructField(one.name, DoubleType()) if one.name in SIDE_FEATURES else one for one in schema])
+def _date_or_error(pattern: str) -> Column:
+    unreadable = F.raise_error(F.concat(F.lit(f"Not a date in the pattern {pattern}: "), "date"))
+    return F.when(F.col("date") != "", F.coalesce(parse_date(F.col("date"), pattern), unreadable))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

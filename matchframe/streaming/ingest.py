@@ -31,11 +31,10 @@ class FileLoader:
     def start(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Follow a folder of ``*.csv`` files, or a Parquet table of their contents."""
         if is_parquet(self.spark, source):
-            files = pace.read(self.spark, source, RESULT_FILES)
-        else:
-            reader = pace.reader(self.spark).format("binaryFile").options(**deliveries.FOLDER_OPTIONS)
-            files = deliveries.as_deliveries(reader.schema(_BINARY_FILES).load(source))
-        return pace.start_updates(files, self.folder, self.update)
+            return pace.start_updates(pace.read(self.spark, source, RESULT_FILES), self.folder, self.update)
+        reader = pace.reader(self.spark).format("binaryFile").options(**deliveries.folder_options())
+        files = deliveries.as_deliveries(reader.schema(_BINARY_FILES).load(source))
+        return pace.start_updates(files, self.folder, partial(self._update_with_empty_files, source))
 
     def read(self, table: str = "ledger") -> DataFrame:
         """One of the tables. The ledger has each file's status and its number of records, accepted and rejected."""
@@ -60,6 +59,14 @@ class FileLoader:
         counts = records.groupBy("file_id").agg(*map(F.expr, tallies))
         append("ledger", parsed.select("file_id", "file_name", "status").join(counts, "file_id", "left").fillna(0))
 
+    def _update_with_empty_files(self, source: str, files: DataFrame, batch_id: int) -> None:
+        """A file of zero bytes starts a batch but is no row of it, so such files are taken from a listing."""
+        empty = deliveries.empty_deliveries(files.sparkSession, source)
+        if batch_id:
+            ledger = files.sparkSession.read.parquet(f"{self.folder}/ledger")
+            empty = empty.join(ledger.where(f"batch < {batch_id} AND status = 'empty'"), "file_id", "anti")
+        self.update(files.unionByName(empty), batch_id)
+
 
 class FeedCleaner:
     """Cleans the result feed into a typed event table, storing each message once however often it comes."""

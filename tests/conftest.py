@@ -31,14 +31,25 @@ def spark(tmp_path_factory):
     clear_scratch(session)
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -49,7 +60,23 @@ def odd_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def limit_tasks(spark):
+def configure(spark):
+    """Call with a session setting and a value that is to hold for the rest of the test."""
+    before = {}
+
+    def set_value(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield set_value
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def limit_tasks(configure):
     """Call with a row count to make small groups take the paths that are meant for huge ones."""
-    yield lambda rows: spark.conf.set(TASK_ROWS_SETTING, str(rows))
-    spark.conf.unset(TASK_ROWS_SETTING)
+    return lambda rows: configure(TASK_ROWS_SETTING, str(rows))

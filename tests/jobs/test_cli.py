@@ -55,6 +55,22 @@ def test_a_malformed_row_stops_cleaning_unless_it_can_be_set_aside(run, tmp_path
     assert [row["result"] for row in read_parts(tmp_path / "rejected")] == ["postponed"]
 
 
+@pytest.mark.parametrize("name", ["Ash - Birch", '"Ash - Birch\nTown"'])
+def test_short_and_long_lines_are_accounted_for(run, tmp_path, name):
+    # Deliberately ragged lines, made up for the test.
+    short, long = "2019/2020,2019-08-04,C - D,1:1", "2019/2020,2019-08-05,E - F,0:1,2,10,3.40,4.50"
+    good = f"2019/2020,2019-08-03,{name},2:0,1.80,3.40,4.50"
+    source = tmp_path / "raw.csv"
+    source.write_text("\n".join([",".join(RAW_FIELDS), good, short, long, good]))
+    with pytest.raises(MalformedRowError, match=f"row 1, line: unreadable: {short}"):
+        run("clean", source, tmp_path / "cleaned")
+    cleaned = run("clean", source, tmp_path / "cleaned", "--rejects", tmp_path / "rejected")
+    assert tuples(cleaned, "match_id", "match_name") == [(0, name.strip('"')), (3, name.strip('"'))]
+    rejected = sorted((row["match_id"], row["unreadable_line"]) for row in read_parts(tmp_path / "rejected"))
+    assert rejected == [("1", short), ("2", long)]
+    assert tuples(run("validate", source, tmp_path / "faults"), "field", "value") == [("line", short), ("line", long)]
+
+
 def test_loaded_files_can_be_cleaned_and_exported(run, tmp_path):
     (tmp_path / "in").mkdir()
     write_raw(tmp_path / "in" / "2019.csv", TEN_RESULTS[:6])

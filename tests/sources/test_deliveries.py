@@ -43,15 +43,21 @@ def test_long_files_and_long_fields_are_read_whole(spark):
     assert tuple(loaded.selectExpr("count(*)", "max(length(match_name))").first()) == (50_001, len(name))
 
 
-def test_a_table_of_file_contents_is_loaded(spark, odd_dir, files):
+def test_a_table_of_file_contents_is_loaded(spark, odd_dir, files, tmp_path):
+    loaded = run_file_load(spark, f"{odd_dir}/result_files.parquet", f"{tmp_path}/raw", f"{tmp_path}/rejected")
+    assert tuples(loaded) == raw_records(files)
+
+
+def test_unpacked_files_keep_their_ids_and_records(spark, odd_dir, files):
     assert tuples(ingest.read_result_files(spark, odd_dir)) == raw_records(files)
 
 
 def test_a_folder_of_files_is_loaded_and_bad_ones_are_set_aside(spark, tmp_path, files):
-    (tmp_path / "in" / "2020").mkdir(parents=True)
-    filled = {file_id: content for file_id, content in files.items() if content}
+    (tmp_path / "in" / "2020 é 5%").mkdir(parents=True)
+    filled = {file_id: content or "" for file_id, content in files.items()}
+    assert "" in filled.values()
     for file_id, content in filled.items():
-        (tmp_path / "in" / "2020" / f"{file_id}.csv").write_bytes(content.encode())
+        (tmp_path / "in" / "2020 é 5%" / f"{file_id}.csv").write_bytes(content.encode())
     loaded = run_file_load(spark, f"{tmp_path}/in", f"{tmp_path}/raw", f"{tmp_path}/rejected")
     assert sorted(repr(row[1:]) for row in tuples(loaded)) == sorted(repr(row[1:]) for row in raw_records(files))
     statuses = [(content, read_file(content)[0]) for content in filled.values()]
