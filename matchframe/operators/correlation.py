@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.kernels import column_matrix, in_chunks
+from matchframe.operators.distributions import long_form, name_of
 
 _CHUNK_ROWS = 131_072
 
@@ -75,14 +76,28 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def correlations_sql(value: str, targets: Sequence[str]) -> str:
+    """An aggregate for the array of a value's correlations with some targets, each null unless both vary."""
+
+    def varies(one: str, other: str) -> str:
+        paired = f"IF({other} IS NULL, NULL, {one})"
+        return f"min({paired}) < max({paired})"
+
+    def pearson(x: str, y: str) -> str:
+        ratio = f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x})) * sqrt(regr_syy({y}, {x})))"
+        return f"IF({varies(x, y)} AND {varies(y, x)}, greatest(-1D, least(1D, {ratio})), NULL)"
+
+    return f"array({', '.join(pearson(value, f'`{target}`') for target in targets)})"
+
+
 def target_correlations(df: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:
-    """The ``correlation`` of each ``target`` with every ``feature`` and with itself."""
-    twins = {target: f"{target} as target" for target in targets}
-    doubled = df.withColumns({twin: F.col(target) for target, twin in twins.items()})
-    original = " ".join(f"WHEN '{twin}' THEN '{target}'" for target, twin in twins.items())
+    """The ``correlation`` of each ``target`` with every ``feature`` and with itself, in one scan and in the JVM."""
+    columns = list(dict.fromkeys([*features, *targets]))
     return (
-        correlation_pairs(doubled, [*features, *targets, *twins.values()])
-        .selectExpr("stack(2, feature_a, feature_b, feature_b, feature_a) AS (twin, feature)", "correlation")
-        .selectExpr(f"CASE twin {original} END AS target", "feature", "correlation")
-        .where(F.col("target").isNotNull() & (F.col("feature").isin(*features) | F.expr("feature = target")))
+        long_form(df, columns, *[f"`{target}`" for target in targets])
+        .groupBy("feature")
+        .agg(F.expr(f"{correlations_sql('value', targets)} AS correlations"))
+        .selectExpr(f"{name_of('feature', columns)} AS feature", "posexplode(correlations) AS (target, correlation)")
+        .selectExpr(f"{name_of('target', targets)} AS target", "feature", "correlation")
+        .where(F.col("feature").isin(*features) | F.expr("feature = target"))
     )

@@ -1,6 +1,6 @@
 """How feature values are distributed: histograms, pair grids, percentiles and drift between seasons."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.operators.ordering import OrderedGroups
-from matchframe.runtime import materialize, materialize_counted
+from matchframe.operators.skew import HotKeys
+from matchframe.runtime import materialize, materialize_counted, measure
 from matchframe.schemas import MISSING
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -26,7 +27,8 @@ def long_form(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     return df.selectExpr(*keep, f"posexplode(array({cells})) AS (feature, value)")
 
 
-def _name_of(number: str, columns: Sequence[str]) -> str:
+def name_of(number: str, columns: Sequence[str]) -> str:
+    """SQL for the name of the column that has this ``number`` in the :func:`long_form`."""
     return f"get(array({', '.join(map(repr, columns))}), {number})"
 
 
@@ -56,7 +58,7 @@ def feature_histograms(df: DataFrame, columns: Sequence[str], bins: int | str =
         counts.join(F.broadcast(layout), "feature")
         .groupBy("feature", F.expr(f"{_bin_of('value', 'lo', 'hi', 'bins')} AS bin"), "bins", "lo", "hi")
         .agg(F.sum("rows").alias("row_count"))
-        .selectExpr(f"{_name_of('feature', columns)} AS feature", "bin", "row_count", "bins", "lo", "hi")
+        .selectExpr(f"{name_of('feature', columns)} AS feature", "bin", "row_count", "bins", "lo", "hi")
     )
 
 
@@ -75,15 +77,16 @@ def _with_quartile_range(counts: DataFrame, distinct: int, ranges: DataFrame) ->
     )
 
 
-def pairwise_distributions(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
-    """The joint distribution of every two columns, as counts on a grid of ``bins`` by ``bins`` cells."""
-    ranges = df.selectExpr(*[f"array(double(min(`{name}`)), double(max(`{name}`)))" for name in columns]).first()
-    binned = df.selectExpr(
-        *[
-            f"{_bin_of(f'double(`{name}`)', f'{lo or 0.0!r}D', f'{hi or 0.0!r}D', str(bins))} AS `{name}`"
-            for name, (lo, hi) in zip(columns, ranges, strict=True)
-        ]
-    )
+def pairwise_distributions(
+    df: DataFrame, columns: Sequence[str], bins: int = 20, ranges: Mapping[str, Sequence[float | None]] | None = None
+) -> DataFrame:
+    """The joint distribution of every two columns, as counts on a grid of ``bins`` by ``bins`` cells.
+
+    Known ``ranges``, each column's least and greatest value, save a scan.
+    """
+    ranges = ranges or measure(df, **{name: f"array(double(min(`{name}`)), double(max(`{name}`)))" for name in columns})
+    edges = {name: [f"{edge or 0.0!r}D" for edge in ranges[name]] for name in columns}
+    binned = df.selectExpr(*[_bin_of(f"double(`{name}`)", *edges[name], str(bins)) for name in columns]).toDF(*columns)
     schema = "feature_x string, feature_y string, bin_x bigint, bin_y bigint, row_count bigint"
     grids = binned.mapInArrow(partial(_count_grids, columns=columns, bins=bins), schema)
     return grids.groupBy("feature_x", "feature_y", "bin_x", "bin_y").agg(F.sum("row_count").alias("row_count"))
@@ -119,7 +122,7 @@ def approx_quantiles(
         .groupBy("feature")
         .agg(F.expr("sum(n) AS n"), F.expr(f"kll_merge_agg_double(sketch, {sketch_size}) AS sketch"))
         .selectExpr("feature", "n", f"stack({len(percents)}, {estimates}) AS (percent, value)")
-        .selectExpr(f"{_name_of('feature', columns)} AS feature", "percent", "n", "value")
+        .selectExpr(f"{name_of('feature', columns)} AS feature", "percent", "n", "value")
     )
 
 
@@ -156,7 +159,8 @@ def season_drift(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     curves = OrderedGroups.of(steps, group, ["value"], distinct).running(sums={"now_sum": "now", "past_sum": "past"})
     gap = "abs(try_divide(now_sum, known) - try_divide(past_sum, known_before))"
-    drift = curves.frame().join(summary, group).groupBy(*group).agg(F.expr(f"max({gap}) AS drift"))
+    scaled = HotKeys.among(steps, distinct, group).left_join(curves.frame(), summary, group, deal_by="value")
+    drift = scaled.groupBy(*group).agg(F.expr(f"max({gap}) AS drift"))
     return summary.join(drift, group, "left").selectExpr(
-        "season", f"{_name_of('feature', columns)} AS feature", "known", "missing", "mean", "drift"
+        "season", f"{name_of('feature', columns)} AS feature", "known", "missing", "mean", "drift"
     )

@@ -1,6 +1,6 @@
 """The feature table: each match with both teams' ranks, rest, totals, form, record and streaks."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +9,18 @@ from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme
 from matchframe.operators import form, meetings
 from matchframe.operators.columns import fill_missing, seasons_of
 from matchframe.operators.names import name_mentions
-from matchframe.operators.sides import TEAM_SEASON, attach_to_sides, hot_sides
+from matchframe.operators.ordering import TIMELINE_BOUND
+from matchframe.operators.sides import TEAM_SEASON, attach_to_sides
 from matchframe.operators.skew import HotKeys
 from matchframe.operators.standings import both_ranks, standings
-from matchframe.runtime import materialize, run_together
+from matchframe.runtime import materialize, measure, run_together
 from matchframe.schemas import AWAY_WIN, HOME_WIN, SIDE_FEATURES, SIDE_PREFIXES, TEAM_FEATURES
 
+# The aggregates over all matches that decide whether any group has to be split.
+EXTENT = {"rows": "count(*)", "longest": TIMELINE_BOUND}
+
 _WHEN = ("season", "date")
+_LOOKUP_KEYS = [meetings.MEETING, *[(team, *when) for team in SIDE_PREFIXES for when in (_WHEN, ["season"])]]
 
 
 def attach_team_state(matches: DataFrame, states: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -26,8 +31,9 @@ def attach_team_state(matches: DataFrame, states: DataFrame, hot: HotKeys | None
 def _assemble(rows: DataFrame, states: DataFrame, ranks: DataFrame, hot: HotKeys) -> DataFrame:
     """Join ranks and states to rows that have ``ls_winner`` already, and fill what is unknown."""
     # Ranks go onto the states, which are summed per kick-off, and not onto a hot team's matches.
-    ranked = states.join(ranks, TEAM_SEASON, "left")
-    joined = attach_team_state(rows, ranked.select(*form.KICK_OFF, *TEAM_FEATURES), hot)
+    ranked = hot.left_join(states, ranks, TEAM_SEASON, deal_by="date")
+    # Both sides of a match look up the states, which are stored so that their windows run once.
+    joined = attach_team_state(rows, materialize(ranked.select(*form.KICK_OFF, *TEAM_FEATURES)), hot)
     sums = {prefix + name for prefix in SIDE_PREFIXES.values() for name in form.STATE}
     features = [f"nvl({name}, 0) AS {name}" if name in sums else name for name in SIDE_FEATURES]
     return fill_missing(joined.selectExpr(*rows.drop("ls_winner").columns, *features, "ls_winner"))
@@ -49,39 +55,45 @@ def build_features(
     compat: bool = False,
     scheme: PointScheme = TWO_FOR_A_WIN,
     seasons: Collection[int] | None = None,
+    extent: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Add the 30 team features and ``ls_winner`` to cleaned matches, one row per match.
 
     ``compat`` reproduces older feature files: their season-long goal form, and rest and last meeting
     found by names contained in other names. ``seasons`` limits the output, and with it the work, to
-    some seasons; their history is still taken from the whole table.
+    some seasons; their history is still taken from the whole table. Pass the ``extent``, the values
+    of EXTENT, if they were measured while the matches were stored.
     """
     mentions = name_mentions(matches) if compat else None
     wanted = _in_seasons(matches, seasons)
+    extent = extent or measure(matches, **EXTENT)
+    longest, hot = extent["longest"], HotKeys.among(meetings.with_pair(matches), extent["rows"], *_LOOKUP_KEYS)
     branches = [
-        lambda: _in_seasons(meetings.last_meeting_winner(matches, mentions), seasons),
-        lambda: _older_states(wanted, mentions, scheme) if compat else form.prematch_states(wanted, scheme=scheme),
+        lambda: _in_seasons(meetings.last_meeting_winner(matches, mentions, longest, hot), seasons),
+        lambda: _team_states(wanted, mentions, scheme, longest),
         lambda: _ranks_in(matches, seasons),
-        lambda: hot_sides(wanted, _WHEN),
     ]
-    return _assemble(*run_together(matches.sparkSession, branches))
+    return _assemble(*run_together(matches.sparkSession, branches), hot)
 
 
-def _older_states(matches: DataFrame, mentions: DataFrame, scheme: PointScheme) -> DataFrame:
-    states = form.with_season_goal_form(form.prematch_states(matches, scheme=scheme)).drop("days_ls_match")
-    return states.join(form.rest_days(matches, mentions), ["team", *_WHEN], "left")
+def _team_states(matches: DataFrame, mentions: DataFrame | None, scheme: PointScheme, longest: int) -> DataFrame:
+    """The states before each kick-off; with ``mentions``, as older feature files had them."""
+    states = form.prematch_states(matches, scheme=scheme, longest=longest)
+    if mentions is None:
+        return states
+    older = form.with_season_goal_form(states).drop("days_ls_match")
+    return older.join(form.rest_days(matches, mentions, longest), ["team", *_WHEN], "left")
 
 
 def fixture_features(fixtures: DataFrame, matches: DataFrame, scheme: PointScheme = TWO_FOR_A_WIN) -> DataFrame:
     """Add the same features to unplayed fixtures, from the ``matches`` before each kick-off."""
-    seasons = seasons_of(fixtures)
+    seasons, hot = seasons_of(fixtures), HotKeys.find(meetings.with_pair(fixtures), *_LOOKUP_KEYS)
     branches = [
-        lambda: meetings.last_meeting_winner_as_of(fixtures, matches),
+        lambda: meetings.last_meeting_winner_as_of(fixtures, matches, hot),
         lambda: form.states_as_of(fixtures, _in_seasons(matches, seasons), scheme=scheme),
         lambda: _ranks_in(matches, seasons),
-        lambda: hot_sides(fixtures, _WHEN),
     ]
-    return _assemble(*run_together(matches.sparkSession, branches))
+    return _assemble(*run_together(matches.sparkSession, branches), hot)
 
 
 def outcomes_by_rest(matches: DataFrame, widest_gap: int = 7) -> DataFrame:

@@ -90,14 +90,16 @@ def _with_rest(states: DataFrame) -> DataFrame:
     return states.withColumn("days_ls_match", days_between(F.col("last_date"), F.col("date"))).drop("last_date")
 
 
-def prematch_states(matches: DataFrame, n: int = FORM_LENGTH, scheme: PointScheme = TWO_FOR_A_WIN) -> DataFrame:
+def prematch_states(
+    matches: DataFrame, n: int = FORM_LENGTH, scheme: PointScheme = TWO_FOR_A_WIN, longest: int | None = None
+) -> DataFrame:
     """Each team's state before each of its kick-offs, from strictly earlier matches of the season.
 
     One row per season, team and date, with STATE, VENUE_SPLITS and ``days_ls_match``. Form is the
     sum over the last ``n`` entries and any that share a date with them, always divided by ``n``.
-    A match without a date has no history and is part of none.
+    A match without a date has no history and is part of none. ``longest`` is a known timeline bound.
     """
-    states = _with_states(team_date_totals(both_sides(matches)), 1, timeline_bound(matches), n, scheme)
+    states = _with_states(team_date_totals(both_sides(matches)), 1, longest or timeline_bound(matches), n, scheme)
     first_of_date = states.where("ordinal = 1 OR NOT (date <=> date_1_back)")
     values = [f"IF(date IS NULL, 0, state_{name}) AS {name}" for name in (*STATE, *VENUE_SPLITS)]
     return _with_rest(first_of_date.selectExpr(*KICK_OFF, "date_1_back AS last_date", *values))
@@ -168,7 +170,7 @@ def recent_goals(matches: DataFrame, n: int = FORM_LENGTH, compat: bool = False)
     return (with_season_goal_form(states, n) if compat else states).select(*KICK_OFF, "l_goals", "l_goals_sf")
 
 
-def rest_days(matches: DataFrame, mentions: DataFrame | None = None) -> DataFrame:
+def rest_days(matches: DataFrame, mentions: DataFrame | None = None, longest: int | None = None) -> DataFrame:
     """``days_ls_match`` per team and kick-off: days since its last match of the season, or null.
 
     With ``mentions`` (see :func:`matchframe.operators.names.name_mentions`) the matches of any name
@@ -178,14 +180,14 @@ def rest_days(matches: DataFrame, mentions: DataFrame | None = None) -> DataFram
     if mentions is None:
         kick_offs = kick_offs.selectExpr("*", "true AS plays")
     else:
+        hubs = HotKeys.find(matches, ["home_team"], ["away_team"])
         kick_offs = (
-            kick_offs.withColumnRenamed("team", "name")
-            .join(mentions, "name", "left")
+            hubs.left_join(kick_offs.withColumnRenamed("team", "name"), mentions, ["name"], deal_by="date")
             .selectExpr("season", "date", "name", "explode(array_append(nvl(inside, array()), name)) AS team")
             .groupBy(*KICK_OFF)
             .agg(F.expr("bool_or(team = name) AS plays"))
         )
-    series = OrderedGroups.of(kick_offs, TEAM_SEASON, ["date"], timeline_bound(matches))
+    series = OrderedGroups.of(kick_offs, TEAM_SEASON, ["date"], longest or timeline_bound(matches))
     return _with_rest(series.lagged({"last_date": ("date", 1)}).frame()).where("plays").drop("plays")
 
 

@@ -1,24 +1,23 @@
 """A first look at a feature table: value counts, column profiles and what goes with each outcome."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from matchframe.operators.columns import OUTCOME_INDICATORS, numeric_columns, outcome_indicators
-from matchframe.operators.correlation import target_correlations
+from matchframe.operators.correlation import correlations_sql
+from matchframe.operators.distributions import name_of
 from matchframe.runtime import small_table
 from matchframe.schemas import MISSING
 
-
-def _counts(df: DataFrame, column: str) -> DataFrame:
-    return df.dropna(subset=[column]).groupBy(column).agg(F.expr("count(*) AS row_count"))
+# The columns whose values the summary counts one by one.
+_COUNTED = ("season", "winner")
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """The ``row_count`` of each value of a column, most frequent first, without nulls."""
-    return _counts(df, column).orderBy(F.desc("row_count"), column)
+    counts = df.dropna(subset=[column]).groupBy(column).agg(F.expr("count(*) AS row_count"))
+    return counts.orderBy(F.desc("row_count"), column)
 
 
 def _as_number(field: StructField) -> str:
@@ -57,21 +56,48 @@ def table_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def feature_summary(features: DataFrame) -> DataFrame:
+def column_figures(features: DataFrame) -> DataFrame:
+    """In one scan, each column's ``filled`` values, its range from ``lo`` to ``hi``, and its ``correlations``.
+
+    These are with the outcome indicators, which count as columns too. Season and winner get a row per ``label``.
+    """
+    indicated = outcome_indicators(features)
+    labels = " ".join(f"WHEN {indicated.columns.index(name)} THEN string({name})" for name in _COUNTED)
+    cells = f"posexplode(array({', '.join(map(_as_number, indicated.schema))})) AS (place, value)"
+    figures = ["count(value) AS filled", "min(value) AS lo", "max(value) AS hi"]
+    return (
+        indicated.selectExpr(*_COUNTED, *OUTCOME_INDICATORS, cells)
+        .groupBy("place", F.expr(f"CASE place {labels} END AS label"))
+        .agg(*map(F.expr, figures), F.expr(f"{correlations_sql('value', list(OUTCOME_INDICATORS))} AS correlations"))
+        .selectExpr(f"{name_of('place', indicated.columns)} AS name", "* EXCEPT (place)")
+    )
+
+
+def feature_summary(features: DataFrame, figures: DataFrame | None = None) -> DataFrame:
     """Rank features by their correlation with each outcome, and count seasons, winners and filled values.
 
-    Each of these is a ``section`` of ``item`` and ``value`` rows, with their ``position`` by value.
+    Each of these is a ``section`` of ``item`` and ``value`` rows, with their ``position`` by value. All
+    come from the table's :func:`column_figures`, which can be passed in if they are stored.
     """
-    numeric = numeric_columns(features).columns
-    filled = ", ".join(f"{name!r}, count(`{name}`)" for name in features.columns)
-    sections = [
-        target_correlations(outcome_indicators(features), numeric, list(OUTCOME_INDICATORS)),
-        *[
-            _counts(features, name).selectExpr(repr(name), f"string({name})", "double(row_count)")
-            for name in ("season", "winner")
-        ],
-        features.selectExpr(f"map({filled}) AS filled").selectExpr("'non_null'", "explode(filled)"),
+    name, label, filled = F.col("name"), F.col("label"), F.col("filled").cast("double")
+
+    def line(applies: Column, section: Column, item: Column, value: Column) -> Column:
+        return F.struct(applies.alias("applies"), section.alias("section"), item.alias("item"), value.alias("value"))
+
+    lines = [
+        line(name.isin(*numeric_columns(features).columns, target), F.lit(target), name, F.col("correlations")[place])
+        for place, target in enumerate(OUTCOME_INDICATORS)
     ]
+    lines.append(line(label.isNotNull(), name, label, filled))
+    lines.append(line(name.isin(features.columns), F.lit("non_null"), name, filled))
+    found = (column_figures(features) if figures is None else figures).select(F.inline(F.array(*lines)))
+    # An empty table has no figures, but its columns still get their count.
+    zeros = [("non_null", column, 0.0) for column in features.columns]
     order = "OVER (PARTITION BY section ORDER BY round(value, 9) DESC NULLS LAST, item)"
-    rows = reduce(DataFrame.union, [section.toDF("section", "item", "value") for section in sections])
-    return rows.selectExpr("*", f"bigint(row_number() {order}) AS position")
+    return (
+        small_table(features.sparkSession, zeros, "section string, item string, value double")
+        .union(found.where("applies").drop("applies"))
+        .groupBy("section", "item")
+        .agg(F.sum("value").alias("value"))
+        .selectExpr("*", f"bigint(row_number() {order}) AS position")
+    )

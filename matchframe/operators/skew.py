@@ -11,16 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.runtime import task_rows
+from matchframe.runtime import discard, materialize_counted, task_rows
 
 # A key is hot if it alone would fill this share of a task.
 _HOT_SHARE = 0.1
 # The sample holds about this many rows of a key that is just hot.
 _SAMPLED_ROWS = 50
-# Any further key holds under a thousandth of the rows, and is joined without salt.
-_MOST_KEYS = 1000
-# Lanes are hashed to tasks, so it takes several per core to keep the tasks even.
-_LANES_PER_CORE, _MOST_LANES = 4, 50_000
+# Lanes are hashed to tasks, so they must be well below a task's size to keep the tasks even.
+_LANES_PER_TASK = 20
+_MOST_LANES = 1_000_000
+# So many keys take about 30 MB to broadcast.
+_MOST_BROADCAST_KEYS = 1_000_000
 
 
 def join_on(
@@ -34,28 +35,37 @@ def join_on(
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's hot keys, and the number of ``lanes`` that each is spread over."""
+    """A stored table of each hot key's ``_hash`` and the number of ``_lanes`` to spread it over.
 
-    hashes: tuple[int, ...]
-    lanes: int
+    If there are too many to broadcast, ``table`` has the hottest, and all other keys get the few
+    ``other_lanes`` that the hottest of them needs to fit a task. So no hot key is left whole.
+    """
+
+    table: DataFrame | None = None
+    other_lanes: int = 1
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: Sequence[str]) -> "HotKeys":
         """Look for hot values of several ``keys`` in one sample. A miss costs time but never changes a result."""
-        spark = rows.sparkSession
-        limit = task_rows(spark)
+        limit = task_rows(rows.sparkSession)
         share = min(1.0, _SAMPLED_ROWS / (_HOT_SHARE * limit))
         hashes = ", ".join(f"xxhash64({', '.join(key)})" for key in keys)
-        counts = rows.sample(share, seed=0).selectExpr(f"explode(array({hashes})) AS hash").groupBy("hash").count()
-        hot = counts.where(f"count > {share * _HOT_SHARE * limit}").orderBy(F.desc("count")).take(_MOST_KEYS)
-        tasks = math.ceil(hot[0]["count"] / share / limit) if hot else 0
-        lanes = min(max(tasks, _LANES_PER_CORE * spark.sparkContext.defaultParallelism), _MOST_LANES)
-        return cls(tuple(row.hash for row in hot), lanes)
+        counts = rows.sample(share, seed=0).selectExpr(f"explode(array({hashes})) AS _hash").groupBy("_hash").count()
+        lanes = f"int(least(ceil(count / {share * max(limit / _LANES_PER_TASK, 1)}D), {_MOST_LANES})) AS _lanes"
+        frequent = counts.where(f"count > {share * _HOT_SHARE * limit}")
+        hot, found = materialize_counted(frequent.selectExpr("_hash", lanes))
+        if not found:
+            discard(hot)
+            return cls()
+        if found <= _MOST_BROADCAST_KEYS:
+            return cls(hot)
+        (left_out,) = hot.orderBy(F.desc("_lanes")).limit(_MOST_BROADCAST_KEYS + 1).agg(F.min("_lanes")).first()
+        return cls(hot.where(f"_lanes > {left_out}"), math.ceil(left_out / _LANES_PER_TASK))
 
     @classmethod
     def among(cls, rows: DataFrame, count: int, *keys: Sequence[str]) -> "HotKeys":
         """Like :meth:`find` where no key exceeds about ``count`` rows. If those fit a task, nothing is sampled."""
-        return cls.find(rows, *keys) if count > task_rows(rows.sparkSession) else cls((), 1)
+        return cls.find(rows, *keys) if count > task_rows(rows.sparkSession) else cls()
 
     def left_join(
         self,
@@ -66,12 +76,16 @@ class HotKeys:
         deal_by: str = "match_id",
     ) -> DataFrame:
         """Deal the ``rows`` of a hot key into lanes, and give each lane a copy of that key's row in ``table``."""
-        if not self.hashes:
+        if self.table is None:
             return join_on(rows, table, keys, "left", null_safe)
-        hot = ", ".join(f"{value}L" for value in self.hashes)
         # Equal numbers of different widths hash differently, so both sides hash the types of the rows.
         typed = ", ".join(f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
-        lanes = f"IF(xxhash64({typed}) IN ({hot}), {self.lanes}, 1)"
-        dealt = rows.selectExpr("*", f"pmod(hash(`{deal_by}`), {lanes}) AS _lane")
-        copied = table.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
+        lanes = f"nvl(_lanes, {self.other_lanes})"
+
+        def with_lane(side: DataFrame, lane: str) -> DataFrame:
+            marked = side.join(F.broadcast(self.table), F.expr(f"_hash = xxhash64({typed})"), "left")
+            return marked.selectExpr("* EXCEPT (_hash, _lanes)", f"{lane} AS _lane")
+
+        dealt = with_lane(rows, f"pmod(hash(`{deal_by}`), {lanes})")
+        copied = with_lane(table, f"explode(sequence(0, {lanes} - 1))")
         return join_on(dealt, copied, [*keys, "_lane"], "left", null_safe).drop("_lane")

@@ -1,14 +1,15 @@
 """The analysis job: the tables behind correlation rankings, histograms and pair plots."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.ml.bundle import load_model
 from matchframe.ml.prepare import predictor_sql
 from matchframe.operators.distributions import feature_histograms, pairwise_distributions
-from matchframe.operators.profiling import feature_summary
-from matchframe.runtime import run_together
+from matchframe.operators.profiling import column_figures, feature_summary
+from matchframe.runtime import materialize, run_together
 from matchframe.schemas import MATCH_FEATURES, NUMERIC_FEATURES, PLOTTED_FEATURES
 from matchframe.sources.tables import read_table, write_table
 
@@ -19,18 +20,22 @@ def run_analysis(spark: SparkSession, source: str, output: str, model: str | Non
     """Write the tables ``summary``, ``histograms`` and ``pairs`` under ``output``, and return the summary.
 
     Histograms cover the features of the saved ``model`` if one is given, else all numeric features.
+    Each of the three tables takes one scan.
     """
     features = read_table(spark, source, MATCH_FEATURES, reused=True)
     shown = load_model(spark, model).features if model else NUMERIC_FEATURES
     log.info("Features: %s", ", ".join(shown))
     indicators = [f"{predictor_sql(name)} AS {name}" for name in shown if name not in features.columns]
     encoded = features.selectExpr("*", *indicators)
-    summary, *_ = run_together(
-        spark,
-        [
-            lambda: write_table(feature_summary(features), f"{output}/summary"),
-            lambda: write_table(feature_histograms(encoded, shown), f"{output}/histograms"),
-            lambda: write_table(pairwise_distributions(features, PLOTTED_FEATURES), f"{output}/pairs"),
-        ],
-    )
-    return summary
+
+    def summarise_and_pair() -> DataFrame:
+        figures = materialize(column_figures(features))
+        ranges = {one.name: (one.lo, one.hi) for one in figures.where(f"name IN {PLOTTED_FEATURES}").collect()}
+        pairs = pairwise_distributions(features, PLOTTED_FEATURES, ranges=ranges)
+        reports = {"summary": feature_summary(features, figures), "pairs": pairs}
+        return run_together(spark, [partial(write_table, df, f"{output}/{name}") for name, df in reports.items()])[0]
+
+    def count_bins() -> DataFrame:
+        return write_table(feature_histograms(encoded, shown), f"{output}/histograms")
+
+    return run_together(spark, [summarise_and_pair, count_bins])[0]

@@ -12,6 +12,19 @@ def plan_of(df):
     return text.getvalue()
 
 
+def record_plans(monkeypatch, spark):
+    """From now on, the plan of everything that is written or fetched is added to the list returned."""
+    plans, frame = [], type(spark.range(0))
+    collect, write = frame.collect, frame.write.fget
+    monkeypatch.setattr(frame, "collect", lambda df: plans.append(_tree_of(df)) or collect(df))
+    monkeypatch.setattr(frame, "write", property(lambda df: plans.append(_tree_of(df)) or write(df)))
+    return plans
+
+
+def _tree_of(df):
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
 def assert_distributed(df):
     """The plan pairs no rows without a key, and every window is partitioned."""
     plan = plan_of(df)

@@ -6,9 +6,11 @@ import pytest
 
 from matchframe.operators.cleaning import clean_matches
 from matchframe.operators.features import build_features
-from matchframe.queries import form, teams
-from matchframe.queries.inputs import archive, load_table
-from tests.support.plans import assert_distributed, plan_of
+from matchframe.plans.analysis import run_analysis
+from matchframe.plans.ingest import run_cleaning
+from matchframe.queries import analysis, form, teams
+from matchframe.queries.inputs import archive, csv_copy, load_table, table_path
+from tests.support.plans import assert_distributed, plan_of, record_plans
 
 
 def test_cleaning_is_one_stage_that_parses_each_field_once(spark, small_dir):
@@ -23,6 +25,36 @@ def test_features_need_no_python(spark, small_dir):
     assert not re.search("Python|Arrow|Pandas", plan_of(features))
 
 
+def test_features_run_their_state_windows_once_and_scan_five_times(spark, small_dir, configure, monkeypatch):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plans = record_plans(monkeypatch, spark)
+    build_features(archive(spark, small_dir)).collect()
+    # One scan each for the extent, the ranks, the states, the meetings and the matches themselves.
+    assert "".join(plans).count("cleaned_matches.parquet") == 5
+    assert len(re.findall(r"Window .* AS points_1_back#", "".join(plans))) == 1
+    assert not re.search("Python|Arrow|Pandas", "".join(plans))
+
+
+def test_analysis_scans_once_per_report(spark, small_dir, configure, monkeypatch, tmp_path):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plans = record_plans(monkeypatch, spark)
+    run_analysis(spark, table_path(small_dir, "match_features"), str(tmp_path))
+    assert "".join(plans).count("match_features.parquet") == 3
+
+
+def test_target_correlations_take_one_scan_and_no_python(spark, small_dir):
+    plan = plan_of(analysis.target_correlations(spark, small_dir))
+    assert plan.count("ReadSchema") == 1
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_the_cleaning_job_parses_its_csv_once(spark, small_dir, monkeypatch, tmp_path):
+    source = csv_copy(spark, small_dir, "raw_matches")
+    plans = record_plans(monkeypatch, spark)
+    run_cleaning(spark, source, f"{tmp_path}/cleaned", f"{tmp_path}/rejected")
+    assert "".join(plans).count("FileScan csv") == 1
+
+
 def test_a_team_lookup_filters_in_the_scan(spark, small_dir):
     (pushed,) = re.findall("PushedFilters: .*", plan_of(teams.team_history(spark, small_dir)))
     assert all(part in pushed for part in ("EqualTo(season,2022)", "EqualTo(away_team,Touring XI)", "LessThan(date"))
