@@ -18,16 +18,16 @@ KNOWN_KINDS = tuple(_KNOWN_FORMS)
 
 
 def _matches(text: Column, pattern: str, group: int = 0, min_length: int = 0) -> Column:
-    """The ``token``, ``start`` and ``end`` of each leftmost match's ``group``, unless that is too short."""
+    """The ``start`` and ``end`` of each leftmost match, and its ``group`` as ``token``, unless that is too short."""
 
     def placed(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        found = F.zip_with(
-            F.regexp_extract_all(text, F.lit(pattern), group) if group else matches,
-            ends,
-            lambda token, end: F.struct(token.alias("token"), (end - F.length(token)).alias("start"), end.alias("end")),
+        spans = F.zip_with(
+            matches, ends, lambda match, end: F.struct((end - F.length(match)).alias("start"), end.alias("end"))
         )
+        tokens = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
+        found = F.zip_with(spans, tokens, lambda span, token: span.withField("token", token))
         return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
     found = let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
@@ -35,29 +35,36 @@ def _matches(text: Column, pattern: str, group: int = 0, min_length: int = 0) ->
 
 
 def _of_kind(matches: Column, kind: str, precedence: int) -> Column:
-    rank, name = F.lit(precedence).alias("precedence"), F.lit(kind).alias("kind")
-    return F.transform(matches, lambda match: F.struct(match["start"], rank, match["end"], name))
+    """Each match as a ``secret``, behind what secrets are sorted by."""
+
+    def described(match: Column) -> Column:
+        value_start = (match["end"] - F.length(match["token"])).alias("value_start")
+        secret = F.struct(F.lit(kind).alias("kind"), match["start"], match["end"], value_start)
+        return F.struct(match["start"], F.lit(precedence).alias("precedence"), secret.alias("secret"))
+
+    return F.transform(matches, described)
 
 
 def scan_secrets(docs: DataFrame, min_random_length: int = 20, false_discoveries: float = 0.05) -> DataFrame:
     """Add the ``secrets`` of each text: their ``kind``, ``start`` and exclusive ``end`` in code points from 0.
 
-    Three kinds are known by their form: ``assign``, the value given to a password, secret, token or API
+    Three kinds are known by their form: ``assign``, the assignment of a password, secret, token or API
     key; ``access``, a cloud access key id; and ``hex``, a long hexadecimal number. The fourth, ``random``,
     is any run of ``min_random_length`` or more key characters that the randomness tests cannot tell from
     a drawn one, with ``false_discoveries`` controlled among the runs of each document.
 
-    Spans are ordered by start and then by kind as listed; those of different kinds may overlap. Null and
-    empty texts have none. Other columns pass through.
+    ``value_start`` is where the secret itself begins, which in an assignment is after its name. Spans are
+    ordered by start and then by kind as listed; those of different kinds may overlap. Null and empty
+    texts have none. Other columns pass through.
     """
     text = whole_text()
     found = {kind: _matches(text, *form) for kind, form in _KNOWN_FORMS.items()}
     found[RANDOM] = random_tokens(_matches(text, f"[A-Za-z0-9+/_-]{{{max(min_random_length, 2)},}}"), false_discoveries)
     ordered = F.sort_array(F.concat(*[_of_kind(found[kind], kind, place) for place, kind in enumerate(found)]))
-    secrets = F.transform(ordered, lambda span: F.struct(span["kind"], span["start"], span["end"]))
-    return with_fields(docs, F.struct(secrets.alias("secrets")))
+    return with_fields(docs, F.struct(ordered["secret"].alias("secrets")))
 
 
 def redact_secrets(scanned: DataFrame, replacement: str = "[REDACTED]") -> DataFrame:
-    """Put ``replacement`` for the spans that :func:`scan_secrets` found. Other texts stay as they are."""
-    return scanned.withColumn("text", replace_spans(F.col("text"), F.col("secrets"), replacement))
+    """Put ``replacement`` for the values that :func:`scan_secrets` found. Other texts stay as they are."""
+    values = F.expr("transform(secrets, secret -> struct(secret.value_start AS start, secret.end AS end))")
+    return scanned.withColumn("text", replace_spans(F.col("text"), values, replacement))
