@@ -15,6 +15,7 @@ from matchframe.llm import factorisation
 from matchframe.llm.batches import WHITE_SPACE, Words, folding, joined, per_text
 from matchframe.llm.columns import with_fields
 from matchframe.llm.factorisation import FEATURES_TYPE, SparseRows
+from matchframe.operators.sampling import bounded_sample
 from matchframe.runtime import discard, materialize_counted
 
 _LOWER_CASE_WORDS = folding(WHITE_SPACE, lower_case=True)
@@ -118,14 +119,14 @@ def fit_quality(
     share an id one is used. Without any example, every document will score 0.5.
     """
     known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    usable = known.join(docs.select("doc_id").distinct(), "doc_id", "semi").withColumn("lot", F.xxhash64("doc_id"))
-    chosen = usable.orderBy("lot").limit(max_examples)
+    usable, labelled = materialize_counted(known.join(docs.select("doc_id").distinct(), "doc_id", "semi"))
+    chosen = bounded_sample(usable, labelled, max_examples, key="doc_id")
     rows = docs.select("doc_id", "text", _flags(docs, metadata).alias("flags")).join(F.broadcast(chosen), "doc_id")
     features = per_text(lambda batch: _features(batch).to_arrow(), FEATURES_TYPE, flags=F.col("flags"))
     described = rows.select("lot", "label", features.alias("features"))
     examples, count = materialize_counted(described.groupBy("lot", "label").agg(F.min("features").alias("features")))
     weights = factorisation.fit(examples, count, _CONSTANT + 1, rank, passes)
-    discard(examples)
+    discard(usable, examples)
     return QualityModel(weights, tuple(metadata))
 
 

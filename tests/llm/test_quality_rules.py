@@ -78,5 +78,6 @@ def test_a_corpus_keeps_its_good_documents_and_loses_its_bad_ones(spark, medium_
     }
     assert all(row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) for row in rows)
     truth = {row["doc_id"]: row["quality"] for row in read_rows(medium_dir, "labels")}
-    bad, good = ([row.kept for row in rows if truth.get(row.doc_id) == label and not row.base_failed] for label in (0, 1))
+    judged = [row for row in rows if not row.base_failed]
+    bad, good = ([row.kept for row in judged if truth.get(row.doc_id) == label] for label in (0, 1))
     assert np.mean(good) > 0.99 and np.mean(bad) < 0.05
