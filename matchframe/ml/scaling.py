@@ -17,17 +17,21 @@ def double_sql(value: float) -> str:
 
 @dataclass(frozen=True)
 class Scaler:
-    """Maps each column's ``low`` to 0 and ``low + span`` to 1. Values outside are not clipped."""
+    """Maps each column's ``low`` to 0 and ``high`` to 1. Values outside are not clipped."""
 
     columns: tuple[str, ...]
     low: tuple[float, ...]
-    span: tuple[float, ...]
+    high: tuple[float, ...]
+
+    @property
+    def span(self) -> tuple[float, ...]:
+        """Each column's range. A zero range counts as 1."""
+        return tuple(top - bottom or 1.0 for bottom, top in zip(self.low, self.high, strict=True))
 
     @classmethod
     def between(cls, columns: Sequence[str], low: Sequence[float], high: Sequence[float]) -> "Scaler":
-        """The scaler for known extremes. A zero range counts as 1."""
-        spans = [float(top - bottom) or 1.0 for bottom, top in zip(low, high, strict=True)]
-        return cls(tuple(columns), tuple(map(float, low)), tuple(spans))
+        """The scaler for known extremes."""
+        return cls(tuple(columns), tuple(map(float, low)), tuple(map(float, high)))
 
     @classmethod
     def identity(cls, columns: Sequence[str]) -> "Scaler":

@@ -1,6 +1,6 @@
 """Jobs that train, test and save the outcome model, and that forecast fixtures with it."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -8,8 +8,10 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme
 from matchframe.ml import selection
 from matchframe.ml.bundle import Bundle, load_model, refit_full, save_model
+from matchframe.ml.classifier import Classifier
 from matchframe.ml.dataset import Dataset
 from matchframe.ml.forest import RandomForest
 from matchframe.ml.linear import LinearSvm
@@ -73,11 +75,11 @@ class Training:
         """The grid search on the selected predictors."""
         return selection.grid_search(self.data, self.selected.features)
 
-    def predictions(self) -> DataFrame:
-        """The four models' picks for every test row, settled at the row's original odds."""
+    def predictions(self, rivals: Mapping[str, Classifier] = RIVALS) -> DataFrame:
+        """The picks of the tuned model and its ``rivals`` for every test row, settled at the row's original odds."""
         columns = self.selected.features
-        fits = [lambda: self.tuning.model, *[partial(rival.fit, self.data, columns) for rival in RIVALS.values()]]
-        models = dict(zip(["logistic", *RIVALS], run_together(self.data.spark, fits), strict=True))
+        fits = [lambda: self.tuning.model, *[partial(rival.fit, self.data, columns) for rival in rivals.values()]]
+        models = dict(zip(["logistic", *rivals], run_together(self.data.spark, fits), strict=True))
         if self.compat:
             own_range = Scaler.fit(self.test_rows, columns)
             models = {name: replace(model, scaler=own_range) for name, model in models.items()}
@@ -85,24 +87,43 @@ class Training:
         return bet_payouts(picks, compat=self.compat).drop("winning_odd")
 
     def refit(self) -> Bundle:
-        """The tuned model, retrained on all rows."""
-        return refit_full(self.features, self.selected.features, self.tuning.best, self.compat)
+        """The tuned model, retrained on all rows, with the scores that it was chosen by."""
+        bundle = refit_full(self.features, self.selected.features, self.tuning.best, self.compat)
+        return replace(bundle, tuning_scores=self.tuning.accuracy)
+
+
+def _bounded(classifiers: Mapping[str, Classifier], max_rows: int | None) -> dict[str, Classifier]:
+    return {
+        name: replace(one, max_rows=max_rows) if max_rows and isinstance(one, RandomForest | NearestNeighbours) else one
+        for name, one in classifiers.items()
+    }
 
 
 def run_training(
-    spark: SparkSession, source: str, output: str, exclude: Sequence[str] = (), compat: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    exclude: Sequence[str] = (),
+    compat: bool = False,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Compare, select, tune, test, backtest, refit and save, and return a summary per tested model.
 
     ``output`` receives the saved ``model`` and one Parquet table per report. For a model that is to
-    forecast, ``exclude`` the final ranks ``ht_rank`` and ``at_rank``.
+    forecast, ``exclude`` the final ranks ``ht_rank`` and ``at_rank``. ``max_rows`` sets how many labelled
+    rows forests and nearest neighbours learn from, which makes the job's cost linear in the table.
     """
 
     def report(name: str, df: DataFrame) -> DataFrame:
         return write_table(df, f"{output}/{name}")
 
+    def compare() -> None:
+        accuracies, timings = selection.timed_comparison(training.data, _bounded(selection.CONTENDERS, max_rows))
+        report("comparison", accuracies)
+        report("timings", timings)
+
     def tune_and_test() -> DataFrame:
-        predictions = report("predictions", training.predictions())
+        predictions = report("predictions", training.predictions(_bounded(RIVALS, max_rows)))
         scores, returns, *_ = run_together(
             spark,
             [
@@ -117,14 +138,7 @@ def run_training(
         return report("summary", _summary(scores, returns, training.selected.features))
 
     with Training.on(read_table(spark, source, MATCH_FEATURES, reused=True), exclude, compat) as training:
-        summary, *_ = run_together(
-            spark,
-            [
-                tune_and_test,
-                lambda: report("comparison", selection.compare_models(training.data)),
-                lambda: report("sweep", training.sweep()),
-            ],
-        )
+        summary, *_ = run_together(spark, [tune_and_test, compare, lambda: report("sweep", training.sweep())])
     return summary
 
 
@@ -144,16 +158,24 @@ def _summary(scores: DataFrame, returns: DataFrame, features: Sequence[str]) ->
     )
 
 
-def run_fixture_forecast(spark: SparkSession, fixtures: str, matches: str, model: str, output: str) -> DataFrame:
+def run_description(spark: SparkSession, model: str) -> DataFrame:
+    """Show what a saved ``model`` holds: predictors, scaling, weights and the score of every setting tried."""
+    return load_model(spark, model).report(spark)
+
+
+def run_fixture_forecast(
+    spark: SparkSession, fixtures: str, matches: str, model: str, output: str, scheme: PointScheme = TWO_FOR_A_WIN
+) -> DataFrame:
     """Train on the whole archive, save the ``model``, forecast the fixtures with it and return the table written."""
     check_apart(spark, [fixtures, matches], [model, output])
     archive = read_table(spark, matches, CLEANED_MATCHES, reused=True)
-    upcoming, _ = run_together(
-        spark,
-        [
-            lambda: materialize(fixture_features(read_table(spark, fixtures, FIXTURES, reused=True), archive)),
-            lambda: save_model(spark, refit_full(materialize(build_features(archive)), FORECAST_PREDICTORS), model),
-        ],
-    )
+
+    def describe_fixtures() -> DataFrame:
+        return materialize(fixture_features(read_table(spark, fixtures, FIXTURES, reused=True), archive, scheme))
+
+    def train() -> None:
+        save_model(spark, refit_full(materialize(build_features(archive, scheme=scheme)), FORECAST_PREDICTORS), model)
+
+    upcoming, _ = run_together(spark, [describe_fixtures, train])
     scored = load_model(spark, model).score(upcoming)
     return write_table(scored.select("match_id", "prediction", *PROBABILITIES), output)

@@ -15,7 +15,7 @@ from matchframe.ml.prepare import FORECAST_PREDICTORS, PREDICTORS
 from matchframe.ml.scaling import Scaler
 from matchframe.operators import sampling
 from matchframe.plans import stages
-from matchframe.plans.training import Training, run_fixture_forecast, run_training
+from matchframe.plans.training import Training, run_description, run_fixture_forecast, run_training
 from matchframe.queries.inputs import csv_copy, feature_table, table_path
 from matchframe.runtime import scratch_folder
 from matchframe.schemas import NUMERIC_FEATURES, ODDS, PROBABILITIES
@@ -184,6 +184,14 @@ def refit_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_model(spark, path).score(before).selectExpr("match_id", "label", *outputs, f"{same} AS same_as_saved")
 
 
+def describe_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the tuned model, and list its predictors, weights and tuning scores from the saved copy alone."""
+    path = scratch_folder(spark, "model")
+    with Training.on(feature_table(spark, data_dir)) as training:
+        save_model(spark, training.refit(), path)
+    return run_description(spark, path)
+
+
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job and return each tested model's scores and betting return."""
     return run_training(spark, csv_copy(spark, data_dir, "match_features"), scratch_folder(spark, "training"))

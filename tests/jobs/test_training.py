@@ -1,3 +1,5 @@
+from dataclasses import asdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -6,12 +8,12 @@ from matchframe.ml.bundle import load_model
 from matchframe.ml.prepare import FORECAST_PREDICTORS
 from matchframe.operators.sampling import train_test_split
 from matchframe.plans.analysis import run_analysis
-from matchframe.plans.training import Training, run_training
+from matchframe.plans.training import Training, run_description, run_training
 from matchframe.queries import features, models
 from matchframe.queries.inputs import csv_copy, feature_table
 from matchframe.schemas import ODDS, PROBABILITIES
 from tests.support import exact_models as exact
-from tests.support.compare import run_sql
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.rows import by_key, read_rows
 
 MODELS = ["forest", "knn", "logistic", "svm"]
@@ -26,6 +28,7 @@ def output(spark, medium_dir, tmp_path_factory):
 
 def test_all_reports_are_written(spark, output):
     sizes = {"comparison": 20, "sweep": 35, "selection": 37, "grid": 28, "confusion": 36, "class_scores": 24}
+    sizes["timings"] = len(MODELS)
     assert {name: spark.read.parquet(f"{output}/{name}").count() for name in sizes} == sizes
 
 
@@ -38,6 +41,10 @@ def test_the_summary_agrees_with_the_written_predictions(spark, medium_dir, outp
         assert (summary[model].test_rows, summary[model].investment) == (len(test), 100 * len(test))
         assert summary[model].accuracy == pytest.approx((picks["label"] == picks["prediction"]).mean())
         assert summary[model].net_return == pytest.approx((picks["payout"] - 100).sum(), abs=0.01)
+        assert summary[model].return_pct == pytest.approx(picks["payout"].mean() - 100, abs=0.0051)
+        true, picked = (np.eye(3)[picks[name]] for name in ("label", "prediction"))
+        f1 = 2 * (true * picked).sum(axis=0) / (true + picked).sum(axis=0)
+        assert (summary[model].macro_f1, summary[model].weighted_f1) == pytest.approx((f1.mean(), (true @ f1).mean()))
     commonest = test["label"].value_counts(normalize=True).max()
     assert all(summary[model].accuracy > commonest for model in ("logistic", "forest", "svm"))
 
@@ -98,6 +105,37 @@ def test_older_runs_swapped_prices_and_saved_no_scaling(spark, small_dir, tmp_pa
     assert {row.payout == 100 * row.d_odd for row in away_wins.collect()} == {True}
 
 
+def test_older_runs_selected_on_all_unscaled_rows_and_rescaled_the_test_rows(spark, small_dir, monkeypatch):
+    with Training.on(feature_table(spark, small_dir), compat=True) as training:
+        ranking, kept, best = training.selected.ranking, training.selected.features, training.tuning.best
+        picks = exact.in_id_order(training.predictions(rivals={}))["prediction"]
+    train, test = exact.holdout(small_dir)
+    weights = exact.logistic_weights(train, kept, **asdict(best))
+    assert list(picks) == list((exact.scaled(test, test, kept) @ weights[:-1] + weights[-1]).argmax(axis=1))
+    assert list(picks) != list(exact.logistic_picks(train, test, kept, **asdict(best)))
+
+    monkeypatch.setattr(exact, "scaled", lambda _, rows, columns: rows[list(columns)].to_numpy())
+    for dropped in set(ranking) - set(kept):
+        left = [name for name in ranking if ranking[name] <= ranking[dropped]]
+        importance = (exact.logistic_weights(exact.model_rows(small_dir), left)[:-1] ** 2).sum(axis=1)
+        assert importance[left.index(dropped)] <= 1.01 * importance.min()
+
+
+def test_the_description_of_a_saved_model_reproduces_it(spark, medium_dir, output):
+    described = run_description(spark, f"{output}/model")
+    grid = spark.read.parquet(f"{output}/grid")
+    assert_same_rows(described.where("section = 'setting'").select(*grid.columns), grid)
+    sections = dict(list(described.toPandas().sort_values("position").groupby("section")))
+    predictors, by_label = sections["feature"].set_index("feature"), ["w_draw", "w_away", "w_home"]
+    values = exact.model_rows(medium_dir)[predictors.index]
+    assert (list(predictors["lo"]), list(predictors["hi"])) == (list(values.min()), list(values.max()))
+    (intercepts,) = sections["intercept"][by_label].to_numpy()
+    odds = np.exp(exact.scaled(values, values, predictors.index) @ predictors[by_label].to_numpy() + intercepts)
+    scored = exact.in_id_order(load_model(spark, f"{output}/model").score(feature_table(spark, medium_dir)))
+    np.testing.assert_allclose(odds / odds.sum(axis=1, keepdims=True), scored[list(PROBABILITIES)], atol=1e-9)
+    assert intercepts.sum() == pytest.approx(0, abs=1e-12)
+
+
 def test_fixtures_are_scored_by_the_exact_model_of_the_whole_archive(spark, odd_dir):
     def encoded(feature_sql):
         sql = f"WITH match_features AS ({feature_sql}) {models.MODEL_INPUT_SQL} ORDER BY match_id"

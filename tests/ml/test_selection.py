@@ -4,7 +4,10 @@ import numpy as np
 import pytest
 
 from matchframe.ml.prepare import FORECAST_PREDICTORS, PREDICTORS
+from matchframe.ml.selection import CONTENDERS, cross_validate
+from matchframe.plans.training import Training
 from matchframe.queries import models
+from matchframe.queries.inputs import feature_table
 from tests.support import exact_models as exact
 from tests.support.rows import by_key
 
@@ -65,6 +68,14 @@ def test_compared_classifiers_score_as_their_exact_versions(spark, small_dir):
     assert means["svm"] == pytest.approx(exact.mean_accuracy(train, 5, exact.svm_picks, PREDICTORS), abs=0.01)
 
 
+def test_the_compared_forest_beats_the_commonest_label_on_thousands_of_rows(spark, medium_dir):
+    train, _ = exact.holdout(medium_dir)
+    with Training.on(feature_table(spark, medium_dir)) as training:
+        found = cross_validate(training.data, CONTENDERS["forest"]).first()
+    assert len(train) >= 4000
+    assert found.mean_accuracy > train["label"].value_counts(normalize=True).max()
+
+
 def test_one_classifier_is_cross_validated_on_odd_rows(spark, odd_dir):
     expected = exact.mean_accuracy(exact.holdout(odd_dir)[0], 5, exact.logistic_picks, FORECAST_PREDICTORS)
     assert models.cross_validate(spark, odd_dir).first().mean_accuracy == pytest.approx(expected)
