@@ -60,5 +60,5 @@ def clean_odds(text: Column) -> Column:
 def parse_date(text: Column, pattern: str | None = None) -> Column:
     """A kick-off without time zone, from an ISO day with optional time or by a datetime ``pattern``."""
     if pattern is not None:
-        return F.when(F.try_to_timestamp(text, F.lit(pattern)).isNotNull(), F.to_timestamp_ntz(text, F.lit(pattern)))
+        return F.when(F.year(F.try_to_timestamp(text, F.lit(pattern))) > 0, F.to_timestamp_ntz(text, F.lit(pattern)))
     return _read_as(text, _ISO_DATE, "timestamp_ntz")

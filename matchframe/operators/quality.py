@@ -9,7 +9,7 @@ from matchframe.operators.sides import both_sides
 from matchframe.operators.skew import HotKeys
 from matchframe.schemas import LABELS
 
-_SAME_MATCH = ("home_team", "away_team", "date", "season")
+SAME_MATCH = ("home_team", "away_team", "date", "season")
 
 # A sketch has 2 to this power registers, for a standard error below 1%.
 _SKETCH_BITS = 14
@@ -20,10 +20,10 @@ def dedupe_matches(matches: DataFrame) -> DataFrame:
 
     Copies agree in season, kick-off and both names. A row that lacks one of these stands alone.
     """
-    rest = [name for name in matches.columns if name not in _SAME_MATCH]
-    incomplete = " OR ".join(f"{name} IS NULL" for name in _SAME_MATCH)
+    rest = [name for name in matches.columns if name not in SAME_MATCH]
+    incomplete = " OR ".join(f"{name} IS NULL" for name in SAME_MATCH)
     return (
-        matches.groupBy(*_SAME_MATCH, F.expr(f"IF({incomplete}, match_id, NULL) AS alone"))
+        matches.groupBy(*SAME_MATCH, F.expr(f"IF({incomplete}, match_id, NULL) AS alone"))
         .agg(
             F.max_by(F.struct(*rest), "match_id").alias("kept"),
             F.expr("count(*) AS copies"),

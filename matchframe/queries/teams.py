@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.operators import networks, ratings, sides
+from matchframe.operators import networks, outlook, ratings, sides
 from matchframe.operators import standings as tables
-from matchframe.queries.inputs import archive
+from matchframe.queries.inputs import archive, load_table
 
 
 def sides_sql(matches: str = "cleaned_matches") -> str:
@@ -173,3 +173,8 @@ def attack_defence_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's Elo rating month by month."""
     return ratings.elo_ratings(archive(spark, data_dir))
+
+
+def simulate_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's expected points at the end of the current season, and its chances to come first and last."""
+    return outlook.season_outlook(archive(spark, data_dir), load_table(spark, data_dir, "fixtures"))
