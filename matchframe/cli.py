@@ -17,26 +17,30 @@ from matchframe.streaming.batches import Pace
 
 BATCH_JOBS = {
     "load-files": (ingest.run_file_load, ["source", "output", "rejects", "--pattern"]),
+    "assemble": (ingest.run_assembly, ["source", "output", "rejects", "--points"]),
     "validate": (ingest.run_validation, ["source", "quarantine", "--date-pattern"]),
     "clean": (
         ingest.run_cleaning,
         ["source", "output", "--rejects", "--compat", "--points", "--date-pattern", "--single-line"],
     ),
-    "features": (features.run_features, ["source", "output", "--compat", "--points"]),
+    "features": (features.run_features, ["source", "output", "--compat", "--points", "--date-pattern"]),
     "analyze": (analysis.run_analysis, ["source", "output", "--model"]),
-    "train": (training.run_training, ["source", "output", "--exclude", "--compat"]),
-    "run-all": (stages.run_all_stages, ["source", "folder"]),
-    "forecast": (training.run_fixture_forecast, ["fixtures", "matches", "model", "output"]),
+    "train": (training.run_training, ["source", "output", "--exclude", "--compat", "--max-rows"]),
+    "describe": (training.run_description, ["model"]),
+    "run-all": (stages.run_all_stages, ["source", "folder", "--points", "--date-pattern"]),
+    "forecast": (training.run_fixture_forecast, ["fixtures", "matches", "model", "output", "--points"]),
     "export": (archive.run_export, ["source", "output"]),
-    "merge": (archive.run_merge, ["matches", "feed", "archive", "rejects"]),
+    "merge": (archive.run_merge, ["matches", "feed", "archive", "rejects", "--points"]),
+    "recover": (archive.run_recovery, ["source", "archive", "rejects", "--date-pattern", "--points"]),
+    "repair": (archive.run_repair, ["source", "output", "changes", "--points"]),
     "refresh": (features.run_refresh, ["archive", "feed", "features"]),
 }
 
 STREAMING_JOBS = {
-    "stream-files": (streams.follow_files, ["source", "folder"]),
-    "stream-feed": (streams.follow_feed, ["feed", "folder"]),
-    "stream-standings": (streams.follow_standings, ["feed", "matches", "folder"]),
-    "stream-form": (streams.follow_form, ["matches", "folder"]),
+    "stream-files": (streams.follow_files, ["source", "folder", "--points"]),
+    "stream-feed": (streams.follow_feed, ["feed", "folder", "--points"]),
+    "stream-standings": (streams.follow_standings, ["feed", "matches", "folder", "--points"]),
+    "stream-form": (streams.follow_form, ["matches", "folder", "--points", "--team-buckets"]),
     "stream-bets": (streams.follow_bets, ["forecasts", "feed", "folder"]),
     "stream-monitor": (streams.follow_models, ["forecasts", "folder"]),
     "stream-scores": (streams.follow_scores, ["features", "model", "folder", "--first-season"]),
@@ -56,6 +60,8 @@ _OPTIONS = {
     "--pattern": dict(help="a glob pattern for the names of the files to load"),
     "--model": dict(help="a saved model whose features are to be shown"),
     "--exclude": dict(nargs="+", metavar="PREDICTOR", help="predictors to train without"),
+    "--max-rows": dict(type=int, help="the most labelled rows that forests and nearest neighbours learn from"),
+    "--team-buckets": dict(type=int, help="the buckets that a season's teams are stored in; keep it at every restart"),
     "--first-season": dict(type=int, help="leave out the rows of earlier seasons"),
     "--every": dict(help="keep running, with a batch this often, such as '1 minute'"),
     "--files-per-batch": dict(type=int, help="the most new files to take in one batch"),

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme
 from matchframe.operators.cleaning import check_rows, field_faults, typed_matches
+from matchframe.operators.ordering import number_rows
 from matchframe.runtime import materialize, run_together, spread
-from matchframe.schemas import CLEANED_MATCHES, RAW_MATCHES, UNREADABLE_LINE
+from matchframe.schemas import CLEANED_MATCHES, RAW_FIELDS, RAW_MATCHES, UNREADABLE_LINE
 from matchframe.sources import deliveries
 from matchframe.sources.csv_files import read_written_csv, write_csv
 from matchframe.sources.files import check_apart
@@ -67,3 +68,29 @@ def run_file_load(
         ],
     )
     return loaded
+
+
+def run_assembly(
+    spark: SparkSession, source: str, output: str, rejects: str, scheme: PointScheme = TWO_FOR_A_WIN
+) -> DataFrame:
+    """Turn delivered files into one cleaned CSV at ``output``, whose ids are the same on every cluster.
+
+    Of the loadable files of one name only the latest counts. Its records are numbered from 1 by file
+    name and place, rejected ones too. ``rejects`` receives the tables ``files`` and ``records``.
+    """
+    check_apart(spark, [source], [output, rejects])
+    parsed = materialize(deliveries.parse_deliveries(spread(deliveries.read_deliveries(spark, source))))
+    checked = materialize(check_rows(deliveries.loaded_records(deliveries.latest_versions(parsed), "file_name")))
+    records = number_rows(checked, ["file_name"], "record_no", "match_id", start=1)
+    keys = ["match_id", "file_id", "record_no"]
+    cleaned = typed_matches(records.where("fault IS NULL"), keys, scheme=scheme)
+    malformed = records.where("fault IS NOT NULL").select(*keys, *RAW_FIELDS, "fault")
+    run_together(
+        spark,
+        [
+            lambda: write_csv(cleaned, output),
+            lambda: write_table(malformed, f"{rejects}/records"),
+            lambda: write_table(deliveries.rejected_files(parsed), f"{rejects}/files"),
+        ],
+    )
+    return read_written_csv(spark, output, cleaned.schema)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme
 from matchframe.ml.bundle import save_model
 from matchframe.operators.backtest import bet_payouts
 from matchframe.plans.features import run_features
@@ -22,16 +23,20 @@ log = logging.getLogger(__name__)
 SHOWN_FEATURES = ("ht_rank", "at_rank", "ht_points", "at_points", "ls_winner")
 
 
-def run_all_stages(spark: SparkSession, source: str, folder: str) -> DataFrame:
+def run_all_stages(
+    spark: SparkSession, source: str, folder: str, scheme: PointScheme = TWO_FOR_A_WIN, date_pattern: str | None = None
+) -> DataFrame:
     """Clean, build features and train under ``folder``, and return the settled test predictions.
 
     Each stage reads what the one before has written and leaves a marker when all of its own output
     is complete. A restart skips marked stages and redoes the others from their beginning.
     """
-    cleaned, features, predictions = (f"{folder}/{name}" for name in ("cleaned", "features", "predictions"))
+    names = ("cleaned", "rejected", "features", "predictions")
+    cleaned, rejected, features, predictions = (f"{folder}/{name}" for name in names)
+    inputs = json.dumps({"source": source, "points": scheme, "date_pattern": date_pattern})
     stages: dict[str, Callable[[], object]] = {
-        "cleaning": lambda: run_cleaning(spark, source, cleaned, f"{folder}/rejected"),
-        "features": lambda: run_features(spark, cleaned, features),
+        "cleaning": lambda: run_cleaning(spark, source, cleaned, rejected, scheme=scheme, date_pattern=date_pattern),
+        "features": lambda: run_features(spark, cleaned, features, scheme=scheme),
         "training": lambda: _train(spark, features, predictions, f"{folder}/model"),
     }
     for name, run in stages.items():
@@ -39,8 +44,8 @@ def run_all_stages(spark: SparkSession, source: str, folder: str) -> DataFrame:
         if not marker.exists():
             log.info("Running stage %s", name)
             run()
-            marker.publish_text(json.dumps({"source": source}))
-        elif (earlier := json.loads(marker.read_text())["source"]) != source:
+            marker.publish_text(inputs)
+        elif (earlier := marker.read_text()) != inputs:
             raise ValueError(f"{folder} belongs to a run on {earlier}")
     return spark.read.parquet(predictions)
 

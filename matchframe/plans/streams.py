@@ -1,40 +1,59 @@
-"""The streaming jobs by path. Each runs at the given pace and returns its table once it has caught up."""
+"""The streaming jobs by path. Each runs at the given pace and returns its table once it has caught up.
+
+A job that awards points remembers the ``scheme`` of its first run, by default two for a win.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe.functions.outcomes import PointScheme
 from matchframe.schemas import CLEANED_MATCHES
 from matchframe.sources.tables import read_table
 from matchframe.streaming.batches import CATCH_UP, Pace
 from matchframe.streaming.ingest import FeedCleaner, FileLoader
 from matchframe.streaming.picks import BetAccount, LiveScores, ModelMonitor
-from matchframe.streaming.tables import LiveForm, LiveStandings
+from matchframe.streaming.tables import TEAM_BUCKETS, LiveForm, LiveStandings
 
 
-def follow_files(spark: SparkSession, source: str, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
+def follow_files(
+    spark: SparkSession, source: str, folder: str, pace: Pace = CATCH_UP, scheme: PointScheme | None = None
+) -> DataFrame:
     """Load and clean result files as they arrive, keeping a ledger of what each gave."""
     loader = FileLoader(spark, folder)
-    loader.start(source, pace).awaitTermination()
+    loader.start(source, pace, scheme).awaitTermination()
     return loader.read()
 
 
-def follow_feed(spark: SparkSession, feed: str, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
+def follow_feed(
+    spark: SparkSession, feed: str, folder: str, pace: Pace = CATCH_UP, scheme: PointScheme | None = None
+) -> DataFrame:
     """Clean the live result feed into typed events, each stored once."""
     cleaner = FeedCleaner(spark, folder)
-    cleaner.start(feed, pace).awaitTermination()
+    cleaner.start(feed, pace, scheme).awaitTermination()
     return cleaner.read()
 
 
-def follow_standings(spark: SparkSession, feed: str, matches: str, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
+def follow_standings(
+    spark: SparkSession, feed: str, matches: str, folder: str, pace: Pace = CATCH_UP, scheme: PointScheme | None = None
+) -> DataFrame:
     """Keep the league tables of the cleaned ``matches`` current with the result feed."""
     tables = LiveStandings(spark, folder)
-    tables.start(feed, read_table(spark, matches, CLEANED_MATCHES, reused=True), pace).awaitTermination()
+    tables.start(feed, partial(read_table, spark, matches, CLEANED_MATCHES), pace, scheme).awaitTermination()
     return tables.read()
 
 
-def follow_form(spark: SparkSession, matches: str, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
+def follow_form(
+    spark: SparkSession,
+    matches: str,
+    folder: str,
+    pace: Pace = CATCH_UP,
+    scheme: PointScheme | None = None,
+    team_buckets: int = TEAM_BUCKETS,
+) -> DataFrame:
     """Keep each team's totals, form and streak ready for its next match as cleaned matches arrive."""
-    form = LiveForm(spark, folder)
-    form.start(matches, pace).awaitTermination()
+    form = LiveForm(spark, folder, team_buckets)
+    form.start(matches, pace, scheme).awaitTermination()
     return form.read()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators.cleaning import flag_wrong_winners
-from matchframe.plans.ingest import run_cleaning, run_file_load, run_validation
+from matchframe.plans.ingest import run_assembly, run_cleaning, run_file_load, run_validation
 from matchframe.queries.inputs import csv_copy, load_table, table_path
 from matchframe.runtime import scratch_folder, spread
 from matchframe.schemas import CLEANED_FIELDS, ODDS
@@ -90,6 +90,12 @@ def read_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_file_load(spark, f"{folder}/files", f"{folder}/records", f"{folder}/rejected", UNPACKED_FILES)
 
 
+def assemble_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every delivered file as one cleaned archive, numbered by file name and record."""
+    folder = scratch_folder(spark, "assembly")
+    return run_assembly(spark, table_path(data_dir, "result_files"), f"{folder}/cleaned", f"{folder}/rejected")
+
+
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of each delivered file, to spot changes of layout."""
     return column_types(parse_deliveries(spread(load_table(spark, data_dir, "result_files"))))

@@ -120,6 +120,13 @@ def loaded_records(parsed: DataFrame, *also: str) -> DataFrame:
     )
 
 
+def latest_versions(parsed: DataFrame) -> DataFrame:
+    """Of the loaded files of each name, the one fetched last; the highest id breaks ties."""
+    loaded = parsed.where(F.col("status") == LOADED)
+    latest = loaded.groupBy("file_name").agg(F.expr("max((fetched_at, file_id)).file_id AS file_id"))
+    return loaded.join(latest, "file_id", "semi")
+
+
 def rejected_files(parsed: DataFrame) -> DataFrame:
     """The files that were not loaded, unchanged, with the reason in ``status``."""
     return parsed.where(F.col("status") != LOADED).drop("header", "records")

@@ -12,8 +12,11 @@ from matchframe.runtime import scratch_scope
 from matchframe.sources.files import Location
 from matchframe.sources.stored import StoredTable
 
-# A log is summed up after this many batches, so that reading it never means opening more folders.
-COMPACT_EVERY = 32
+# A stream removes the files that it has replaced after so many batches, which gives readers time to finish.
+KEPT_VERSIONS = 32
+
+# Matches are stored in buckets of a million ids. Buckets are shared beyond a number, so that sparse ids make no more.
+MATCH_BUCKET = "pmod(match_id DIV 1000000, 16384)"
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,11 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def live_table(spark: SparkSession, path: str, part: str | None = None) -> StoredTable:
+    """A table that a stream changes with every batch."""
+    return StoredTable(spark, path, part, KEPT_VERSIONS)
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """What every micro-batch contributed, already summed. ``summarise`` must accept its own output."""
@@ -65,26 +73,33 @@ class BatchLog:
 
     def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, unless it is a replay, and return its stored summary."""
-        new = self.summarise(rows).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        if batch_id and batch_id % COMPACT_EVERY == 0:
-            old = self.summarise(self.through(batch_id - 1)).withColumn("batch", F.lit(batch_id - 1).cast("bigint"))
-            self.table.replace(old.unionByName(new), version=batch_id)
-        else:
-            self.table.append(new, version=batch_id)
-        return self.table.read(version=batch_id).where(f"batch = {batch_id}").drop("batch")
-
-    def through(self, batch_id: int, seasons: Collection[int] | None = None) -> DataFrame:
+
+        def summed(some: DataFrame, batch: int) -> DataFrame:
+            return self.summarise(some.drop("batch")).withColumn("batch", F.lit(batch).cast("bigint"))
+
+        self.table.append(summed(rows, batch_id), batch_id, merge=lambda older: summed(older, batch_id - 1))
+        return self.table.added_in(batch_id).drop("batch")
+
+    def through(self, batch_id: int, parts: Collection | None = None) -> DataFrame:
         """The summaries of all batches through ``batch_id``, which is the latest or the one before it."""
-        return self.table.read(seasons).where(f"batch <= {batch_id}").drop("batch")
+        return self.table.read(parts).where(f"batch <= {batch_id}").drop("batch")
 
 
 class MatchLookup:
-    """Fetches the rows of one batch's matches from much larger tables."""
+    """Fetches the rows of one batch's matches from much larger tables that are divided by MATCH_BUCKET."""
 
     def __init__(self, batch: DataFrame):
         self.ids = batch.select("match_id")
-        self.span = self.ids.selectExpr("min(match_id)", "max(match_id)").first()
+        figures = self.ids.selectExpr(f"collect_set({MATCH_BUCKET})", "min(match_id)", "max(match_id)")
+        self.buckets, *self.span = figures.first()
+
+    def in_table(self, table: StoredTable) -> DataFrame:
+        """The table's rows for these matches. Only their buckets are opened."""
+        return self._among(table.read(self.buckets))
+
+    def in_log(self, log: BatchLog, batch_id: int) -> DataFrame:
+        """What a log holds for these matches through ``batch_id``. Only their buckets are opened."""
+        return self._among(log.through(batch_id, self.buckets))
 
-    def rows_of(self, table: DataFrame) -> DataFrame:
-        """The table's rows for these matches. Their range of ids lets the scan skip the files of old ones."""
-        return table.where(F.col("match_id").between(*self.span)).join(self.ids, "match_id", "semi")
+    def _among(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("match_id").between(*self.span)).join(self.ids, "match_id", "semi")

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from matchframe.functions.outcomes import PointScheme
 from matchframe.operators.cleaning import check_rows, typed_matches
 from matchframe.operators.corrections import USABLE, typed_events
 from matchframe.runtime import materialize, run_together, spread
 from matchframe.schemas import RAW_FIELDS, RESULT_FEED, RESULT_FILES, TYPED_EVENTS
 from matchframe.sources import deliveries
+from matchframe.sources.schemes import fix_scheme
 from matchframe.sources.tables import is_parquet
 from matchframe.streaming.batches import CATCH_UP, Pace
 
@@ -28,19 +30,22 @@ class FileLoader:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def start(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    def start(self, source: str, pace: Pace = CATCH_UP, scheme: PointScheme | None = None) -> StreamingQuery:
         """Follow a folder of ``*.csv`` files, or a Parquet table of their contents."""
+        update = partial(self.update, fix_scheme(self.spark, self.folder, scheme))
         if is_parquet(self.spark, source):
-            return pace.start_updates(pace.read(self.spark, source, RESULT_FILES), self.folder, self.update)
+            return pace.start_updates(pace.read(self.spark, source, RESULT_FILES), self.folder, update)
         reader = pace.reader(self.spark).format("binaryFile").options(**deliveries.folder_options())
         files = deliveries.as_deliveries(reader.schema(_BINARY_FILES).load(source))
-        return pace.start_updates(files, self.folder, partial(self._update_with_empty_files, source))
+        return pace.start_updates(
+            files, self.folder, lambda batch, number: update(self._with_empty_files(source, batch, number), number)
+        )
 
     def read(self, table: str = "ledger") -> DataFrame:
         """One of the tables. The ledger has each file's status and its number of records, accepted and rejected."""
         return self.spark.read.parquet(f"{self.folder}/{table}").drop("batch")
 
-    def update(self, files: DataFrame, batch_id: int) -> None:
+    def update(self, scheme: PointScheme, files: DataFrame, batch_id: int) -> None:
         """Load one batch. The ledger is written last, so it lists only files that are fully stored."""
 
         def append(table: str, rows: DataFrame) -> None:
@@ -50,7 +55,7 @@ class FileLoader:
         records = materialize(check_rows(deliveries.loaded_records(parsed)))
         keys = ["file_id", "record_no"]
         outputs = {
-            "cleaned": typed_matches(records.where("fault IS NULL"), keys),
+            "cleaned": typed_matches(records.where("fault IS NULL"), keys, scheme=scheme),
             "rejected_records": records.where("fault IS NOT NULL").select(*keys, *RAW_FIELDS, "fault"),
             "rejected_files": deliveries.rejected_files(parsed),
         }
@@ -59,13 +64,13 @@ class FileLoader:
         counts = records.groupBy("file_id").agg(*map(F.expr, tallies))
         append("ledger", parsed.select("file_id", "file_name", "status").join(counts, "file_id", "left").fillna(0))
 
-    def _update_with_empty_files(self, source: str, files: DataFrame, batch_id: int) -> None:
+    def _with_empty_files(self, source: str, files: DataFrame, batch_id: int) -> DataFrame:
         """A file of zero bytes starts a batch but is no row of it, so such files are taken from a listing."""
         empty = deliveries.empty_deliveries(files.sparkSession, source)
         if batch_id:
             ledger = files.sparkSession.read.parquet(f"{self.folder}/ledger")
             empty = empty.join(ledger.where(f"batch < {batch_id} AND status = 'empty'"), "file_id", "anti")
-        self.update(files.unionByName(empty), batch_id)
+        return files.unionByName(empty)
 
 
 class FeedCleaner:
@@ -74,9 +79,10 @@ class FeedCleaner:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def start(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    def start(self, source: str, pace: Pace = CATCH_UP, scheme: PointScheme | None = None) -> StreamingQuery:
         """Follow the feed. Spark's state store remembers the ids it has seen."""
-        events = self._sorted_out(pace.read(self.spark, source, RESULT_FEED).dropDuplicates(["event_id"]))
+        feed = pace.read(self.spark, source, RESULT_FEED).dropDuplicates(["event_id"])
+        events = self._sorted_out(feed, fix_scheme(self.spark, self.folder, scheme))
         return pace.writer(events, self.folder).partitionBy("usable").format("parquet").start(f"{self.folder}/events")
 
     def read(self) -> DataFrame:
@@ -88,10 +94,10 @@ class FeedCleaner:
         return self._stored().where("NOT usable").select("original.*")
 
     @staticmethod
-    def _sorted_out(feed: DataFrame) -> DataFrame:
+    def _sorted_out(feed: DataFrame, scheme: PointScheme) -> DataFrame:
         marked = check_rows(feed).selectExpr("*", f"{USABLE} AS usable")
         kept = marked.selectExpr("*", f"IF(usable, NULL, struct({', '.join(feed.columns)})) AS original")
-        return typed_events(kept, "original", "usable")
+        return typed_events(kept, "original", "usable", scheme=scheme)
 
     def _stored(self) -> DataFrame:
         schema = StructType([*TYPED_EVENTS, StructField("original", RESULT_FEED), StructField("usable", BooleanType())])

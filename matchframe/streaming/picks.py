@@ -11,8 +11,7 @@ from matchframe.operators.backtest import bet_payouts, net_return
 from matchframe.operators.corrections import deciding_events, usable_events
 from matchframe.runtime import materialize, run_together
 from matchframe.schemas import FORECASTS, LABELS, MATCH_FEATURES, PROBABILITIES, RESULT_FEED
-from matchframe.sources.stored import StoredTable
-from matchframe.streaming.batches import CATCH_UP, BatchLog, MatchLookup, Pace
+from matchframe.streaming.batches import CATCH_UP, MATCH_BUCKET, BatchLog, MatchLookup, Pace, live_table
 
 _COUNTS = ("pending", "voided", "settled", "correct")
 
@@ -31,9 +30,9 @@ class BetAccount:
 
     def __init__(self, spark: SparkSession, folder: str, stake: float = STAKE):
         self.spark, self.folder, self.stake = spark, folder, stake
-        self.table = StoredTable(spark, f"{folder}/account")
-        self.bets = BatchLog(StoredTable(spark, f"{folder}/bets"), _sum_bets)
-        self.decisions = BatchLog(StoredTable(spark, f"{folder}/decisions"), deciding_events)
+        self.table = live_table(spark, f"{folder}/account")
+        self.bets = BatchLog(live_table(spark, f"{folder}/bets", MATCH_BUCKET), _sum_bets)
+        self.decisions = BatchLog(live_table(spark, f"{folder}/decisions", MATCH_BUCKET), deciding_events)
 
     def start(self, forecasts: str, feed: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Follow picks and results as one stream, so that either may come first."""
@@ -63,8 +62,8 @@ class BetAccount:
         self.table.replace(lines.groupBy("model").agg(*totals), version=batch_id)
 
     def _bookings(self, lookup: MatchLookup, batch_id: int, sign: int) -> DataFrame:
-        bets = lookup.rows_of(self.bets.through(batch_id))
-        results = deciding_events(lookup.rows_of(self.decisions.through(batch_id)))
+        bets = lookup.in_log(self.bets, batch_id)
+        results = deciding_events(lookup.in_log(self.decisions, batch_id))
         results = results.select("match_id", "withdrawn", label_of(F.col("winner")).alias("label"))
         cases = ("withdrawn IS NULL", "withdrawn", "NOT withdrawn", "NOT withdrawn AND label = prediction")
         counts = [f"IF({case}, {sign} * bets, 0) AS {name}" for name, case in zip(_COUNTS, cases, strict=True)]
@@ -81,7 +80,7 @@ class ModelMonitor:
 
     def __init__(self, spark: SparkSession, folder: str, stake: float = STAKE):
         self.spark, self.folder, self.stake = spark, folder, stake
-        self.table = StoredTable(spark, f"{folder}/windows")
+        self.table = live_table(spark, f"{folder}/windows")
 
     def start(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Follow arriving picks. The state is three sums per model and week."""

@@ -1,18 +1,23 @@
 """Streams that keep league tables and team form current."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from matchframe.functions.outcomes import PointScheme
 from matchframe.operators.corrections import apply_decisions, decided_matches, deciding_events, usable_events
 from matchframe.operators.form import current_form
 from matchframe.operators.sides import MEASURES, TEAM_SEASON, both_sides, season_totals, team_date_totals
+from matchframe.operators.skew import HotKeys
 from matchframe.operators.standings import rank_totals, standings
 from matchframe.runtime import materialize_measured
 from matchframe.schemas import CLEANED_MATCHES, RESULT_FEED
-from matchframe.sources.stored import StoredTable
-from matchframe.streaming.batches import CATCH_UP, BatchLog, MatchLookup, Pace
+from matchframe.sources.schemes import fix_scheme
+from matchframe.streaming.batches import CATCH_UP, MATCH_BUCKET, BatchLog, MatchLookup, Pace, live_table
+
+TEAM_BUCKETS = 4
 
 
 def _signed_sides(matches: DataFrame, sign: int) -> DataFrame:
@@ -26,26 +31,30 @@ class LiveStandings:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.table = StoredTable(spark, f"{folder}/standings", by_season=True)
-        self.decisions = BatchLog(StoredTable(spark, f"{folder}/decisions"), deciding_events)
-
-    def start(self, feed: str, archive: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
-        """Follow the feed. ``archive`` must hold the same matches at every restart."""
+        self.table = live_table(spark, f"{folder}/standings", "season")
+        self.archive = live_table(spark, f"{folder}/archive", MATCH_BUCKET)
+        self.decisions = BatchLog(live_table(spark, f"{folder}/decisions", MATCH_BUCKET), deciding_events)
+
+    def start(
+        self, feed: str, archive: Callable[[], DataFrame], pace: Pace = CATCH_UP, scheme: PointScheme | None = None
+    ) -> StreamingQuery:
+        """Follow the feed. The first start calls for the ``archive`` and stores it in buckets of ids."""
+        update = partial(self.update, fix_scheme(self.spark, self.folder, scheme))
         if self.table.version() is None:
-            self.table.replace(standings(archive))
-        events = pace.read(self.spark, feed, RESULT_FEED)
-        return pace.start_updates(events, self.folder, partial(self.update, archive))
+            self.archive.replace(archive(), version=0)
+            self.table.replace(standings(self.archive.read()))
+        return pace.start_updates(pace.read(self.spark, feed, RESULT_FEED), self.folder, update)
 
     def read(self) -> DataFrame:
         """The current tables."""
         return self.table.read()
 
-    def update(self, archive: DataFrame, events: DataFrame, batch_id: int) -> None:
+    def update(self, scheme: PointScheme, events: DataFrame, batch_id: int) -> None:
         """Take back what the batch's matches counted so far, add what they count now, and rank their seasons."""
-        arrived = self.decisions.record(usable_events(events), batch_id)
+        arrived = self.decisions.record(usable_events(events, scheme), batch_id)
         lookup = MatchLookup(arrived)
-        earlier = lookup.rows_of(self.decisions.through(batch_id - 1))
-        counted = apply_decisions(lookup.rows_of(archive), deciding_events(earlier))
+        earlier = lookup.in_log(self.decisions, batch_id - 1)
+        counted = apply_decisions(lookup.in_table(self.archive), deciding_events(earlier))
         counting = decided_matches(deciding_events(earlier.unionByName(arrived)))
         change, touched = materialize_measured(
             season_totals(_signed_sides(counted, -1).union(_signed_sides(counting, 1))), seasons="collect_set(season)"
@@ -57,32 +66,39 @@ class LiveStandings:
 
 
 class LiveForm:
-    """Each team's current totals, form and streak, right also when results come late."""
+    """Each team's current totals, form and streak, right also when results come late.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A season's teams are stored in ``team_buckets`` buckets, and a batch opens only those of its own teams.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, team_buckets: int = TEAM_BUCKETS):
         self.spark, self.folder = spark, folder
-        self.table = StoredTable(spark, f"{folder}/form", by_season=True)
-        self.entries = BatchLog(StoredTable(spark, f"{folder}/entries", by_season=True), team_date_totals)
+        bucket = f"concat_ws('_', season, pmod(xxhash64(team), {team_buckets}))"
+        self.table = live_table(spark, f"{folder}/form", bucket)
+        self.entries = BatchLog(live_table(spark, f"{folder}/entries", bucket), team_date_totals)
 
-    def start(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    def start(self, source: str, pace: Pace = CATCH_UP, scheme: PointScheme | None = None) -> StreamingQuery:
         """Follow arriving cleaned matches."""
-        matches = pace.read(self.spark, source, CLEANED_MATCHES)
-        return pace.start_updates(matches, self.folder, self.update)
+        update = partial(self.update, fix_scheme(self.spark, self.folder, scheme))
+        return pace.start_updates(pace.read(self.spark, source, CLEANED_MATCHES), self.folder, update)
 
     def read(self) -> DataFrame:
         """One row per season and team."""
         return self.table.read()
 
-    def update(self, matches: DataFrame, batch_id: int) -> None:
+    def update(self, scheme: PointScheme, matches: DataFrame, batch_id: int) -> None:
         """Recompute the teams that played in the batch from their season's entries.
 
         A late result can split or join runs anywhere in a season, so the entries are the state. They
         are kept in a table and not per key in memory, where one busy team would fill a task.
         """
         arrived = self.entries.record(both_sides(matches.where("date IS NOT NULL")), batch_id)
-        teams, touched = materialize_measured(arrived.select(*TEAM_SEASON).distinct(), seasons="collect_set(season)")
-        seasons = touched["seasons"]
-        form = current_form(self.entries.through(batch_id, seasons).join(teams, TEAM_SEASON, "semi"))
+        playing = arrived.selectExpr(*TEAM_SEASON, "true AS plays").distinct()
+        teams, touched = materialize_measured(playing, buckets=f"collect_set({self.table.part})")
+        buckets = touched["buckets"]
+        entries = self.entries.through(batch_id, buckets)
+        own = HotKeys.find(entries, TEAM_SEASON).left_join(entries, teams, TEAM_SEASON, deal_by="date").where("plays")
+        form = current_form(own, scheme=scheme)
         if batch_id:
-            form = form.unionByName(self.table.read(seasons, version=batch_id - 1).join(teams, TEAM_SEASON, "anti"))
-        self.table.replace(form, seasons, version=batch_id)
+            form = form.unionByName(self.table.read(buckets, version=batch_id - 1).join(teams, TEAM_SEASON, "anti"))
+        self.table.replace(form, buckets, version=batch_id)
