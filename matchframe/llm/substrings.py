@@ -3,12 +3,12 @@
 1. Anchors narrow the search. A window's anchor is the short phrase in it with the lowest hash, so
    equal windows have equal anchors, and only about one position in seven is shuffled.
 2. The windows around recurring anchors are grouped by hash, which names an earlier place for each
-   repeat. Neighbouring windows with neighbouring earlier places form a passage.
-3. The passages' words are cut from the documents that have them first.
-4. Each shard of documents compiles the passages suspected in it into Aho-Corasick automata, and all
+   repeat. Of a long repeated passage, just enough windows to cover it go on as phrases.
+3. The phrases' words are cut from the documents that have them first.
+4. Each shard of documents compiles the phrases suspected in it into Aho-Corasick automata, and all
    its documents stream through them.
 
-Hashes only propose passages. A word is removed only where an automaton matched the very text.
+Hashes only propose phrases. A word is removed only where an automaton matched the very text.
 """
 
 from collections.abc import Iterator
@@ -23,16 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from matchframe.llm.batches import (
-    Words,
-    by_bytes,
-    covered,
-    joined,
-    list_array,
-    per_text,
-    struct_array,
-    text_bytes,
-)
+from matchframe.llm.batches import Words, by_bytes, covered, joined, list_array, per_text, struct_array, text_bytes
 from matchframe.llm.columns import with_fields
 from matchframe.runtime import discard, freeing_shuffles, materialize
 
@@ -40,18 +31,19 @@ from matchframe.runtime import discard, freeing_shuffles, materialize
 _DOCUMENT = ["doc", "tie"]
 _PLACE = [*_DOCUMENT, "start"]
 _SOURCE = ["source_doc", "source_tie", "source_start"]
-_KEYED_PLACES = "key bigint, doc bigint, tie int, start int"
+_PLACE_TYPES = "doc bigint, tie int, start int"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# Passages break at fixed places of their source, so that near copies ask for the same ones.
-_PASSAGE_WINDOWS = 256
-# An automaton takes about 80 bytes for each byte of its passages.
+# An automaton takes about 80 bytes for each byte of its phrases.
 _AUTOMATON_BYTES = 1 << 20
 
 
-def _phrase_hashes(words: Words, width: int) -> np.ndarray:
-    """A hash of the ``width`` words from each word on. Near the end of a text it has no meaning."""
+def _word_hashes(words: Words) -> np.ndarray:
     ids, vocabulary = words.numbered()
-    single = np.fromiter(map(xxh64_intdigest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64)[ids]
+    return np.fromiter(map(xxh64_intdigest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64)[ids]
+
+
+def _phrase_hashes(single: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` words from each word on. Near the end of a text it has no meaning."""
     hashes = single.copy()
     for shift in range(1, width):
         hashes *= _MULTIPLIER
@@ -74,30 +66,30 @@ def _distinct_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield from by_bytes(batch.filter(np.append(True, np.invert(same))) if same.true_count else batch)
 
 
-def _keyed_places(rows: pa.RecordBatch, words: Words, chosen: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """The places of the ``chosen`` words under keys that bring each repeat together with an earlier place.
+def _places(rows: pa.RecordBatch, words: Words, chosen: np.ndarray) -> dict[str, np.ndarray]:
+    """The places of the ``chosen`` words of a batch."""
+    owners = np.searchsorted(words.first, chosen, side="right") - 1
+    start = (chosen - words.first[owners]).astype(np.int32)
+    return {"doc": rows["doc"].to_numpy()[owners], "tie": rows["tie"].to_numpy()[owners], "start": start}
 
-    Only a hash's first place in the batch goes under the hash itself. If there are more, they and the
-    first go under a key salted with that first place. So a hash that is everywhere makes no large group.
+
+def _keys(hashes: np.ndarray, places: dict[str, np.ndarray], is_first: np.ndarray) -> np.ndarray:
+    """The hash for its first place in a batch, and keys of their own for its later places.
+
+    The batch itself shows that those are repeats. So a hash that is everywhere makes no large group.
     """
-    owners = np.searchsorted(words.first, chosen, side="right") - 1
-    doc, tie, start = rows["doc"].to_numpy()[owners], rows["tie"].to_numpy()[owners], chosen - words.first[owners]
-    keys, first, group, sizes = np.unique_all(hashes[chosen])
-    salted = keys
-    for part in (doc, tie, start):
-        salted = (salted + part[first].astype(np.uint64) + 1) * _MULTIPLIER
-    repeats = np.flatnonzero(sizes[group] > 1)
-    sent = np.concatenate((first, repeats))
-    keys = np.concatenate((keys, salted[group[repeats]])).view(np.int64)
-    return pa.record_batch({"key": keys, "doc": doc[sent], "tie": tie[sent], "start": start[sent].astype(np.int32)})
+    salted = hashes
+    for part in places.values():
+        salted = (salted + part.astype(np.uint64) + 1) * _MULTIPLIER
+    return np.where(is_first, hashes, salted).view(np.int64)
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Every phrase that has the lowest hash in some window."""
+    """Every phrase that has the lowest hash in some window, and whether the batch has it twice."""
     choices = window - _anchor_words(window) + 1
     for rows in _distinct_documents(batches):
         words = Words.of(rows["text"])
-        hashes = _phrase_hashes(words, _anchor_words(window))
+        hashes = _phrase_hashes(_word_hashes(words), _anchor_words(window))
         lowest = hashes.copy()
         for shift in range(1, choices):
             np.minimum(lowest[:-shift], hashes[shift:], out=lowest[:-shift])
@@ -105,100 +97,119 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         best_chance = lowest.copy()
         for shift in range(1, choices):
             np.maximum(best_chance[shift:], lowest[:-shift], out=best_chance[shift:])
-        yield _keyed_places(rows, words, np.flatnonzero(hashes == best_chance), hashes)
+        chosen = np.flatnonzero(hashes == best_chance)
+        places, (_, first, group, sizes) = _places(rows, words, chosen), np.unique_all(hashes[chosen])
+        keys = _keys(hashes[chosen], places, chosen[first[group]] == chosen)
+        yield pa.record_batch({"key": keys, **places, "twice": sizes[group] > 1})
 
 
 def _suspect_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Every window that holds one of its document's recurring ``anchors``."""
+    """Every window that holds one of its document's recurring ``anchors``, with a hash of its ``setting``.
+
+    That is the word before and the word after, and null at the edge of a text. A window that the batch
+    has earlier goes only if it is needed as a phrase, and then with that earlier place under a key of their own.
+    """
     for rows in _distinct_documents(batches):
         words = Words.of(rows["text"])
+        single, fits = _word_hashes(words), _starts_window(words, window)
         anchors = np.repeat(words.first[:-1], rows["anchors"].value_lengths()) + rows["anchors"].flatten().to_numpy()
-        anchors = anchors[anchors < len(words.starts)]
-        near = covered(np.maximum(anchors + _anchor_words(window) - window, 0), anchors + 1, len(words.starts))
-        chosen = np.flatnonzero(near & _starts_window(words, window))
-        yield _keyed_places(rows, words, chosen, _phrase_hashes(words, window))
+        anchors = anchors[anchors < len(single)]
+        near = covered(np.maximum(anchors + _anchor_words(window) - window, 0), anchors + 1, len(single))
+        chosen = np.flatnonzero(near & fits)
+        hashes, places = _phrase_hashes(single, window)[chosen], _places(rows, words, chosen)
+        setting = (single[chosen - 1] * _MULTIPLIER + single.take(chosen + window, mode="clip")).astype(np.int32)
+        at_edge = (places["start"] == 0) | ~_starts_window(words, window + 1)[chosen]
+        _, first, group = np.unique(hashes, return_index=True, return_inverse=True)
+        source = first[group]
+        is_first = chosen[source] == chosen
+        columns = {"key": _keys(hashes, places, is_first), **places}
+        found = pa.record_batch({**columns, "setting": pa.array(setting, mask=at_edge | ~is_first)})
+        yield found.filter(is_first)
+
+        inside_passage = (setting == setting[source]) & ~at_edge & ~at_edge[source]
+        needed = np.flatnonzero(~is_first & (~inside_passage | (places["start"][source] % window == 0)))
+        needed = needed[np.unique(words.owners[chosen[needed]] << 32 | source[needed], return_index=True)[1]]
+        repeats = found.take(needed)
+        yield from (repeats, found.take(source[needed]).set_column(0, "key", repeats["key"]))
 
 
 def _recurring_anchors(texts: DataFrame, window: int) -> DataFrame:
     """Per document, the starts of its anchors that occur anywhere else."""
-    # Sorting makes the batches, and with them the salts, the same in every attempt of a task.
-    places = texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(partial(_anchors, window=window), _KEYED_PLACES)
-    recurring = places.withColumn("count", F.count("*").over(Window.partitionBy("key"))).where("count > 1")
+    # Sorting makes the batches, and with them the keys, the same in every attempt of a task.
+    places = texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(
+        partial(_anchors, window=window), f"key bigint, {_PLACE_TYPES}, twice boolean"
+    )
+    recurring = places.withColumn("count", F.count("*").over(Window.partitionBy("key"))).where("twice OR count > 1")
     return recurring.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(F.collect_set("start").alias("anchors"))
 
 
-def _suspect_passages(texts: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
-    """Each document with the earlier place and the number of ``words`` of each passage that it seems to repeat."""
-    suspects = texts.join(anchors, _DOCUMENT).sortWithinPartitions(*_DOCUMENT)
-    places = suspects.mapInArrow(partial(_suspect_windows, window=window), _KEYED_PLACES)
+def _suspects(texts: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
+    """Each document with the earlier places of phrases that together cover all its repeated windows.
+
+    A window in the same setting as its source lies inside a longer repeated passage. Such a passage is
+    covered by its two ends and by the windows that start at a multiple of their length in the source.
+    """
+    suspected = texts.join(anchors, _DOCUMENT).sortWithinPartitions(*_DOCUMENT)
+    places = suspected.mapInArrow(partial(_suspect_windows, window=window), f"key bigint, {_PLACE_TYPES}, setting int")
     in_order = Window.partitionBy("key").orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earliest = [F.first(name).over(in_order).alias(source) for name, source in zip(_PLACE, _SOURCE, strict=True)]
-    repeats = places.select(*_PLACE, *earliest).where(F.array(*_PLACE) != F.array(*_SOURCE))
-    shift = F.col("source_start") - F.col("start")
-    along = Window.partitionBy(*_DOCUMENT).orderBy("source_doc", "source_tie", shift, "start")
-    runs = repeats.withColumn("run", F.col("start") - F.dense_rank().over(along)).groupBy(
-        *_DOCUMENT, "source_doc", "source_tie", shift, "run", F.expr(f"source_start DIV {_PASSAGE_WINDOWS}")
+    earliest = [F.first(name).over(in_order).alias(f"source_{name}") for name in (*_PLACE, "setting")]
+    return (
+        places.select("*", *earliest)
+        .where(F.array(*_PLACE) != F.array(*_SOURCE))
+        .where(f"nvl(setting <> source_setting, true) OR source_start % {window} = 0")
+        .select(*_DOCUMENT, *_SOURCE)
     )
-    words = F.max("start") - F.min("start") + window
-    passages = runs.agg(F.min("source_start").alias("source_start"), words.alias("words"))
-    return passages.select(*_DOCUMENT, *_SOURCE, "words").distinct()
 
 
-def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``wanted`` passages of each text, with a space before and after every word."""
-    for batch in batches:
-        for rows in by_bytes(batch):
-            words = Words.of(rows["text"])
-            spaced, offsets = joined(words.spelled(), b" ")
-            owners = np.repeat(np.arange(len(rows)), rows["wanted"].value_lengths())
-            wanted = pa.RecordBatch.from_struct_array(rows["wanted"].flatten())
-            first = words.first[owners] + wanted["source_start"].to_numpy()
-            last = first + wanted["words"].to_numpy()
-            present = np.flatnonzero(last <= words.first[owners + 1])
-            for some in np.array_split(present, len(present) // 1024 + 1):
-                phrases = [b" " + spaced[offsets[first[one]] : offsets[last[one]]] for one in some]
-                yield wanted.take(some).append_column("phrase", pa.array(phrases, pa.binary()))
-
-
-def _passage_texts(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    wanted = (
-        suspects.select(*_SOURCE, "words")
-        .distinct()
-        .groupBy(F.col("source_doc").alias("doc"), F.col("source_tie").alias("tie"))
-        .agg(F.collect_list(F.struct(*_SOURCE, "words")).alias("wanted"))
-    )
-    schema = "source_doc bigint, source_tie int, source_start int, words int, phrase binary"
-    return texts.join(materialize(wanted), _DOCUMENT).mapInArrow(_cut_passages, schema).distinct()
+def _cut_phrases(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The windows at each text's ``wanted`` starts, with a space before and after every word."""
+    for rows in chain.from_iterable(map(by_bytes, batches)):
+        words = Words.of(rows["text"])
+        spaced, offsets = joined(words.spelled(), b" ")
+        owners = np.repeat(np.arange(len(rows)), rows["wanted"].value_lengths())
+        starts = words.first[owners] + rows["wanted"].flatten().to_numpy()
+        starts = starts[starts + window <= words.first[owners + 1]]
+        bounds = zip(offsets[starts].tolist(), offsets[starts + window].tolist(), strict=True)
+        phrases = pa.array([b" " + spaced[start:end] for start, end in bounds], pa.binary())
+        yield pa.record_batch({**_places(rows, words, starts), "phrase": phrases})
+
+
+def _phrases(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
+    """The ``phrase`` at each earlier place that the ``suspects`` name."""
+    places = suspects.select(*_SOURCE).distinct().toDF(*_PLACE).repartition(*_DOCUMENT)
+    wanted = materialize(places.groupBy(*_DOCUMENT).agg(F.collect_list("start").alias("wanted")))
+    cut = partial(_cut_phrases, window=window)
+    return texts.join(wanted, _DOCUMENT).mapInArrow(cut, f"{_PLACE_TYPES}, phrase binary").toDF(*_SOURCE, "phrase")
 
 
 def _automata(phrases: pa.Array) -> Iterator[ahocorasick.Automaton]:
     """Automata of bounded size that together know all ``phrases``, each by the number of its first appearance."""
-    numbered = pa.record_batch({"text": phrases, "number": np.arange(len(phrases))})
-    for shard in by_bytes(numbered, _AUTOMATON_BYTES):
+    _, first = np.unique(phrases.dictionary_encode().indices, return_index=True)
+    for shard in by_bytes(pa.record_batch({"text": phrases.take(first), "number": first}), _AUTOMATON_BYTES):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for phrase, number in zip(shard["text"].to_pylist()[::-1], shard["number"].to_pylist()[::-1], strict=True):
+        for phrase, number in zip(shard["text"].to_pylist(), shard["number"].to_pylist(), strict=True):
             automaton.add_word(phrase.decode("latin-1"), number)
         automaton.make_automaton()
         yield automaton
 
 
-def _remove_repeats(shard: pa.RecordBatch) -> pa.Array:
+def _remove_repeats(shard: pa.RecordBatch, window: int) -> pa.Array:
     words = Words.of(shard["text"])
     spelled = words.spelled()
     spaced, offsets = joined(spelled, b" ")
     stream = " " + spaced.decode("latin-1")
-    passages = pa.RecordBatch.from_struct_array(shard["passages"].flatten())
-    passages = passages.sort_by([(name, "ascending") for name in _SOURCE])
-    source_doc, source_tie, source_start, lengths = (passages[name].to_numpy() for name in (*_SOURCE, "words"))
+    phrases = pa.RecordBatch.from_struct_array(shard["phrases"].flatten())
+    phrases = phrases.sort_by([(name, "ascending") for name in _SOURCE])
+    source_doc, source_tie, source_start = (phrases[name].to_numpy() for name in _SOURCE)
     documents = list(zip(shard["doc"].to_pylist(), shard["tie"].to_pylist(), pairwise(words.first), strict=True))
     removed = np.zeros(len(spelled), bool)
-    for automaton in _automata(passages["phrase"]):
+    for automaton in _automata(phrases["phrase"]):
         for doc, tie, (first, last) in documents:
             matches = np.fromiter(chain.from_iterable(automaton.iter(stream[offsets[first] : offsets[last] + 1])), int)
             if len(matches):
                 found = matches[1::2]
                 ends = np.searchsorted(offsets, offsets[first] + matches[::2]) - first
-                starts = ends - lengths[found]
+                starts = ends - window
                 later = np.where(tie == source_tie[found], starts > source_start[found], tie > source_tie[found])
                 later = np.where(doc == source_doc[found], later, doc > source_doc[found])
                 removed[first:last] |= covered(starts[later], ends[later], last - first)
@@ -222,17 +233,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     texts = docs.select(*keys, text_bytes().alias("text"))
     with freeing_shuffles(docs.sparkSession):
         anchors = materialize(_recurring_anchors(texts, window))
-        suspects = materialize(_suspect_passages(texts, anchors, window))
-        phrases = materialize(_passage_texts(texts, suspects))
-        passage = F.struct(*_SOURCE, "words", "phrase")
-        wanted = suspects.join(phrases, [*_SOURCE, "words"]).repartition(*_DOCUMENT)
-        passages = materialize(wanted.groupBy(*_DOCUMENT).agg(F.collect_list(passage).alias("passages")))
-    discard(anchors, suspects, phrases)
-    rows = docs.select(*keys, F.struct("*").alias("row")).join(passages, _DOCUMENT, "left")
+        suspects = materialize(_suspects(texts, anchors, window).distinct())
+        found = materialize(_phrases(texts, suspects, window).distinct())
+        by_document = suspects.join(found, _SOURCE).repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
+        phrases = materialize(by_document.agg(F.collect_list(F.struct(*_SOURCE, "phrase")).alias("phrases")))
+    discard(anchors, suspects, found)
+    rows = docs.select(*keys, F.struct("*").alias("row")).join(phrases, _DOCUMENT, "left")
     result = per_text(
-        _remove_repeats,
+        partial(_remove_repeats, window=window),
         "n_words bigint, n_removed bigint, kept_text string",
         text=text_bytes("row.text"),
-        **{name: F.col(name) for name in (*_DOCUMENT, "passages")},
+        **{name: F.col(name) for name in (*_DOCUMENT, "phrases")},
     )
     return with_fields(rows, result, keep="row.*")

@@ -46,8 +46,18 @@ def test_copies_near_copies_and_shared_passages_in_many_small_automata(spark, mo
     assert cleaned(spark, texts, 20, partitions=7) == brute_force(texts, 20)
 
 
+def test_texts_spliced_from_one_another_equal_brute_force(spark):
+    draw, texts = random.Random(10), [prose(0, 300).split()]
+    for seed in range(1, 300):
+        cuts = [(draw.choice(texts), draw.randrange(60)) for _ in range(4)]
+        spliced = [word for text, at in cuts for word in text[at : at + draw.randrange(70)]]
+        texts.append(spliced + prose(seed, 9).split())
+    texts = [" ".join(words) for words in draw.sample(texts, len(texts))]
+    assert cleaned(spark, texts, 8, partitions=7) == brute_force(texts, 8)
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
-    monkeypatch.setattr(substrings, "_phrase_hashes", lambda words, width: np.ones(len(words.starts), np.uint64))
+    monkeypatch.setattr(substrings, "_word_hashes", lambda words: np.ones(len(words.starts), np.uint64))
     assert [removed for _, removed, _ in cleaned(spark, [prose(seed, 40) for seed in range(5)], 20)] == [0] * 5
 
 
