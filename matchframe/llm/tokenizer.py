@@ -5,11 +5,15 @@ library holds at once, however long a text is. It also saves most of the work, b
 are mostly single words: a worker encodes each distinct part once and remembers the result.
 """
 
+import json
 import os
+import re
 import string
+import struct
 from collections.abc import Callable, Iterable
 from itertools import batched, chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +32,17 @@ _MEMORY_BYTES = 160 << 20
 _BYTES_PER_ENTRY = 110
 # How vocabularies write a space and a line break.
 _PLAIN_SPELLING = str.maketrans("▁ĠĊ", "  \n")
+# White space beyond ASCII and sentencepiece's sign for a space, each as the number that its UTF-8 bytes make.
+_WIDE_SPACES = [int.from_bytes(one.encode()) for one in map(chr, range(0x80, 0x3001)) if one.isspace() or one == "▁"]
+# Normalisers that change a Latin, Greek or Cyrillic letter in the same way whatever letters surround it.
+_LETTERWISE_NORMALISERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+_LETTERS = [chr(code) for code in range(0x500) if chr(code).isalpha()]
 _PROBE_ENDS = ["a", "Z", "7", "é", "Σ", "語", ".", "'", "’", " ", "\u00a0", "\u2003", "\n", "<|endoftext|>"]
-_PROBE_STARTS = ["", "s", "Word", "12", " x", "\n", "!", "\u0301"]
+_PROBE_STARTS = ["", "s", "Word", "inWORDs", "long" * 40, "12", " x", "\n", "!", "\u0301"]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -45,13 +58,78 @@ def _candidate_boundaries(vocabulary: Iterable[str]) -> np.ndarray:
     """
     parted = np.zeros((256, 256), bool)
     parted[:, list(b" \n")] = True
-    parted[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = False
+    parted[[code for code in range(0x80) if chr(code).isspace()]] = False
     parted[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
     tokens = np.frombuffer("\t".join(vocabulary).translate(_PLAIN_SPELLING).encode(), np.uint8)
     parted[tokens[:-1], tokens[1:]] = False
     return parted
 
 
+def _follows_wide_space(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    last_three = sum(data.take(cuts - back, mode="clip").astype(np.int32) << 8 * (back - 1) for back in (1, 2, 3))
+    return np.isin(last_three, _WIDE_SPACES) | np.isin(last_three & 0xFFFF, _WIDE_SPACES)
+
+
+class _Library(NamedTuple):
+    """A tokenizer's ``vocabulary``, how it encodes whole texts and their parts, and what it puts before a text."""
+
+    vocabulary: Iterable[str]
+    encode_texts: Callable[[list[str]], Iterable[list[int]]]
+    encode_parts: Callable[[list[str]], Iterable[list[int]]]
+    lead: bytes = b""
+
+
+def _plain_spellings(tokenizer: Tokenizer, normaliser: dict | None) -> dict[int, str]:
+    """How a word's letters and the space before it reach the model; empty unless that goes letter by letter."""
+
+    def prepared(text: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(text) if normaliser else text
+        return "\n".join(word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    steps = normaliser.get("normalizers", [normaliser]) if normaliser else []
+    inside_words = [f"{token.content.strip()}a".isalpha() for token in tokenizer.get_added_tokens_decoder().values()]
+    letterwise = all(step in _LETTERWISE_NORMALISERS for step in steps) and not any(inside_words)
+    if not letterwise or tokenizer.pre_tokenizer is None or not (space := re.fullmatch("(.*)a", prepared(" a"))):
+        return {}
+    inside = {ord(letter): re.fullmatch("a(.+)a", prepared(f"a{letter}a")) for letter in _LETTERS}
+    return {ord(" "): space[1]} | {code: match[1] for code, match in inside.items() if match}
+
+
+def _from_tokenizers(content: bytes) -> _Library:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_buffer(content)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    spellings, tokenize = _plain_spellings(tokenizer, json.loads(content)["normalizer"]), tokenizer.model.tokenize
+    letters = "".join(map(chr, spellings)).strip()
+
+    def encode_texts(texts: list[str]) -> Iterable[list[int]]:
+        return (one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def encode_parts(parts: list[str]) -> Iterable[list[int]]:
+        # Preparing a part costs the library three times as much as encoding it, so plain words skip that.
+        plain = list(map(bool, map(re.compile(f" ?[{letters}]+").fullmatch, parts)))
+        others = encode_texts([part for part, is_plain in zip(parts, plain, strict=True) if not is_plain])
+        for part, is_plain in zip(parts, plain, strict=True):
+            yield [token.id for token in tokenize(part.translate(spellings))] if is_plain else next(others)
+
+    return _Library(tokenizer.get_vocab(), encode_texts, encode_parts if letters else encode_texts)
+
+
+def _from_sentencepiece(content: bytes) -> _Library:
+    processor = SentencePieceProcessor(model_proto=content)
+
+    def encode_texts(texts: list[str]) -> list[list[int]]:
+        return processor.encode(texts, num_threads=1)
+
+    def encode_parts(parts: list[str]) -> list[list[int]]:
+        # Sentencepiece puts a space before whatever it is given. A line break takes it in a part's stead.
+        line_break, *encoded = encode_texts(["\n" + part for part in ["", *parts]])
+        return [ids[len(line_break) :] for ids in encoded]
+
+    return _Library(processor.id_to_piece(list(range(len(processor)))), encode_texts, encode_parts, lead=b" ")
+
+
 class Encoder:
     """A tokenizer in one worker: a ``.json`` file of tokenizers, or a ``.model`` file of sentencepiece.
 
@@ -60,29 +138,8 @@ class Encoder:
     """
 
     def __init__(self, content: bytes, suffix: str):
-        self._lead = b""
-        if suffix == ".json":
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            tokenizer = Tokenizer.from_buffer(content)
-            tokenizer.no_padding()
-            tokenizer.no_truncation()
-            vocabulary = tokenizer.get_vocab()
-
-            def encode_whole(texts: list[str]) -> list[list[int]]:
-                return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-            self._encode = encode_whole
-        else:
-            processor = SentencePieceProcessor(model_proto=content)
-            vocabulary = processor.id_to_piece(list(range(len(processor))))
-
-            def encode_whole(texts: list[str]) -> list[list[int]]:
-                return processor.encode(texts, num_threads=1)
-
-            # Sentencepiece puts a space before whatever it is given. A line break takes it in a part's stead.
-            skipped = len(encode_whole(["\n"])[0])
-            self._encode = lambda parts: [ids[skipped:] for ids in encode_whole(["\n" + part for part in parts])]
-            self._lead = b" "
+        load = _from_tokenizers if suffix == ".json" else _from_sentencepiece
+        vocabulary, encode_whole, self._encode, self._lead = load(content)
         self._boundaries = _candidate_boundaries(vocabulary).ravel()
         self._forget()
         marks = " \n.,'|"
@@ -117,6 +174,8 @@ class Encoder:
         values = np.frombuffer(data, np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._boundaries.take(values[:-1].astype(np.uint16) << 8 | values[1:])
+        beyond_ascii = np.flatnonzero(is_cut[1:] & (values >= 0x80)) + 1
+        is_cut[beyond_ascii] = ~_follows_wide_space(values, beyond_ascii)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         parts = binary_array(data, cuts).dictionary_encode()
@@ -126,10 +185,14 @@ class Encoder:
     def _look_up(self, parts: list[bytes]) -> list[bytes]:
         encodings = list(map(self._known.get, parts))
         for new in batched([place for place, known in enumerate(encodings) if known is None], _PARTS_PER_CALL):
-            for place, ids in zip(new, self._encode([parts[place].decode() for place in new]), strict=True):
-                encodings[place] = packed = np.array(ids, ID_TYPE).tobytes()
-                if (grown := self._known_bytes + len(parts[place]) + len(packed) + _BYTES_PER_ENTRY) < _MEMORY_BYTES:
-                    self._known[parts[place]], self._known_bytes = packed, grown
+            unknown = [parts[place] for place in new]
+            packed = [struct.pack(f"<{len(ids)}I", *ids) for ids in self._encode(list(map(bytes.decode, unknown)))]
+            for place, encoding in zip(new, packed, strict=True):
+                encodings[place] = encoding
+            needed = self._known_bytes + sum(map(len, unknown + packed)) + _BYTES_PER_ENTRY * len(new)
+            if needed < _MEMORY_BYTES:
+                self._known.update(zip(unknown, packed, strict=True))
+                self._known_bytes = needed
         return encodings
 
 

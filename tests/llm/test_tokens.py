@@ -1,11 +1,12 @@
 import json
+import random
 from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -41,10 +42,24 @@ def ids_of(encoding, texts):
 @pytest.mark.parametrize("name", FILES)
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=30).map("".join), min_size=1))
+@example(["▁  ", "a\xa0  b"])
 def test_splitting_changes_no_id(name, texts):
     assert ids_of(encoder(name), texts) == list(map(whole_text_encoding(name), texts))
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_of_any_letters_get_the_librarys_ids(name):
+    draw, letters = random.Random(1), [chr(code) for code in range(0x600) if chr(code).isalpha()]
+    texts = [f"{letter} {letter}{''.join(draw.choices(letters, k=3))}{letter}" for letter in letters]
+    assert ids_of(encoder(name), texts) == list(map(whole_text_encoding(name), texts))
+
+
+def test_an_added_token_is_found_inside_a_word():
+    library = Tokenizer.from_file(tokenizer_path(FILES[0]))
+    library.add_tokens(["ndersta"])
+    assert ids_of(Encoder(library.to_str().encode(), ".json"), ["I understand"]) == [library.encode("I understand").ids]
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_the_library_is_given_short_parts_of_a_long_text(name, monkeypatch):
     seen, encode = [], encoder(name)._encode
