@@ -60,7 +60,7 @@ def seasons_of(df: DataFrame) -> list[int]:
     limit = int(df.sparkSession.conf.get(MAX_SEASONS_SETTING, str(DEFAULT_MAX_SEASONS)))
     seasons = df.select("season").dropna().distinct().orderBy("season").take(limit + 1)
     if len(seasons) > limit:
-        raise ValueError(f"The season column has over {limit} values. If that is right, raise {MAX_SEASONS_SETTING}.")
+        raise ValueError(f"The season column has over {limit} values, so it cannot hold years ({MAX_SEASONS_SETTING})")
     return [row.season for row in seasons]
 
 

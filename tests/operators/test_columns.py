@@ -1,6 +1,6 @@
 import pytest
 
-from matchframe.operators.columns import MAX_SEASONS, seasons_of
+from matchframe.operators.columns import DEFAULT_MAX_SEASONS, MAX_SEASONS_SETTING, seasons_of
 
 
 def test_seasons_are_listed_in_order_without_null(spark):
@@ -9,4 +9,9 @@ def test_seasons_are_listed_in_order_without_null(spark):
 
 def test_a_column_of_identifiers_is_not_collected_as_seasons(spark):
     with pytest.raises(ValueError, match="cannot hold years"):
-        seasons_of(spark.range(MAX_SEASONS + 1).toDF("season"))
+        seasons_of(spark.range(DEFAULT_MAX_SEASONS + 1).toDF("season"))
+
+
+def test_the_limit_on_seasons_is_a_setting(spark, configure):
+    configure(MAX_SEASONS_SETTING, 2 * DEFAULT_MAX_SEASONS)
+    assert len(seasons_of(spark.range(DEFAULT_MAX_SEASONS + 1).toDF("season"))) == DEFAULT_MAX_SEASONS + 1
