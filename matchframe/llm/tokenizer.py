@@ -28,7 +28,7 @@ ID_TYPE = np.dtype("<u4")
 
 _PARTS_PER_CALL = 4096
 # The most that a worker remembers. A part that is not remembered is encoded again when it returns.
-_MEMORY_BYTES = 160 << 20
+_MEMORY_BYTES = 80 << 20
 _BYTES_PER_ENTRY = 110
 # How vocabularies write a space and a line break.
 _PLAIN_SPELLING = str.maketrans("▁ĠĊ", "  \n")
