@@ -43,3 +43,11 @@ def test_concurrent_calls_keep_their_order_and_their_errors(spark):
     assert runtime.run_together(spark, [spark.range(size).count for size in (5, 1, 3)]) == [5, 1, 3]
     with pytest.raises(ZeroDivisionError):
         runtime.run_together(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_shuffles_are_freed_only_inside_the_block(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with runtime.freeing_shuffles(spark):
+        table = runtime.materialize(spark.range(10).distinct())
+        assert spark.conf.get(setting) == "true"
+    assert (spark.conf.get(setting), table.count()) == ("false", 10)
