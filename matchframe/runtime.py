@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
 from threading import Lock
@@ -27,6 +27,9 @@ from matchframe.sources.files import Location
 TASK_ROWS_SETTING = "spark.matchframe.taskRows"
 DEFAULT_TASK_ROWS = 500_000
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROW_GROUP_BYTES = 128 << 20
+# Less of a file than this does not pay for a task of its own.
+_LEAST_TASK_BYTES = 1 << 20
 
 _scope = ContextVar("scratch_scope", default=f"matchframe-{uuid.uuid4().hex}")
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -76,14 +79,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each query's shuffle files when it ends, so that the steps of a job do not add up on disk."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give one of Spark's settings another value until the block ends."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(name, before)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop each query's shuffle files when it ends, so that the steps of a job do not add up on disk."""
+    return session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -130,6 +138,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def read_spread(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet for heavy per-row work. A lone file that may be a single row group is dealt to all cores.
+
+    One task would read all of it, however many splits it has. Folders and larger files are not shuffled.
+    """
+    table, location = spark.read.parquet(path), Location(spark, path)
+    size = location.size() if location.is_file() else 0
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    return table.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else table
+
+
 def run_together(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -27,6 +27,10 @@ class Location:
         """Whether this is an existing file and no folder."""
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of this file."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def holds(self, pattern: str) -> bool:
         """Whether a name in this folder matches a glob pattern."""
         return bool(self._fs.globStatus(self._new_path(self._path, pattern)))

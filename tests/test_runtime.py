@@ -2,9 +2,12 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from matchframe import runtime
+from tests.support.plans import plan_of
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -51,3 +54,19 @@ def test_shuffles_are_freed_only_inside_the_block(spark):
         table = runtime.materialize(spark.range(10).distinct())
         assert spark.conf.get(setting) == "true"
     assert (spark.conf.get(setting), table.count()) == ("false", 10)
+
+
+def test_only_a_lone_file_of_one_row_group_size_is_dealt_to_the_cores(spark, tmp_path, monkeypatch):
+    file = tmp_path / "rows.parquet"
+    pq.write_table(pa.table({"id": range(1000)}), file)
+
+    def is_dealt(path):
+        table = runtime.read_spread(spark, str(path))
+        assert sorted(row.id for row in table.collect()) == list(range(1000))
+        return "Exchange" in plan_of(table)
+
+    assert not is_dealt(file)
+    monkeypatch.setattr(runtime, "_LEAST_TASK_BYTES", 100)
+    assert (is_dealt(file), is_dealt(tmp_path)) == (spark.sparkContext.defaultParallelism > 1, False)
+    monkeypatch.setattr(runtime, "_ROW_GROUP_BYTES", 1000)
+    assert not is_dealt(file)
