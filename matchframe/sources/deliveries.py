@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.runtime import small_table
+from matchframe.runtime import session_setting, small_table
 from matchframe.schemas import RAW_FIELDS, RESULT_FILES
 from matchframe.sources.tables import is_parquet
 
@@ -17,6 +17,7 @@ LOADED = "loaded"
 CSV_FILES = "*.csv"
 UNPACKED_FILES = "part-*.txt"
 _ID_FOLDER = r"/file_id=(-?[0-9]+)/[^/]+\z"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # RFC 4180 as patterns. Possessive quantifiers keep matching linear in the length of the file.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -51,6 +52,12 @@ def as_deliveries(binary_files: DataFrame) -> DataFrame:
     )
 
 
+def _binary_files(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> DataFrame:
+    """The files of a folder, listed by two tasks per core. Left alone, Spark starts a task for every subfolder."""
+    with session_setting(spark, _LISTING_TASKS_SETTING, 2 * spark.sparkContext.defaultParallelism):
+        return spark.read.format("binaryFile").options(**folder_options(pattern)).load(folder)
+
+
 def _zero_byte_files(binary_files: DataFrame) -> DataFrame:
     """The deliveries that Spark lists for a ``binaryFile`` scan but passes over, as it does all files of zero bytes."""
     paths = [(unquote(address).replace(":///", ":/", 1),) for address in binary_files.inputFiles()]
@@ -60,14 +67,14 @@ def _zero_byte_files(binary_files: DataFrame) -> DataFrame:
 
 def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``*.csv`` file of zero bytes in a folder."""
-    return _zero_byte_files(spark.read.format("binaryFile").options(**folder_options()).load(folder))
+    return _zero_byte_files(_binary_files(spark, folder))
 
 
 def read_deliveries(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> DataFrame:
     """One row per file, from a Parquet table of their contents or from a folder of files named like ``pattern``."""
     if is_parquet(spark, path):
         return spark.read.schema(RESULT_FILES).parquet(path)
-    files = spark.read.format("binaryFile").options(**folder_options(pattern)).load(path)
+    files = _binary_files(spark, path, pattern)
     return as_deliveries(files).unionByName(_zero_byte_files(files))
 
 
