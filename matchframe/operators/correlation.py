@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchframe.kernels import column_matrix, in_chunks
 from matchframe.operators.distributions import long_form, name_of
+from matchframe.runtime import materialize
 
 _CHUNK_ROWS = 131_072
 
@@ -57,12 +58,13 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     generated code, so tasks reduce their rows to centred moments, which SQL then pools.
     """
     sides = ", ".join(f"{side}_{name} double" for name in ("mean", "spread", "low", "high") for side in "ab")
-    moments = df.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in sorted(columns)]).mapInArrow(
-        _pair_moments, f"a string, b string, rows bigint, together double, {sides}"
-    )
+    values = df.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in sorted(columns)])
+    moments = materialize(values.mapInArrow(_pair_moments, f"a string, b string, rows long, together double, {sides}"))
     # Chunk means are measured from a common point first, so that pooling them cancels no digits.
-    pair = "OVER (PARTITION BY a, b)"
-    shifted = moments.selectExpr("*", *[f"{side}_mean - avg({side}_mean) {pair} AS {side}_shift" for side in "ab"])
+    # There is one such point per pair of columns, however many rows there are.
+    centres = moments.groupBy("a", "b").agg(*[F.avg(f"{side}_mean").alias(f"{side}_centre") for side in "ab"])
+    shifts = [f"{side}_mean - {side}_centre AS {side}_shift" for side in "ab"]
+    shifted = moments.join(F.broadcast(centres), ["a", "b"]).selectExpr("*", *shifts)
 
     def pooled(within: str, x: str, y: str) -> str:
         between = f"try_divide(sum(rows * {x}_shift) * sum(rows * {y}_shift), sum(rows))"

@@ -8,6 +8,7 @@ from matchframe.operators.distributions import PERCENTS, feature_histograms
 from matchframe.queries.analysis import approx_feature_quantiles
 from matchframe.queries.archive import approx_season_coverage
 from matchframe.schemas import NUMERIC_FEATURES
+from tests.support.plans import plan_of
 from tests.support.rows import by_key, read_rows, tuples
 
 
@@ -48,7 +49,9 @@ def test_correlation_pools_tasks_without_losing_digits(spark):
     rows = spark.range(0, 3000, 1, 7).selectExpr(
         "1e9D + id AS far", "id % 17 + id / 100 AS near", "0.1D AS flat", "IF(id = 5, 1, NULL) AS once"
     )
-    found = by_key(correlation_pairs(rows, rows.columns), "feature_a", "feature_b")
+    pairs = correlation_pairs(rows, rows.columns)
+    assert "Window" not in plan_of(pairs)
+    found = by_key(pairs, "feature_a", "feature_b")
     ids = np.arange(3000)
     assert found["far", "near"].correlation == pytest.approx(np.corrcoef(ids, ids % 17 + ids / 100)[0, 1], abs=1e-10)
     assert found["far", "flat"][2:] == (3000, None)
