@@ -15,6 +15,7 @@ from matchframe.llm.substrings import remove_repeated_passages
 from matchframe.llm.token_counts import count_tokens
 from matchframe.llm.tokenizer import tokenizer_path
 from matchframe.queries.inputs import table_path
+from matchframe.runtime import read_spread
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -24,7 +25,7 @@ CONTEXT_TOKENS = 1024
 
 def load(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the corpus tables: ``documents``, ``benchmark`` or ``labels``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_spread(spark, table_path(data_dir, name))
 
 
 def _in_fold(fold: int, folds: int) -> Column:
