@@ -5,8 +5,9 @@ searches it for the test phrases. The corpus is never shuffled, and words are co
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -49,36 +50,51 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
     yield block
 
 
+def _padded(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Stretches of ``symbols`` as the rows of a matrix, with NO_SYMBOL after the shorter ones."""
+    columns = np.arange(lengths.max(initial=1))
+    return np.where(columns < lengths[:, None], symbols.take(starts[:, None] + columns, mode="clip"), NO_SYMBOL)
+
+
 def _test_phrases(items: list[Row], window: int) -> dict:
-    """The distinct windows of ``items`` as rows of places in a vocabulary, and the item ids that hold each."""
+    """The distinct windows of ``items`` as stretches of their numbered words, and the item ids that hold each."""
     words = Words.of(pa.array([item.text for item in items], pa.binary()), _WORDS)
     ids, vocabulary = words.numbered()
     per_item = np.where(words.sizes > 0, np.maximum(words.sizes - window + 1, 1), 0)
     owners = np.repeat(np.arange(len(items)), per_item)
-    places = ranges(words.first[:-1], per_item)[:, None] + np.arange(window)
-    windows = np.where(places < words.first[owners + 1, None], ids.take(places, mode="clip"), NO_SYMBOL)
-    phrases, phrase_of = np.unique(windows.astype(np.int32), axis=0, return_inverse=True)
-    by_phrase = np.argsort(phrase_of)
-    return {
-        "vocabulary": vocabulary,
-        "phrases": phrases,
-        "holders": owners[by_phrase],
+    starts, lengths = ranges(words.first[:-1], per_item), np.minimum(words.sizes, window)[owners]
+    windows = _padded(ids.astype(np.int32), starts, lengths)
+    _, distinct, phrase_of = np.unique(windows, axis=0, return_index=True, return_inverse=True)
+    numbers = {
+        "words": ids,
+        "starts": starts[distinct],
+        "lengths": lengths[distinct],
+        "holders": owners[np.argsort(phrase_of)],
         "first_holder": offsets_of(np.bincount(phrase_of)),
-        "item_ids": pa.array([item.item_id for item in items], pa.string()),
     }
+    names = {"vocabulary": vocabulary, "item_ids": pa.array([item.item_id for item in items], pa.string())}
+    return names | {name: values.astype(np.int32) for name, values in numbers.items()}
 
 
-def _occurrences(words: Words, tests: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The phrase number and the position of every occurrence, where the end of each text takes a position too."""
-    ids, vocabulary = words.numbered()
-    index = FmIndex(np.insert(ids + 1, words.first[1:], TEXT_END))
-    symbols = pc.index_in(tests["vocabulary"], vocabulary).fill_null(-1).to_numpy() + 1
-    phrases = np.append(symbols, np.int32(NO_SYMBOL))[tests["phrases"]]
-    possible = np.flatnonzero(phrases.all(axis=1))
-    found, positions = index.find(phrases[possible])
+def _occurrences(index: FmIndex, vocabulary: pa.Array, tests: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The phrase number and position of every occurrence. Phrases with a word that the shard lacks are not searched."""
+    symbols = (pc.index_in(tests["vocabulary"], vocabulary).fill_null(-1).to_numpy() + 1)[tests["words"]]
+    lacking, starts, lengths = offsets_of(symbols == 0), tests["starts"], tests["lengths"]
+    possible = np.flatnonzero(lacking[starts] == lacking[starts + lengths])
+    found, positions = index.find(_padded(symbols, starts[possible], lengths[possible]))
     return possible[found], positions
 
 
+def _items_found(texts: np.ndarray, phrases: np.ndarray, tests: dict) -> pa.RecordBatch:
+    """The distinct pairs of a ``text`` number and an ``item``, given the text and the phrase of every occurrence."""
+    texts, phrases = np.divmod(np.unique(texts << 32 | phrases), 1 << 32)
+    first = tests["first_holder"][phrases]
+    holders = tests["first_holder"][phrases + 1] - first
+    items = tests["holders"][ranges(first, holders)]
+    texts, items = np.divmod(np.unique(np.repeat(texts, holders) << 32 | items), 1 << 32)
+    return pa.record_batch({"text": texts, "item": tests["item_ids"].take(items)})
+
+
 def _merged_spans(words: Words, hit: np.ndarray) -> pa.Array:
     """Each text's runs of ``hit`` positions, by words and by code points."""
     text_starts = words.first + np.arange(len(words.first))
@@ -96,26 +112,27 @@ def _merged_spans(words: Words, hit: np.ndarray) -> pa.Array:
     return list_array(owners, spans, len(words.sizes))
 
 
-def _search_shard(shard: pa.RecordBatch, block: Broadcast) -> pa.Array:
-    """What one block of items hits in a shard, merged with the ``spans`` that earlier blocks hit."""
-    tests, words = block.value, Words.of(shard["text"], _WORDS)
+def _search_shard(shard: pa.RecordBatch, blocks: Sequence[Broadcast]) -> pa.Array:
+    """What some blocks of items hit in a shard, merged with the ``spans`` that earlier blocks hit."""
+    words = Words.of(shard["text"], _WORDS)
+    ids, vocabulary = words.numbered()
+    # The end of each text takes a position too.
+    index = FmIndex(np.insert(ids + 1, words.first[1:], TEXT_END))
     text_starts = words.first + np.arange(len(words.first))
-    phrases, starts = _occurrences(words, tests)
-    lengths = (tests["phrases"] != NO_SYMBOL).sum(axis=1)[phrases]
-    hit = covered(starts, starts + lengths, text_starts[-1])
-    earlier = shard["spans"].flatten()
+    hit, earlier = np.zeros(text_starts[-1], bool), shard["spans"].flatten()
     known = np.repeat(text_starts[:-1], shard["spans"].value_lengths()) + earlier.field("first_word").to_numpy()
     hit[ranges(known, earlier.field("words").to_numpy())] = True
 
-    texts = np.searchsorted(text_starts, starts, side="right") - 1
-    texts, phrases = np.divmod(np.unique(texts << 32 | phrases), 1 << 32)
-    holders = np.diff(tests["first_holder"])[phrases]
-    items = tests["holders"][ranges(tests["first_holder"][phrases], holders)]
-    texts, items = np.divmod(np.unique(np.repeat(texts, holders) << 32 | items), 1 << 32)
+    found = []
+    for block in blocks:
+        phrases, starts = _occurrences(index, vocabulary, block.value)
+        hit |= covered(starts, starts + block.value["lengths"][phrases], len(hit))
+        found.append(_items_found(np.searchsorted(text_starts, starts, side="right") - 1, phrases, block.value))
+    pairs = pa.concat_batches(found).sort_by("text")
     return struct_array(
         n_words=words.sizes,
         n_hit=np.diff(offsets_of(hit)[text_starts]),
-        items=list_array(texts, tests["item_ids"].take(items), len(shard)),
+        items=list_array(pairs["text"].to_numpy(), pairs["item"], len(shard)),
         spans=_merged_spans(words, hit),
     )
 
@@ -127,6 +144,7 @@ def find_contamination(
     min_hit_percent: int = 5,
     shard_bytes: int = BATCH_BYTES,
     block_bytes: int = 4 << 20,
+    blocks_per_pass: int = 16,
 ) -> DataFrame:
     """Mark the words of each text that lie in ``window`` consecutive words of a ``benchmark`` item.
 
@@ -134,19 +152,21 @@ def find_contamination(
     ``n_words``, ``n_hit``, the sorted distinct ids of the ``items`` found, the merged ``spans`` to remove,
     and ``contaminated``: some words are hit, and at least ``min_hit_percent`` of all.
 
-    Items are broadcast in blocks of ``block_bytes``, and each block takes one pass over the documents.
+    Items are broadcast in blocks of ``block_bytes``, which take about four times that in a worker. One pass
+    over the documents, and so one index of each shard, serves up to ``blocks_per_pass`` of them.
+
     Null and empty texts have no words, on either side. An item without an id hits words but is not
     listed. Rows are judged one by one and keep their other columns.
     """
     nothing = F.struct(F.array().cast("array<string>").alias("items"), F.array().cast(_SPANS).alias("spans"))
     marked, stored = with_fields(docs, nothing), []
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
+    phrases = (_test_phrases(items, window) for items in _blocks(benchmark, block_bytes))
+    for number, blocks in enumerate(batched(map(docs.sparkSession.sparkContext.broadcast, phrases), blocks_per_pass)):
         if number:
             marked = materialize(marked)
             discard(*stored)
             stored = [marked]
-        block = docs.sparkSession.sparkContext.broadcast(_test_phrases(items, window))
-        found = per_text(partial(_search_shard, block=block), _RESULT, shard_bytes, spans=F.col("spans"))
+        found = per_text(partial(_search_shard, blocks=blocks), _RESULT, shard_bytes, spans=F.col("spans"))
         all_items = F.sort_array(F.array_compact(F.array_union("items", found["items"])))
         contaminated = (found["n_hit"] > 0) & (100 * found["n_hit"] >= min_hit_percent * found["n_words"])
         marked = with_fields(marked, found.withField("items", all_items).withField("contaminated", contaminated))

@@ -12,7 +12,7 @@ from matchframe.llm.decontamination import decontaminate, find_contamination
 from matchframe.llm.fm_index import NO_SYMBOL, TEXT_END, FmIndex
 from tests.llm.support import ODD_TEXTS, by_id, frame, prose, run_sql
 from tests.support.compare import assert_same_rows
-from tests.support.plans import plan_of
+from tests.support.plans import plan_of, record_plans
 
 WORD = re.compile(r"[A-Z]|[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 
@@ -60,8 +60,8 @@ def test_the_index_finds_every_occurrence(texts, phrases, sample_rate):
     ]
 
 
-@pytest.mark.parametrize("shard_bytes, block_bytes", [(1 << 20, 1 << 20), (150, 120)])
-def test_hits_items_and_spans_equal_brute_force(spark, shard_bytes, block_bytes):
+@pytest.mark.parametrize("shard_bytes, block_bytes, per_pass", [(1 << 20, 1 << 20, 1), (150, 120, 1), (400, 30, 4)])
+def test_hits_items_and_spans_equal_brute_force(spark, shard_bytes, block_bytes, per_pass):
     draw = random.Random(5)
 
     def text(words):
@@ -70,11 +70,19 @@ def test_hits_items_and_spans_equal_brute_force(spark, shard_bytes, block_bytes)
     items = [(number, text(draw.randint(3, 9))) for number in range(7, 13)]
     items += [(1, None), (2, "?!"), (3, "ONE"), (None, "two words"), (4, "again " * 9), items[0], (100, items[0][1])]
     texts = [*ODD_TEXTS, *(text(draw.randrange(60)) for _ in range(60))]
-    marked = find_contamination(frame(spark, texts), benchmark(spark, items), 4, 5, shard_bytes, block_bytes)
+    marked = find_contamination(frame(spark, texts), benchmark(spark, items), 4, 5, shard_bytes, block_bytes, per_pass)
     actual = [(row.n_words, row.n_hit, row["items"], row.spans, row.contaminated) for row in by_id(marked)]
     assert actual == [brute_force(one, items, 4) for one in texts]
 
 
+def test_the_blocks_of_a_pass_share_one_scan_of_the_corpus(spark, monkeypatch):
+    items = [(number, prose(number, 15)) for number in range(10)]
+    docs, plans = frame(spark, [text for _, text in items]), record_plans(monkeypatch, spark)
+    marked = by_id(find_contamination(docs, benchmark(spark, items), block_bytes=1))
+    assert [row["items"] for row in marked] == [[str(number)] for number in range(10)]
+    assert len(plans) == 1
+
+
 def test_contaminated_documents_go_and_lesser_hits_are_cut_out(spark):
     item, long = " ".join(f"w{number}" for number in range(13)), prose(1, 150_000, "cc")
     texts = [f"{prose(2, 247)} {item}", f"{prose(2, 248)} {item}", f"{long} ({item.upper()}) {long}", item[3:], None]
