@@ -12,6 +12,7 @@ Hashes only propose phrases. A word is removed only where an automaton matched t
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import chain, pairwise
 
@@ -19,13 +20,24 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from matchframe.llm.batches import Words, by_bytes, covered, joined, list_array, per_text, struct_array, text_bytes
+from matchframe.llm.batches import (
+    BATCH_BYTES,
+    Words,
+    by_bytes,
+    covered,
+    joined,
+    list_array,
+    per_text,
+    struct_array,
+    text_bytes,
+)
 from matchframe.llm.columns import with_fields
-from matchframe.runtime import discard, freeing_shuffles, materialize
+from matchframe.operators.skew import HotKeys
+from matchframe.runtime import discard, freeing_shuffles, materialize, measure, task_rows
 
 # Documents are ordered by id and then by a hash of their text; a place adds the number of a word.
 _DOCUMENT = ["doc", "tie"]
@@ -133,17 +145,40 @@ def _suspect_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
         yield from (repeats, found.take(source[needed]).set_column(0, "key", repeats["key"]))
 
 
-def _recurring_anchors(texts: DataFrame, window: int) -> DataFrame:
+def _can_crowd_a_task(texts: DataFrame) -> bool:
+    """Whether one key can have more places than a task should hold. It has at most one in each batch of texts."""
+    limit = task_rows(texts.sparkSession)
+    return texts.count() > limit and measure(texts, size="sum(length(text))")["size"] > limit * BATCH_BYTES
+
+
+@contextmanager
+def _summarised(places: DataFrame, summary: Column, crowded: bool) -> Iterator[DataFrame]:
+    """The ``places`` with an aggregate over all of their key as ``summary``, which may be null for a lone one.
+
+    Where keys can be ``crowded`` no task gathers one: places are pre-aggregated, and hot keys join in lanes.
+    """
+    if not crowded:
+        yield places.withColumn("summary", summary.over(Window.partitionBy("key")))
+        return
+    places = materialize(places)
+    summaries = places.groupBy("key").agg(F.count("*").alias("count"), summary.alias("summary"))
+    recurring = materialize(summaries.where("count > 1").drop("count"))
+    yield HotKeys.find(places, ["key"]).left_join(places, recurring, ["key"], deal_by="doc")
+    discard(places, recurring)
+
+
+def _recurring_anchors(texts: DataFrame, window: int, crowded: bool) -> DataFrame:
     """Per document, the starts of its anchors that occur anywhere else."""
     # Sorting makes the batches, and with them the keys, the same in every attempt of a task.
     places = texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(
         partial(_anchors, window=window), f"key bigint, {_PLACE_TYPES}, twice boolean"
     )
-    recurring = places.withColumn("count", F.count("*").over(Window.partitionBy("key"))).where("twice OR count > 1")
-    return recurring.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(F.collect_set("start").alias("anchors"))
+    with _summarised(places, F.count("*"), crowded) as counted:
+        recurring = counted.where("twice OR summary > 1").repartition(*_DOCUMENT)
+        return materialize(recurring.groupBy(*_DOCUMENT).agg(F.collect_set("start").alias("anchors")))
 
 
-def _suspects(texts: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
+def _suspects(texts: DataFrame, anchors: DataFrame, window: int, crowded: bool) -> DataFrame:
     """Each document with the earlier places of phrases that together cover all its repeated windows.
 
     A window in the same setting as its source lies inside a longer repeated passage. Such a passage is
@@ -151,14 +186,14 @@ def _suspects(texts: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
     """
     suspected = texts.join(anchors, _DOCUMENT).sortWithinPartitions(*_DOCUMENT)
     places = suspected.mapInArrow(partial(_suspect_windows, window=window), f"key bigint, {_PLACE_TYPES}, setting int")
-    in_order = Window.partitionBy("key").orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earliest = [F.first(name).over(in_order).alias(f"source_{name}") for name in (*_PLACE, "setting")]
-    return (
-        places.select("*", *earliest)
-        .where(F.array(*_PLACE) != F.array(*_SOURCE))
-        .where(f"nvl(setting <> source_setting, true) OR source_start % {window} = 0")
-        .select(*_DOCUMENT, *_SOURCE)
-    )
+    with _summarised(places, F.min(F.struct(*_PLACE, "setting")), crowded) as with_earliest:
+        return materialize(
+            with_earliest.withColumns({f"source_{name}": F.col("summary")[name] for name in _PLACE})
+            .where(F.col("summary").isNotNull() & (F.array(*_PLACE) != F.array(*_SOURCE)))
+            .where(f"nvl(setting <> summary.setting, true) OR source_start % {window} = 0")
+            .select(*_DOCUMENT, *_SOURCE)
+            .distinct()
+        )
 
 
 def _cut_phrases(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -232,10 +267,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     keys = [doc.alias("doc"), F.hash(text_bytes()).alias("tie")]
     texts = docs.select(*keys, text_bytes().alias("text"))
     with freeing_shuffles(docs.sparkSession):
-        anchors = materialize(_recurring_anchors(texts, window))
-        suspects = materialize(_suspects(texts, anchors, window).distinct())
+        crowded = _can_crowd_a_task(texts)
+        anchors = _recurring_anchors(texts, window, crowded)
+        suspects = _suspects(texts, anchors, window, crowded)
         found = materialize(_phrases(texts, suspects, window).distinct())
-        by_document = suspects.join(found, _SOURCE).repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
+        hot = HotKeys.find(suspects, _SOURCE) if crowded else HotKeys()
+        worded = hot.left_join(suspects, found, _SOURCE, deal_by="doc").where("phrase IS NOT NULL")
+        by_document = worded.repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
         phrases = materialize(by_document.agg(F.collect_list(F.struct(*_SOURCE, "phrase")).alias("phrases")))
     discard(anchors, suspects, found)
     rows = docs.select(*keys, F.struct("*").alias("row")).join(phrases, _DOCUMENT, "left")

@@ -7,6 +7,7 @@ from matchframe.llm import queries, substrings
 from matchframe.llm.substrings import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, by_id, frame, prose, run_sql, words_of
 from tests.support.compare import assert_same_rows
+from tests.support.plans import record_plans
 
 
 def brute_force(texts, window):
@@ -56,6 +57,17 @@ def test_texts_spliced_from_one_another_equal_brute_force(spark):
     assert cleaned(spark, texts, 8, partitions=7) == brute_force(texts, 8)
 
 
+def test_a_passage_with_more_places_than_a_task_holds_is_never_gathered(spark, monkeypatch, limit_tasks):
+    limit_tasks(20)
+    monkeypatch.setattr(substrings, "BATCH_BYTES", 1)
+    passage = prose(1, 55).split()
+    texts = [" ".join([prose(seed, 30, "bb"), *passage[seed % 4 :], prose(seed % 9, 25, "cc")]) for seed in range(90)]
+    plans = record_plans(monkeypatch, spark)
+    assert cleaned(spark, [*texts, *ODD_TEXTS], 20, partitions=24) == brute_force([*texts, *ODD_TEXTS], 20)
+    assert not any("Window" in plan for plan in plans)
+    assert sum("_other__lane" in plan for plan in plans) == 3
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(substrings, "_word_hashes", lambda words: np.ones(len(words.starts), np.uint64))
     assert [removed for _, removed, _ in cleaned(spark, [prose(seed, 40) for seed in range(5)], 20)] == [0] * 5
