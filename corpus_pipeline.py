@@ -3,19 +3,31 @@
 Every stage takes all that the one before it kept, and is stored as Parquet before the next one starts.
 Odd rows are treated as the stage's operator says: a null or empty text goes at the first stage, and
 repeated rows at the second. Columns other than those of a document are left out.
+
+As a program, it takes a data folder and an output folder and writes the training sequences there.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm.decontamination import decontaminate, find_contamination
 from matchframe.llm.language import UNDETERMINED, fit_languages, identify_languages
-from matchframe.llm.packing import cut_pieces, pack_pieces
+from matchframe.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from matchframe.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, load
 from matchframe.llm.secret_scan import redact_secrets, scan_secrets
 from matchframe.llm.simhash import drop_near_duplicates
 from matchframe.llm.tokenizer import tokenizer_path
-from matchframe.runtime import discard, freeing_shuffles, materialize
+from matchframe.queries.inputs import table_path
+from matchframe.runtime import discard, freeing_shuffles, materialize_counted, scratch_scope
+from matchframe.session import get_spark
+from matchframe.sources.files import check_apart, check_replaceable
+from matchframe.sources.tables import write_table
+
+log = logging.getLogger("matchframe.llm.pipeline")
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # A text in several known languages stays. One that is almost all in none of them goes.
@@ -65,8 +77,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the packed pieces."""
     docs, stored = load(spark, sf_dir), []
     with freeing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+        for name, stage in STAGES:
+            docs, rows = materialize_counted(stage(spark, docs, sf_dir))
+            log.info("%s: %d rows", name, rows)
             discard(*stored)
             stored = [docs]
     return docs
+
+
+def write_sequences(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Run all stages, and store one row per training sequence at ``output``, replacing only an earlier table."""
+    check_apart(spark, [table_path(data_dir, name) for name in ("documents", "benchmark")], [output])
+    check_replaceable(spark, output, "part-*.parquet")
+    with scratch_scope(spark):
+        return write_table(assemble_sequences(run(spark, data_dir)), output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the training sequences of a corpus, and log how many rows each stage leaves."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the Parquet table of sequences")
+    arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    write_sequences(get_spark(), arguments.data_dir, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
