@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -41,3 +42,15 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_program_writes_whole_sequences_and_logs_each_stage(spark, tmp_path, caplog):
+    texts = [prose(number % 5, 120) for number in range(6)]
+    folder = write_corpus(tmp_path, [(number, text, "aa", "web", len(text)) for number, text in enumerate(texts)])
+    corpus_pipeline.main([folder, f"{folder}/sequences"])
+    (sequence,) = spark.read.parquet(f"{folder}/sequences").collect()
+    assert (sorted(sequence.doc_ids), len(sequence.ids)) == ([0, 1, 2, 3, 4], 4 * sequence.length)
+    logged = [record.getMessage() for record in caplog.records if record.name == corpus_pipeline.log.name]
+    assert logged[:2] == ["language_id: 6 rows", "simhash_near_dedup: 5 rows"]
+    with pytest.raises(ValueError, match="would replace"):
+        corpus_pipeline.write_sequences(spark, folder, f"{folder}/documents.parquet")
