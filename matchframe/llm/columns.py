@@ -1,5 +1,6 @@
 """Column expressions that the corpus operators share. All of them run in the JVM."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,12 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A text with A-Z in lower case and all other letters as they are."""
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Spark would evaluate it anew for each element of an array function."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

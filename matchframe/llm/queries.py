@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from matchframe.llm.decontamination import find_contamination
 from matchframe.llm.language import fit_languages, identify_languages
 from matchframe.llm.licenses import scan_licenses
+from matchframe.llm.line_dedup import remove_shared_lines
+from matchframe.llm.merkle import Manifest
 from matchframe.llm.packing import cut_pieces, pack_pieces
+from matchframe.llm.periodic_runs import collapse_runs, strongest_run
 from matchframe.llm.quality_classifier import fit_quality, score_quality
 from matchframe.llm.quality_rules import judge_quality
 from matchframe.llm.secret_scan import KNOWN_KINDS, RANDOM, scan_secrets
@@ -167,3 +170,49 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
        sha256(coalesce(kept_text, '')) AS kept_sha256
 FROM documents JOIN split USING (doc_id) LEFT JOIN kept USING (doc_id)
 """
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its strongest one, and digests of all runs and of the collapsed text."""
+    listed = r"array_join(transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n'), '')"
+    collapsed = collapse_runs(docs.select("doc_id", "text"), min_words=24, min_repeats=3)
+    return collapsed.withColumn("strongest", strongest_run(F.col("runs"))).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "strongest.*",
+        "1000 * strongest.length DIV strongest.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        "sha2(collapsed_text, 256) AS collapsed_sha256",
+        "n_dropped",
+    )
+
+
+def audit_report(published: DataFrame, present: DataFrame) -> DataFrame:
+    """Each ``published`` document's place in their manifest, and whether its ``present`` row leads to the same root."""
+    siblings = "array_join(transform(proof, step -> step.left || step.right), '')"
+    audited = Manifest.build(published).audit(present).withColumn("proof_sha256", F.expr(f"sha2({siblings}, 256)"))
+    return audited.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document an earlier document also has, and a digest of the text that is left."""
+    cleaned = remove_shared_lines(load(spark, data_dir).select("doc_id", "text"), min_documents=2, min_chars=10)
+    return cleaned.selectExpr(
+        "doc_id", "n_lines", "bigint(size(dropped_lines)) AS n_dropped", "sha2(kept_text, 256) AS kept_sha256"
+    )
+
+
+LINE_DEDUP_SQL = r"""
+WITH split AS (
+    SELECT doc_id, row_number() OVER () AS serial, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (SELECT doc_id, serial, unnest(lines) AS line, unnest(range(len(lines))) AS place FROM split)
+), judged AS (
+    SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id, serial
+"""
