@@ -4,29 +4,80 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from matchframe.runtime import materialize_measured
 from matchframe.schemas import UNREADABLE_LINE
-from matchframe.sources.csv_lines import FILE_PATH, POSITION, files_with_line_breaks, whole_records, with_position
+from matchframe.sources.csv_grammar import LAX_RECORD, torn_sql
+from matchframe.sources.csv_lines import FILE_PATH, POSITION, whole_records, with_position
+from matchframe.sources.csv_types import with_inferred_types
 from matchframe.sources.files import check_replaceable
 
 # Written files are kept so small that one task can read one back, whatever its fields hold.
 RECORDS_PER_FILE = 1_000_000
+# If the paths of the files to resynchronise take more than this, all files are resynchronised.
+_MOST_BROADCAST_BYTES = 32 << 20
 
 # Spark reads an unquoted empty field as its null marker. With a marker that no real field holds,
 # a quoted empty field is left to mean empty text.
 _NULL_MARKER = "\uffffnull\uffff"
+_UNREADABLE = "_unreadable"
+_PARSING = {
+    "escape": '"',
+    "nullValue": _NULL_MARKER,
+    "columnNameOfCorruptRecord": _UNREADABLE,
+    # Otherwise a record's length would be checked only by queries that use all columns.
+    "columnPruning": "false",
+}
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(header=True, escape='"', multiLine=multiline, enforceSchema=False)
 
 
-def _parsed(records: DataFrame, header: list[str], layout: StructType, options: dict[str, str]) -> DataFrame:
-    """The fields of records given as text, once each file's first record has proved to be the ``header``."""
-    is_header = F.replace("record", F.lit('"')) == ",".join(header).replace('"', "")
-    other_header = F.raise_error(F.concat("_file", F.lit(f" does not have the header {','.join(header)}")))
-    data = records.where(F.when(F.col("_serial") > 1, True).when(is_header, False).otherwise(other_header))
-    fields = F.from_csv("record", layout.toDDL(), {**options, "escape": '"'})
-    return data.select(F.inline(F.array(fields)), *POSITION)
+def _survey(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """A stored manifest of the files in which some line is no whole record, with figures about it and the others."""
+    lines = spark.read.text(path).selectExpr(f"{FILE_PATH} AS _file", f"{torn_sql('value', LAX_RECORD)} AS unfinished")
+    manifest, figures = materialize_measured(
+        lines.groupBy("_file").agg(F.bool_or("unfinished").alias("_irregular")),
+        irregular_bytes="nvl(sum(IF(_irregular, octet_length(_file), 0)), 0)",
+        regular_files="count_if(NOT _irregular)",
+    )
+    return manifest.where("_irregular"), figures
+
+
+def _line_by_line(spark: SparkSession, path: str, layout: StructType, mode: str) -> DataFrame:
+    return with_position(_reader(spark, multiline=False).options(**_PARSING).csv(path, schema=layout, mode=mode))
+
+
+def _resynchronised(lines: DataFrame, layout: StructType) -> DataFrame:
+    """The fields of the records that lines make up, once each file's first record has proved to be the header."""
+    header = ",".join(layout.names[:-1])
+    as_expected = F.replace("text", F.lit('"')) == header.replace('"', "")
+    other_header = F.raise_error(F.concat("_file", F.lit(f" does not have the header {header}")))
+    is_data = F.when(~F.col("is_header"), True).when(as_expected, False).otherwise(other_header)
+    parsed = whole_records(lines).where(is_data).withColumn("fields", F.from_csv("text", layout.toDDL(), _PARSING))
+    unreadable = F.expr(f"IF({torn_sql('text', LAX_RECORD)}, text, fields.{_UNREADABLE})")
+    return parsed.select(F.inline(F.array(F.col("fields").withField(_UNREADABLE, unreadable))), *POSITION)
+
+
+def _readable(rows: DataFrame, lenient: bool, passed_over: str = "false") -> DataFrame:
+    """The rows that are not to be ``passed_over``. Unless ``lenient``, an unreadable one among them is an error."""
+    # Spark refuses a scan of nothing but the unreadable text, so the message also draws on a field.
+    text = f"nvl({_UNREADABLE}, string(`{rows.columns[0]}`))"
+    if_unreadable = "true" if lenient else f"raise_error(concat('Cannot read a record of ', _file, ': ', {text}))"
+    return rows.where(f"IF({passed_over}, false, IF({_UNREADABLE} IS NULL, true, {if_unreadable}))")
+
+
+def _read_irregular(
+    spark: SparkSession, path: str, layout: StructType, lenient: bool, manifest: DataFrame | None
+) -> DataFrame:
+    """Resynchronise the files of a ``manifest``, or else all, and leave the others to Spark's reader."""
+    lines = with_position(spark.read.text(path, lineSep="\n"))
+    if manifest is None:
+        return _readable(_resynchronised(lines, layout), lenient)
+    listed = _readable(_resynchronised(lines.join(manifest, "_file", "semi"), layout), lenient)
+    scanned = _line_by_line(spark, path, layout, "PERMISSIVE")
+    marked = scanned.join(manifest, "_file", "left").select(scanned["*"], "_irregular")
+    return listed.union(_readable(marked, lenient, passed_over="_irregular").drop("_irregular"))
 
 
 def read_records(
@@ -34,36 +85,32 @@ def read_records(
 ) -> DataFrame:
     """Like :func:`read_csv`, with each record's POSITION.
 
-    If ``lenient``, a record with too few or too many fields or a value of the wrong type is no error.
-    Its text is then given as ``unreadable_line``, which is null for all other records.
+    If ``lenient``, a torn line and a record with too few or too many fields or a value of the wrong type
+    are no errors. Their text is then given as ``unreadable_line``, which is null for all other records.
     """
-    spanning = files_with_line_breaks(spark, path) if multiline else []
-    found = _reader(spark, bool(spanning)).csv(path, inferSchema=schema is None).schema
-    schema, header = found if schema is None else schema, found.names
-    extra = [UNREADABLE_LINE] if lenient else []
-    layout = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in header + extra]
-    )
-    options = {
-        "nullValue": _NULL_MARKER,
-        "mode": "PERMISSIVE" if lenient else "FAILFAST",
-        "columnNameOfCorruptRecord": UNREADABLE_LINE,
-        # Otherwise a record's length would be checked only by queries that use all columns.
-        "columnPruning": "false",
-    }
-    scan = _reader(spark, multiline=False).options(**options).csv(path, schema=layout)
-    rows = with_position(scan.where(~F.col(FILE_PATH).isin(spanning)))
-    if spanning:
-        rows = rows.union(_parsed(whole_records(spark, path, spanning), header, layout, options))
-    return rows.select(*[f"`{name}`" for name in schema.names if name in header], *extra, *POSITION)
+    irregular, figures = _survey(spark, path) if multiline else (None, {"irregular_bytes": 0})
+    regular = not figures["irregular_bytes"]
+    header = _reader(spark, multiline=not regular).csv(path).schema
+    declared = header if schema is None else schema
+    fields = [declared[field.name] if field.name in declared.names else field for field in header]
+    layout = StructType([*fields, StructField(_UNREADABLE, StringType())])
+    if regular:
+        rows = _line_by_line(spark, path, layout, "PERMISSIVE" if lenient else "FAILFAST")
+    else:
+        mixed = figures["regular_files"] and figures["irregular_bytes"] <= _MOST_BROADCAST_BYTES
+        rows = _read_irregular(spark, path, layout, lenient, F.broadcast(irregular) if mixed else None)
+    wanted = [f"`{name}`" for name in declared.names if name in header.names]
+    extra = [f"{_UNREADABLE} AS {UNREADABLE_LINE}"] if lenient else []
+    rows = rows.selectExpr(*wanted, *extra, *POSITION)
+    return with_inferred_types(rows, header.names) if schema is None else rows
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True) -> DataFrame:
     """Read a CSV file or folder from any producer. Unquoted empty fields are null, and large files are split.
 
-    Without ``schema`` the types are inferred. With it, the declared columns that the header names
-    are returned, whatever their order in the file, and a value of the wrong type is an error.
-    Pass ``multiline=False`` if no field holds a line break: that saves the scan which looks for them.
+    Without ``schema`` the types are inferred. With it, the declared columns that the header names are
+    returned, whatever their order in the file. A value of the wrong type and a torn quote are errors.
+    Pass ``multiline=False`` if every line is a whole record: that saves the scan which makes sure of it.
     """
     return read_records(spark, path, schema, multiline).drop(*POSITION)
 

@@ -1,23 +1,26 @@
-"""Find the records of CSV files whose quoted fields hold line breaks, without giving a file to one task.
+"""Put the lines of CSV files together as records, without giving a file to one task or trusting a torn quote.
 
-The files are read as lines, which any number of tasks can do. A line has only two possible effects,
-one if it begins inside a quoted field and one if it does not. Running totals over those effects tell
-which is the true one, and the lines of each record are then put together again.
+A record is the shortest run of lines that is correctly quoted. Where there is none, its first line
+stands alone and reading goes on at the next, so one torn quote costs one line.
+
+That rule reads like a loop over the file, but it can be decided in parallel. Call a line a stop unless
+a quoted field can run right through it. A record that its first line leaves unfinished must end at the
+very next stop, or it is torn. So only the stops' numbers are sorted, and only joined lines are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.operators.ordering import OrderedGroups
-from matchframe.runtime import materialize, task_rows
+from matchframe.runtime import materialize, materialize_counted
+from matchframe.sources.csv_grammar import UNFINISHED_RECORD, WHOLE_RECORD
 
 # Where a record was read: its file, a stretch of that file, and a number that counts through the stretch.
 POSITION = ("_file", "_stretch", "_serial")
 FILE_PATH = "_metadata.file_path"
+# One task must hold a record. Quotes that lie farther apart are reported as torn, and the lines between are read.
+MAX_RECORD_LINES = 1_000_000
 
-# A quote opens a field only at the field's start, so a stray one elsewhere changes nothing.
-_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
-_ENDS_OPEN = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 _BLANK = r"\A[\x00-\x20]*\z"
 
 
@@ -27,36 +30,66 @@ def with_position(scan: DataFrame) -> DataFrame:
     return scan.selectExpr("*", *[f"{sql} AS {name}" for name, sql in zip(POSITION, values, strict=True)])
 
 
-def files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
-    """Those of the files at ``path`` in which a line ends inside a quoted field."""
-    open_lines = spark.read.text(path).where(F.col("value").contains('"') & F.col("value").rlike(_ENDS_OPEN))
-    return [row[0] for row in open_lines.select(FILE_PATH).distinct().collect()]
-
+def line_columns(line: str, ends_in_crlf: str) -> list[str]:
+    """SQL for the ``text`` and the ``ending`` of a line that was cut off at its line feed."""
+    return [
+        f"IF({ends_in_crlf}, left({line}, length({line}) - 1), {line}) AS text",
+        rf"IF({ends_in_crlf}, '\r\n', '\n') AS ending",
+    ]
 
-def whole_records(spark: SparkSession, path: str, files: list[str]) -> DataFrame:
-    """The text of each ``record`` in some ``files`` at ``path``, with its POSITION. A header's serial is 1.
 
-    A quote that is never closed joins no lines, so a torn record does not swallow the rest of its file.
-    """
-    lines = with_position(spark.read.text(path, lineSep="\n").where(F.col(FILE_PATH).isin(files))).selectExpr(
-        "*", f"value RLIKE r'{_ENDS_OPEN}' AS opens", f"""'"' || value RLIKE r'{_ENDS_OPEN}' AS stays_open"""
+def _joined_lines(lines: DataFrame, file: str, longest: int | None) -> DataFrame:
+    """Each ``line`` of a record of several lines, with that record's ``first_line`` and ``last_line``."""
+    from_inside = """'"' || text"""
+    stops = lines.where(f"""contains(text, '"') AND {from_inside} NOT RLIKE r'{UNFINISHED_RECORD}'""").selectExpr(
+        file, "line", f"text RLIKE r'{UNFINISHED_RECORD}' AS opens", f"{from_inside} RLIKE r'{WHOLE_RECORD}' AS closes"
     )
-    counted = materialize(
-        OrderedGroups.of(lines, POSITION[:1], POSITION[1:])
-        .running(sums={"line": "1L", "flips": "int(opens AND NOT stays_open)"})
-        # A line with equal effects settles the state, and the flips since the latest such line decide the rest.
-        .running(maxima={"settled": "IF(opens = stays_open, 2 * line + (int(opens) + flips) % 2, NULL)"})
-        .derive(closed="(nvl(settled, 0) + flips) % 2 = 0", blank=f"value RLIKE r'{_BLANK}'")
-        .running(sums={"ended": "int(closed AND NOT blank)"})
+    return (
+        OrderedGroups.of(stops, [file], ["line"], longest)
+        .lagged({"first_line": ("line", 1), "opened": ("opens", 1)})
+        .derive(fits=f"closes AND nvl(opened, false) AND line - first_line < {MAX_RECORD_LINES}")
+        .runs("fits")
         .frame()
-        .select("_file", "line", "value", "closed", "blank", "ended")
+        # A line that closes one record cannot open the next, so of fitting stops in a row every other one counts.
+        .where("fits AND streak_counter % 2 = 1")
+        .selectExpr(file, "first_line", "line AS last_line")
+        .selectExpr("*", "explode(sequence(first_line, last_line)) AS line")
     )
-    ends = materialize(counted.groupBy("_file").agg(F.expr("max(IF(closed, line, 0)) AS last_closed")))
-    text = r"regexp_replace(array_join(sort_array(collect_list((line, value))).value, '\n'), r'\r\z', '')"
-    return (
-        counted.join(ends, "_file")
-        .where("NOT blank OR (NOT closed AND line < last_closed)")
-        .groupBy("_file", F.expr("ended + greatest(int(NOT closed), line - last_closed) AS _serial"))
-        .agg(F.expr(f"{text} AS record"))
-        .selectExpr("record", "_file", f"_serial DIV {task_rows(spark)} AS _stretch", "_serial")
+
+
+def resynchronise(lines: DataFrame, file: str, longest: int | None = None) -> DataFrame:
+    """The ``text`` of every record and its first ``line``. Each line is in exactly one record, a torn one alone.
+
+    ``lines`` is a stored table of the column ``file``, a gapless ``line`` number and the :func:`line_columns`.
+    Any other columns are those of a record's first line. ``longest`` is a bound on the lines of a file.
+    """
+    kept = [name for name in lines.columns if name not in (file, "text", "ending")]
+    joined = materialize(_joined_lines(lines, file, longest))
+    ended = F.expr("IF(line = last_line, text, text || ending) AS text")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line", ended)))["text"], "").alias("text")
+    of_several = lines.join(joined, [file, "line"]).groupBy(file, "first_line")
+    records = of_several.agg(text, *[F.min_by(name, "line").alias(name) for name in kept]).drop("first_line")
+    return lines.join(joined, [file, "line"], "anti").drop("ending").unionByName(records)
+
+
+def whole_records(scanned: DataFrame) -> DataFrame:
+    """The ``text``, first ``line`` and POSITION of each record that is not blank, and whether it ``is_header``.
+
+    ``scanned`` has each line as ``value``, cut at line feeds only, with its POSITION.
+    """
+    stored, count = materialize_counted(scanned.selectExpr(*POSITION, *line_columns("value", r"endswith(value, '\r')")))
+    filled = f"text NOT RLIKE r'{_BLANK}'"
+    figures = ["count(*) AS lines", "max(_serial) AS last", f"min(_serial) FILTER (WHERE {filled}) AS first_filled"]
+    in_file = Window.partitionBy("_file")
+    shifts = materialize(
+        stored.groupBy("_file", "_stretch")
+        .agg(*map(F.expr, figures))
+        .withColumn("shift", F.sum("lines").over(in_file.orderBy("_stretch")) - F.col("last"))
+        .select("_file", "_stretch", "shift", F.min(F.expr("first_filled + shift")).over(in_file).alias("header_line"))
+    )
+    lines = stored.join(shifts, ["_file", "_stretch"]).selectExpr(
+        "_file", "_stretch", "_serial + shift AS line", "line = header_line AS is_header", "text", "ending"
     )
+    # The optimiser removes this window unless the records are to be numbered.
+    serial = F.row_number().over(Window.partitionBy("_file", "_stretch").orderBy("line")).cast("bigint")
+    return resynchronise(lines, "_file", count).where(filled).withColumn("_serial", serial)

@@ -1,5 +1,8 @@
 """A character-by-character CSV reader, to check the pattern-based one against."""
 
+import re
+from itertools import zip_longest
+
 from matchframe.schemas import RAW_FIELDS
 
 
@@ -47,3 +50,28 @@ def raw_records(files):
         for file_id, (_, header, records) in sorted((key, read_file(content)) for key, content in files.items())
         for number, record in enumerate(records, start=1)
     ]
+
+
+def shortest_records(content):
+    """The first line number, text and fields of each record, by trying ever longer runs of lines; torn: no fields."""
+    pieces = re.split(r"(\r?\n)", (content or "").removeprefix("\ufeff"))
+    start = 0
+    while start < len(pieces):
+        runs = ("".join(pieces[start : end + 1]) for end in range(start, len(pieces), 2))
+        text = next((run for run in runs if len(_records(run) or ()) == 1), None) if pieces[start] else None
+        if pieces[start]:
+            yield start // 2 + 1, text or pieces[start], text and _records(text)[0]
+        start += 2 * (1 + (text or "").count("\n"))
+
+
+def salvaged(files):
+    """The file id, line number, status and raw fields of every record of the unloadable ``{file id: content}``."""
+    rows = []
+    for file_id, content in sorted(files.items()):
+        (_, _, header), *records = list(shortest_records(content)) or [(0, "", None)]
+        if read_file(content)[0] != "loaded" and set(RAW_FIELDS[:4]) <= set(header or ()):
+            for line_no, _, fields in records:
+                status = "torn" if fields is None else "overlong" if len(fields) > len(header) else "kept"
+                values = dict(reversed(list(zip_longest(header, fields)))) if status == "kept" else {}
+                rows.append((file_id, line_no, status, *[values.get(name) or None for name in RAW_FIELDS]))
+    return rows
