@@ -9,7 +9,7 @@ from matchframe.schemas import UNREADABLE_LINE
 from matchframe.sources.csv_grammar import LAX_RECORD, torn_sql
 from matchframe.sources.csv_lines import FILE_PATH, POSITION, whole_records, with_position
 from matchframe.sources.csv_types import with_inferred_types
-from matchframe.sources.files import check_replaceable
+from matchframe.sources.files import check_replaceable, staged
 
 # Written files are kept so small that one task can read one back, whatever its fields hold.
 RECORDS_PER_FILE = 1_000_000
@@ -136,9 +136,13 @@ def _writer(df: DataFrame) -> DataFrameWriter:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a folder of CSV parts, each with a header and no index column."""
+    """Replace ``path`` with a folder of CSV parts, each with a header and no index column.
+
+    The parts are published once all are written, so a write that fails leaves the earlier output as it was.
+    """
     check_replaceable(df.sparkSession, path, "part-*.csv")
-    _writer(df).csv(path)
+    with staged(df.sparkSession, path) as draft:
+        _writer(df).csv(draft)
 
 
 def write_csv_by_season(df: DataFrame, path: str) -> None:

@@ -1,13 +1,16 @@
 """Small-file access through Hadoop, so that every path Spark can read works here as well."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from itertools import permutations, product
 
 from pyspark.sql import SparkSession
 
 # A file bears a name that starts so until it is published.
 DRAFT_PREFIX = ".draft-"
+_REPLACED_PREFIX = "replaced-"
 
 
 class Location:
@@ -19,6 +22,10 @@ class Location:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The full address, which begins with the file system's scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
@@ -42,7 +49,7 @@ class Location:
 
     def contains(self, other: "Location") -> bool:
         """Whether ``other`` is this path or lies below it, be they relative, absolute or full addresses."""
-        outer, inner = (one._fs.makeQualified(one._path).toString().rstrip("/") + "/" for one in (self, other))
+        outer, inner = (one.address().rstrip("/") + "/" for one in (self, other))
         return inner.startswith(outer)
 
     def children(self) -> list[str]:
@@ -70,11 +77,56 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def make_folder(self) -> None:
+        """Create this folder and those above it, unless they exist."""
+        self._fs.mkdirs(self._path)
+
+    def move_to(self, other: "Location") -> None:
+        """Give this folder another path on the same file system, which must be free."""
+        self._fs.mkdirs(other._path.getParent())
+        if other.exists() or not self._fs.rename(self._path, other._path):
+            raise OSError(f"Cannot move {self.address()} to {other.address()}")
+
     def remove(self) -> None:
-        """Delete this folder. It is used only on scratch folders that the same run made."""
+        """Delete this folder. It is used only on scratch folders and drafts that the same run made."""
         self._fs.delete(self._path, True)
 
 
+def _versions_folder(spark: SparkSession, path: str) -> str:
+    parent, _, name = Location(spark, path).address().rpartition("/")
+    return f"{parent}/.{name}.versions"
+
+
+def replaced_outputs(spark: SparkSession, path: str) -> list[str]:
+    """The folders that :func:`staged` writes have replaced at ``path``, oldest first. They are yours to remove."""
+    folder = _versions_folder(spark, path)
+    return [f"{folder}/{name}" for name in Location(spark, folder).children() if name.startswith(_REPLACED_PREFIX)]
+
+
+@contextmanager
+def staged(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a folder to write to, which takes the place of ``path`` only if the block ends without an error.
+
+    Until then an earlier output stays readable where it is. Afterwards it is among the :func:`replaced_outputs`.
+    """
+    target = Location(spark, path)
+    if not target.exists() or target.holds_only("_*"):
+        yield path
+        return
+    folder, version = _versions_folder(spark, path), f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+    draft, replaced = (Location(spark, f"{folder}/{prefix}{version}") for prefix in ("draft-", _REPLACED_PREFIX))
+    try:
+        yield draft.address()
+        target.move_to(replaced)
+        try:
+            draft.move_to(target)
+        except BaseException:
+            replaced.move_to(target)
+            raise
+    finally:
+        draft.remove()
+
+
 def check_replaceable(spark: SparkSession, path: str, *own_names: str) -> None:
     """Refuse to overwrite a file, or a folder with anything but a writer's ``own_names`` and Spark's markers."""
     target = Location(spark, path)
