@@ -4,29 +4,24 @@ Spark's CSV reader assumes one layout for a whole folder and repairs bad quoting
 file is one row, which SQL expressions check and split, so that it is loaded or rejected as a whole.
 """
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.runtime import session_setting, small_table
+from matchframe.runtime import session_setting, spread
 from matchframe.schemas import RAW_FIELDS, RESULT_FILES
+from matchframe.sources.csv_grammar import BYTE_ORDER_MARK, NEXT_RECORD, WHOLE_FILE, fields_sql
+from matchframe.sources.files import Location
+from matchframe.sources.manifest import FileManifest, Store, matches, write_files
 from matchframe.sources.tables import is_parquet
 
 LOADED = "loaded"
 CSV_FILES = "*.csv"
-UNPACKED_FILES = "part-*.txt"
-_ID_FOLDER = r"/file_id=(-?[0-9]+)/[^/]+\z"
+UNPACKED_FILES = "{*.csv,part-*.txt}"
+_ID_IN_PATH = r"/file_id=(-?[0-9]+)(?:\.csv|/[^/]+)\z"
+_IDS_PER_FOLDER = 10_000
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-# RFC 4180 as patterns. Possessive quantifiers keep matching linear in the length of the file.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?>{_QUOTED}|[^",\n]*+)'
-_WELL_QUOTED_FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
-_COMMA_AND_FIELD = rf",({_FIELD})"
+_WHOLE_FILES = "org.apache.spark.input.WholeTextFileInputFormat"
 _ONLY_LINE_ENDS = r"\A(?:\r?\n)*+\z"
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 # Column types from the narrowest to the widest, and the form of the two numeric ones.
 _TYPES = ("empty", "integer", "decimal", "text")
@@ -42,48 +37,59 @@ def folder_options(pattern: str = CSV_FILES) -> dict[str, str]:
 def as_deliveries(binary_files: DataFrame) -> DataFrame:
     """Turn rows of Spark's ``binaryFile`` source into deliveries.
 
-    A file in a folder of its own named ``file_id=<number>`` has that id, and any other a hash of its path.
+    A file named ``file_id=<number>.csv``, or alone in a folder so named, has that id; any other has a hash of its path.
     """
     return binary_files.selectExpr(
-        f"coalesce(try_cast(regexp_extract(path, r'{_ID_FOLDER}') AS bigint), xxhash64(path)) AS file_id",
+        f"coalesce(try_cast(regexp_extract(path, r'{_ID_IN_PATH}') AS bigint), xxhash64(path)) AS file_id",
         "path AS file_name",
         "CAST(modificationTime AS timestamp_ntz) AS fetched_at",
         "CAST(content AS string) AS content",
     )
 
 
-def _binary_files(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> DataFrame:
-    """The files of a folder, listed by two tasks per core. Left alone, Spark starts a task for every subfolder."""
-    with session_setting(spark, _LISTING_TASKS_SETTING, 2 * spark.sparkContext.defaultParallelism):
-        return spark.read.format("binaryFile").options(**folder_options(pattern)).load(folder)
-
-
-def _zero_byte_files(binary_files: DataFrame) -> DataFrame:
-    """The deliveries that Spark lists for a ``binaryFile`` scan but passes over, as it does all files of zero bytes."""
-    paths = [(unquote(address).replace(":///", ":/", 1),) for address in binary_files.inputFiles()]
-    unread = small_table(binary_files.sparkSession, paths, "path string").join(binary_files, "path", "anti")
-    return as_deliveries(unread.selectExpr("path", "timestamp(NULL) AS modificationTime", "'' AS content"))
+def empty_deliveries(paths: DataFrame) -> DataFrame:
+    """Deliveries for the ``path`` of each file of zero bytes, which Spark's ``binaryFile`` source passes over."""
+    return as_deliveries(paths.selectExpr("path", "timestamp(NULL) AS modificationTime", "'' AS content"))
 
 
-def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``*.csv`` file of zero bytes in a folder."""
-    return _zero_byte_files(_binary_files(spark, folder))
+def _read_through_hadoop(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """The deliveries at a path that only Spark's readers can open. Its input for whole files finds the empty ones."""
+    # Left alone, Spark starts a listing task for every subfolder.
+    with session_setting(spark, _LISTING_TASKS_SETTING, 2 * spark.sparkContext.defaultParallelism):
+        filled = spark.read.format("binaryFile").options(**folder_options(pattern)).load(path)
+    text, prefix = "org.apache.hadoop.io.Text", "mapreduce.input.fileinputformat"
+    settings = {f"{prefix}.input.dir.recursive": "true", f"{prefix}.split.maxsize": str(32 << 20)}
+    every = spark.sparkContext.newAPIHadoopFile(path, _WHOLE_FILES, text, text, conf=settings)
+    empty = every.filter(lambda file: not file[1] and matches(file[0].rpartition("/")[2], pattern))
+    paths = spark.createDataFrame(empty, "path string, content string")
+    return spread(as_deliveries(filled)).unionByName(empty_deliveries(paths))
 
 
 def read_deliveries(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> DataFrame:
-    """One row per file, from a Parquet table of their contents or from a folder of files named like ``pattern``."""
+    """One row per file, from a Parquet table of their contents or from a folder of files named like ``pattern``.
+
+    The rows are dealt to all cores.
+    """
     if is_parquet(spark, path):
-        return spark.read.schema(RESULT_FILES).parquet(path)
-    files = _binary_files(spark, path, pattern)
-    return as_deliveries(files).unionByName(_zero_byte_files(files))
+        return spread(spark.read.schema(RESULT_FILES).parquet(path))
+    manifest = FileManifest.of(spark, path, pattern)
+    return as_deliveries(manifest.with_contents()) if manifest else _read_through_hadoop(spark, path, pattern)
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
-    """Have the executors restore a table of deliveries as files named like UNPACKED_FILES, which keep their ids.
+    """Have the executors restore a table of deliveries in a new folder, named like UNPACKED_FILES and with their ids.
 
-    Each file gains a line end, which changes none of its records.
+    Where only Spark's writers can reach the folder, each file gains a line end, which changes none of its records.
     """
-    deliveries.select("file_id", "content").write.partitionBy("file_id").text(folder, lineSep="\r\n")
+    target = Location(deliveries.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    target.make_folder()
+    if store := Store.of(target.address()):
+        name = f"concat(file_id DIV {_IDS_PER_FOLDER}, '/file_id=', file_id, '.csv') AS name"
+        write_files(deliveries.selectExpr(name, "content"), folder, store)
+    else:
+        deliveries.select("file_id", "content").write.mode("append").partitionBy("file_id").text(folder, lineSep="\r\n")
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -92,19 +98,17 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     The status is the first that applies of ``empty``, ``bad_quoting``, ``missing_column``,
     ``extra_fields`` and ``loaded``.
     """
-    unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    fields = f"transform(regexp_extract_all(',' || line, r'{_COMMA_AND_FIELD}', 1), f -> {unquoted})"
     required = ", ".join(f"'{name}'" for name in RAW_FIELDS)
     status = f"""CASE
         WHEN body RLIKE r'{_ONLY_LINE_ENDS}' THEN 'empty'
-        WHEN body NOT RLIKE r'{_WELL_QUOTED_FILE}' THEN 'bad_quoting'
+        WHEN body NOT RLIKE r'{WHOLE_FILE}' THEN 'bad_quoting'
         WHEN size(array_except(array({required}), header)) > 0 THEN 'missing_column'
         WHEN exists(records, record -> size(record) > size(header)) THEN 'extra_fields'
         ELSE '{LOADED}' END"""
     # Exploding a one-element array stops the optimiser from copying the split into later filters.
-    lines = f"explode(array(transform(regexp_extract_all(body, r'{_RECORD}', 0), line -> {fields})))"
+    lines = f"explode(array(transform(regexp_extract_all(body, r'{NEXT_RECORD}', 0), line -> {fields_sql('line')})))"
     return (
-        deliveries.selectExpr("*", f"regexp_replace(nvl(content, ''), r'{_BYTE_ORDER_MARK}', '') AS body")
+        deliveries.selectExpr("*", f"regexp_replace(nvl(content, ''), r'{BYTE_ORDER_MARK}', '') AS body")
         .selectExpr("*", f"{lines} AS lines")
         .selectExpr("*", "get(lines, 0) AS header", "slice(lines, 2, size(lines)) AS records")
         .selectExpr(*deliveries.columns, "header", "records", f"{status} AS status")

@@ -1,5 +1,6 @@
 """Reading files as a stream, and remembering earlier micro-batches across restarts."""
 
+import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from matchframe.sources.stored import StoredTable
 # A stream removes the files that it has replaced after so many batches, which gives readers time to finish.
 KEPT_VERSIONS = 32
 
+_CHECKPOINT = "_checkpoint"
+
 # Matches are stored in buckets of a million ids. Buckets are shared beyond a number, so that sparse ids make no more.
 MATCH_BUCKET = "pmod(match_id DIV 1000000, 16384)"
 
@@ -42,7 +45,7 @@ class Pace:
     def writer(self, stream: DataFrame, folder: str) -> DataStreamWriter:
         """A writer with this pace's trigger and its checkpoint in the job's ``folder``."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger)
+        return stream.writeStream.option("checkpointLocation", f"{folder}/{_CHECKPOINT}").trigger(**trigger)
 
     def start_updates(
         self, stream: DataFrame, folder: str, update: Callable[[DataFrame, int], None]
@@ -59,6 +62,22 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def batch_files(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The ``path`` of each file that a job's one file source gave to a batch. No folder is listed for it.
+
+    The checkpoint says how far each batch read the source's log, and the log names the files of each step.
+    """
+    checkpoint = f"{folder}/{_CHECKPOINT}"
+
+    def last_step(batch: int) -> int:
+        return json.loads(Location(spark, f"{checkpoint}/offsets/{batch}").read_text().splitlines()[-1])["logOffset"]
+
+    steps = range(last_step(batch_id - 1) + 1 if batch_id else 0, last_step(batch_id) + 1)
+    logs = [f"{checkpoint}/sources/0/{{{step},{step}.compact}}" for step in steps]
+    entries = spark.read.json(logs, "path string, batchId bigint").where(F.col("batchId").isin(*steps))
+    return entries.selectExpr("regexp_replace(url_decode(replace(path, '+', '%2B')), ':///', ':/') AS path").distinct()
+
+
 def live_table(spark: SparkSession, path: str, part: str | None = None) -> StoredTable:
     """A table that a stream changes with every batch."""
     return StoredTable(spark, path, part, KEPT_VERSIONS)

@@ -15,7 +15,7 @@ from matchframe.schemas import RAW_FIELDS, RESULT_FEED, RESULT_FILES, TYPED_EVEN
 from matchframe.sources import deliveries
 from matchframe.sources.schemes import fix_scheme
 from matchframe.sources.tables import is_parquet
-from matchframe.streaming.batches import CATCH_UP, Pace
+from matchframe.streaming.batches import CATCH_UP, Pace, batch_files
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -37,9 +37,7 @@ class FileLoader:
             return pace.start_updates(pace.read(self.spark, source, RESULT_FILES), self.folder, update)
         reader = pace.reader(self.spark).format("binaryFile").options(**deliveries.folder_options())
         files = deliveries.as_deliveries(reader.schema(_BINARY_FILES).load(source))
-        return pace.start_updates(
-            files, self.folder, lambda batch, number: update(self._with_empty_files(source, batch, number), number)
-        )
+        return pace.start_updates(files, self.folder, lambda batch, at: update(self._with_empty_files(batch, at), at))
 
     def read(self, table: str = "ledger") -> DataFrame:
         """One of the tables. The ledger has each file's status and its number of records, accepted and rejected."""
@@ -64,13 +62,11 @@ class FileLoader:
         counts = records.groupBy("file_id").agg(*map(F.expr, tallies))
         append("ledger", parsed.select("file_id", "file_name", "status").join(counts, "file_id", "left").fillna(0))
 
-    def _with_empty_files(self, source: str, files: DataFrame, batch_id: int) -> DataFrame:
-        """A file of zero bytes starts a batch but is no row of it, so such files are taken from a listing."""
-        empty = deliveries.empty_deliveries(files.sparkSession, source)
-        if batch_id:
-            ledger = files.sparkSession.read.parquet(f"{self.folder}/ledger")
-            empty = empty.join(ledger.where(f"batch < {batch_id} AND status = 'empty'"), "file_id", "anti")
-        return files.unionByName(empty)
+    def _with_empty_files(self, files: DataFrame, batch_id: int) -> DataFrame:
+        """A file of zero bytes belongs to a batch but is no row of it, so the batch's manifest is compared."""
+        read = files.selectExpr("file_name AS path")
+        unread = batch_files(files.sparkSession, self.folder, batch_id).join(read, "path", "anti")
+        return files.unionByName(deliveries.empty_deliveries(materialize(unread)))
 
 
 class FeedCleaner:
