@@ -1,5 +1,7 @@
 """Read the text fields of a published result. Each parser gives null for text it cannot read."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ TEAM_SEPARATOR = " - "
 SCORE_SEPARATOR = ":"
 ABSENT, ABSENT_READS_AS = "-", "0"
 
+# The ways of writing a day that are recognised without being named. Each letter is one digit.
+ISO_DAY = "yyyy-MM-dd"
+DAY_PATTERNS = (ISO_DAY, "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy", "yyyy/MM/dd")
+
+_DAY_PART = re.compile("yyyy|MM|dd")
 _WHOLE_NUMBER = r"\A *[0-9]{1,9} *\z"
 _DECIMAL_NUMBER = r"\A *[0-9]{1,9}(\.[0-9]+)? *\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?)?\z"
@@ -57,8 +64,25 @@ def clean_odds(text: Column) -> Column:
     return _read_as(_without_dashes(text), _DECIMAL_NUMBER, "double")
 
 
-def parse_date(text: Column, pattern: str | None = None) -> Column:
-    """A kick-off without time zone, from an ISO day with optional time or by a datetime ``pattern``."""
-    if pattern is not None:
-        return F.when(F.year(F.try_to_timestamp(text, F.lit(pattern))) > 0, F.to_timestamp_ntz(text, F.lit(pattern)))
-    return _read_as(text, _ISO_DATE, "timestamp_ntz")
+def _day_shape(pattern: str) -> str:
+    return r"\A" + _DAY_PART.sub(lambda part: f"([0-9]{{{len(part[0])}}})", re.escape(pattern))
+
+
+def rearrange_day(text: Column, pattern: str, into: str) -> Column:
+    """Rewrite a beginning that is shaped like one of the DAY_PATTERNS in another, be it a real day or not."""
+    parts = _DAY_PART.findall(pattern)
+    return F.regexp_replace(text, _day_shape(pattern), _DAY_PART.sub(lambda part: f"${parts.index(part[0]) + 1}", into))
+
+
+def parse_date(text: Column, pattern: str | Column | None = None) -> Column:
+    """A kick-off without time zone, by one of the DAY_PATTERNS with an optional time, or by any datetime pattern.
+
+    The default is ISO. A column gives each row one of the DAY_PATTERNS; where it is null, so is the result.
+    """
+    if isinstance(pattern, Column):
+        return F.coalesce(*[F.when(pattern == known, parse_date(text, known)) for known in DAY_PATTERNS])
+    if pattern in (None, ISO_DAY):
+        return _read_as(text, _ISO_DATE, "timestamp_ntz")
+    if pattern in DAY_PATTERNS:
+        return F.when(text.rlike(_day_shape(pattern)), parse_date(rearrange_day(text, pattern, ISO_DAY)))
+    return F.when(F.year(F.try_to_timestamp(text, F.lit(pattern))) > 0, F.to_timestamp_ntz(text, F.lit(pattern)))

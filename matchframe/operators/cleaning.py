@@ -49,7 +49,7 @@ def _score_texts() -> dict[str, Column]:
     return {name: pieces[name] for name in _SCORES}
 
 
-def _with_parsed_values(raw: DataFrame, date_pattern: str | None) -> DataFrame:
+def _with_parsed_values(raw: DataFrame, date_pattern: str | Column | None) -> DataFrame:
     """Add ``read_<name>`` for every typed column; null where the text cannot be read."""
     typed = [name for name, kind in raw.dtypes if name in RAW_FIELDS and kind != "string"]
     values = {
@@ -62,7 +62,7 @@ def _with_parsed_values(raw: DataFrame, date_pattern: str | None) -> DataFrame:
     return as_text.withColumns({f"read_{name}": value for name, value in values.items()})
 
 
-def check_rows(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
+def check_rows(raw: DataFrame, date_pattern: str | Column | None = None) -> DataFrame:
     """Parse raw rows for :func:`typed_matches` and add their first ``fault``, such as ``date: malformed``.
 
     The fault is null for an acceptable row. It comes out of a one-row generator, so that a filter on

@@ -1,22 +1,44 @@
 """Jobs that bring results in: load delivered files, validate raw rows and clean them."""
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme
+from matchframe.functions.parsing import ISO_DAY
 from matchframe.operators.cleaning import check_rows, field_faults, typed_matches
-from matchframe.operators.ordering import number_rows
-from matchframe.runtime import materialize, run_together, spread
+from matchframe.operators.dates import AMBIGUOUS, infer_pattern, with_inferred_patterns
+from matchframe.operators.ordering import OrderedGroups, number_rows
+from matchframe.runtime import materialize, materialize_counted, materialize_measured, run_together, spread
 from matchframe.schemas import CLEANED_MATCHES, RAW_FIELDS, RAW_MATCHES, UNREADABLE_LINE
 from matchframe.sources import deliveries
 from matchframe.sources.csv_files import read_written_csv, write_csv
 from matchframe.sources.files import check_apart
+from matchframe.sources.salvage import KEPT, salvage
 from matchframe.sources.tables import read_table, write_table
 
+log = logging.getLogger(__name__)
+
+_RECORD_KEYS = ("file_id", "record_no")
+
 
 class MalformedRowError(ValueError):
     """A raw row cannot be cleaned, and the job was not told where to set it aside."""
 
 
+def _checked(raw: DataFrame, date_pattern: str | None) -> DataFrame:
+    """Check and store raw rows. ISO dates that are in the majority have won any vote, which saves holding one."""
+    checked, dates = materialize_measured(
+        check_rows(spread(raw), date_pattern), read="count(read_date)", given="count_if(date <> '')"
+    )
+    if date_pattern or 2 * dates["read"] > dates["given"] or (inferred := infer_pattern(checked)) in (None, ISO_DAY):
+        return checked
+    log.info("Dates are read as %s", inferred)
+    return materialize(check_rows(checked.select(*raw.columns), inferred))
+
+
 def run_cleaning(
     spark: SparkSession,
     source: str,
@@ -29,13 +51,13 @@ def run_cleaning(
 ) -> DataFrame:
     """Clean the raw results at ``source``, overwrite the CSV at ``output`` and return its rows.
 
-    Malformed rows, and CSV lines with too few or too many fields, are written to ``rejects`` with their
-    fault. Without that path the job is strict: it names the first one and stops before the old output
-    is touched. The input is parsed and checked once for both outputs.
+    Malformed rows, torn CSV lines and those with too few or too many fields are written to ``rejects`` with
+    their fault. Without that path the job is strict: it names the first one and stops before the old output
+    is touched. Without a ``date_pattern`` the dates vote on one, and a tie stops the job as well.
     """
     check_apart(spark, [source], [output, rejects])
     raw = read_table(spark, source, RAW_MATCHES, multiline=multiline, lenient=True)
-    checked = materialize(check_rows(spread(raw), date_pattern))
+    checked = _checked(raw, date_pattern)
     malformed = checked.where("fault IS NOT NULL").select(*raw.columns, "fault")
     if rejects is None and (row := malformed.orderBy("match_id").first()) is not None:
         line = row.asDict().get(UNREADABLE_LINE)
@@ -50,8 +72,8 @@ def run_cleaning(
 def run_validation(spark: SparkSession, source: str, quarantine: str, date_pattern: str | None = None) -> DataFrame:
     """Write every raw field that would stop the cleaning job to the ``quarantine`` table, and return it."""
     check_apart(spark, [source], [quarantine])
-    raw = spread(read_table(spark, source, RAW_MATCHES, lenient=True))
-    return write_table(field_faults(raw, date_pattern=date_pattern), quarantine)
+    raw = read_table(spark, source, RAW_MATCHES, reused=not date_pattern, lenient=True)
+    return write_table(field_faults(spread(raw), date_pattern=date_pattern or infer_pattern(raw)), quarantine)
 
 
 def run_file_load(
@@ -59,7 +81,7 @@ def run_file_load(
 ) -> DataFrame:
     """Load delivered CSV files into the raw table at ``output`` and return it. Bad files go to ``rejects``."""
     check_apart(spark, [source], [output, rejects])
-    parsed = materialize(deliveries.parse_deliveries(spread(deliveries.read_deliveries(spark, source, pattern))))
+    parsed = materialize(deliveries.parse_deliveries(deliveries.read_deliveries(spark, source, pattern)))
     loaded, _ = run_together(
         spark,
         [
@@ -70,6 +92,86 @@ def run_file_load(
     return loaded
 
 
+def run_salvage(
+    spark: SparkSession, source: str, output: str, rejects: str, pattern: str = deliveries.CSV_FILES
+) -> DataFrame:
+    """Write the sound records of the delivered files that loading rejects to the raw table at ``output``.
+
+    ``source`` may also be the table of rejected files that loading wrote. ``rejects`` receives the torn and
+    overlong ``records`` and the ``files`` without a usable header. Returns every record with its status.
+    """
+    check_apart(spark, [source], [output, rejects])
+    parsed = deliveries.parse_deliveries(deliveries.read_deliveries(spark, source, pattern))
+    found = salvage(materialize(deliveries.rejected_files(parsed)))
+    records, count = materialize_counted(found.records)
+    kept = OrderedGroups.of(records.where(F.col("status") == KEPT), ["file_id"], ["line_no"], count)
+    raw = kept.numbered("record_no").frame().select(*_RECORD_KEYS, "line_no", *RAW_FIELDS)
+    faulty = records.where(F.col("status") != KEPT).drop(*RAW_FIELDS)
+    run_together(
+        spark,
+        [
+            lambda: write_table(raw, output),
+            lambda: write_table(faulty, f"{rejects}/records"),
+            lambda: write_table(found.lost_files, f"{rejects}/files"),
+        ],
+    )
+    return records.drop("text")
+
+
+class FileCleaning(NamedTuple):
+    """The ``cleaned`` matches as written, and all raw ``records`` with their file's date ``status`` and ``pattern``."""
+
+    cleaned: DataFrame
+    records: DataFrame
+
+
+def clean_loaded_records(
+    records: DataFrame, output: str, rejects: str, scheme: PointScheme = TWO_FOR_A_WIN
+) -> FileCleaning:
+    """Clean the records of loaded files into the CSV at ``output``, each file by the date pattern that it votes for.
+
+    ``rejects`` receives the malformed ``records``, the ``ambiguous_records`` of files whose days and months
+    cannot be told apart, and the report ``date_patterns`` with every file's votes.
+    """
+    spark = records.sparkSession
+    dated, vote = with_inferred_patterns(materialize(records), ["file_id"], "record_no")
+    checked = materialize(check_rows(dated, F.col("pattern")))
+    is_ambiguous = F.col("status") == AMBIGUOUS
+    cleaned = typed_matches(checked.where(~is_ambiguous & F.isnull("fault")), _RECORD_KEYS, scheme=scheme)
+    malformed = checked.where(~is_ambiguous & F.isnotnull("fault")).select(*records.columns, "fault")
+    *_, undecided = run_together(
+        spark,
+        [
+            lambda: write_csv(cleaned, output),
+            lambda: write_table(malformed, f"{rejects}/records"),
+            lambda: write_table(checked.where(is_ambiguous).select(*records.columns), f"{rejects}/ambiguous_records"),
+            lambda: write_table(vote, f"{rejects}/date_patterns").where(is_ambiguous).count(),
+        ],
+    )
+    if undecided:
+        log.info("%d files have ambiguous dates; clean %s/ambiguous_records with a date pattern", undecided, rejects)
+    return FileCleaning(read_written_csv(spark, output, cleaned.schema), checked.select(*dated.columns))
+
+
+def run_file_cleaning(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    rejects: str,
+    pattern: str = deliveries.CSV_FILES,
+    scheme: PointScheme = TWO_FOR_A_WIN,
+) -> DataFrame:
+    """Clean delivered files that each write their dates in a way of their own, which is inferred file by file.
+
+    ``rejects`` receives the unloadable ``files``, the malformed ``records``, the ``ambiguous_records`` of files
+    whose days and months cannot be told apart, and every file's votes as ``date_patterns``.
+    """
+    check_apart(spark, [source], [output, rejects])
+    parsed = materialize(deliveries.parse_deliveries(deliveries.read_deliveries(spark, source, pattern)))
+    write_table(deliveries.rejected_files(parsed), f"{rejects}/files")
+    return clean_loaded_records(deliveries.loaded_records(parsed, "file_name"), output, rejects, scheme).cleaned
+
+
 def run_assembly(
     spark: SparkSession, source: str, output: str, rejects: str, scheme: PointScheme = TWO_FOR_A_WIN
 ) -> DataFrame:
@@ -79,10 +181,10 @@ def run_assembly(
     name and place, rejected ones too. ``rejects`` receives the tables ``files`` and ``records``.
     """
     check_apart(spark, [source], [output, rejects])
-    parsed = materialize(deliveries.parse_deliveries(spread(deliveries.read_deliveries(spark, source))))
+    parsed = materialize(deliveries.parse_deliveries(deliveries.read_deliveries(spark, source)))
     checked = materialize(check_rows(deliveries.loaded_records(deliveries.latest_versions(parsed), "file_name")))
     records = number_rows(checked, ["file_name"], "record_no", "match_id", start=1)
-    keys = ["match_id", "file_id", "record_no"]
+    keys = ["match_id", *_RECORD_KEYS]
     cleaned = typed_matches(records.where("fault IS NULL"), keys, scheme=scheme)
     malformed = records.where("fault IS NOT NULL").select(*keys, *RAW_FIELDS, "fault")
     run_together(

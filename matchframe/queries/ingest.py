@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe.functions.parsing import ISO_DAY
 from matchframe.operators.cleaning import flag_wrong_winners
-from matchframe.plans.ingest import run_assembly, run_cleaning, run_file_load, run_validation
+from matchframe.plans.ingest import run_assembly, run_cleaning, run_file_load, run_salvage, run_validation
 from matchframe.queries.inputs import csv_copy, load_table, table_path
 from matchframe.runtime import scratch_folder, spread
 from matchframe.schemas import CLEANED_FIELDS, ODDS
@@ -51,7 +52,7 @@ def cleaned_sql(source: str, keys: str = "match_id", compared: str = "score") ->
 
 def _clean(spark: SparkSession, source: str, compat: bool) -> DataFrame:
     folder = scratch_folder(spark, "cleaning")
-    return run_cleaning(spark, source, f"{folder}/cleaned", f"{folder}/rejected", compat)
+    return run_cleaning(spark, source, f"{folder}/cleaned", f"{folder}/rejected", compat, date_pattern=ISO_DAY)
 
 
 def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ FROM ({cleaned_sql("raw_matches", compared="text")}) old JOIN ({CLEAN_MATCHES_SQ
 
 def validate_raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw field that would stop the cleaning job, so that the source can be repaired in one go."""
-    return run_validation(spark, table_path(data_dir, "raw_matches"), scratch_folder(spark, "quarantine"))
+    return run_validation(spark, table_path(data_dir, "raw_matches"), scratch_folder(spark, "quarantine"), ISO_DAY)
 
 
 VALIDATE_RAW_MATCHES_SQL = " UNION ALL ".join(
@@ -86,10 +87,16 @@ VALIDATE_RAW_MATCHES_SQL = " UNION ALL ".join(
 def read_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a folder of delivered CSV files into one raw table, whatever their column order."""
     folder = scratch_folder(spark, "file-load")
-    unpack_deliveries(spread(load_table(spark, data_dir, "result_files")), f"{folder}/files")
+    unpack_deliveries(load_table(spark, data_dir, "result_files"), f"{folder}/files")
     return run_file_load(spark, f"{folder}/files", f"{folder}/records", f"{folder}/rejected", UNPACKED_FILES)
 
 
+def salvage_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the delivered files that loading rejects: its raw fields, or why it cannot be kept."""
+    folder = scratch_folder(spark, "salvage")
+    return run_salvage(spark, table_path(data_dir, "result_files"), f"{folder}/records", f"{folder}/rejected")
+
+
 def assemble_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every delivered file as one cleaned archive, numbered by file name and record."""
     folder = scratch_folder(spark, "assembly")

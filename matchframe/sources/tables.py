@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from matchframe.functions.parsing import parse_date
+from matchframe.functions.parsing import ISO_DAY, parse_date
+from matchframe.operators.dates import infer_pattern
 from matchframe.operators.ordering import number_rows
 from matchframe.runtime import materialize, materialize_measured, measure
 from matchframe.schemas import SIDE_FEATURES, UNREADABLE_LINE
@@ -61,9 +62,23 @@ def read_table(
 def read_measured(
     spark: SparkSession, path: str, schema: StructType, date_pattern: str | None = None, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Read an input that is reused, and evaluate named SQL aggregates over it. For CSV that takes no extra pass."""
-    rows = read_table(spark, path, schema, date_pattern=date_pattern)
-    return (rows, measure(rows, **aggregates)) if is_parquet(spark, path) else materialize_measured(rows, **aggregates)
+    """Read an input that is reused, and evaluate named SQL aggregates over it. For CSV that takes no extra pass.
+
+    Without a ``date_pattern``, CSV dates are read as ISO. If that fails for any, their pattern is inferred.
+    """
+    if is_parquet(spark, path):
+        rows = read_table(spark, path, schema, date_pattern=date_pattern)
+        return rows, measure(rows, **aggregates)
+    if date_pattern:
+        return materialize_measured(read_table(spark, path, schema, date_pattern=date_pattern), **aggregates)
+    as_text = StructType([StructField("date", StringType()) if field.name == "date" else field for field in schema])
+    iso = F.col("date").try_cast(schema["date"].dataType)
+    rows = read_table(spark, path, as_text).withColumns({"date": iso, "_date_text": F.col("date")})
+    stored, measured = materialize_measured(rows, _unread="count_if(date IS NULL AND _date_text <> '')", **aggregates)
+    if not measured.pop("_unread"):
+        return stored.drop("_date_text"), measured
+    texts = stored.withColumn("date", F.col("_date_text")).drop("_date_text")
+    return materialize_measured(texts.withColumn("date", _date_or_error(infer_pattern(texts) or ISO_DAY)), **aggregates)
 
 
 def _as_written(schema: StructType, date_pattern: str | None) -> StructType:
