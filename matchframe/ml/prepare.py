@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.outcomes import label_of
+from matchframe.ml.encoding import CategoryEncoder
 from matchframe.schemas import AWAY_WIN, DRAW, HOME_WIN, LABELS, MISSING, NUMERIC_FEATURES
 
 # One indicator per value of `ls_winner`. They are fixed, so every table gives the same predictors.
@@ -44,15 +45,9 @@ def model_input(features: DataFrame, predictors: Sequence[str] = PREDICTORS, kee
 def one_hot(df: DataFrame, columns: Sequence[str], max_categories: int = 1000) -> DataFrame:
     """Replace text columns with one 0/1 column ``<column>_<value>`` per value that occurs, in sorted order.
 
-    A column with more than ``max_categories`` values is refused, since they become part of the plan.
+    The values are learned from ``df`` itself. To give other rows the same columns, keep a CategoryEncoder.
     """
-    indicators = {}
-    for name in columns:
-        values = sorted(row[0] for row in df.select(name).dropna().distinct().take(max_categories + 1))
-        if len(values) > max_categories:
-            raise ValueError(f"{name} has over {max_categories} values, too many for a column each")
-        indicators |= {f"{name}_{value}": F.col(name).eqNullSafe(value).cast("double") for value in values}
-    return df.withColumns(indicators).drop(*columns)
+    return CategoryEncoder.fit(df, columns, missing=None).with_columns(df, max_categories * len(columns))
 
 
 def assemble_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -15,12 +15,15 @@ from matchframe.ml.prepare import FORECAST_PREDICTORS, PREDICTORS
 from matchframe.ml.scaling import Scaler
 from matchframe.operators import sampling
 from matchframe.plans import stages
+from matchframe.plans.encoding import run_encoder_fit, run_encoding
 from matchframe.plans.training import Training, run_description, run_fixture_forecast, run_training
 from matchframe.queries.inputs import csv_copy, feature_table, table_path
 from matchframe.runtime import scratch_folder
 from matchframe.schemas import NUMERIC_FEATURES, ODDS, PROBABILITIES
 from matchframe.sources.tables import write_table
 
+FIRST_NEW_SEASON = 2023
+
 LABEL_SQL = "CASE winner WHEN 'HOME_TEAM' THEN 2 WHEN 'AWAY_TEAM' THEN 1 ELSE 0 END::BIGINT"
 
 
@@ -37,6 +40,28 @@ SELECT match_id, {LABEL_SQL} AS label,
 FROM match_features"""
 
 
+def encode_new_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest matches' teams and last winner as indicators that were learned, and saved, from earlier seasons."""
+    source, folder = table_path(data_dir, "match_features"), scratch_folder(spark, "encoding")
+    run_encoder_fit(spark, source, f"{folder}/encoder", last_season=FIRST_NEW_SEASON - 1)
+    encoded = run_encoding(spark, source, f"{folder}/encoder", f"{folder}/encoded", FIRST_NEW_SEASON)
+    return encoded.withColumnsRenamed({"home_team_index": "home_index", "away_team_index": "away_index"})
+
+
+ENCODE_NEW_MATCHES_SQL = f"""
+WITH cells AS (
+    SELECT match_id, season, unnest([0, 1, 2]) AS place,
+           unnest([coalesce(home_team, '-33'), coalesce(away_team, '-33'), coalesce(ls_winner, '-33')]) AS value
+    FROM match_features
+), learned AS (
+    SELECT *, row_number() OVER (ORDER BY place, value) - 1 AS number
+    FROM (SELECT DISTINCT place, value FROM cells WHERE season < {FIRST_NEW_SEASON})
+)
+SELECT match_id, (SELECT count(*) FROM learned) AS width, max(number) FILTER (place = 0) AS home_index,
+       max(number) FILTER (place = 1) AS away_index, max(number) FILTER (place = 2) AS ls_winner_index
+FROM cells LEFT JOIN learned USING (place, value) WHERE season >= {FIRST_NEW_SEASON} GROUP BY match_id"""
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside a repeatable fifth of the matches for testing."""
     return sampling.train_test_split(model_input(spark, data_dir).select("match_id", "label"))
