@@ -11,7 +11,7 @@ from tests.llm.support import ODD_TEXTS, by_id, frame, run_sql
 from tests.support.compare import assert_same_rows
 from tests.support.plans import record_plans
 
-LINES = ["", " ", "nine char", "ten chars!", " TEN Chars!\r", " ten chars!", "ÉCOLE FERMÉE", "École fermÉe"]
+LINES = ["", " ", "nine char", "ten chars!", " TEN Chars!\r", "\u00a0ten chars!", "ÉCOLE FERMÉE", "École fermÉe"]
 LINES += ["école fermée", "😀" * 9, "😀" * 10, "\vAccept all cookies\f", "accept  all cookies"]
 
 
