@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.outcomes import PointScheme
-from matchframe.plans import analysis, archive, features, ingest, stages, streams, training
+from matchframe.plans import analysis, archive, encoding, features, ingest, stages, streams, training
 from matchframe.queries.catalog import all_queries
 from matchframe.runtime import scratch_scope
 from matchframe.session import get_spark
@@ -17,6 +17,8 @@ from matchframe.streaming.batches import Pace
 
 BATCH_JOBS = {
     "load-files": (ingest.run_file_load, ["source", "output", "rejects", "--pattern"]),
+    "salvage": (ingest.run_salvage, ["source", "output", "rejects", "--pattern"]),
+    "clean-files": (ingest.run_file_cleaning, ["source", "output", "rejects", "--pattern", "--points"]),
     "assemble": (ingest.run_assembly, ["source", "output", "rejects", "--points"]),
     "validate": (ingest.run_validation, ["source", "quarantine", "--date-pattern"]),
     "clean": (
@@ -25,6 +27,9 @@ BATCH_JOBS = {
     ),
     "features": (features.run_features, ["source", "output", "--compat", "--points", "--date-pattern"]),
     "analyze": (analysis.run_analysis, ["source", "output", "--model"]),
+    "audit": (analysis.run_audit, ["source", "findings", "--points"]),
+    "fit-encoder": (encoding.run_encoder_fit, ["source", "encoder", "--columns", "--last-season"]),
+    "encode": (encoding.run_encoding, ["source", "encoder", "output", "--first-season"]),
     "train": (training.run_training, ["source", "output", "--exclude", "--compat", "--max-rows"]),
     "describe": (training.run_description, ["model"]),
     "run-all": (stages.run_all_stages, ["source", "folder", "--points", "--date-pattern"]),
@@ -55,7 +60,7 @@ _OPTIONS = {
     "--rejects": dict(help="set malformed rows aside here instead of stopping at the first"),
     "--compat": dict(action="store_true", help="reproduce the values of older outputs, defects included"),
     "--points": dict(dest="scheme", type=_point_scheme, metavar="WIN,DRAW,LOSS"),
-    "--date-pattern": dict(help="a Spark datetime pattern for dates that are not ISO, such as dd.MM.yyyy"),
+    "--date-pattern": dict(help="how dates are written, as a Spark datetime pattern such as dd.MM.yyyy"),
     "--single-line": dict(dest="multiline", action="store_false", help="no field holds a line break"),
     "--pattern": dict(help="a glob pattern for the names of the files to load"),
     "--model": dict(help="a saved model whose features are to be shown"),
@@ -63,6 +68,8 @@ _OPTIONS = {
     "--max-rows": dict(type=int, help="the most labelled rows that forests and nearest neighbours learn from"),
     "--team-buckets": dict(type=int, help="the buckets that a season's teams are stored in; keep it at every restart"),
     "--first-season": dict(type=int, help="leave out the rows of earlier seasons"),
+    "--last-season": dict(type=int, help="leave out the rows of later seasons"),
+    "--columns": dict(nargs="+", metavar="COLUMN", help="the category columns, in the order of their indicators"),
     "--every": dict(help="keep running, with a batch this often, such as '1 minute'"),
     "--files-per-batch": dict(type=int, help="the most new files to take in one batch"),
     "--output": dict(help="write the result as Parquet"),

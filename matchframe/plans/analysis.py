@@ -1,16 +1,19 @@
-"""The analysis job: the tables behind correlation rankings, histograms and pair plots."""
+"""Jobs that look into a feature table: correlation rankings, histograms, pair plots and an audit."""
 
 import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme
 from matchframe.ml.bundle import load_model
 from matchframe.ml.prepare import predictor_sql
 from matchframe.operators.distributions import feature_histograms, pairwise_distributions
+from matchframe.operators.feature_audit import audit_features
 from matchframe.operators.profiling import column_figures, feature_summary
 from matchframe.runtime import materialize, run_together
 from matchframe.schemas import MATCH_FEATURES, NUMERIC_FEATURES, PLOTTED_FEATURES
+from matchframe.sources.files import check_apart
 from matchframe.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -39,3 +42,9 @@ def run_analysis(spark: SparkSession, source: str, output: str, model: str | Non
         return write_table(feature_histograms(encoded, shown), f"{output}/histograms")
 
     return run_together(spark, [summarise_and_pair, count_bins])[0]
+
+
+def run_audit(spark: SparkSession, source: str, findings: str, scheme: PointScheme = TWO_FOR_A_WIN) -> DataFrame:
+    """Write a feature table's unfilled, contradictory, repeated and leaking rows to ``findings``, and return them."""
+    check_apart(spark, [source], [findings])
+    return write_table(audit_features(read_table(spark, source, MATCH_FEATURES, reused=True), scheme), findings)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import columns, correlation, distributions, profiling, sampling
-from matchframe.plans.analysis import run_analysis
+from matchframe.plans.analysis import run_analysis, run_audit
 from matchframe.queries.inputs import csv_copy, feature_table
+from matchframe.queries.models import HOLDOUT_SPLIT_SQL
 from matchframe.runtime import scratch_folder, spread
-from matchframe.schemas import MATCH_FEATURES, NUMERIC_FEATURES, PLOTTED_FEATURES
+from matchframe.schemas import MATCH_FEATURES, NUMERIC_FEATURES, PLOTTED_FEATURES, SIDE_PREFIXES, TEAM_FEATURES
 
 SAMPLE_PER_OUTCOME = 500
 
@@ -157,3 +158,33 @@ SELECT match_id, winner, {", ".join(PLOTTED_FEATURES)},
     greatest(1, count(*) OVER (PARTITION BY winner) / {SAMPLE_PER_OUTCOME}) AS weight
 FROM match_features
 QUALIFY row_number() OVER (PARTITION BY winner ORDER BY md5('101:' || match_id), match_id) <= {SAMPLE_PER_OUTCOME}"""
+
+
+def audit_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule that a feature row breaks: unfilled or contradictory values, repeated matches and leaking tests."""
+    return run_audit(spark, csv_copy(spark, data_dir, "match_features"), scratch_folder(spark, "findings"))
+
+
+_SIDES = " UNION ALL ".join(
+    f"""SELECT match_id, season, date, nullif({team}, '-33') AS team,
+        {", ".join(f"{prefix}{name} AS {name}" for name in TEAM_FEATURES)} FROM match_features"""
+    for team, prefix in SIDE_PREFIXES.items()
+)
+AUDIT_FEATURES_SQL = f"""
+WITH sides AS ({_SIDES}), matches AS (
+    SELECT * FROM match_features JOIN ({HOLDOUT_SPLIT_SQL}) USING (match_id) WHERE '-33' NOT IN (home_team, away_team)
+), copies AS (
+    SELECT one.match_id, other.match_id > one.match_id AS is_repeat, one.split = 'test' AND other.split = 'train' AS leaks
+    FROM matches one JOIN matches other USING (season, date, home_team, away_team)
+)
+SELECT match_id, 'unfilled' AS rule FROM match_features
+WHERE {" OR ".join(f"{name} IS NULL" for name in (*NUMERIC_FEATURES, "ls_winner"))}
+UNION SELECT match_id, 'repeat' FROM copies WHERE is_repeat
+UNION SELECT match_id, 'leak' FROM copies WHERE leaks
+UNION SELECT match_id, 'record' FROM sides WHERE points < 2 * wins + draws
+UNION SELECT match_id, 'streak' FROM sides WHERE len([1 FOR run IN [win_streak, loss_streak, draw_streak] IF run > 0]) > 1
+UNION SELECT one.match_id, 'rank' FROM sides one JOIN sides other USING (team)
+WHERE other.season = one.season AND other.rank <> one.rank OR other.season = one.season - 1 AND other.rank <> one.ls_rank
+UNION SELECT one.match_id, 'falling' FROM sides one JOIN sides other USING (team, season)
+WHERE other.date < one.date AND (other.points > one.points OR other.goals > one.goals OR other.goals_sf > one.goals_sf)
+"""

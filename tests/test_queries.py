@@ -17,6 +17,7 @@ STATED = {
 
 # The main jobs, which are also checked on tables of the usual kind.
 MAIN_JOBS = ["clean_matches", "build_features", "analyze_features", "merge_result_feed", "backtest_summary"]
+MAIN_JOBS += ["audit_features", "encode_new_matches"]
 
 # Between them these take every path that splits a group too large for one task.
 SPLITTING = [
@@ -29,6 +30,7 @@ SPLITTING = [
     "team_name_overlaps",
     "feature_histograms",
     "audit_forecasts",
+    "audit_features",
 ]
 
 
