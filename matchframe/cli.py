@@ -65,7 +65,7 @@ _OPTIONS = {
     "--pattern": dict(help="a glob pattern for the names of the files to load"),
     "--model": dict(help="a saved model whose features are to be shown"),
     "--exclude": dict(nargs="+", metavar="PREDICTOR", help="predictors to train without"),
-    "--max-rows": dict(type=int, help="the most labelled rows that forests and nearest neighbours learn from"),
+    "--max-rows": dict(type=int, help="the most labelled rows that each tree draws, and that vote as neighbours"),
     "--team-buckets": dict(type=int, help="the buckets that a season's teams are stored in; keep it at every restart"),
     "--first-season": dict(type=int, help="leave out the rows of earlier seasons"),
     "--last-season": dict(type=int, help="leave out the rows of later seasons"),

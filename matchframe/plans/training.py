@@ -111,7 +111,7 @@ def run_training(
 
     ``output`` receives the saved ``model`` and one Parquet table per report. For a model that is to
     forecast, ``exclude`` the final ranks ``ht_rank`` and ``at_rank``. ``max_rows`` sets how many labelled
-    rows forests and nearest neighbours learn from, which makes the job's cost linear in the table.
+    rows each tree draws and how many vote as neighbours, which makes the job's cost linear in the table.
     """
 
     def report(name: str, df: DataFrame) -> DataFrame:

@@ -119,8 +119,8 @@ def test_bootstrap_draws_depend_on_neither_the_other_rows_nor_the_other_trees():
     assert (first.mean(), first.var(), np.corrcoef(first, second)[0, 1]) == pytest.approx((1, 1, 0), abs=0.02)
 
 
-@pytest.mark.parametrize("classifier", [RandomForest(trees=3), NearestNeighbours()])
-def test_a_bounded_model_is_the_model_of_the_rows_with_the_lowest_lots(spark, classifier):
+def test_bounded_neighbours_are_the_model_of_the_rows_with_the_lowest_lots(spark):
+    classifier = NearestNeighbours()
     rows = spark.range(2000).selectExpr("id AS match_id", "pmod(hash(id), 3) AS label", "double(id % 7) AS x")
     lowest = rows.orderBy(F.xxhash64(F.lit(101), "match_id")).limit(100)
     with Dataset(rows, ["x"]) as everything, Dataset(lowest, ["x"]) as few:
