@@ -9,24 +9,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.columns import WORD, let, positions_below, total, whole_text, with_fields
-from matchframe.llm.robust import chi_squared_quantile, fit_mcd, squared_distance
+from matchframe.llm.robust import NestedMcd, chi_squared_quantile, squared_distance
 from matchframe.operators.skew import HotKeys
-from matchframe.runtime import materialize, materialize_counted
-
-STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marked_chars"]
-
-# Each statistic in a form that is closer to normal, with the least standard deviation that it is granted.
-_COORDINATES = {
-    "ln(word_chars / n_words)": 0.05,
-    "asin(sqrt(n_symbols / word_chars))": 0.03,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.15,
-    "asin(sqrt(n_repeat_words / n_words))": 0.15,
-    "asin(sqrt(n_marked_chars / word_chars))": 0.06,
-}
+from matchframe.runtime import materialize_counted
+
+STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marked_words"]
+
 _REPEAT_WIDTH = 3
+# The coordinates of a document: a transform that brings a ratio closer to normal, the two counts of that
+# ratio, and the least amount by which the first of them can rise from zero.
+_LOGARITHM, _ARCSINE = "ln({})", "asin(sqrt({}))"
+_COORDINATES = [
+    (_LOGARITHM, "word_chars", "n_words", 1),
+    (_LOGARITHM, "n_words", "n_lines", 1),
+    (_ARCSINE, "n_marked_words", "n_words", 1),
+    (_ARCSINE, "n_symbols", "word_chars", 1),
+    (_ARCSINE, "n_dup_lines", "n_lines", 1),
+    (_ARCSINE, "n_repeat_words", "n_words", 2 * _REPEAT_WIDTH),
+]
 _LINE_WITH_WORD = r"[^\x20\x09-\x0D]"
-# Capitals, digits, punctuation and symbols: all but white space and the letters of running text.
-_MARKED_CHARACTER = r"[^a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{M}]"
+# The rest of a word from its first capital, digit, punctuation mark or symbol.
+_MARKED_WORD = r"[^a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{M}][^\x20\x09-\x0D]*"
 
 
 def _beside_an_equal(ordered: Column, key: Callable[[Column], Column]) -> Column:
@@ -70,8 +73,8 @@ def text_statistics(text: Column) -> Column:
 
     ``word_chars`` counts the code points in words, and ``n_symbols`` those of ``#*$%&|<>``. ``n_lines``
     are the lines with a word, and ``n_dup_lines`` those of them that equal an earlier one.
-    ``n_repeat_words`` lie in three consecutive words that occur twice or more. ``n_marked_chars`` are
-    capitals, digits, punctuation and symbols.
+    ``n_repeat_words`` lie in three consecutive words that occur twice or more. ``n_marked_words`` hold
+    a capital, digit, punctuation mark or symbol.
     """
 
     def of(words: Column, lines: Column) -> Column:
@@ -82,7 +85,7 @@ def text_statistics(text: Column) -> Column:
             F.size(lines) - F.size(F.array_distinct(lines)),
             _repeat_words(words),
             F.size(lines),
-            F.regexp_count(text, F.lit(_MARKED_CHARACTER)),
+            F.regexp_count(text, F.lit(_MARKED_WORD)),
         ]
         return F.struct(*[value.cast("bigint").alias(name) for name, value in zip(STATISTICS, values, strict=True)])
 
@@ -91,13 +94,24 @@ def text_statistics(text: Column) -> Column:
     return let(all_words, lambda words: let(worded_lines, lambda lines: of(words, lines)))
 
 
+def _point_sql() -> list[str]:
+    """SQL for a document's coordinates ``x``, and their ``resolution``: how far one more occurrence would move each."""
+    values, steps = [], []
+    for transform, count, whole, unit in _COORDINATES:
+        larger_whole = f"({whole} + {unit})" if transform == _ARCSINE else whole
+        values.append(transform.format(f"{count} / {whole}"))
+        steps.append(" - ".join(transform.format(f"({count} + {more}) / {larger_whole}") for more in (unit, 0)))
+    arrays = {"x": values, "resolution": steps}
+    return [f"IF(base_failed, NULL, array({', '.join(items)})) AS {name}" for name, items in arrays.items()]
+
+
 def judge_quality(
     docs: DataFrame,
     by: Sequence[str] = ("lang", "source"),
     min_words: int = 50,
     max_repeat_percent: int = 50,
     false_alarms: float = 1e-6,
-    min_group: int = 50,
+    prior_documents: float = 30.0,
 ) -> DataFrame:
     """Return per row its ``doc_id``, the columns ``by``, its :data:`STATISTICS` and a verdict.
 
@@ -106,32 +120,26 @@ def judge_quality(
     a minimum-covariance-determinant estimate of their group. ``distance`` is the Mahalanobis distance
     from it, and a document is ``kept`` unless a normal group has only ``false_alarms`` so far out.
 
-    Null is a group value like any other. A group of fewer than ``min_group`` documents is judged without
-    its last column: by language, and then by the whole corpus. If even that is too small, ``distance``
-    is null and the base rules decide alone. Other columns are left out.
+    A group of any size has an estimate of its own, in which that of its language counts as
+    ``prior_documents`` documents; a language leans on the whole corpus in the same way. Null is a group
+    value like any other. Other columns are left out.
     """
     failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
-    groups = [F.xxhash64(F.to_json(F.struct(F.lit(depth), *by[:depth]))) for depth in range(len(by), -1, -1)]
+    groups = [F.xxhash64(F.to_json(F.struct(F.lit(depth), *by[:depth]))) for depth in range(len(by) + 1)]
     counted = with_fields(docs.select("doc_id", *by, "text"), text_statistics(whole_text()))
     measured, count = materialize_counted(
-        counted.select(
-            F.struct("doc_id", *by, *STATISTICS, F.expr(f"{failed} AS base_failed")).alias("row"),
-            F.expr(f"IF({failed}, NULL, array({', '.join(_COORDINATES)})) AS x"),
+        counted.withColumn("base_failed", F.expr(failed)).select(
+            F.struct("doc_id", *by, *STATISTICS, "base_failed").alias("row"),
+            *map(F.expr, _point_sql()),
             F.array(*groups).alias("groups"),
             F.monotonically_increasing_id().alias("serial"),
         )
     )
-    members = measured.select(F.explode("groups").alias("group"), "x", "serial")
-    points, hot = members.where("x IS NOT NULL"), HotKeys.among(members, count, ["group"])
-    large = points.groupBy("group").count().where(F.col("count") >= min_group)
-    estimates = materialize(fit_mcd(points, hot, list(_COORDINATES.values())).join(large, "group", "semi"))
-
-    judged = measured.withColumn("squared", F.lit(None).cast("double"))
-    for level in range(len(groups)):
-        grouped = judged.withColumn("group", F.col("groups")[level])
-        judged = hot.left_join(grouped, estimates, ["group"], deal_by="serial").select(
-            *measured.columns, F.coalesce("squared", squared_distance(len(_COORDINATES))).alias("squared")
-        )
-    usual = F.coalesce("squared", F.lit(0.0)) <= chi_squared_quantile(1 - false_alarms, len(_COORDINATES))
-    kept = ~F.col("row.base_failed") & usual
-    return judged.select("row.*", F.sqrt("squared").alias("distance"), kept.alias("kept"))
+    hot = HotKeys.among(measured.select(F.explode("groups").alias("group")), count, ["group"])
+    estimator = NestedMcd(len(_COORDINATES), prior_points=prior_documents)
+    estimates = estimator.fit(measured.where("x IS NOT NULL"), len(groups), hot)
+    grouped = measured.withColumn("group", F.element_at("groups", -1))
+    judged = hot.left_join(grouped, estimates, ["group"], deal_by="serial")
+    squared = squared_distance(estimator.dimensions)
+    kept = ~F.col("row.base_failed") & (squared <= chi_squared_quantile(1 - false_alarms, estimator.dimensions))
+    return judged.select("row.*", F.sqrt(squared).alias("distance"), kept.alias("kept"))

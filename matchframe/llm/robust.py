@@ -1,25 +1,33 @@
-"""Minimum-covariance-determinant estimates for any number of groups, in DataFrame operations alone.
+"""Minimum-covariance-determinant estimates for nested groups of any size, in DataFrame operations alone.
 
-This is FAST-MCD (Rousseeuw and Van Driessen, 1999) from two fixed starts, with a ridge on the covariance
-(Boudt et al., 2020). A concentration step keeps the share of a group that is nearest to the present
-estimate and estimates again from that. It takes one pass over all points, which are summed by narrow
-bands of distance before the shuffle, so no group is sorted or gathered however large it is.
+This is FAST-MCD (Rousseeuw and Van Driessen, 1999), started at each group's medians. A concentration step
+keeps the share of a group that is nearest to the present estimate and estimates again from that. It takes
+one pass over the points, which are summed by narrow bands of distance before the shuffle, so no group is
+sorted or gathered however large it is.
+
+Every estimate is regularised (Boudt et al., 2020) by pooling it with that of the enclosing group, which
+counts as a fixed number of points. So a group's own weight rises smoothly with its size.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.operators.skew import HotKeys
-from matchframe.runtime import discard, materialize
+from matchframe.runtime import discard, materialize, materialize_measured
 
 # Squared distances within 3% of each other share a band.
 _BAND = "floor(32 * ln(squared + 1e-9))"
 # The final estimate is taken from all points within this quantile of the concentrated one.
 _REWEIGHTED_SHARE = 0.975
+# The distance between the quartiles of a normal distribution, in standard deviations.
+_NORMAL_QUARTILES = 1.349
+# What a group's estimate is pooled with and bounded by. It stays the same through all steps.
+_SETTING = ["group", "prior", "floors"]
 
 
 def chi_squared_cdf(value: float, degrees: int) -> float:
@@ -47,85 +55,134 @@ def squared_distance(dimensions: int) -> Column:
     return F.abs(F.expr(" + ".join(terms)))
 
 
-def _moments(dimensions: int) -> dict[str, str]:
-    axes = range(dimensions)
-    products = {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in combinations_with_replacement(axes, 2)}
-    return {"n": "1D", **{f"m{i}": f"x[{i}]" for i in axes}, **products}
-
-
-def _summed(points: DataFrame, keys: Sequence[str | Column], dimensions: int) -> DataFrame:
-    return points.groupBy(*keys).agg(*[F.expr(f"sum({sql}) AS {name}") for name, sql in _moments(dimensions).items()])
-
-
-def _estimates(sums: DataFrame, keys: Sequence[str], ridge: Sequence[float], share: float) -> DataFrame:
-    """Centre, precision and log-determinant from the moments of the most central ``share`` of each group."""
-    size = len(ridge)
-    # The middle of a normal distribution varies less than the whole, by a known factor.
-    consistency = share / chi_squared_cdf(chi_squared_quantile(share, size), size + 2)
-    covariance = ", ".join(
-        f"{consistency}D * (m{min(i, j)}_{max(i, j)} / n - m{i} / n * m{j} / n) + {ridge[i] ** 2 * (i == j)}D"
-        for i, j in product(range(size), repeat=2)
-    )
-    # Sweeping a matrix on each of its pivots leaves minus its inverse, and the pivots multiply to its determinant.
-    pivot, row, column = f"done.cells[k * {size + 1}]", f"int(at DIV {size})", f"at % {size}"
-    swept = f"""
-        aggregate(sequence(0, {size - 1}), named_struct('cells', array({covariance}), 'log_det', 0D),
-            (done, k) -> named_struct(
-                'cells', transform(done.cells, (cell, at) -> CASE
-                    WHEN {row} = k AND {column} = k THEN -1 / {pivot}
-                    WHEN {row} = k OR {column} = k THEN cell / {pivot}
-                    ELSE cell - done.cells[{row} * {size} + k] * done.cells[k * {size} + {column}] / {pivot} END),
-                'log_det', done.log_det + ln({pivot})))"""
-    centre = f"array({', '.join(f'm{i} / n' for i in range(size))}) AS centre"
-    return sums.selectExpr(*keys, centre, f"{swept} AS swept").selectExpr(
-        *keys, "centre", "transform(swept.cells, cell -> -cell) AS precision", "swept.log_det"
-    )
-
-
-def _starts(points: DataFrame, ridge: Sequence[float]) -> DataFrame:
-    """Two first estimates per group: the classical one, and a sphere around the coordinates' medians."""
-    axes = range(len(ridge))
-    classical = _estimates(_summed(points, ["group"], len(ridge)), ["group"], ridge, 1.0)
-    # Rounding bounds the distinct values that an exact median must count.
-    medians = ", ".join(f"median(round(x[{i}] / {ridge[i]}D, 1)) * {ridge[i]}D" for i in axes)
-    sphere = ", ".join(f"{(i == j) / ridge[i] ** 2}D" for i, j in product(axes, repeat=2))
-    central = points.groupBy("group").agg(F.expr(f"array({medians}) AS centre"))
-    spherical = central.selectExpr("*", f"array({sphere}) AS precision", "1 AS start")
-    return classical.selectExpr("group", "centre", "precision", "0 AS start").unionByName(spherical)
-
-
-def _concentrated(measured: DataFrame, ridge: Sequence[float], support: float) -> DataFrame:
-    """New estimates from the nearest ``support`` of each group. The band on the border counts in proportion."""
-    keys = ["group", "start"]
-    bands = _summed(measured, [*keys, F.expr(f"{_BAND} AS band")], len(ridge))
-    group = Window.partitionBy(*keys)
-    room = support * F.sum("n").over(group) - F.sum("n").over(group.orderBy("band")) + F.col("n")
-    weighted = bands.withColumn("weight", F.least(room / F.col("n"), F.lit(1.0))).where("weight > 0")
-    sums = weighted.groupBy(*keys).agg(*[F.expr(f"sum(weight * {name}) AS {name}") for name in _moments(len(ridge))])
-    return _estimates(sums, keys, ridge, support)
-
-
-def fit_mcd(
-    points: DataFrame, hot: HotKeys, ridge: Sequence[float], support: float = 0.75, steps: int = 5
-) -> DataFrame:
-    """Per ``group`` of ``points``, the robust ``centre`` and row-major ``precision`` of the arrays ``x``.
-
-    Up to ``1 - support`` of a group may lie anywhere. ``ridge`` is the least standard deviation that
-    each coordinate is granted, which keeps a group of equal points invertible. ``hot`` groups are
-    spread over tasks by the points' ``serial``.
+def _array(items: Sequence[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
+@dataclass(frozen=True)
+class NestedMcd:
+    """The estimator for points of so many ``dimensions``, of which up to ``1 - support`` may lie anywhere.
+
+    The enclosing group's estimate counts as ``prior_points`` points. A group's steps end when one lowers
+    the logarithm of its determinant by less than ``tolerance``.
     """
 
-    def measured_by(estimates: DataFrame) -> DataFrame:
-        joined = hot.left_join(points, estimates, ["group"], deal_by="serial")
-        return joined.withColumn("squared", squared_distance(len(ridge)))
-
-    estimates = materialize(_starts(points, ridge))
-    for _ in range(steps):
-        previous, estimates = estimates, materialize(_concentrated(measured_by(estimates), ridge, support))
-        discard(previous)
-    tightest = estimates.groupBy("group").agg(F.expr("min_by(struct(centre, precision), (log_det, start)) AS best"))
-    inliers = measured_by(materialize(tightest.select("group", "best.*"))).where(
-        F.col("squared") <= chi_squared_quantile(_REWEIGHTED_SHARE, len(ridge))
-    )
-    final = _estimates(_summed(inliers, ["group"], len(ridge)), ["group"], ridge, _REWEIGHTED_SHARE)
-    return materialize(final.drop("log_det"))
+    dimensions: int
+    support: float = 0.75
+    prior_points: float = 30.0
+    tolerance: float = 0.05
+
+    def fit(self, points: DataFrame, levels: int, hot: HotKeys = HotKeys()) -> DataFrame:
+        """A stored table of each innermost ``group`` with its ``centre`` and row-major ``precision``.
+
+        A point has coordinates ``x``, their ``resolution``, and its ``groups`` on so many ``levels``, outermost
+        first. No variance is taken to be below the mean squared resolution, since equal counts would
+        otherwise make it zero. ``hot`` groups are spread over tasks by the points' ``serial``.
+        """
+        starts, final = materialize(self._starts(points)), None
+        for level in range(levels):
+            members = points.select(F.col("groups")[level].alias("group"), "x", "serial")
+            own = starts.where(F.col("level") == level)
+            if final is None:
+                pooled = own.selectExpr("*", "struct(0D AS n, own.centre, own.covariance) AS prior")
+            else:
+                prior = f"struct({self.prior_points}D AS n, centre, covariance) AS prior"
+                pooled = hot.left_join(own, final.selectExpr("group AS parent", prior), ["parent"], deal_by="group")
+            concentrated = self._concentrated(members, materialize(self._estimates(pooled)), hot)
+            final = self._reweighted(members, concentrated, hot)
+        return materialize(final.select("group", "centre", "precision"))
+
+    @property
+    def _cells(self) -> list[tuple[int, int]]:
+        return list(product(range(self.dimensions), repeat=2))
+
+    @property
+    def _moments(self) -> dict[str, str]:
+        products = {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in self._cells if i <= j}
+        return {"n": "1D", **{f"m{i}": f"x[{i}]" for i in range(self.dimensions)}, **products}
+
+    def _starts(self, points: DataFrame) -> DataFrame:
+        """For the groups of all levels, their ``floors`` and an ``own`` first estimate from their quartiles."""
+        axes = range(self.dimensions)
+        # Rounding bounds the distinct values that exact quartiles must count.
+        quartiles = [f"percentile(floor(1024 * x[{i}]) / 1024, array(0.25, 0.5, 0.75)) AS q{i}" for i in axes]
+        floors = f"{_array([f'avg(pow(resolution[{i}], 2))' for i in axes])} AS floors"
+        spreads = [f"pow((q{i}[2] - q{i}[0]) / {_NORMAL_QUARTILES}, 2)" if i == j else "0D" for i, j in self._cells]
+        own = f"struct(n, {_array([f'q{i}[1]' for i in axes])} AS centre, {_array(spreads)} AS covariance) AS own"
+        return (
+            points.selectExpr("*", "posexplode(groups) AS (level, group)")
+            .groupBy("level", "group", F.expr("get(groups, level - 1) AS parent"))
+            .agg(*map(F.expr, ["double(count(*)) AS n", floors, *quartiles]))
+            .selectExpr("level", "group", "parent", "floors", own)
+        )
+
+    def _own(self, share: float) -> str:
+        """SQL for an ``own`` estimate from the summed moments of the most central ``share`` of a group."""
+        # The middle of a normal distribution varies less than the whole, by a known factor.
+        consistency = share / chi_squared_cdf(chi_squared_quantile(share, self.dimensions), self.dimensions + 2)
+        cells = [f"{consistency}D * (m{min(i, j)}_{max(i, j)} / n - m{i} / n * m{j} / n)" for i, j in self._cells]
+        centre = _array([f"m{i} / n" for i in range(self.dimensions)])
+        return f"struct(n, {centre} AS centre, {_array(cells)} AS covariance) AS own"
+
+    def _estimates(self, pooled: DataFrame, *also: str) -> DataFrame:
+        """Pool each ``own`` estimate with its ``prior``, and invert the covariance."""
+        size, points = self.dimensions, "(own.n + prior.n)"
+        weight, row, column = f"(own.n / {points})", f"int(at DIV {size})", f"at % {size}"
+        between = f"(own.centre[{row}] - prior.centre[{row}]) * (own.centre[{column}] - prior.centre[{column}])"
+        mixed = f"({weight} * cell + (1 - {weight}) * (prior.covariance[at] + {weight} * {between}))"
+        # A little more on the diagonal keeps the matrix invertible with fewer points than dimensions.
+        cell = f"IF({row} = {column}, greatest({mixed} * (1 + 1 / {points}), floors[{row}]), {mixed})"
+        # Sweeping a matrix on each pivot leaves minus its inverse, and the pivots multiply to its determinant.
+        pivot = f"done.cells[k * {size + 1}]"
+        swept = f"""
+            aggregate(sequence(0, {size - 1}), named_struct('cells', covariance, 'log_det', 0D),
+                (done, k) -> named_struct(
+                    'cells', transform(done.cells, (cell, at) -> CASE
+                        WHEN {row} = k AND {column} = k THEN -1 / {pivot}
+                        WHEN {row} = k OR {column} = k THEN cell / {pivot}
+                        ELSE cell - done.cells[{row} * {size} + k] * done.cells[k * {size} + {column}] / {pivot} END),
+                    'log_det', done.log_det + ln({pivot})))"""
+        centre = f"zip_with(own.centre, prior.centre, (one, other) -> other + {weight} * (one - other)) AS centre"
+        return (
+            pooled.selectExpr(*_SETTING, *also, centre, f"transform(own.covariance, (cell, at) -> {cell}) AS covariance")
+            .selectExpr("*", f"inline(array({swept}))")
+            .selectExpr("* EXCEPT (cells)", "transform(cells, cell -> -cell) AS precision")
+        )
+
+    def _measured(self, members: DataFrame, estimates: DataFrame, hot: HotKeys) -> DataFrame:
+        joined = hot.left_join(members, estimates.select("group", "centre", "precision"), ["group"], deal_by="serial")
+        return joined.where("centre IS NOT NULL").withColumn("squared", squared_distance(self.dimensions))
+
+    def _summed(self, members: DataFrame, *keys: str | Column) -> DataFrame:
+        return members.groupBy(*keys).agg(*[F.expr(f"sum({sql}) AS {name}") for name, sql in self._moments.items()])
+
+    def _nearest(self, measured: DataFrame) -> DataFrame:
+        """Each group's ``own`` estimate from its nearest ``support``. The band on the border counts in proportion."""
+        bands, group = self._summed(measured, "group", F.expr(f"{_BAND} AS band")), Window.partitionBy("group")
+        room = self.support * F.sum("n").over(group) - F.sum("n").over(group.orderBy("band")) + F.col("n")
+        weighted = bands.withColumn("weight", F.least(room / F.col("n"), F.lit(1.0))).where("weight > 0")
+        sums = weighted.groupBy("group").agg(*[F.expr(f"sum(weight * {name}) AS {name}") for name in self._moments])
+        return sums.selectExpr("group", self._own(self.support))
+
+    def _concentrated(self, members: DataFrame, starts: DataFrame, hot: HotKeys) -> DataFrame:
+        """Take concentration steps until every group has settled. A settled group takes no further part."""
+        stored, moving = starts, True
+        estimates = starts.withColumns({"log_det": F.lit(math.inf), "moving": F.lit(True)})
+        while moving:
+            active = estimates.where("moving")
+            stepped = active.join(self._nearest(self._measured(members, active, hot)), "group")
+            improved = self._estimates(stepped.withColumnRenamed("log_det", "before"), "before").selectExpr(
+                "* EXCEPT (before)", f"before - log_det >= {self.tolerance} AS moving"
+            )
+            every = improved.unionByName(estimates.where("NOT moving"))
+            estimates, counted = materialize_measured(every, moving="count_if(moving)")
+            discard(stored)
+            stored, moving = estimates, counted["moving"]
+        return estimates
+
+    def _reweighted(self, members: DataFrame, concentrated: DataFrame, hot: HotKeys) -> DataFrame:
+        """Estimate again from all inliers, not just the nearest. A group without any has its prior's estimate."""
+        bound = chi_squared_quantile(_REWEIGHTED_SHARE, self.dimensions)
+        inliers = self._measured(members, concentrated, hot).where(F.col("squared") <= bound)
+        own = self._summed(inliers, "group").selectExpr("group", self._own(_REWEIGHTED_SHARE))
+        return self._estimates(concentrated.join(own, "group", "left").withColumn("own", F.coalesce("own", "prior")))

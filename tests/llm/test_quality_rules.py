@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from matchframe.llm import queries
 from matchframe.llm.columns import whole_text, with_fields
 from matchframe.llm.quality_rules import judge_quality, text_statistics
-from matchframe.llm.robust import chi_squared_quantile, fit_mcd
+from matchframe.llm.robust import NestedMcd, chi_squared_quantile
 from matchframe.operators.skew import HotKeys
 from matchframe.runtime import materialize
+from tests.llm.plain_mcd import plain_distances
 from tests.llm.support import ODD_TEXTS, assert_one_native_stage, by_id, frame, prose, read_rows, words_of
 
 
@@ -47,27 +48,57 @@ def test_estimates_ignore_a_fifth_of_clustered_outliers(spark, limit_tasks):
     draw, covariance = np.random.default_rng(7), np.array([[1, 0.8], [0.8, 1]])
     inliers = draw.multivariate_normal([5, -2], covariance, 4000)
     groups = {1: np.vstack((inliers, draw.normal([9, -6], 0.2, (1000, 2)))), 2: np.ones((30, 2))}
-    rows = [(group, point.tolist(), serial) for group in groups for serial, point in enumerate(groups[group])]
-    points = materialize(spark.createDataFrame(rows, "group long, x array<double>, serial long"))
-    mixed, constant = sorted(fit_mcd(points, HotKeys.find(points, ["group"]), ridge=[0.01, 0.01]).collect())
+    rows = [([group], x.tolist(), [0.01, 0.01], serial) for group in groups for serial, x in enumerate(groups[group])]
+    schema = "groups array<long>, x array<double>, resolution array<double>, serial long"
+    points = materialize(spark.createDataFrame(rows, schema))
+    mixed, constant = sorted(NestedMcd(2).fit(points, 1, HotKeys.find(points, ["groups[0]"])).collect())
     assert mixed.centre == pytest.approx([5, -2], abs=0.06)
     assert np.linalg.inv(np.reshape(mixed.precision, (2, 2))) == pytest.approx(covariance, abs=0.08)
     assert (constant.centre, constant.precision) == ([1, 1], pytest.approx([1e4, 0, 0, 1e4]))
 
 
-def test_documents_are_judged_within_their_group_or_the_next_larger_one(spark):
-    def table(seed):
-        return prose(seed, 100).replace(" ", " | ")
+def table(seed):
+    return prose(seed, 100).replace(" ", " | ")
 
+
+def judged(spark, rows):
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return by_id(judge_quality(spark.createDataFrame(numbered, "doc_id long, text string, lang string, source string")))
+
+
+def test_groups_of_every_size_are_judged_as_numpy_judges_them(spark):
     rows = [(prose(seed, 100), "aa", None) for seed in range(100)]
     rows += [(table(seed), "aa", "tables") for seed in range(20)]
-    probes = [(table(1), "aa", None), (prose(1, 100), "aa", "tables"), (table(1), "aa", "rare"), (table(1), None, None)]
-    probes += [(prose(1, 49), "aa", None), ("to and fro " * 30, "aa", None), (None, None, None)]
     rows += [(prose(1, 100), "aa", "rare"), (prose(1, 50), None, "aa")]
-    numbered = [(number, *row) for number, row in enumerate(rows + probes)]
-    docs = spark.createDataFrame(numbered, "doc_id long, text string, lang string, source string")
-    verdicts = [(row.base_failed, row.kept) for row in by_id(judge_quality(docs, min_group=20))]
+    probes = [(table(1), "aa", None), (prose(1, 100).upper(), "aa", "tables"), (table(1), "aa", "rare")]
+    probes += [(table(1), None, None), (prose(1, 49), "aa", None), ("to and fro " * 30, "aa", None), (None, None, None)]
+    found = judged(spark, rows + probes)
+    verdicts = [(row.base_failed, row.kept) for row in found]
     assert verdicts == [(False, True)] * len(rows) + [(False, False)] * 4 + [(True, False)] * 3
+    expected = plain_distances(found[:-3])
+    assert [row.distance for row in found] == [*map(pytest.approx, expected), None, None, None]
+    assert [row.kept for row in found[:-3]] == list(expected**2 <= chi_squared_quantile(1 - 1e-6, 6))
+
+
+@pytest.mark.parametrize("documents", [49, 50])
+def test_one_document_more_or_less_changes_no_verdict(spark, documents):
+    texts = [*map(table, range(5)), *[prose(seed, 100) for seed in range(5, documents)]]
+    kept = [row.kept for row in judged(spark, [(text, "aa", "web") for text in texts])]
+    assert kept == [False] * 5 + [True] * (documents - 5)
+
+
+def test_a_document_that_only_breaks_a_correlation_is_rejected(spark):
+    def text(seed, letters, capitals):
+        draw = random.Random(seed)
+        words = ["".join(draw.choices("abcdefghijklmnop", k=int(letters + draw.random()))) for _ in range(400)]
+        return " ".join(word.title() if at < capitals else word for at, word in enumerate(words))
+
+    # The longer a text's words, the more of them have a capital; only the last text goes against that.
+    texts = [*[text(seed, 4 + seed / 50, 40 + seed) for seed in range(200)], text(0, 5, 190)]
+    found = judged(spark, [(one, "aa", "web") for one in texts])
+    assert [row.kept for row in found] == [True] * 200 + [False]
+    for values in ([row.word_chars for row in found], [row.n_marked_words for row in found]):
+        assert abs(values[-1] - np.mean(values)) < np.std(values)
 
 
 def test_a_corpus_keeps_its_good_documents_and_loses_its_bad_ones(spark, medium_dir):
