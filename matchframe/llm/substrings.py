@@ -6,15 +6,16 @@
    repeat. Of a long repeated passage, just enough windows to cover it go on as phrases.
 3. The phrases' words are cut from the documents that have them first.
 4. Each shard of documents compiles the phrases suspected in it into Aho-Corasick automata, and all
-   its documents stream through them.
+   its documents stream through them. A very long text does so stretch by stretch.
 
-Hashes only propose phrases. A word is removed only where an automaton matched the very text.
+Hashes only propose phrases. A word is removed only where an automaton matched the very text. All hashes
+have 64 bits; where two collide, the words of one window may stay although they are repeats.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -32,6 +33,7 @@ from matchframe.llm.batches import (
     joined,
     list_array,
     per_text,
+    ranges,
     struct_array,
     text_bytes,
 )
@@ -47,6 +49,7 @@ _PLACE_TYPES = "doc bigint, tie int, start int"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # An automaton takes about 80 bytes for each byte of its phrases.
 _AUTOMATON_BYTES = 1 << 20
+_STRETCH_WORDS = 1 << 19
 
 
 def _word_hashes(words: Words) -> np.ndarray:
@@ -129,7 +132,7 @@ def _suspect_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
         near = covered(np.maximum(anchors + _anchor_words(window) - window, 0), anchors + 1, len(single))
         chosen = np.flatnonzero(near & fits)
         hashes, places = _phrase_hashes(single, window)[chosen], _places(rows, words, chosen)
-        setting = (single[chosen - 1] * _MULTIPLIER + single.take(chosen + window, mode="clip")).astype(np.int32)
+        setting = (single[chosen - 1] * _MULTIPLIER + single.take(chosen + window, mode="clip")).view(np.int64)
         at_edge = (places["start"] == 0) | ~_starts_window(words, window + 1)[chosen]
         _, first, group = np.unique(hashes, return_index=True, return_inverse=True)
         source = first[group]
@@ -185,7 +188,8 @@ def _suspects(texts: DataFrame, anchors: DataFrame, window: int, crowded: bool)
     covered by its two ends and by the windows that start at a multiple of their length in the source.
     """
     suspected = texts.join(anchors, _DOCUMENT).sortWithinPartitions(*_DOCUMENT)
-    places = suspected.mapInArrow(partial(_suspect_windows, window=window), f"key bigint, {_PLACE_TYPES}, setting int")
+    schema = f"key bigint, {_PLACE_TYPES}, setting bigint"
+    places = suspected.mapInArrow(partial(_suspect_windows, window=window), schema)
     with _summarised(places, F.min(F.struct(*_PLACE, "setting")), crowded) as with_earliest:
         return materialize(
             with_earliest.withColumns({f"source_{name}": F.col("summary")[name] for name in _PLACE})
@@ -217,10 +221,9 @@ def _phrases(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
     return texts.join(wanted, _DOCUMENT).mapInArrow(cut, f"{_PLACE_TYPES}, phrase binary").toDF(*_SOURCE, "phrase")
 
 
-def _automata(phrases: pa.Array) -> Iterator[ahocorasick.Automaton]:
-    """Automata of bounded size that together know all ``phrases``, each by the number of its first appearance."""
-    _, first = np.unique(phrases.dictionary_encode().indices, return_index=True)
-    for shard in by_bytes(pa.record_batch({"text": phrases.take(first), "number": first}), _AUTOMATON_BYTES):
+def _automata(phrases: pa.Array, numbers: np.ndarray) -> Iterator[ahocorasick.Automaton]:
+    """Automata of bounded size that together know the ``phrases`` with some ``numbers``, each by its number."""
+    for shard in by_bytes(pa.record_batch({"text": phrases.take(numbers), "number": numbers}), _AUTOMATON_BYTES):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for phrase, number in zip(shard["text"].to_pylist(), shard["number"].to_pylist(), strict=True):
             automaton.add_word(phrase.decode("latin-1"), number)
@@ -228,26 +231,39 @@ def _automata(phrases: pa.Array) -> Iterator[ahocorasick.Automaton]:
         yield automaton
 
 
+def _stretches(words: Words, phrases: pa.Array, window: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Overlapping stretches of the words, each with the first numbers of the distinct phrases that can occur in it."""
+    size, (_, distinct) = len(words.starts), np.unique(phrases.dictionary_encode().indices, return_index=True)
+    if size <= _STRETCH_WORDS or not len(distinct):
+        yield 0, size, distinct
+        return
+    of_windows = _phrase_hashes(_word_hashes(words), window)
+    of_phrases = _phrase_hashes(_word_hashes(Words.of(phrases.take(distinct))), window)[::window]
+    by_hash, of_phrases = distinct[np.argsort(of_phrases)], np.sort(of_phrases)
+    for first in range(0, size, _STRETCH_WORDS):
+        present = np.unique(of_windows[first : first + _STRETCH_WORDS])
+        low, high = (np.searchsorted(of_phrases, present, side) for side in ("left", "right"))
+        yield first, min(first + _STRETCH_WORDS + window - 1, size), by_hash[ranges(low, high - low)]
+
+
 def _remove_repeats(shard: pa.RecordBatch, window: int) -> pa.Array:
     words = Words.of(shard["text"])
-    spelled = words.spelled()
+    spelled, fits = words.spelled(), _starts_window(words, window)
     spaced, offsets = joined(spelled, b" ")
-    stream = " " + spaced.decode("latin-1")
     phrases = pa.RecordBatch.from_struct_array(shard["phrases"].flatten())
     phrases = phrases.sort_by([(name, "ascending") for name in _SOURCE])
     source_doc, source_tie, source_start = (phrases[name].to_numpy() for name in _SOURCE)
-    documents = list(zip(shard["doc"].to_pylist(), shard["tie"].to_pylist(), pairwise(words.first), strict=True))
-    removed = np.zeros(len(spelled), bool)
-    for automaton in _automata(phrases["phrase"]):
-        for doc, tie, (first, last) in documents:
-            matches = np.fromiter(chain.from_iterable(automaton.iter(stream[offsets[first] : offsets[last] + 1])), int)
-            if len(matches):
-                found = matches[1::2]
-                ends = np.searchsorted(offsets, offsets[first] + matches[::2]) - first
-                starts = ends - window
-                later = np.where(tie == source_tie[found], starts > source_start[found], tie > source_tie[found])
-                later = np.where(doc == source_doc[found], later, doc > source_doc[found])
-                removed[first:last] |= covered(starts[later], ends[later], last - first)
+    is_repeat = np.zeros(len(spelled), bool)
+    for first, last, numbers in _stretches(words, phrases["phrase"], window):
+        stream = " " + spaced[offsets[first] : offsets[last]].decode("latin-1")
+        for automaton in _automata(phrases["phrase"], numbers):
+            ends, found = np.fromiter(chain.from_iterable(automaton.iter(stream)), int).reshape(-1, 2).T
+            starts = np.searchsorted(offsets, offsets[first] + ends) - window
+            doc, tie, start = _places(shard, words, starts).values()
+            later = np.where(tie == source_tie[found], start > source_start[found], tie > source_tie[found])
+            is_repeat[starts[np.where(doc == source_doc[found], later, doc > source_doc[found])]] = True
+    repeats = np.flatnonzero(is_repeat & fits)
+    removed = covered(repeats, repeats + window, len(spelled))
     kept = list_array(words.owners[~removed], spelled.filter(~removed), len(shard))
     kept_text = pc.binary_join(kept, b" ").view(pa.string())
     return struct_array(n_words=words.sizes, n_removed=words.sums(removed), kept_text=kept_text)
@@ -262,6 +278,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Null and empty texts have no words. Rows without an id come last. Different texts under one id are
     ordered by a hash, and rows equal in id and text are one document, whose result each of them gets.
+    The work on a text is linear in its length. Among n windows, a repeat is missed with a chance of n / 2**64.
     """
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(np.iinfo(np.int64).max))
     keys = [doc.alias("doc"), F.hash(text_bytes()).alias("tie")]

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchframe.llm import queries, substrings
@@ -73,6 +74,24 @@ def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     assert [removed for _, removed, _ in cleaned(spark, [prose(seed, 40) for seed in range(5)], 20)] == [0] * 5
 
 
+def test_a_passage_is_removed_to_its_end_although_the_next_words_hash_alike_in_32_bits(spark):
+    passage = " ".join(f"p{number}" for number in range(39))
+    for partitions in (1, 2):
+        assert cleaned(spark, [f"{passage} w26041 a b", f"{passage} w95849 c d"], 20, partitions)[1][1] == 39
+
+
+def test_a_long_copy_is_streamed_only_through_the_automata_of_each_stretch(monkeypatch):
+    words = [f"w{number}" for number in range(40_010)]
+    phrases = [(0, 0, at, f" {' '.join(words[at : at + 20])} ".encode()) for at in range(7, 39_990, 20)]
+    listed = [dict(zip([*substrings._SOURCE, "phrase"], phrase, strict=True)) for phrase in phrases]
+    shard = pa.RecordBatch.from_pylist([{"text": " ".join(words).encode(), "doc": 1, "tie": 0, "phrases": listed}])
+    compiled, automata = [], substrings._automata
+    monkeypatch.setattr(substrings, "_STRETCH_WORDS", 1000)
+    monkeypatch.setattr(substrings, "_automata", lambda every, some: compiled.append(len(some)) or automata(every, some))
+    assert substrings._remove_repeats(shard, 20)[0]["kept_text"].as_py().split() == words[:7] + words[-3:]
+    assert (max(compiled), sum(compiled)) == (50, len(phrases))
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b c"), (-4, "a b c x"), (-4, "a b c x"), (2, "d e f 1"), (2, "d e f 2")]
     rows += [(None, "g h i"), (None, None)]
