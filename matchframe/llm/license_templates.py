@@ -1,10 +1,40 @@
 """The wordings that the licence scan knows by default, under their SPDX identifiers where they have one."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
+from typing import NamedTuple
 
 ALL_RIGHTS_RESERVED = "All-Rights-Reserved"
 
+
+class Template(NamedTuple):
+    """One ``wording`` of a ``license``. If it has ``names``, a passage must hold one of them word for word."""
+
+    license: str
+    wording: str
+    names: tuple[str, ...] = ()
+
+
+# The licences whose published text is in the folder license_texts, and where each text says which it is.
+LONG_LICENSES = {
+    "Apache-2.0": ("Apache License Version 2.0", "as defined by Sections 1 through 9 of this document"),
+    "Artistic-1.0-Perl": ("The Artistic License Preamble",),
+    "CC0-1.0": ("CC0 1.0",),
+    "GFDL-1.2": ("Free Documentation License Version 1.2",),
+    "GFDL-1.3": ("Free Documentation License Version 1.3",),
+    "GPL-1.0": ("GNU General Public License Version 1",),
+    "GPL-2.0": ("GNU General Public License Version 2",),
+    "GPL-3.0": ("GNU General Public License Version 3", "refers to version 3 of the GNU General Public License"),
+    "LGPL-2.0": ("Library General Public License Version 2",),
+    "LGPL-2.1": ("Lesser General Public License Version 2.1",),
+    "LGPL-3.0": ("Lesser General Public License Version 3", "refers to version 3 of the GNU Lesser"),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
+    "MPL-2.0": ("Mozilla Public License Version 2.0", "Mozilla Public License, v. 2.0"),
+}
+# What follows these words is an appendix, which copies often leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # The published texts of short licences, and the standard file headers of long ones.
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -80,6 +110,7 @@ distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 _GNU = [
     ("GPL-2.0", "GNU General Public License", "2"),
     ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3"),
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
@@ -87,8 +118,9 @@ _GNU = [
 # The conditions that Creative Commons licences combine, and the combinations that exist.
 _CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _CC_LICENSES = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
-# How a one-sentence notice begins.
-_LEAD_INS = ["Licensed under", "Released under", "Distributed under", "Available under", "This work is licensed under"]
+_CC_VERSIONS = ["2.0", "2.5", "3.0", "4.0"]
+# The words before a licence's name in a notice.
+_LEAD_INS = ["Licensed under", "Released under", "Distributed under", "Available under", "under the terms of"]
 
 
 def _names() -> Iterator[tuple[str, str]]:
@@ -103,25 +135,41 @@ def _names() -> Iterator[tuple[str, str]]:
     yield "CC0-1.0", "CC0 1.0"
     for identifier, name, version in _GNU:
         yield identifier, f"the {name}, version {version}"
-    for conditions, version in product(_CC_LICENSES, ["3.0", "4.0"]):
+    for conditions, version in product(_CC_LICENSES, _CC_VERSIONS):
         spelled = "-".join(_CC_CONDITIONS[short] for short in conditions.split("-"))
         yield f"CC-{conditions}-{version}", f"CC {conditions} {version}"
-        yield f"CC-{conditions}-{version}", f"a Creative Commons {spelled} {version} International License"
+        yield f"CC-{conditions}-{version}", f"a Creative Commons {spelled} {version}"
+
+
+def whole_license(identifier: str) -> str:
+    """The published text of one of the LONG_LICENSES."""
+    return files(__package__).joinpath("license_texts", f"{identifier}.txt").read_text(encoding="utf-8")
+
+
+def _long_templates() -> Iterator[Template]:
+    for identifier, name, version in _GNU:
+        granted = f"{name} as published by the Free Software Foundation"
+        names = (f"{granted}, either version {version}", f"{granted}, version {version}")
+        yield Template(identifier, _GNU_HEADER.format(name=name, version=version), names)
+    for identifier, names in LONG_LICENSES.items():
+        text = whole_license(identifier)
+        for wording in dict.fromkeys([text, text.partition(_END_OF_TERMS)[0]]):
+            yield Template(identifier, wording, names)
 
 
-def default_templates() -> list[tuple[str, str]]:
-    """Pairs of a licence and one wording of it: whole texts, file headers, one-sentence notices and SPDX tags."""
+def default_templates() -> list[Template]:
+    """Whole texts with and without their appendix, file headers, notices of a few words, and SPDX tags."""
     names = list(_names())
     return [
-        ("MIT", _MIT),
-        ("ISC", _ISC),
-        ("BSD-2-Clause", _BSD.format(third_clause="")),
-        ("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
-        ("Apache-2.0", _APACHE_HEADER),
-        ("MPL-2.0", _MOZILLA_HEADER),
-        ("Unlicense", "This is free and unencumbered software released into the public domain."),
-        (ALL_RIGHTS_RESERVED, "All rights reserved."),
-        *[(identifier, _GNU_HEADER.format(name=name, version=version)) for identifier, name, version in _GNU],
-        *[(identifier, f"{lead_in} {name}.") for identifier, name in names for lead_in in _LEAD_INS],
-        *[(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in dict(names)],
+        Template("MIT", _MIT),
+        Template("ISC", _ISC),
+        Template("BSD-2-Clause", _BSD.format(third_clause="")),
+        Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
+        Template("Apache-2.0", _APACHE_HEADER, ("Apache License, Version 2.0",)),
+        Template("MPL-2.0", _MOZILLA_HEADER, ("Mozilla Public License, v. 2.0",)),
+        Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+        Template(ALL_RIGHTS_RESERVED, "All rights reserved."),
+        *_long_templates(),
+        *[Template(identifier, f"{lead_in} {name}", (name,)) for identifier, name in names for lead_in in _LEAD_INS],
+        *[Template(identifier, f"SPDX-License-Identifier: {identifier}", (identifier,)) for identifier in dict(names)],
     ]

@@ -1,20 +1,21 @@
 """Recognise licences by the Dice coefficient of word bigrams. No shuffle, and no Python on the executors.
 
-Two bounds prune the comparisons without losing a match. A passage can only match a template of similar
-size. And it must share so many of the template's bigrams that it cannot miss all of the longest ones,
-so a text without any such telling bigram is not even cut into passages.
+Each template is compared with windows of its own size that slide over the text. Three bounds on sizes
+prune the templates first, without losing a match. A window must share a fixed part of a template's
+bigrams. So the text must have that many known bigrams, must share that many itself, and cannot miss all of
+the template's longest ones; a text without any such telling bigram is not compared at all.
 """
 
 import json
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm.columns import let, positions_below, whole_text, with_fields
-from matchframe.llm.license_templates import default_templates
+from matchframe.llm.license_templates import Template, default_templates
 
 # Templates travel in the query plan, so their total size is limited.
 MAX_TEMPLATE_CHARACTERS = 4_000_000
@@ -22,112 +23,170 @@ MAX_TEMPLATE_CHARACTERS = 4_000_000
 _SPELLINGS = {"licence": "license", "https": "http", " & ": " and "}
 # A version number is one word.
 _WORD = r"[a-z\p{L}]+|\d+(?:\.\d+){0,3}"
-_SENTENCE_END = r"(?<=[.!?])\s+|\n"
 _ROUNDING = 1e-9
+# A window first moves by this part of its size. Around the best place, steps then shrink by a factor down to one.
+_STEPS_PER_WINDOW, _REFINEMENT = 32, 4
+_TEMPLATES = """array<struct<
+    license: string, names: array<string>, bigrams: array<bigint>, width: int, needed: int, steps: array<int>>>"""
 
 
-def word_bigrams(text: Column) -> Column:
-    """The pairs of consecutive words in a text, without case, punctuation and variant spellings."""
+def normal_words(text: Column) -> Column:
+    """The words of a text without case, punctuation and variant spellings."""
     plain = F.lower(text)
     for variant, usual in _SPELLINGS.items():
         plain = F.replace(plain, F.lit(variant), F.lit(usual))
+    return F.regexp_extract_all(plain, F.lit(_WORD), 0)
 
-    def paired(words: Column) -> Column:
-        return F.transform(positions_below(F.size(words) - 1), lambda at: F.concat_ws(" ", words[at], words[at + 1]))
 
-    return let(F.regexp_extract_all(plain, F.lit(_WORD), 0), paired)
+def _bigrams(words: Column) -> Column:
+    return F.transform(positions_below(F.size(words) - 1), lambda at: F.xxhash64(words[at], words[at + 1]))
+
+
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
 def _constant(value: object, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-@dataclass(frozen=True)
-class _Catalogue:
-    """Templates as a constant array, with all their bigrams and the telling ones, for a least Dice coefficient."""
+def _membership(hashes: Collection[int]) -> Callable[[Column], Column]:
+    """A test for being among many hashes. An IN list of that length would slow down planning."""
+    buckets: list[list[int]] = [[] for _ in range(len(hashes) // 2 + 1)]
+    for value in sorted(hashes):
+        buckets[value % len(buckets)].append(value)
+    table = _constant(buckets, "array<array<bigint>>")
+    return lambda value: F.array_contains(table[F.pmod(value, F.lit(len(buckets))).cast("int")], value)
 
-    templates: Column
-    known: Collection[str]
-    telling: Collection[str]
-    min_dice: float
 
-    @classmethod
-    def of(cls, spark: SparkSession, templates: Sequence[tuple[str, str]], min_dice: float) -> "_Catalogue":
-        """Normalise the templates by the same expression as the documents."""
-        if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARACTERS:
-            raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARACTERS} characters")
-        wordings = _constant([wording for _, wording in templates], "array<string>")
-        sets = spark.range(1).select(F.transform(wordings, lambda one: F.array_distinct(word_bigrams(one)))).first()[0]
-        telling = set()
-        for bigrams in sets:
-            needed = math.ceil(min_dice / (2 - min_dice) * len(bigrams) - _ROUNDING)
-            telling.update(sorted(bigrams, key=len, reverse=True)[: len(bigrams) - needed + 1])
-        rows = [{"license": name, "bigrams": bigrams} for (name, _), bigrams in zip(templates, sets, strict=True)]
-        constant = _constant(rows, "array<struct<license: string, bigrams: array<string>>>")
-        return cls(constant, sorted(set().union(*sets)), sorted(telling), min_dice)
+def _steps(width: int) -> list[int]:
+    steps = [math.ceil(width / _STEPS_PER_WINDOW)]
+    while steps[-1] > 1:
+        steps.append(math.ceil(steps[-1] / _REFINEMENT))
+    return steps
 
-    def could_match(self, bigrams: Column) -> Column:
-        """Whether any of the ``bigrams`` is a telling one."""
-        return F.exists(bigrams, lambda bigram: bigram.isin(self.telling))
 
-    def passages(self, text: Column) -> Column:
-        """The whole text, its lines, its sentences, and each run of lines that are mostly licence wording."""
+def _best_window(bigrams: Column, starts: Column, template: Column) -> Column:
+    """The ``dice`` and ``shared`` bigrams of the window most like a template, and minus its place in ``starts``."""
 
-        def wording_or_break(line: Column) -> Column:
-            def familiar(bigrams: Column) -> Column:
-                return 2 * F.size(F.filter(bigrams, lambda bigram: bigram.isin(self.known))) >= F.size(bigrams)
+    def window_at(place: Column) -> Column:
+        def compared(window: Column) -> Column:
+            def scored(shared: Column) -> Column:
+                dice = 2 * shared / (F.size(window) + F.size(template["bigrams"]))
+                return F.struct(dice.alias("dice"), (-place).alias("minus_place"), shared.alias("shared"))
 
-            return F.when(let(word_bigrams(line), familiar), line).otherwise("\n")
+            return let(F.size(F.array_intersect(window, template["bigrams"])), scored)
 
-        lines = F.split(text, "\n")
-        runs = F.split(F.array_join(F.transform(lines, wording_or_break), " "), "\n")
-        every = F.concat(F.array(text), runs, lines, F.split(text, _SENTENCE_END))
-        return F.array_distinct(F.transform(every, lambda passage: F.trim(passage)))
+        return let(F.array_distinct(F.slice(bigrams, starts[place] + 1, template["width"])), compared)
 
-    def best_match(self, passage: Column) -> Column:
-        """The template that is most like ``passage`` if that is enough, as a struct that sorts the best first."""
+    def best_from(first: Column, last: Column, step: Column) -> Column:
+        places = F.filter(F.sequence(first, last, step), lambda place: (place >= 0) & (place < F.size(starts)))
+        return F.array_max(F.transform(places, window_at))
 
-        def best(bigrams: Column) -> Column:
-            size, ratio = F.size(bigrams), self.min_dice / (2 - self.min_dice) - _ROUNDING
+    def refined(best: Column, step: Column) -> Column:
+        return best_from(-best["minus_place"] - _REFINEMENT * step, -best["minus_place"] + _REFINEMENT * step, step)
 
-            def of_similar_size(template: Column) -> Column:
-                return F.size(template["bigrams"]).between(size * ratio, size / ratio)
+    steps = template["steps"]
+    return F.aggregate(F.slice(steps, 2, F.size(steps)), best_from(F.lit(0), F.size(starts), steps[0]), refined)
 
-            def compared(template: Column) -> Column:
-                both = size + F.size(template["bigrams"])
-                dice = 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / both
-                return F.struct((-dice).alias("minus_dice"), template["license"], both.alias("both"))
 
-            def if_enough(match: Column) -> Column:
-                minus_shared = F.round(match["minus_dice"] * match["both"] / 2).alias("minus_shared")
-                found = F.struct(minus_shared, match["minus_dice"], match["license"], passage.alias("passage"))
-                return F.when(-match["minus_dice"] >= self.min_dice - _ROUNDING, found)
+def _unrivalled(ranked: Column) -> Column:
+    """The matches that do not lie mostly within the passage of a better one."""
 
-            return let(F.array_min(F.transform(F.filter(self.templates, of_similar_size), compared)), if_enough)
+    def covers(better: Column, match: Column) -> Column:
+        overlap = F.least(better["end"], match["end"]) - F.greatest(better["start"], match["start"])
+        return 2 * overlap > match["end"] - match["start"]
 
-        distinct = F.array_distinct(word_bigrams(passage))
-        return let(distinct, lambda bigrams: F.when(self.could_match(bigrams), best(bigrams)))
+    return F.filter(ranked, lambda match, at: ~F.exists(F.slice(ranked, 1, at), lambda better: covers(better, match)))
 
 
-def scan_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_dice: float = 0.8
-) -> DataFrame:
-    """Add each text's ``license_matches``: the ``license``, ``dice`` and ``passage`` of all that reach ``min_dice``.
+@dataclass(frozen=True)
+class _Catalogue:
+    """Templates as a constant array, and tests for their bigrams and the telling ones, for a least Dice coefficient."""
 
-    ``templates`` are pairs of a licence and a wording. They are compared with the whole text, each line,
-    each sentence and each run of lines in licence wording, such as a file header. A passage takes its
-    most similar template, the first by name on a tie. Matches with more shared bigrams come first, so
-    a whole licence outranks the "All rights reserved" above it.
+    templates: Column
+    is_known: Callable[[Column], Column]
+    is_telling: Callable[[Column], Column]
+    min_dice: float
+
+    @classmethod
+    def of(cls, spark: SparkSession, templates: Sequence[Template], min_dice: float) -> "_Catalogue":
+        """Normalise the templates by the same expressions as the documents."""
+        if sum(len(template.wording) for template in templates) > MAX_TEMPLATE_CHARACTERS:
+            raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARACTERS} characters")
 
-    Null and empty texts have no matches. Rows are scanned one by one and keep their other columns.
+        def normalised(one: Column) -> Column:
+            names = F.transform(F.slice(one, 2, F.size(one)), lambda name: _spaced(normal_words(name)))
+            return let(normal_words(one[0]), lambda words: F.struct(words, _bigrams(words), names))
+
+        texts = _constant([[template.wording, *template.names] for template in templates], "array<array<string>>")
+        prepared, rows, telling = spark.range(1).select(F.transform(texts, normalised)).first()[0], [], set()
+        for template, (words, bigrams, names) in zip(templates, prepared, strict=True):
+            letters = {bigram: len(words[at] + words[at + 1]) for at, bigram in enumerate(bigrams)}
+            needed = max(math.ceil(min_dice / (2 - min_dice) * len(letters) - _ROUNDING), 1)
+            telling.update(sorted(letters, key=letters.get, reverse=True)[: len(letters) - needed + 1])
+            sizes = {"width": len(bigrams), "needed": needed, "steps": _steps(len(bigrams))}
+            rows.append({"license": template.license, "names": names, "bigrams": list(letters), **sizes})
+        known = {bigram for row in rows for bigram in row["bigrams"]}
+        return cls(_constant(rows, _TEMPLATES), _membership(known), _membership(telling), min_dice)
+
+    def matches(self, words: Column) -> Column:
+        """Each template's best passage in a text if that is similar enough, the best first."""
+
+        def among(bigrams: Column) -> Column:
+            def from_starts(starts: Column) -> Column:
+                candidates = let(F.array_distinct(F.transform(starts, lambda at: bigrams[at])), self._candidates)
+                return F.transform(candidates, lambda template: self._match(words, bigrams, starts, template))
+
+            known_starts = F.filter(positions_below(F.size(bigrams)), lambda at: self.is_known(bigrams[at]))
+            return F.when(F.exists(bigrams, self.is_telling), let(known_starts, from_starts)).otherwise(F.array())
+
+        return F.sort_array(F.array_compact(let(_bigrams(words), among)))
+
+    def _candidates(self, known: Column) -> Column:
+        def within_reach(template: Column) -> Column:
+            shared = F.size(F.array_intersect(template["bigrams"], known))
+            return (F.size(known) >= template["needed"]) & (shared >= template["needed"])
+
+        return F.filter(self.templates, within_reach)
+
+    def _match(self, words: Column, bigrams: Column, starts: Column, template: Column) -> Column:
+        def if_enough(best: Column) -> Column:
+            start, size = starts[-best["minus_place"]], template["width"] + 1
+            # Where words were added to a long text, its best window may begin a little after the title.
+            margin = F.least(F.floor(size / _STEPS_PER_WINDOW).cast("int"), start)
+            named = (F.size(template["names"]) == 0) | let(
+                _spaced(F.slice(words, start - margin + 1, size + margin)),
+                lambda passage: F.exists(template["names"], lambda name: passage.contains(name)),
+            )
+            fields = {
+                "rank": -best["shared"] * best["dice"],
+                "license": template["license"],
+                "dice": best["dice"],
+                "passage": F.array_join(F.slice(words, start + 1, size), " "),
+                "start": start,
+                "end": F.least(start + size, F.size(words)),
+            }
+            found = F.struct(*[value.alias(name) for name, value in fields.items()])
+            return F.when((best["dice"] >= self.min_dice - _ROUNDING) & named, found)
+
+        return let(_best_window(bigrams, starts, template), if_enough)
+
+
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, min_dice: float = 0.8) -> DataFrame:
+    """Add each text's ``license_matches``: the best window for every template that reaches ``min_dice``.
+
+    A match has its ``license`` and ``dice``, and the ``passage`` of normalised words from ``start`` up to ``end``.
+    It must hold one of the template's names, so an unknown version of a licence is not taken for a known one.
+    Matches with more shared bigrams come first, the first by name on a tie, and they hide those that lie
+    within them, such as the notice that a licence quotes or a sister licence in much the same words.
+
+    Null and empty texts have no matches. The work on a long text is linear. Rows are scanned one by one and
+    keep their other columns.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     catalogue = _Catalogue.of(docs.sparkSession, default_templates() if templates is None else templates, min_dice)
-    text = whole_text()
-    passages = F.when(catalogue.could_match(word_bigrams(text)), catalogue.passages(text)).otherwise(F.array())
-    found = F.sort_array(F.array_compact(F.transform(passages, catalogue.best_match)))
-    matches = F.transform(
-        found, lambda match: F.struct(match["license"], (-match["minus_dice"]).alias("dice"), match["passage"])
-    )
+    found = let(let(normal_words(whole_text()), catalogue.matches), _unrivalled)
+    matches = F.transform(found, lambda match: match.dropFields("rank"))
     return with_fields(docs, F.struct(matches.alias("license_matches")))

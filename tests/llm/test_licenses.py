@@ -1,15 +1,17 @@
 import random
 import re
+import textwrap
+from importlib.metadata import distribution
 from itertools import pairwise
 
 import pytest
 
 from matchframe.llm import queries
-from matchframe.llm.license_templates import default_templates
+from matchframe.llm.license_templates import LONG_LICENSES, Template, default_templates, whole_license
 from matchframe.llm.licenses import scan_licenses
 from tests.llm.support import ODD_TEXTS, assert_one_native_stage, by_id, frame, prose, read_rows
 
-WORDINGS = dict(reversed(default_templates()))
+WORDINGS = {template.license: template.wording for template in reversed(default_templates())}
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -19,8 +21,13 @@ NOTICES = {
 }
 
 
+def licences_in(spark, texts):
+    rows = by_id(scan_licenses(frame(spark, texts)))
+    return [list(dict.fromkeys(match.license for match in row.license_matches)) for row in rows]
+
+
 def test_every_template_is_recognised_as_itself(spark):
-    names, wordings = zip(*default_templates(), strict=True)
+    names, wordings, _ = zip(*default_templates(), strict=True)
     rows = by_id(scan_licenses(frame(spark, wordings)))
     assert [row.license_matches[0][:2] for row in rows] == [(name, 1) for name in names]
 
@@ -39,24 +46,69 @@ def test_licences_are_found_inside_other_text(spark):
     assert 0.95 < rows[1].license_matches[0].dice < 1
 
 
+def test_long_licences_are_told_apart_without_their_appendix_and_with_slips(spark):
+    draw, texts = random.Random(2), []
+    for name in LONG_LICENSES:
+        words = whole_license(name).partition("END OF TERMS AND CONDITIONS")[0].split()
+        retyped = " ".join(word if at < 20 or draw.random() > 0.01 else "typo" for at, word in enumerate(words))
+        texts.append("\n# ".join([prose(1, 3000), *textwrap.wrap(retyped, 50), prose(2, 3000)]))
+    assert licences_in(spark, texts) == [[name] for name in LONG_LICENSES]
+    assert licences_in(spark, [whole_license("LGPL-3.0") + whole_license("GPL-3.0")]) == [["GPL-3.0", "LGPL-3.0"]]
+
+
+def test_the_licence_files_of_installed_packages(spark):
+    expected = {"pytest": "MIT", "pandas": "BSD-3-Clause", "pyarrow": "Apache-2.0", "hypothesis": "MPL-2.0"}
+    files = [[file for file in distribution(name).files if "LICENSE" in file.name] for name in expected]
+    texts = [min(found, key=lambda file: len(file.parts)).read_text() for found in files]
+    assert all(name in found for name, found in zip(expected.values(), licences_in(spark, texts), strict=True))
+
+
+def test_notices_need_the_name_and_version_of_their_licence(spark):
+    notices = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Our maps may be used under the terms of the ISC licence - see the file for details": ["ISC"],
+        "Text is available under CC BY-SA 2.0 unless noted.": ["CC-BY-SA-2.0"],
+        "Licensed under the Apache License, Version 1.1.": [],
+        WORDINGS["Apache-2.0"].replace("2.0", "1.1"): [],
+        "This work is licensed under the GNU General Public License, version 4.": [],
+        "This work is licensed under CC BY-SA 9.0.": [],
+        whole_license("MPL-1.1").replace("1.1", "1.0"): ["All-Rights-Reserved"],
+    }
+    assert licences_in(spark, notices) == list(notices.values())
+
+
 @pytest.mark.parametrize("min_dice", [0.3, 0.6, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, min_dice):
     draw = random.Random(4)
     vocabulary = ["a", "bb", "ccc", "dddd", "eeeee", "ffffff", "ggggggg"]
-    templates = [(f"L{number:02}", " ".join(draw.choices(vocabulary, k=draw.randint(1, 20)))) for number in range(25)]
-    texts = []
-    for _, wording in templates * 8:
-        words = [word if draw.random() < 0.9 else draw.choice([*vocabulary, "z"]) for word in wording.split()]
-        texts.append(" ".join(words[draw.randrange(3) :] + draw.choices(vocabulary, k=draw.randrange(3))))
-
-    def best(text):
-        own = set(pairwise(text.split()))
-        sets = [(name, set(pairwise(wording.split()))) for name, wording in templates]
-        dice, name = min((-2 * len(own & other) / max(len(own) + len(other), 1), name) for name, other in sets)
-        return [(name, pytest.approx(-dice))] if -dice >= min_dice else []
-
-    rows = by_id(scan_licenses(frame(spark, texts), templates, min_dice))
-    assert [[(match.license, match.dice) for match in row.license_matches] for row in rows] == list(map(best, texts))
+    wordings = {f"L{number:02}": draw.choices(vocabulary, k=draw.randint(1, 20)) for number in range(25)}
+    wordings["long"] = [str(draw.randrange(500)) for _ in range(700)]
+    known, texts = {bigram for wording in wordings.values() for bigram in pairwise(wording)}, []
+    for wording in [*wordings.values()] * 8:
+        words = [word if draw.random() < 0.95 else draw.choice([*vocabulary, "z"]) for word in wording]
+        around = [draw.choices([*vocabulary, "z", "z"], k=draw.randrange(12)) for _ in range(2)]
+        texts.append(around[0] + words[draw.randrange(3) :] + around[1])
+
+    def every_match(words):
+        bigrams, found = list(pairwise(words)), []
+        for name, wording in wordings.items():
+            own, windows = set(pairwise(wording)), []
+            for start in (at for at, bigram in enumerate(bigrams) if bigram in known and own):
+                window = set(bigrams[start : start + len(wording) - 1])
+                windows.append((2 * len(window & own) / (len(window) + len(own)), -start, len(window & own)))
+            dice, minus_start, shared = max(windows, default=(0, 0, 0))
+            if dice >= min_dice:
+                found.append((-shared * dice, name, dice, range(len(words))[-minus_start:][: len(wording)]))
+        found.sort()
+        return [
+            (name, dice, " ".join(words[at] for at in span), span.start, span.stop)
+            for place, (_, name, dice, span) in enumerate(found)
+            if all(2 * len(set(span) & set(better[3])) <= len(span) for better in found[:place])
+        ]
+
+    templates = [Template(name, " ".join(wording)) for name, wording in wordings.items()]
+    rows = by_id(scan_licenses(frame(spark, map(" ".join, texts)), templates, min_dice))
+    assert [row.license_matches for row in rows] == list(map(every_match, texts))
     assert any(row.license_matches for row in rows)
 
 
