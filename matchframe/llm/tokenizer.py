@@ -1,8 +1,9 @@
 """Token ids and counts of Arrow batches, exactly as a tokenizer's own library gives them.
 
-Texts are split at safe boundaries, across which the tokenizer never looks. That bounds what the
-library holds at once, however long a text is. It also saves most of the work, because the parts
-are mostly single words: a worker encodes each distinct part once and remembers the result.
+Texts are split at safe boundaries, across which the tokenizer never looks: before white space, and before
+punctuation that follows a letter, also in scripts without spaces. However long a text is, the library
+then holds only words or clauses; just a stretch without any such boundary has to reach it whole. It also
+saves most of the work: a worker encodes each distinct part once and remembers the result.
 """
 
 import json
@@ -11,9 +12,11 @@ import re
 import string
 import struct
 from collections.abc import Callable, Iterable
+from functools import cache
 from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
+from unicodedata import category, is_normalized, ucd_3_2_0
 
 import numpy as np
 import pyarrow as pa
@@ -70,12 +73,34 @@ def _follows_wide_space(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return np.isin(last_three, _WIDE_SPACES) | np.isin(last_three & 0xFFFF, _WIDE_SPACES)
 
 
+@cache
+def _wide_characters(kind: str) -> str:
+    """The characters of three UTF-8 bytes whose category has begun with ``kind`` in old and new Unicode alike."""
+    same = (one for one in map(chr, range(0x800, 0x10000)) if category(one) == ucd_3_2_0.category(one))
+    return "".join(one for one in same if category(one).startswith(kind) and is_normalized("NFC", one))
+
+
+def _code_table(characters: Iterable[str]) -> np.ndarray:
+    return np.bincount(np.fromiter(map(ord, characters), int), minlength=0x10000) > 0
+
+
+def _marks_after_letters(data: np.ndarray, is_letter: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
+    """Where a punctuation mark follows a letter and both have three bytes, as at the end of a Chinese sentence."""
+    starts = np.flatnonzero(data >> 4 == 0xE)
+    codes = sum((data[starts + at] & mask).astype(int) << 12 - 6 * at for at, mask in enumerate((0x0F, 0x3F, 0x3F)))
+    return starts[1:][(np.diff(starts) == 3) & is_letter[codes[:-1]] & is_mark[codes[1:]]]
+
+
 class _Library(NamedTuple):
-    """A tokenizer's ``vocabulary``, how it encodes whole texts and their parts, and what it puts before a text."""
+    """A tokenizer's ``vocabulary``, how it encodes whole texts and their parts, and what it puts before a text.
+
+    It never joins one of its ``wide_marks`` to the letter before it.
+    """
 
     vocabulary: Iterable[str]
     encode_texts: Callable[[list[str]], Iterable[list[int]]]
     encode_parts: Callable[[list[str]], Iterable[list[int]]]
+    wide_marks: Iterable[str]
     lead: bytes = b""
 
 
@@ -113,7 +138,10 @@ def _from_tokenizers(content: bytes) -> _Library:
         for part, is_plain in zip(parts, plain, strict=True):
             yield [token.id for token in tokenize(part.translate(spellings))] if is_plain else next(others)
 
-    return _Library(tokenizer.get_vocab(), encode_texts, encode_parts if letters else encode_texts)
+    splitter = tokenizer.pre_tokenizer
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    marks = {mark for mark in _wide_characters("P") if splitter and len(splitter.pre_tokenize_str(f"語{mark}")) == 2}
+    return _Library(tokenizer.get_vocab(), encode_texts, encode_parts if letters else encode_texts, marks - set(added))
 
 
 def _from_sentencepiece(content: bytes) -> _Library:
@@ -127,7 +155,9 @@ def _from_sentencepiece(content: bytes) -> _Library:
         line_break, *encoded = encode_texts(["\n" + part for part in ["", *parts]])
         return [ids[len(line_break) :] for ids in encoded]
 
-    return _Library(processor.id_to_piece(list(range(len(processor)))), encode_texts, encode_parts, lead=b" ")
+    pieces = processor.id_to_piece(list(range(len(processor))))
+    marks = set(_wide_characters("P")) - set(re.findall(r"(?<=\w)\W", "\n".join(pieces)))
+    return _Library(pieces, encode_texts, encode_parts, marks, lead=b" ")
 
 
 class Encoder:
@@ -139,13 +169,15 @@ class Encoder:
 
     def __init__(self, content: bytes, suffix: str):
         load = _from_tokenizers if suffix == ".json" else _from_sentencepiece
-        vocabulary, encode_whole, self._encode, self._lead = load(content)
+        vocabulary, encode_whole, self._encode, wide_marks, self._lead = load(content)
         self._boundaries = _candidate_boundaries(vocabulary).ravel()
+        self._is_wide_letter, self._is_wide_mark = _code_table(_wide_characters("Lo")), _code_table(wide_marks)
         self._forget()
-        marks = " \n.,'|"
+        marks = " \n.,'|。，"
         probes = [f"w{end}{mark}{start}" for end in _PROBE_ENDS for mark in marks for start in _PROBE_STARTS]
         if self.ids(pa.array(probes, pa.binary()))[0].tolist() != list(chain.from_iterable(encode_whole(probes))):
             self._encode, self._lead, self._boundaries = encode_whole, b"", np.zeros_like(self._boundaries)
+            self._is_wide_mark[:] = False
             self._forget()
 
     def counts(self, texts: pa.Array) -> np.ndarray:
@@ -176,6 +208,7 @@ class Encoder:
         is_cut[1:-1] = self._boundaries.take(values[:-1].astype(np.uint16) << 8 | values[1:])
         beyond_ascii = np.flatnonzero(is_cut[1:] & (values >= 0x80)) + 1
         is_cut[beyond_ascii] = ~_follows_wide_space(values, beyond_ascii)
+        is_cut[_marks_after_letters(values, self._is_wide_letter, self._is_wide_mark)] = True
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         parts = binary_array(data, cuts).dictionary_encode()

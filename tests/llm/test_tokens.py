@@ -18,6 +18,7 @@ from tests.llm.support import ODD_TEXTS, by_id, frame, prose, read_rows
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [*"aBs7.,'!<|> \n\r\t\x1c\x85\xa0\u180e \u3000\u0338\u0301éàΣİ語😀▁", "  ", "'re", "<|endoftext|>", "<s>"]
+FRAGMENTS += ["語。", "の、", "文，", "語’s", "한」", "क।", "ก…"]
 
 
 @cache
@@ -69,6 +70,25 @@ def test_the_library_is_given_short_parts_of_a_long_text(name, monkeypatch):
     assert len(seen) == len(set(seen))
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_twenty_megabytes_without_ascii_reach_the_library_sentence_by_sentence(name, monkeypatch):
+    draw, letters = random.Random(2), [chr(code) for code in range(0x4E00, 0x5E00)]
+    chapter = "".join("。" + "".join(draw.choices(letters, k=draw.randint(5, 40))) for _ in range(1000))
+    once, twice = map(whole_text_encoding(name), [chapter, chapter * 2])
+    seen, encode = [], encoder(name)._encode
+    monkeypatch.setattr(encoder(name), "_encode", lambda parts: seen.extend(parts) or encode(parts))
+    ids, _ = encoder(name).ids(pa.array([chapter * 300], pa.binary()))
+    assert len(chapter.encode()) * 300 > 20e6 and max(map(len, seen)) <= 42
+    assert np.array_equal(ids, np.append(once, np.tile(twice[len(once) :], 299)))
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_no_wide_mark_changes_an_id(name):
+    draw, marks, letters = random.Random(3), *map(tokenizer._wide_characters, ["P", "Lo"])
+    texts = ["".join(draw.choice(letters) + mark * count for count in (1, 2, 1)) + "s" for mark in marks * 10]
+    assert ids_of(encoder(name), texts) == list(map(whole_text_encoding(name), texts))
+
+
 def test_a_tokenizer_that_looks_across_boundaries_is_given_whole_texts():
     settings_of_file = json.loads(Path(tokenizer_path(FILES[0])).read_text())
     content = json.dumps(settings_of_file | {"normalizer": {"type": "Strip", "strip_left": True, "strip_right": True}})
