@@ -35,7 +35,7 @@ _CODES = "".join(chr(_FIRST_CODE + value) for value in range(64))
 _DEGREES = 5
 # Text with structure departs by at least about one per character. Beyond this length that is not relied
 # on, since a long encoded text departs by less and is still no key.
-_TRUSTED_LENGTH = 64
+TRUSTED_LENGTH = 64
 
 
 def infer_encoding(token: Column) -> Column:
@@ -96,11 +96,11 @@ def battery(token: Column, alphabet: Column) -> Column:
     return let(F.call_function("translate", token, alphabet, F.lit(_CODES)).cast("binary"), of)
 
 
-def _trusted_length(token: Column) -> Column:
-    return F.least(F.length(token), F.lit(_TRUSTED_LENGTH))
+def _trusted(token: Column, trusted_length: int) -> Column:
+    return F.least(F.length(token), F.lit(trusted_length))
 
 
-def structure_p_value(token: Column) -> Column:
+def structure_p_value(token: Column, trusted_length: int = TRUSTED_LENGTH) -> Column:
     """How likely a structured token of this length would depart from randomness as little as this one does.
 
     Its departure would be noncentral chi-squared, whose root is close to normal. A short token thus
@@ -109,7 +109,7 @@ def structure_p_value(token: Column) -> Column:
 
     def standard_score(tests: Column) -> Column:
         departure = tests["uniformity"] ** 2 + tests["classes"] + tests["runs"] ** 2 + tests["serial"] ** 2
-        return F.sqrt(departure) - F.sqrt(_trusted_length(token) + _DEGREES - 1)
+        return F.sqrt(departure) - F.sqrt(_trusted(token, trusted_length) + _DEGREES - 1)
 
     def normal_cdf(score: Column) -> Column:
         # The logistic approximation of Bowling et al. (2009), which is within 0.0002.
@@ -119,17 +119,18 @@ def structure_p_value(token: Column) -> Column:
     return F.coalesce(let(let(tests, standard_score), normal_cdf), F.lit(1.0))
 
 
-def random_tokens(candidates: Column, false_discoveries: float) -> Column:
+def random_tokens(candidates: Column, false_discoveries: float, trusted_length: int = TRUSTED_LENGTH) -> Column:
     """Those of an array of structs whose ``token`` is found random, with an expected share of ``false_discoveries``.
 
     This is the Benjamini-Hochberg procedure with weights by length (Genovese, Roeder and Wasserman, 2006).
     """
 
     def discoveries(family: Column) -> Column:
-        lengths = F.transform(family, lambda one: _trusted_length(one["token"]))
+        lengths = F.transform(family, lambda one: _trusted(one["token"], trusted_length))
 
         def weighted_p_values(all_lengths: Column) -> Column:
-            return F.zip_with(family, lengths, lambda one, own: structure_p_value(one["token"]) * all_lengths / own)
+            p_values = F.transform(family, lambda one: structure_p_value(one["token"], trusted_length))
+            return F.zip_with(p_values, lengths, lambda p_value, own: p_value * all_lengths / own)
 
         def accepted(values: Column) -> Column:
             passing = F.filter(F.sort_array(values), lambda value, at: value <= (at + 1) * false_discoveries)

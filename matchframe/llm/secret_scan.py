@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.columns import let, replace_spans, running_totals, whole_text, with_fields
-from matchframe.llm.randomness import random_tokens
+from matchframe.llm.randomness import TRUSTED_LENGTH, random_tokens, structure_p_value
 
 RANDOM = "random"
 
@@ -45,13 +45,31 @@ def _of_kind(matches: Column, kind: str, precedence: int) -> Column:
     return F.transform(matches, described)
 
 
-def scan_secrets(docs: DataFrame, min_random_length: int = 20, false_discoveries: float = 0.05) -> DataFrame:
+def _candidates(text: Column, min_length: int, false_discoveries: float, trusted_length: int) -> Column:
+    """The runs of key characters. One with slashes that is not random as a whole is a path, and gives its segments."""
+
+    def whole_or_segments(run: Column) -> Column:
+        def in_text(segment: Column) -> Column:
+            return F.struct(*[(run["start"] + segment[edge]).alias(edge) for edge in ("start", "end")], segment["token"])
+
+        is_path = run["token"].contains("/") & (structure_p_value(run["token"], trusted_length) > false_discoveries)
+        segments = F.transform(_matches(run["token"], f"[^/]{{{min_length},}}"), in_text)
+        return F.when(is_path, segments).otherwise(F.array(run))
+
+    return F.flatten(F.transform(_matches(text, f"[A-Za-z0-9+/_-]{{{min_length},}}"), whole_or_segments))
+
+
+def scan_secrets(
+    docs: DataFrame, min_random_length: int = 20, false_discoveries: float = 0.05, trusted_length: int = TRUSTED_LENGTH
+) -> DataFrame:
     """Add the ``secrets`` of each text: their ``kind``, ``start`` and exclusive ``end`` in code points from 0.
 
     Three kinds are known by their form: ``assign``, the assignment of a password, secret, token or API
     key; ``access``, a cloud access key id; and ``hex``, a long hexadecimal number. The fourth, ``random``,
     is any run of ``min_random_length`` or more key characters that the randomness tests cannot tell from
-    a drawn one, with ``false_discoveries`` controlled among the runs of each document.
+    a drawn one, with ``false_discoveries`` controlled among the runs of each document; the segments of a
+    path count as runs too. Every run is tested whole, but its length counts as evidence only up to
+    ``trusted_length``, which keeps long encoded texts from passing for keys.
 
     ``value_start`` is where the secret itself begins, which in an assignment is after its name. Spans are
     ordered by start and then by kind as listed; those of different kinds may overlap. Null and empty
@@ -59,7 +77,8 @@ def scan_secrets(docs: DataFrame, min_random_length: int = 20, false_discoveries
     """
     text = whole_text()
     found = {kind: _matches(text, *form) for kind, form in _KNOWN_FORMS.items()}
-    found[RANDOM] = random_tokens(_matches(text, f"[A-Za-z0-9+/_-]{{{max(min_random_length, 2)},}}"), false_discoveries)
+    candidates = _candidates(text, max(min_random_length, 2), false_discoveries, trusted_length)
+    found[RANDOM] = random_tokens(candidates, false_discoveries, trusted_length)
     ordered = F.sort_array(F.concat(*[_of_kind(found[kind], kind, place) for place, kind in enumerate(found)]))
     return with_fields(docs, F.struct(ordered["secret"].alias("secrets")))
 
