@@ -40,7 +40,8 @@ _BACK_OFF = 4.0
 _UNKNOWN_ALPHABET = 64
 # Names and loan words occur anywhere, so no word makes a language less likely than this against the best.
 _LEAST_LIKELIHOOD = 1e-4
-_EM_STEPS = 10
+# A document's proportions have settled when a step moves none of them by more than this.
+_EM_TOLERANCE = 1e-4
 _RESULT = "lang_pred string, score double, mixture array<struct<lang: string, share: double>>"
 
 
@@ -134,15 +135,20 @@ def _word_likelihoods(counts: np.ndarray, vocabulary: pa.Array) -> np.ndarray:
 def _maximise(likelihoods: np.ndarray, shares: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """EM for the ``shares`` (languages by documents), given ``likelihoods`` (languages by words).
 
-    Returns the new shares and each document's log-likelihood under them.
+    Returns the new shares and each document's log-likelihood under them. Each document stops on its own.
     """
-    starts = offsets_of(sizes)[:-1]
-    for _ in range(_EM_STEPS):
-        joint = np.repeat(shares, sizes, axis=1) * likelihoods
-        shares = np.add.reduceat(joint / joint.sum(axis=0), starts, axis=1)
-    shares /= shares.sum(axis=0)
+    shares, moving, of_words, lengths = shares / shares.sum(axis=0), np.arange(len(sizes)), likelihoods, sizes
+    while len(moving):
+        joint = np.repeat(shares[:, moving], lengths, axis=1) * of_words
+        expected = np.add.reduceat(joint / joint.sum(axis=0), offsets_of(lengths)[:-1], axis=1)
+        expected /= expected.sum(axis=0)
+        unsettled = np.abs(expected - shares[:, moving]).max(axis=0) > _EM_TOLERANCE
+        shares[:, moving] = expected
+        if not unsettled.all():
+            of_words = of_words.compress(np.repeat(unsettled, lengths), axis=1)
+            moving, lengths = moving[unsettled], lengths[unsettled]
     mixed = (np.repeat(shares, sizes, axis=1) * likelihoods).sum(axis=0)
-    return shares, np.add.reduceat(np.log(mixed), starts, dtype=np.float64)
+    return shares, np.add.reduceat(np.log(mixed), offsets_of(sizes)[:-1], dtype=np.float64)
 
 
 def infer_mixtures(

@@ -1,4 +1,6 @@
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -60,6 +62,53 @@ def test_em_reaches_the_most_likely_proportions():
     assert shares[0] == pytest.approx([best, 1 - best], abs=1e-3)
 
 
+def plain_grams(word):
+    """For each byte of a word and for its end, the one to four bytes that end there; None stands before the word."""
+    padded = [None] * 3 + [*word.encode(), 32]
+    return [[tuple(padded[end - order : end]) for order in (1, 2, 3, 4)] for end in range(4, len(padded) + 1)]
+
+
+def plain_likelihoods(word, models):
+    chances = []
+    for counts in models:
+        chance, before = 1.0, [counts[32,]] * 3
+        for grams in plain_grams(word):
+            step, seen = 1 / 256, [counts[gram] for gram in grams]
+            for count, context in zip(seen, [counts.total() / 4, *before], strict=True):
+                step = (count + 4 * step) / (context + 4)
+            chance, before = chance * step, seen[:3]
+        chances.append(chance)
+    chances.append(64.0 ** -(len(word.encode()) + 1))
+    return np.maximum(np.array(chances) / max(chances), 1e-4)
+
+
+def plain_mixture(likelihoods):
+    """The shares of the best of all sets of languages, by penalised likelihood."""
+    tried = []
+    for members in range(1, 16):
+        shares = np.array([members >> place & 1 for place in range(4)], float)
+        for _ in range(300):
+            shares = (shares * likelihoods / (likelihoods @ shares)[:, None]).mean(axis=0)
+        penalty = 2 * np.log1p(len(likelihoods)) * members.bit_count()
+        tried.append((np.log(likelihoods @ shares).sum() - penalty, list(shares)))
+    return {lang: share for lang, share in zip([*SYLLABLES, "und"], max(tried)[1], strict=True) if share}
+
+
+def test_mixtures_equal_a_search_over_all_sets_of_languages_with_plainly_counted_grams(spark, model):
+    def words(text):
+        return re.findall(r"[^\W\d]+", text.lower())
+
+    learned = [words(" ".join(prose(seed, 200, lang) for seed in range(10))) for lang in SYLLABLES]
+    models = [Counter(gram for word in some for grams in plain_grams(word) for gram in grams) for some in learned]
+    recipes = [(40, 0, 0), (1, 0, 0), (30, 10, 0), (60, 1, 0), (15, 20, 25), (0, 3, 50)]
+    texts = [" ".join(prose(77, count, lang) for count, lang in zip(counts, SYLLABLES, strict=True)) for counts in recipes]
+    texts.append(f"{prose(78, 30)} {'qwxj jjqx 漢字 ' * 4}")
+    for text, row in zip(texts, by_id(identify_languages(frame(spark, texts), model)), strict=True):
+        expected = plain_mixture(np.array([plain_likelihoods(word, models) for word in words(text)]))
+        assert dict(row.mixture) == pytest.approx(expected, abs=1e-3)
+        assert row.lang_pred == max(expected, key=expected.get)
+
+
 def test_held_out_documents_are_identified(spark, medium_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(medium_dir)}
     rows = queries.language_mixtures(spark, medium_dir).collect()
