@@ -61,14 +61,14 @@ def _structure(
     bigrams = np.sort(neighbours[owners[1:] == owners[:-1]])
     repeated_bigrams = np.bincount(bigrams[1:][bigrams[1:] == bigrams[:-1]] >> 2 * _WORD_BITS, minlength=rows)
     statistics = [
-        np.log2(1 + words.sizes) / 16,
-        np.log2(1 + words.sums(words.ends - words.starts) / sizes) / 5,
+        1 - (1 + words.sizes) ** -0.125,
+        1 - (1 + words.sums(words.ends - words.starts) / sizes) ** -0.5,
         np.bincount(holders, minlength=rows) / sizes,
         np.sqrt(np.bincount(holders, np.square(counts, dtype=float), rows)) / sizes,
         repeated_bigrams / sizes,
         *np.sqrt(byte_shares),
     ]
-    return np.minimum(np.stack(statistics, axis=1), 1)
+    return np.stack(statistics, axis=1)
 
 
 def _features(rows: pa.RecordBatch) -> SparseRows:

@@ -1,14 +1,16 @@
 import random
 import zlib
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
-from matchframe.llm import factorisation, queries
+from matchframe.llm import factorisation, quality_classifier, queries
 from matchframe.llm.factorisation import SparseRows, loss_gradient, predict
-from matchframe.llm.quality_classifier import fit_quality, score_quality
+from matchframe.llm.quality_classifier import QualityModel, fit_quality, score_quality
 from tests.llm.support import ODD_TEXTS, by_id, frame, prose, read_rows, write_corpus
 from tests.support.compare import assert_same_rows
 
@@ -36,6 +38,36 @@ def test_the_gradient_equals_finite_differences():
     assert gradient == pytest.approx(slopes[:, present], abs=1e-5)
 
 
+def plain_features(text):
+    data = (text or "").encode()
+    words = data.lower().split()
+    buckets, size = [xxh32_intdigest(word) % 2**16 for word in words], max(len(words), 1)
+    counts, bigrams = Counter(buckets), list(pairwise(buckets))
+    statistics = [
+        1 - (1 + len(words)) ** -0.125,
+        1 - (1 + sum(map(len, words)) / size) ** -0.5,
+        len(counts) / size,
+        np.linalg.norm(list(counts.values())) / size,
+        (len(bigrams) - len(set(bigrams))) / size,
+        *[(sum(map(data.count, kind.encode())) / (len(data) + 1)) ** 0.5 for kind in quality_classifier._BYTE_CLASSES],
+    ]
+    hats = [max(1 - abs(11 * statistic - knot), 0) for statistic in statistics for knot in range(12)]
+    structure = dict(enumerate([*hats, 1], start=quality_classifier._FIRST_KNOT))
+    return {bucket: (count / size) ** 0.5 for bucket, count in counts.items()} | structure
+
+
+def test_scores_equal_the_sum_over_all_pairs_of_plainly_counted_features(spark):
+    weights = np.random.default_rng(2).normal(0, 0.2, (4, quality_classifier._CONSTANT + 1))
+    texts = [*ODD_TEXTS, prose(1, 300).title(), "a " * 70_000, "a " * 700_000]
+    logits = []
+    for features in map(plain_features, texts):
+        terms = [weights[:, index] * value for index, value in features.items() if value]
+        logits.append(sum(term[0] for term in terms) + sum(a[1:] @ b[1:] for a, b in combinations(terms, 2)))
+    scores = [row.score for row in by_id(score_quality(frame(spark, texts), QualityModel(weights, ())))]
+    assert scores == pytest.approx(1 / (1 + np.exp(-np.array(logits))), abs=1e-6)
+    assert abs(scores[-1] - scores[-2]) > 1e-3
+
+
 def test_an_interaction_of_a_word_with_metadata_is_learned(spark):
     draw = random.Random(3)
     rows = [(number, draw.choice(["left", "rite"]), draw.choice(["web", None])) for number in range(400)]
