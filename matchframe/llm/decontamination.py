@@ -153,19 +153,22 @@ def find_contamination(
     and ``contaminated``: some words are hit, and at least ``min_hit_percent`` of all.
 
     Items are broadcast in blocks of ``block_bytes``, which take about four times that in a worker. One pass
-    over the documents, and so one index of each shard, serves up to ``blocks_per_pass`` of them.
+    over the documents, and so one index of each shard, serves up to ``blocks_per_pass`` and then releases them.
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not
     listed. Rows are judged one by one and keep their other columns.
     """
     nothing = F.struct(F.array().cast("array<string>").alias("items"), F.array().cast(_SPANS).alias("spans"))
-    marked, stored = with_fields(docs, nothing), []
+    marked, stored, searched = with_fields(docs, nothing), [], ()
     phrases = (_test_phrases(items, window) for items in _blocks(benchmark, block_bytes))
-    for number, blocks in enumerate(batched(map(docs.sparkSession.sparkContext.broadcast, phrases), blocks_per_pass)):
-        if number:
+    for blocks in batched(map(docs.sparkSession.sparkContext.broadcast, phrases), blocks_per_pass):
+        if searched:
             marked = materialize(marked)
             discard(*stored)
             stored = [marked]
+        for block in searched:
+            block.destroy()
+        searched = blocks
         found = per_text(partial(_search_shard, blocks=blocks), _RESULT, shard_bytes, spans=F.col("spans"))
         all_items = F.sort_array(F.array_compact(F.array_union("items", found["items"])))
         contaminated = (found["n_hit"] > 0) & (100 * found["n_hit"] >= min_hit_percent * found["n_words"])

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast
 
 from matchframe.llm import queries
 from matchframe.llm.decontamination import decontaminate, find_contamination
@@ -83,6 +84,15 @@ def test_the_blocks_of_a_pass_share_one_scan_of_the_corpus(spark, monkeypatch):
     assert len(plans) == 1
 
 
+def test_the_blocks_of_finished_passes_are_released(spark, monkeypatch):
+    released, destroy = [], Broadcast.destroy
+    monkeypatch.setattr(Broadcast, "destroy", lambda block: released.append(block) or destroy(block))
+    items = [(number, prose(number, 15)) for number in range(5)]
+    docs = frame(spark, [text for _, text in items])
+    marked = find_contamination(docs, benchmark(spark, items), block_bytes=1, blocks_per_pass=2)
+    assert (len(released), marked.where("contaminated").count()) == (4, 5)
+
+
 def test_contaminated_documents_go_and_lesser_hits_are_cut_out(spark):
     item, long = " ".join(f"w{number}" for number in range(13)), prose(1, 150_000, "cc")
     texts = [f"{prose(2, 247)} {item}", f"{prose(2, 248)} {item}", f"{long} ({item.upper()}) {long}", item[3:], None]
