@@ -10,12 +10,13 @@ As a program, it takes a data folder and an output folder and writes the trainin
 import argparse
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm.decontamination import decontaminate, find_contamination
-from matchframe.llm.language import UNDETERMINED, fit_languages, identify_languages
+from matchframe.llm.language import UNDETERMINED, LanguageModel, fit_languages, identify_languages
 from matchframe.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from matchframe.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, load
 from matchframe.llm.secret_scan import redact_secrets, scan_secrets
@@ -34,11 +35,20 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.25
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' labels, and drop the documents that are in none of them."""
-    identified = identify_languages(docs, fit_languages(docs))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that are in none of the ``languages``, and label those that have no ``lang``.
+
+    Unless a model is given, it is learned from the documents' labels. Texts without any model to judge them
+    by are refused, since all of them would be dropped.
+    """
+    languages = languages or fit_languages(docs)
+    if not languages.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("No language was learned: no text has a lang. Name a labelled table to learn from.")
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return identified.where(accepted).select(*DOCUMENT_COLUMNS)
+    kept = identify_languages(docs, languages).where(accepted)
+    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,24 +83,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, and return the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, languages: LanguageModel | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the packed pieces.
+
+    ``languages`` is a model that was fitted elsewhere, for documents without labels.
+    """
     docs, stored = load(spark, sf_dir), []
     with freeing_shuffles(spark):
         for name, stage in STAGES:
-            docs, rows = materialize_counted(stage(spark, docs, sf_dir))
+            step = partial(stage, languages=languages) if stage is keep_known_languages else stage
+            docs, rows = materialize_counted(step(spark, docs, sf_dir))
             log.info("%s: %d rows", name, rows)
             discard(*stored)
             stored = [docs]
     return docs
 
 
-def write_sequences(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """Run all stages, and store one row per training sequence at ``output``, replacing only an earlier table."""
-    check_apart(spark, [table_path(data_dir, name) for name in ("documents", "benchmark")], [output])
+def write_sequences(spark: SparkSession, data_dir: str, output: str, labelled: str | None = None) -> DataFrame:
+    """Run all stages, and store one row per training sequence at ``output``, replacing only an earlier table.
+
+    The languages are learned from the table at ``labelled`` if one is named.
+    """
+    inputs = [table_path(data_dir, name) for name in ("documents", "benchmark")]
+    check_apart(spark, [*inputs, labelled] if labelled else inputs, [output])
     check_replaceable(spark, output, "part-*.parquet")
+    languages = fit_languages(spark.read.parquet(labelled)) if labelled else None
     with scratch_scope(spark):
-        return write_table(assemble_sequences(run(spark, data_dir)), output)
+        return write_table(assemble_sequences(run(spark, data_dir, languages)), output)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -98,10 +117,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder for the Parquet table of sequences")
+    parser.add_argument("--labelled", help="Parquet table with text and lang to learn the languages from")
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
-    write_sequences(get_spark(), arguments.data_dir, arguments.output)
+    write_sequences(get_spark(), arguments.data_dir, arguments.output, arguments.labelled)
 
 
 if __name__ == "__main__":
