@@ -4,9 +4,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from matchframe.llm import queries
+from matchframe.llm.language import fit_languages
 from matchframe.llm.tokenizer import tokenizer_path
 from matchframe.runtime import materialize
-from tests.llm.support import prose, write_corpus
+from tests.llm.support import by_id, prose, write_corpus
 
 
 def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_path):
@@ -54,3 +55,30 @@ def test_the_program_writes_whole_sequences_and_logs_each_stage(spark, tmp_path,
     assert logged[:2] == ["language_id: 6 rows", "simhash_near_dedup: 5 rows"]
     with pytest.raises(ValueError, match="would replace"):
         corpus_pipeline.write_sequences(spark, folder, f"{folder}/documents.parquet")
+
+
+def test_a_corpus_without_labels_needs_a_labelled_table_and_leaves_the_output_alone(spark, tmp_path):
+    (tmp_path / "labelled").mkdir()
+    examples = write_corpus(tmp_path / "labelled", [(0, prose(0, 500, lang), lang) for lang in ("aa", "bb")])
+    folder = write_corpus(tmp_path, [(1, prose(1, 80, "aa")), (2, prose(2, 80, "bb")), (3, prose(3, 80, "cc"))])
+    languages = fit_languages(queries.load(spark, examples))
+    kept = corpus_pipeline.keep_known_languages(spark, queries.load(spark, folder), folder, languages)
+    assert [(row.doc_id, row.lang) for row in by_id(kept)] == [(1, "aa"), (2, "bb")]
+
+    corpus_pipeline.main([folder, f"{folder}/sequences", "--labelled", f"{examples}/documents.parquet"])
+    with pytest.raises(ValueError, match="No language was learned"):
+        corpus_pipeline.main([folder, f"{folder}/sequences"])
+    assert sorted(spark.read.parquet(f"{folder}/sequences").first().doc_ids) == [1, 2]
+
+
+def test_every_stage_reads_very_long_texts_to_their_end(spark, tmp_path):
+    long, item = prose(1, 200_000), prose(2, 12_000)
+    # The password is made up for the test.
+    texts = [f"{long} password: hunter2hunter2", f"{long} PASSWORD: hunter2hunter2", f"{prose(3, 200_000)} {item}"]
+    documents = [(number, text, "aa", "web", len(text)) for number, text in enumerate(texts)]
+    documents.append((3, f"{prose(4, 5000)} {prose(4, 200_000, 'cc')}", None))
+    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, documents, [(0, item)])).orderBy("piece").collect()
+    library = Tokenizer.from_file(tokenizer_path(queries.PACKING_TOKENIZER))
+    expected = library.encode(f"{long} password: [REDACTED]", add_special_tokens=False).ids
+    assert {row.doc_id for row in pieces} == {0}
+    assert np.frombuffer(b"".join(row.ids for row in pieces), "<u4").tolist() == [*expected, 1]
