@@ -30,7 +30,7 @@ BATCH_JOBS = {
     "audit": (analysis.run_audit, ["source", "findings", "--points"]),
     "fit-encoder": (encoding.run_encoder_fit, ["source", "encoder", "--columns", "--last-season"]),
     "encode": (encoding.run_encoding, ["source", "encoder", "output", "--first-season"]),
-    "train": (training.run_training, ["source", "output", "--exclude", "--compat", "--max-rows"]),
+    "train": (training.run_training, ["source", "output", "--exclude", "--compat", "--max-rows", "--probes"]),
     "describe": (training.run_description, ["model"]),
     "run-all": (stages.run_all_stages, ["source", "folder", "--points", "--date-pattern"]),
     "forecast": (training.run_fixture_forecast, ["fixtures", "matches", "model", "output", "--points"]),
@@ -66,6 +66,7 @@ _OPTIONS = {
     "--model": dict(help="a saved model whose features are to be shown"),
     "--exclude": dict(nargs="+", metavar="PREDICTOR", help="predictors to train without"),
     "--max-rows": dict(type=int, help="the most labelled rows that each tree draws, and that vote as neighbours"),
+    "--probes": dict(type=int, help="look for neighbours only in so many cells, such as 16, and not exactly"),
     "--team-buckets": dict(type=int, help="the buckets that a season's teams are stored in; keep it at every restart"),
     "--first-season": dict(type=int, help="leave out the rows of earlier seasons"),
     "--last-season": dict(type=int, help="leave out the rows of later seasons"),

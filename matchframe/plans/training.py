@@ -92,11 +92,13 @@ class Training:
         return replace(bundle, tuning_scores=self.tuning.accuracy)
 
 
-def _bounded(classifiers: Mapping[str, Classifier], max_rows: int | None) -> dict[str, Classifier]:
-    return {
-        name: replace(one, max_rows=max_rows) if max_rows and isinstance(one, RandomForest | NearestNeighbours) else one
-        for name, one in classifiers.items()
-    }
+def _bounded(classifiers: Mapping[str, Classifier], max_rows: int | None, probes: int | None) -> dict[str, Classifier]:
+    def bounded(one: Classifier) -> Classifier:
+        if max_rows and isinstance(one, RandomForest | NearestNeighbours):
+            one = replace(one, max_rows=max_rows)
+        return one.approximate(probes) if probes and isinstance(one, NearestNeighbours) else one
+
+    return {name: bounded(one) for name, one in classifiers.items()}
 
 
 def run_training(
@@ -106,24 +108,27 @@ def run_training(
     exclude: Sequence[str] = (),
     compat: bool = False,
     max_rows: int | None = None,
+    probes: int | None = None,
 ) -> DataFrame:
     """Compare, select, tune, test, backtest, refit and save, and return a summary per tested model.
 
     ``output`` receives the saved ``model`` and one Parquet table per report. For a model that is to
     forecast, ``exclude`` the final ranks ``ht_rank`` and ``at_rank``. ``max_rows`` sets how many labelled
-    rows each tree draws and how many vote as neighbours, which makes the job's cost linear in the table.
+    rows each tree draws and how many vote as neighbours. With ``probes``, neighbours are approximate: a match
+    searches only so many cells of the index. Either makes the job's cost linear in the table.
     """
 
     def report(name: str, df: DataFrame) -> DataFrame:
         return write_table(df, f"{output}/{name}")
 
     def compare() -> None:
-        accuracies, timings = selection.timed_comparison(training.data, _bounded(selection.CONTENDERS, max_rows))
+        contenders = _bounded(selection.CONTENDERS, max_rows, probes)
+        accuracies, timings = selection.timed_comparison(training.data, contenders)
         report("comparison", accuracies)
         report("timings", timings)
 
     def tune_and_test() -> DataFrame:
-        predictions = report("predictions", training.predictions(_bounded(RIVALS, max_rows)))
+        predictions = report("predictions", training.predictions(_bounded(RIVALS, max_rows, probes)))
         scores, returns, *_ = run_together(
             spark,
             [

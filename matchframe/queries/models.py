@@ -10,7 +10,7 @@ from matchframe.ml.classifier import Classifier, Model
 from matchframe.ml.dataset import Dataset
 from matchframe.ml.forest import RandomForest
 from matchframe.ml.linear import LinearSvm, LogisticRegression
-from matchframe.ml.neighbours import APPROXIMATE_SHARE, NearestNeighbours
+from matchframe.ml.neighbours import NearestNeighbours
 from matchframe.ml.prepare import FORECAST_PREDICTORS, PREDICTORS
 from matchframe.ml.scaling import Scaler
 from matchframe.operators import sampling
@@ -154,10 +154,10 @@ QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY votes DESC, prediction
 
 
 def approx_similar_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the twenty most similar training matches of each held-out match, from a narrowed search."""
-    model, test = _fit_on_holdout(spark, data_dir, NearestNeighbours(k=20))
+    """About the twenty most similar training matches of each held-out match, from the nearest few cells of an index."""
+    model, test = _fit_on_holdout(spark, data_dir, NearestNeighbours(k=20).approximate())
     position = "bigint(row_number() OVER (PARTITION BY match_id ORDER BY distance, neighbour_id)) AS position"
-    return model.neighbours(test, APPROXIMATE_SHARE).selectExpr("match_id", position, "neighbour_id", "distance")
+    return model.neighbours(test).selectExpr("match_id", position, "neighbour_id", "distance")
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
