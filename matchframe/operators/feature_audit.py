@@ -58,8 +58,9 @@ def _among_copies(features: DataFrame) -> DataFrame:
 
 
 def _sides(features: DataFrame) -> DataFrame:
+    compared = ("rank", "ls_rank", *_TOTALS)
     views = [
-        F.struct(F.col(team).alias("team"), *[F.col(prefix + name).alias(name) for name in ("rank", "ls_rank", *_TOTALS)])
+        F.struct(F.col(team).alias("team"), *[F.col(prefix + name).alias(name) for name in compared])
         for team, prefix in SIDE_PREFIXES.items()
     ]
     return features.select("match_id", "season", "date", F.inline(F.array(*views))).dropna(subset=list(_TEAM_SEASON))

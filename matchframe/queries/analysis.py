@@ -174,7 +174,8 @@ AUDIT_FEATURES_SQL = f"""
 WITH sides AS ({_SIDES}), matches AS (
     SELECT * FROM match_features JOIN ({HOLDOUT_SPLIT_SQL}) USING (match_id) WHERE '-33' NOT IN (home_team, away_team)
 ), copies AS (
-    SELECT one.match_id, other.match_id > one.match_id AS is_repeat, one.split = 'test' AND other.split = 'train' AS leaks
+    SELECT one.match_id, other.match_id > one.match_id AS is_repeat,
+           one.split = 'test' AND other.split = 'train' AS leaks
     FROM matches one JOIN matches other USING (season, date, home_team, away_team)
 )
 SELECT match_id, 'unfilled' AS rule FROM match_features
@@ -182,9 +183,11 @@ WHERE {" OR ".join(f"{name} IS NULL" for name in (*NUMERIC_FEATURES, "ls_winner"
 UNION SELECT match_id, 'repeat' FROM copies WHERE is_repeat
 UNION SELECT match_id, 'leak' FROM copies WHERE leaks
 UNION SELECT match_id, 'record' FROM sides WHERE points < 2 * wins + draws
-UNION SELECT match_id, 'streak' FROM sides WHERE len([1 FOR run IN [win_streak, loss_streak, draw_streak] IF run > 0]) > 1
+UNION SELECT match_id, 'streak' FROM sides
+WHERE len([1 FOR run IN [win_streak, loss_streak, draw_streak] IF run > 0]) > 1
 UNION SELECT one.match_id, 'rank' FROM sides one JOIN sides other USING (team)
-WHERE other.season = one.season AND other.rank <> one.rank OR other.season = one.season - 1 AND other.rank <> one.ls_rank
+WHERE other.season = one.season AND other.rank <> one.rank
+   OR other.season = one.season - 1 AND other.rank <> one.ls_rank
 UNION SELECT one.match_id, 'falling' FROM sides one JOIN sides other USING (team, season)
 WHERE other.date < one.date AND (other.points > one.points OR other.goals > one.goals OR other.goals_sf > one.goals_sf)
 """

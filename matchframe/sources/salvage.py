@@ -71,6 +71,6 @@ def salvage(files: DataFrame) -> Salvage:
             "text",
         )
     )
-    reason = "IF(header_line IS NULL, 'empty', fault) AS status"
-    with_reason = files.drop("status").join(headers, "file_id", "left").selectExpr(*files.drop("status").columns, reason)
+    unchanged, reason = files.drop("status"), "IF(header_line IS NULL, 'empty', fault) AS status"
+    with_reason = unchanged.join(headers, "file_id", "left").selectExpr(*unchanged.columns, reason)
     return Salvage(judged, with_reason.where("status IS NOT NULL"))

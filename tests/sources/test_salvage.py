@@ -18,7 +18,7 @@ GOOD = "2020/2021,2020-08-01,Ash - Birch,2:0,1.8,3.4,4.5"
 @pytest.mark.parametrize("task_rows", [100_000, 10])
 def test_scrambled_files_give_what_a_sequential_reader_finds(spark, tmp_path, limit_tasks, task_rows):
     draw = random.Random(5)
-    headers = [HEADER, chr(0xFEFF) + "\r\nresult,season,date,match_name,result", f'"a\nb",{HEADER}', f'"{HEADER}', "date"]
+    headers = [HEADER, "\ufeff\r\nresult,season,date,match_name,result", f'"a\nb",{HEADER}', f'"{HEADER}', "date"]
     pieces = ['"', '"', '""', '"a,\n"', ",", ",", ",,,", "\n", "\n", "\r\n", "\r", "a", " "]
     files = {at: f"{draw.choice(headers)}\n{''.join(draw.choices(pieces, k=at % 70))}" for at in range(400)}
     files |= {-1: None, -2: "", -3: "\n\r\n"}
