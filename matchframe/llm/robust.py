@@ -143,8 +143,9 @@ class NestedMcd:
                         ELSE cell - done.cells[{row} * {size} + k] * done.cells[k * {size} + {column}] / {pivot} END),
                     'log_det', done.log_det + ln({pivot})))"""
         centre = f"zip_with(own.centre, prior.centre, (one, other) -> other + {weight} * (one - other)) AS centre"
+        covariance = f"transform(own.covariance, (cell, at) -> {cell}) AS covariance"
         return (
-            pooled.selectExpr(*_SETTING, *also, centre, f"transform(own.covariance, (cell, at) -> {cell}) AS covariance")
+            pooled.selectExpr(*_SETTING, *also, centre, covariance)
             .selectExpr("*", f"inline(array({swept}))")
             .selectExpr("* EXCEPT (cells)", "transform(cells, cell -> -cell) AS precision")
         )

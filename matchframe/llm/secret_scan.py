@@ -50,7 +50,8 @@ def _candidates(text: Column, min_length: int, false_discoveries: float, trusted
 
     def whole_or_segments(run: Column) -> Column:
         def in_text(segment: Column) -> Column:
-            return F.struct(*[(run["start"] + segment[edge]).alias(edge) for edge in ("start", "end")], segment["token"])
+            edges = [(run["start"] + segment[edge]).alias(edge) for edge in ("start", "end")]
+            return F.struct(*edges, segment["token"])
 
         is_path = run["token"].contains("/") & (structure_p_value(run["token"], trusted_length) > false_discoveries)
         segments = F.transform(_matches(run["token"], f"[^/]{{{min_length},}}"), in_text)

@@ -101,7 +101,7 @@ def test_mixtures_equal_a_search_over_all_sets_of_languages_with_plainly_counted
     learned = [words(" ".join(prose(seed, 200, lang) for seed in range(10))) for lang in SYLLABLES]
     models = [Counter(gram for word in some for grams in plain_grams(word) for gram in grams) for some in learned]
     recipes = [(40, 0, 0), (1, 0, 0), (30, 10, 0), (60, 1, 0), (15, 20, 25), (0, 3, 50)]
-    texts = [" ".join(prose(77, count, lang) for count, lang in zip(counts, SYLLABLES, strict=True)) for counts in recipes]
+    texts = [" ".join(prose(77, *part) for part in zip(counts, SYLLABLES, strict=True)) for counts in recipes]
     texts.append(f"{prose(78, 30)} {'qwxj jjqx 漢字 ' * 4}")
     for text, row in zip(texts, by_id(identify_languages(frame(spark, texts), model)), strict=True):
         expected = plain_mixture(np.array([plain_likelihoods(word, models) for word in words(text)]))

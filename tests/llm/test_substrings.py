@@ -85,11 +85,11 @@ def test_a_long_copy_is_streamed_only_through_the_automata_of_each_stretch(monke
     phrases = [(0, 0, at, f" {' '.join(words[at : at + 20])} ".encode()) for at in range(7, 39_990, 20)]
     listed = [dict(zip([*substrings._SOURCE, "phrase"], phrase, strict=True)) for phrase in phrases]
     shard = pa.RecordBatch.from_pylist([{"text": " ".join(words).encode(), "doc": 1, "tie": 0, "phrases": listed}])
-    compiled, automata = [], substrings._automata
+    sizes, automata = [], substrings._automata
     monkeypatch.setattr(substrings, "_STRETCH_WORDS", 1000)
-    monkeypatch.setattr(substrings, "_automata", lambda every, some: compiled.append(len(some)) or automata(every, some))
+    monkeypatch.setattr(substrings, "_automata", lambda every, some: sizes.append(len(some)) or automata(every, some))
     assert substrings._remove_repeats(shard, 20)[0]["kept_text"].as_py().split() == words[:7] + words[-3:]
-    assert (max(compiled), sum(compiled)) == (50, len(phrases))
+    assert (max(sizes), sum(sizes)) == (50, len(phrases))
 
 
 def test_null_and_repeated_ids(spark):
