@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from matchframe.llm.batches import per_text
 from matchframe.operators.networks import connected_components, lowest_connected
 from matchframe.operators.skew import HotKeys
-from matchframe.runtime import materialize, materialize_counted
+from matchframe.runtime import materialize, materialize_counted, materialize_measured
 
 _BITS = 64
 _SEED = 42
@@ -157,15 +157,8 @@ def _identity() -> Column:
     return F.expr("struct(doc_id IS NULL AS anonymous, doc_id AS id, xxhash64(text) AS hash)")
 
 
-def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Group the documents that a chain of fingerprints, each within ``max_distance`` bits of the next, connects.
-
-    Returns for every row its ``doc_id``, its :func:`fingerprint`, the group's smallest id as
-    ``component_id``, and that document's identity as ``keeper``. Null and empty texts share the
-    fingerprint 0. A null id is a group's id only if it has no other. Other columns are left out.
-
-    Equal fingerprints are searched for once, so a group of copies costs no more than one document.
-    """
+def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Every row's ``doc_id``, ``identity`` and ``fingerprint``, and as ``keeper`` the first identity of its group."""
     members, rows = materialize_counted(
         docs.select("doc_id", _identity().alias("identity"), fingerprint(shingle_words).alias("fingerprint"))
     )
@@ -181,15 +174,33 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
         giants.left_join(labelled, keepers, ["component"], deal_by="fingerprint").select("fingerprint", "keeper")
     )
     copies = HotKeys.among(members, rows, ["fingerprint"])
-    grouped = copies.left_join(members.select("*", "_metadata.row_index"), groups, ["fingerprint"], deal_by="row_index")
+    return copies.left_join(members.select("*", "_metadata.row_index"), groups, ["fingerprint"], deal_by="row_index")
+
+
+def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """Group the documents that a chain of fingerprints, each within ``max_distance`` bits of the next, connects.
+
+    Returns for every row its ``doc_id``, its :func:`fingerprint`, the group's smallest id as
+    ``component_id``, and that document's identity as ``keeper``. Null and empty texts share the
+    fingerprint 0. A null id is a group's id only if it has no other. Other columns are left out.
+
+    Equal fingerprints are searched for once, so a group of copies costs no more than one document.
+    """
+    grouped = _with_keepers(docs, shingle_words, max_distance)
     return grouped.select("doc_id", "fingerprint", F.col("keeper.id").alias("component_id"), "keeper")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep exactly one row of each of the :func:`simhash_groups`, with all its columns: that with the smallest id.
 
-    Among rows with that id, a hash of the text decides; of rows equal in both, any one stays.
+    Among rows with that id, a hash of the text decides; of rows equal in both, any one stays. All is decided
+    on narrow keys, so the texts are shuffled once at most, and not at all if the exceptions can be broadcast.
     """
-    keepers = simhash_groups(docs, shingle_words, max_distance).select("keeper").distinct()
-    rows = docs.select(_identity().alias("keeper"), F.struct("*").alias("row")).dropDuplicates(["keeper"])
-    return rows.join(keepers, "keeper", "semi").select("row.*")
+    grouped = _with_keepers(docs, shingle_words, max_distance)
+    counted = grouped.groupBy("identity", F.expr("identity = keeper AS stays")).count()
+    exceptions, found = materialize_measured(counted.where("NOT stays OR count > 1"), repeated="count_if(stays)")
+    rows = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
+    kept = rows.join(exceptions, "identity", "anti")
+    if found["repeated"]:
+        kept = kept.union(rows.join(exceptions.where("stays"), "identity", "semi").dropDuplicates(["identity"]))
+    return kept.select("row.*")
