@@ -71,9 +71,9 @@ def fold_proof(leaf: Column, proof: Column) -> Column:
 def _placed(nodes: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     """Store nodes with their ``position`` in their ``tree`` and its ``size``; and give the largest size.
 
-    The nodes are sorted into even slices, so a tree with most of the rows is numbered by many tasks.
+    The nodes are sorted into even slices, so many tasks share a large tree and even the copies of one node.
     """
-    unsorted, keys = materialize(nodes), ["tree", *order]
+    unsorted, keys = materialize(nodes.withColumn("nth", F.monotonically_increasing_id())), ["tree", *order, "nth"]
     ranged = unsorted.repartitionByRange(*keys).sortWithinPartitions(*keys)
     sliced = materialize(ranged.withColumns({"slice": F.spark_partition_id(), "nth": F.monotonically_increasing_id()}))
     tree = Window.partitionBy("tree")
