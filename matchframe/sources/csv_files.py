@@ -35,9 +35,10 @@ def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
 
 def _survey(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, int]]:
     """A stored manifest of the files in which some line is no whole record, with figures about it and the others."""
-    lines = spark.read.text(path).selectExpr(f"{FILE_PATH} AS _file", f"{torn_sql('value', LAX_RECORD)} AS unfinished")
+    unfinished = torn_sql("value", LAX_RECORD)
+    lines = spark.read.text(path).where(f"_metadata.file_block_start = 0 OR {unfinished}")
     manifest, figures = materialize_measured(
-        lines.groupBy("_file").agg(F.bool_or("unfinished").alias("_irregular")),
+        lines.groupBy(F.col(FILE_PATH).alias("_file")).agg(F.expr(f"bool_or({unfinished}) AS _irregular")),
         irregular_bytes="nvl(sum(IF(_irregular, octet_length(_file), 0)), 0)",
         regular_files="count_if(NOT _irregular)",
     )

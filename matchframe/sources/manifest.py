@@ -31,6 +31,7 @@ _FOLDERS_PER_TASK = 64
 # Reading is planned as Spark plans it: so many bytes to a task, with a surcharge for opening each file.
 _TASK_BYTES, _OPEN_COST_BYTES = 128 << 20, 64 << 10
 _BATCH_BYTES = 8 << 20
+MAX_FILE_BYTES = 256 << 20
 # The names that Spark's readers leave out.
 _HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
@@ -118,12 +119,13 @@ def _write(batches: Iterator[pa.RecordBatch], store: Store, folder: str) -> Iter
 
 @dataclass(frozen=True)
 class FileManifest:
-    """A stored table of ``files`` with their ``path``, ``modificationTime`` and ``length``, and its totals."""
+    """A stored table of ``files`` with their ``path``, ``modificationTime`` and ``length``, and figures on them."""
 
     store: Store
     files: DataFrame
     count: int
     size: int
+    largest: int
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, pattern: str = "*") -> "FileManifest | None":
@@ -132,22 +134,30 @@ class FileManifest:
         if (store := Store.of(address)) is None:
             return None
         walk = partial(_walk, store=store, pattern=pattern, budget=_FOLDERS_PER_TASK)
-        waiting, passes, count, size = small_table(spark, [(address,)], "path string").coalesce(1), [], 0, 0
+        waiting, passes = small_table(spark, [(address,)], "path string").coalesce(1), []
+        count = size = largest = 0
         while True:
             entries, found = materialize_measured(
                 waiting.mapInArrow(walk, from_arrow_schema(_ENTRIES)),
                 folders="count_if(is_folder)",
                 files="count(length)",
                 size="nvl(sum(length), 0)",
+                largest="nvl(max(length), 0)",
             )
             passes.append(entries.where("NOT is_folder").drop("is_folder"))
-            count, size = count + found["files"], size + found["size"]
+            count, size, largest = count + found["files"], size + found["size"], max(largest, found["largest"])
             if not found["folders"]:
-                return cls(store, reduce(DataFrame.union, passes), count, size)
+                return cls(store, reduce(DataFrame.union, passes), count, size, largest)
             waiting = _dealt(entries.where("is_folder"), found["folders"], 2 * found["folders"] / _FOLDERS_PER_TASK)
 
     def with_contents(self) -> DataFrame:
-        """The files with their whole binary ``content``, which is read where it is used and never shuffled."""
+        """The files with their whole binary ``content``, which is read where it is used and never shuffled.
+
+        A file larger than a task should hold is refused before any is read.
+        """
+        if self.largest > MAX_FILE_BYTES:
+            path = self.files.where(F.col("length") == self.largest).first().path
+            raise ValueError(f"{path} is too large to be read whole; read it as a CSV table, which is split over tasks")
         dealt = _dealt(self.files, self.count, (self.size + self.count * _OPEN_COST_BYTES) / _TASK_BYTES)
         return dealt.mapInArrow(partial(_read, store=self.store), f"{self.files.schema.toDDL()}, content binary")
 

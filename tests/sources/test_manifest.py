@@ -48,6 +48,12 @@ def test_an_empty_folder_and_a_single_file(spark, tmp_path):
     assert tuples(deliveries.read_deliveries(spark, f"{tmp_path}/one.csv"), "content") == [("text",)]
 
 
+def test_a_file_too_large_for_a_task_is_named(spark, folder, monkeypatch):
+    monkeypatch.setattr(manifest, "MAX_FILE_BYTES", 15)
+    with pytest.raises(ValueError, match="deep.csv is too large"):
+        deliveries.read_deliveries(spark, folder)
+
+
 def test_a_folder_that_only_hadoop_can_open_gives_the_same_files(spark, folder, mounted):
     assert FileManifest.of(spark, mounted) is None
     direct, through_hadoop = (deliveries.read_deliveries(spark, path) for path in (folder, mounted))
