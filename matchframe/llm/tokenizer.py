@@ -11,12 +11,11 @@ import os
 import re
 import string
 import struct
+import unicodedata
 from collections.abc import Callable, Iterable
-from functools import cache
 from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
-from unicodedata import category, is_normalized, ucd_3_2_0
 
 import numpy as np
 import pyarrow as pa
@@ -73,11 +72,11 @@ def _follows_wide_space(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return np.isin(last_three, _WIDE_SPACES) | np.isin(last_three & 0xFFFF, _WIDE_SPACES)
 
 
-@cache
 def _wide_characters(kind: str) -> str:
     """The characters of three UTF-8 bytes whose category has begun with ``kind`` in old and new Unicode alike."""
-    same = (one for one in map(chr, range(0x800, 0x10000)) if category(one) == ucd_3_2_0.category(one))
-    return "".join(one for one in same if category(one).startswith(kind) and is_normalized("NFC", one))
+    old = (one for one in map(chr, range(0x800, 0x10000)) if unicodedata.ucd_3_2_0.category(one).startswith(kind))
+    same = (one for one in old if unicodedata.category(one).startswith(kind))
+    return "".join(one for one in same if unicodedata.is_normalized("NFC", one))
 
 
 def _code_table(characters: Iterable[str]) -> np.ndarray:
