@@ -33,7 +33,7 @@ def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(header=True, escape='"', multiLine=multiline, enforceSchema=False)
 
 
-def _survey(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, int]]:
+def _irregular_files(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, int]]:
     """A stored manifest of the files in which some line is no whole record, with figures about it and the others."""
     unfinished = torn_sql("value", LAX_RECORD)
     lines = spark.read.text(path).where(f"_metadata.file_block_start = 0 OR {unfinished}")
@@ -89,7 +89,7 @@ def read_records(
     If ``lenient``, a torn line and a record with too few or too many fields or a value of the wrong type
     are no errors. Their text is then given as ``unreadable_line``, which is null for all other records.
     """
-    irregular, figures = _survey(spark, path) if multiline else (None, {"irregular_bytes": 0})
+    irregular, figures = _irregular_files(spark, path) if multiline else (None, {"irregular_bytes": 0})
     regular = not figures["irregular_bytes"]
     header = _reader(spark, multiline=not regular).csv(path).schema
     declared = header if schema is None else schema
