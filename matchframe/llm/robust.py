@@ -6,7 +6,8 @@ one pass over the points, which are summed by narrow bands of distance before th
 sorted or gathered however large it is.
 
 Every estimate is regularised (Boudt et al., 2020) by pooling it with that of the enclosing group, which
-counts as a fixed number of points. So a group's own weight rises smoothly with its size.
+counts as a fixed number of points. So a group's own weight rises smoothly with its size. The groups of
+all levels take their steps in the same passes.
 """
 
 import math
@@ -26,8 +27,8 @@ _BAND = "floor(32 * ln(squared + 1e-9))"
 _REWEIGHTED_SHARE = 0.975
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _NORMAL_QUARTILES = 1.349
-# What a group's estimate is pooled with and bounded by. It stays the same through all steps.
-_SETTING = ["group", "prior", "floors"]
+# Where a group stands and what its variances are bounded by. It stays the same through all steps.
+_SETTING = ["level", "group", "parent", "floors"]
 
 
 def chi_squared_cdf(value: float, degrees: int) -> float:
@@ -79,18 +80,15 @@ class NestedMcd:
         first. No variance is taken to be below the mean squared resolution, since equal counts would
         otherwise make it zero. ``hot`` groups are spread over tasks by the points' ``serial``.
         """
-        starts, final = materialize(self._starts(points)), None
+        members = points.selectExpr("*", "posexplode(groups) AS (level, group)")
+        concentrated = self._concentrated(members, hot)
+        bound = chi_squared_quantile(_REWEIGHTED_SHARE, self.dimensions)
+        inliers = self._measured(members, concentrated, hot).where(F.col("squared") <= bound)
+        own = self._summed(inliers, "group").selectExpr("group", self._own(_REWEIGHTED_SHARE))
+        reweighted, final = materialize(concentrated.select(*_SETTING).join(own, "group", "left")), None
         for level in range(levels):
-            members = points.select(F.col("groups")[level].alias("group"), "x", "serial")
-            own = starts.where(F.col("level") == level)
-            if final is None:
-                pooled = own.selectExpr("*", "struct(0D AS n, own.centre, own.covariance) AS prior")
-            else:
-                prior = f"struct({self.prior_points}D AS n, centre, covariance) AS prior"
-                pooled = hot.left_join(own, final.selectExpr("group AS parent", prior), ["parent"], deal_by="group")
-            concentrated = self._concentrated(members, materialize(self._estimates(pooled)), hot)
-            final = self._reweighted(members, concentrated, hot)
-        return materialize(final.select("group", "centre", "precision"))
+            final = self._pooled(reweighted.where(F.col("level") == level), final, hot)
+        return materialize(self._inverted(final).select("group", "centre", "precision"))
 
     @property
     def _cells(self) -> list[tuple[int, int]]:
@@ -101,7 +99,7 @@ class NestedMcd:
         products = {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in self._cells if i <= j}
         return {"n": "1D", **{f"m{i}": f"x[{i}]" for i in range(self.dimensions)}, **products}
 
-    def _starts(self, points: DataFrame) -> DataFrame:
+    def _starts(self, members: DataFrame) -> DataFrame:
         """For the groups of all levels, their ``floors`` and an ``own`` first estimate from their quartiles."""
         axes = range(self.dimensions)
         # Rounding bounds the distinct values that exact quartiles must count.
@@ -110,10 +108,9 @@ class NestedMcd:
         spreads = [f"pow((q{i}[2] - q{i}[0]) / {_NORMAL_QUARTILES}, 2)" if i == j else "0D" for i, j in self._cells]
         own = f"struct(n, {_array([f'q{i}[1]' for i in axes])} AS centre, {_array(spreads)} AS covariance) AS own"
         return (
-            points.selectExpr("*", "posexplode(groups) AS (level, group)")
-            .groupBy("level", "group", F.expr("get(groups, level - 1) AS parent"))
+            members.groupBy("level", "group", F.expr("get(groups, level - 1) AS parent"))
             .agg(*map(F.expr, ["double(count(*)) AS n", floors, *quartiles]))
-            .selectExpr("level", "group", "parent", "floors", own)
+            .selectExpr(*_SETTING, own)
         )
 
     def _own(self, share: float) -> str:
@@ -124,14 +121,29 @@ class NestedMcd:
         centre = _array([f"m{i} / n" for i in range(self.dimensions)])
         return f"struct(n, {centre} AS centre, {_array(cells)} AS covariance) AS own"
 
-    def _estimates(self, pooled: DataFrame, *also: str) -> DataFrame:
-        """Pool each ``own`` estimate with its ``prior``, and invert the covariance."""
-        size, points = self.dimensions, "(own.n + prior.n)"
-        weight, row, column = f"(own.n / {points})", f"int(at DIV {size})", f"at % {size}"
+    def _pooled(self, groups: DataFrame, parents: DataFrame | None, hot: HotKeys) -> DataFrame:
+        """Pool each group's ``own`` estimate, which may be null, with its parent's, if there is one."""
+        prior = f"struct({self.prior_points}D AS n, centre, covariance) AS prior"
+        if parents is not None:
+            groups = hot.left_join(groups, parents.selectExpr("group AS parent", prior), ["parent"], deal_by="group")
+        given = F.lit(None) if parents is None else F.col("prior")
+        sides = {"own": F.coalesce("own", given), "prior": F.coalesce(given, F.col("own").withField("n", F.lit(0.0)))}
+        points, row, column = "(own.n + prior.n)", f"int(at DIV {self.dimensions})", f"at % {self.dimensions}"
+        weight = f"(own.n / {points})"
         between = f"(own.centre[{row}] - prior.centre[{row}]) * (own.centre[{column}] - prior.centre[{column}])"
         mixed = f"({weight} * cell + (1 - {weight}) * (prior.covariance[at] + {weight} * {between}))"
         # A little more on the diagonal keeps the matrix invertible with fewer points than dimensions.
         cell = f"IF({row} = {column}, greatest({mixed} * (1 + 1 / {points}), floors[{row}]), {mixed})"
+        return groups.withColumns(sides).selectExpr(
+            "* EXCEPT (own, prior)",
+            f"zip_with(own.centre, prior.centre, (one, other) -> other + {weight} * (one - other)) AS centre",
+            f"transform(own.covariance, (cell, at) -> {cell}) AS covariance",
+        )
+
+    def _inverted(self, estimates: DataFrame) -> DataFrame:
+        """Add the ``precision`` and ``log_det`` of each ``covariance``."""
+        size = self.dimensions
+        row, column = f"int(at DIV {size})", f"at % {size}"
         # Sweeping a matrix on each pivot leaves minus its inverse, and the pivots multiply to its determinant.
         pivot = f"done.cells[k * {size + 1}]"
         swept = f"""
@@ -142,13 +154,8 @@ class NestedMcd:
                         WHEN {row} = k OR {column} = k THEN cell / {pivot}
                         ELSE cell - done.cells[{row} * {size} + k] * done.cells[k * {size} + {column}] / {pivot} END),
                     'log_det', done.log_det + ln({pivot})))"""
-        centre = f"zip_with(own.centre, prior.centre, (one, other) -> other + {weight} * (one - other)) AS centre"
-        covariance = f"transform(own.covariance, (cell, at) -> {cell}) AS covariance"
-        return (
-            pooled.selectExpr(*_SETTING, *also, centre, covariance)
-            .selectExpr("*", f"inline(array({swept}))")
-            .selectExpr("* EXCEPT (cells)", "transform(cells, cell -> -cell) AS precision")
-        )
+        inverted = estimates.selectExpr("*", f"inline(array({swept}))")
+        return inverted.selectExpr("* EXCEPT (cells)", "transform(cells, cell -> -cell) AS precision")
 
     def _measured(self, members: DataFrame, estimates: DataFrame, hot: HotKeys) -> DataFrame:
         joined = hot.left_join(members, estimates.select("group", "centre", "precision"), ["group"], deal_by="serial")
@@ -165,25 +172,19 @@ class NestedMcd:
         sums = weighted.groupBy("group").agg(*[F.expr(f"sum(weight * {name}) AS {name}") for name in self._moments])
         return sums.selectExpr("group", self._own(self.support))
 
-    def _concentrated(self, members: DataFrame, starts: DataFrame, hot: HotKeys) -> DataFrame:
+    def _concentrated(self, members: DataFrame, hot: HotKeys) -> DataFrame:
         """Take concentration steps until every group has settled. A settled group takes no further part."""
-        stored, moving = starts, True
-        estimates = starts.withColumns({"log_det": F.lit(math.inf), "moving": F.lit(True)})
+        starts = self._inverted(self._pooled(self._starts(members), None, hot))
+        estimates, moving = materialize(starts.withColumns({"log_det": F.lit(math.inf), "moving": F.lit(True)})), True
         while moving:
-            active = estimates.where("moving")
-            stepped = active.join(self._nearest(self._measured(members, active, hot)), "group")
-            improved = self._estimates(stepped.withColumnRenamed("log_det", "before"), "before").selectExpr(
+            previous, active = estimates, estimates.where("moving")
+            nearest = self._nearest(self._measured(members, active, hot))
+            stepped = active.selectExpr(*_SETTING, "log_det AS before").join(nearest, "group")
+            improved = self._inverted(self._pooled(stepped, previous, hot)).selectExpr(
                 "* EXCEPT (before)", f"before - log_det >= {self.tolerance} AS moving"
             )
-            every = improved.unionByName(estimates.where("NOT moving"))
+            every = improved.unionByName(previous.where("NOT moving"))
             estimates, counted = materialize_measured(every, moving="count_if(moving)")
-            discard(stored)
-            stored, moving = estimates, counted["moving"]
+            moving = counted["moving"]
+            discard(previous)
         return estimates
-
-    def _reweighted(self, members: DataFrame, concentrated: DataFrame, hot: HotKeys) -> DataFrame:
-        """Estimate again from all inliers, not just the nearest. A group without any has its prior's estimate."""
-        bound = chi_squared_quantile(_REWEIGHTED_SHARE, self.dimensions)
-        inliers = self._measured(members, concentrated, hot).where(F.col("squared") <= bound)
-        own = self._summed(inliers, "group").selectExpr("group", self._own(_REWEIGHTED_SHARE))
-        return self._estimates(concentrated.join(own, "group", "left").withColumn("own", F.coalesce("own", "prior")))

@@ -27,40 +27,51 @@ def _squared(x, centre, covariance):
     return np.einsum("ij,jk,ik->i", x - centre, np.linalg.inv(covariance), x - centre)
 
 
-def _fit(x, resolution, prior):
-    size = x.shape[1]
-
-    def pooled(count, centre, covariance):
-        if prior:
-            own, gap = count / (count + 30), centre - prior[0]
-            centre, count = prior[0] + own * gap, count + 30
-            covariance = own * covariance + (1 - own) * prior[1] + own * (1 - own) * np.outer(gap, gap)
-        np.fill_diagonal(covariance, np.maximum(np.diag(covariance) * (1 + 1 / count), (resolution**2).mean(axis=0)))
-        return centre, covariance
-
-    def estimate(weights, share):
-        if not weights.any():
-            return pooled(30, *prior)
-        centre = np.average(x, axis=0, weights=weights)
-        factor = share / chi_squared_cdf(chi_squared_quantile(share, size), size + 2)
-        return pooled(weights.sum(), centre, factor * ((x - centre).T * weights) @ (x - centre) / weights.sum())
+def _pooled(own, prior, floors):
+    count, centre, covariance = own or (30, *prior)
+    if prior:
+        share, gap = count / (count + 30), centre - prior[0]
+        centre, count = prior[0] + share * gap, count + 30
+        covariance = share * covariance + (1 - share) * prior[1] + share * (1 - share) * np.outer(gap, gap)
+    np.fill_diagonal(covariance, np.maximum(np.diag(covariance) * (1 + 1 / count), floors))
+    return centre, covariance
 
+
+def _estimate(x, weights, share):
+    if not weights.any():
+        return None
+    centre = np.average(x, axis=0, weights=weights)
+    factor = share / chi_squared_cdf(chi_squared_quantile(share, 6), 8)
+    return weights.sum(), centre, factor * ((x - centre).T * weights) @ (x - centre) / weights.sum()
+
+
+def _from_quartiles(x):
     low, middle, high = np.quantile(np.floor(1024 * x) / 1024, [0.25, 0.5, 0.75], axis=0)
-    current, log_dets = pooled(len(x), middle, np.diag(((high - low) / 1.349) ** 2)), [np.inf]
-    while len(log_dets) < 2 or log_dets[-2] - log_dets[-1] >= 0.05:
-        bands = np.floor(32 * np.log(np.abs(_squared(x, *current)) + 1e-9))
-        nearer, level = (bands < bands[:, None]).sum(axis=1), (bands == bands[:, None]).sum(axis=1)
-        current = estimate(np.clip((0.75 * len(x) - nearer) / level, 0, 1), 0.75)
-        log_dets.append(np.linalg.slogdet(current[1])[1])
-    return estimate(1.0 * (_squared(x, *current) <= chi_squared_quantile(0.975, size)), 0.975)
+    return len(x), middle, np.diag(((high - low) / 1.349) ** 2)
+
+
+def _from_nearest(x, current):
+    bands = np.floor(32 * np.log(np.abs(_squared(x, *current)) + 1e-9))
+    nearer, level = (bands < bands[:, None]).sum(axis=1), (bands == bands[:, None]).sum(axis=1)
+    return _estimate(x, np.clip((0.75 * len(x) - nearer) / level, 0, 1), 0.75)
 
 
 def plain_distances(rows):
     """Each row's distance from the estimate of its language and source, given the rows' counts."""
     x, resolution = np.array(list(map(_point, rows))).transpose(2, 0, 1)
-    keys, estimates = [(row.lang, row.source) for row in rows], {}
-    for depth in range(3):
-        for group in {key[:depth] for key in keys}:
-            inside = [key[:depth] == group for key in keys]
-            estimates[group] = _fit(x[inside], resolution[inside], estimates[group[:-1]] if depth else None)
-    return np.sqrt([_squared(point[None], *estimates[key])[0] for point, key in zip(x, keys, strict=True)])
+    keys = [("all", row.lang, row.source) for row in rows]
+    inside = {key[:depth]: [other[:depth] == key[:depth] for other in keys] for depth in (1, 2, 3) for key in keys}
+
+    def pooled(group, own, estimates):
+        return _pooled(own, estimates.get(group[:-1]), (resolution[inside[group]] ** 2).mean(axis=0))
+
+    current = {group: pooled(group, _from_quartiles(x[members]), {}) for group, members in inside.items()}
+    moving, final = dict.fromkeys(inside, np.inf), {}
+    while moving:
+        current |= {group: pooled(group, _from_nearest(x[inside[group]], current[group]), current) for group in moving}
+        log_dets = {group: np.linalg.slogdet(current[group][1])[1] for group in moving}
+        moving = {group: log_det for group, log_det in log_dets.items() if moving[group] - log_det >= 0.05}
+    for group, members in inside.items():
+        inliers = _squared(x[members], *current[group]) <= chi_squared_quantile(0.975, 6)
+        final[group] = pooled(group, _estimate(x[members], 1.0 * inliers, 0.975), final)
+    return np.sqrt([_squared(point[None], *final[key])[0] for point, key in zip(x, keys, strict=True)])
