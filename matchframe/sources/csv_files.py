@@ -1,12 +1,15 @@
 """CSV with a header, in the RFC 4180 dialect that spreadsheets and pandas use."""
 
+import csv
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from matchframe.runtime import materialize_measured
 from matchframe.schemas import UNREADABLE_LINE
-from matchframe.sources.csv_grammar import LAX_RECORD, torn_sql
+from matchframe.sources.csv_grammar import BLANK_LINE, LAX_RECORD, torn_sql
 from matchframe.sources.csv_lines import FILE_PATH, POSITION, whole_records, with_position
 from matchframe.sources.csv_types import with_inferred_types
 from matchframe.sources.files import check_replaceable, staged
@@ -33,6 +36,30 @@ def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(header=True, escape='"', multiLine=multiline, enforceSchema=False)
 
 
+class _Header(NamedTuple):
+    """The first record of every file as ``text`` without quotes, and the ``layout`` to parse the others by."""
+
+    text: str
+    layout: StructType
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str, declared: StructType) -> "_Header":
+        """Read one file's header. A field without a name, like a pandas index, or with a used one is ``_c<place>``."""
+        lines = spark.read.text(path).where(~F.col("value").rlike(BLANK_LINE))
+        first = lines.selectExpr("value", f"{torn_sql('value', LAX_RECORD)} AS unfinished").first()
+        is_one_line = first and not first.unfinished
+        given = next(csv.reader([first.value])) if is_one_line else _reader(spark, multiline=True).csv(path).columns
+        folded = [name.lower() for name in given]
+        names = [name if name and folded.index(name.lower()) == at else f"_c{at}" for at, name in enumerate(given)]
+        fields = [declared[name] if name in declared.names else StructField(name, StringType()) for name in names]
+        return cls(",".join(given).replace('"', ""), StructType([*fields, StructField(_UNREADABLE, StringType())]))
+
+    @property
+    def names(self) -> list[str]:
+        """The names of a record's fields."""
+        return self.layout.names[:-1]
+
+
 def _irregular_files(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, int]]:
     """A stored manifest of the files in which some line is no whole record, with figures about it and the others."""
     unfinished = torn_sql("value", LAX_RECORD)
@@ -49,15 +76,15 @@ def _line_by_line(spark: SparkSession, path: str, layout: StructType, mode: str)
     return with_position(_reader(spark, multiline=False).options(**_PARSING).csv(path, schema=layout, mode=mode))
 
 
-def _resynchronised(lines: DataFrame, layout: StructType) -> DataFrame:
+def _resynchronised(lines: DataFrame, header: _Header) -> DataFrame:
     """The fields of the records that lines make up, once each file's first record has proved to be the header."""
-    header = ",".join(layout.names[:-1])
-    as_expected = F.replace("text", F.lit('"')) == header.replace('"', "")
-    other_header = F.raise_error(F.concat("_file", F.lit(f" does not have the header {header}")))
+    as_expected = F.replace("text", F.lit('"')) == header.text
+    other_header = F.raise_error(F.concat("_file", F.lit(f" does not have the header {header.text}")))
     is_data = F.when(~F.col("is_header"), True).when(as_expected, False).otherwise(other_header)
-    parsed = whole_records(lines).where(is_data).withColumn("fields", F.from_csv("text", layout.toDDL(), _PARSING))
+    data = whole_records(lines).where(is_data)
+    parsed = data.withColumn("fields", F.from_csv("text", header.layout.toDDL(), _PARSING))
     unreadable = F.expr(f"IF({torn_sql('text', LAX_RECORD)}, text, fields.{_UNREADABLE})")
-    return parsed.select(F.inline(F.array(F.col("fields").withField(_UNREADABLE, unreadable))), *POSITION)
+    return parsed.select(F.inline(F.array(F.col("fields").withField(_UNREADABLE, unreadable))), *lines.columns[1:])
 
 
 def _readable(rows: DataFrame, lenient: bool, passed_over: str = "false") -> DataFrame:
@@ -68,17 +95,22 @@ def _readable(rows: DataFrame, lenient: bool, passed_over: str = "false") -> Dat
     return rows.where(f"IF({passed_over}, false, IF({_UNREADABLE} IS NULL, true, {if_unreadable}))")
 
 
-def _read_irregular(
-    spark: SparkSession, path: str, layout: StructType, lenient: bool, manifest: DataFrame | None
-) -> DataFrame:
-    """Resynchronise the files of a ``manifest``, or else all, and leave the others to Spark's reader."""
+def _fields(spark: SparkSession, path: str, header: _Header, multiline: bool, lenient: bool) -> DataFrame:
+    """Leave to Spark's reader the files whose header it accepts and whose lines are records; resynchronise the rest."""
+    manifest = None
+    if header.text == ",".join(header.names):
+        irregular, figures = _irregular_files(spark, path) if multiline else (None, {"irregular_bytes": 0})
+        if not figures["irregular_bytes"]:
+            return _line_by_line(spark, path, header.layout, "PERMISSIVE" if lenient else "FAILFAST")
+        if figures["regular_files"] and figures["irregular_bytes"] <= _MOST_BROADCAST_BYTES:
+            manifest = F.broadcast(irregular)
     lines = with_position(spark.read.text(path, lineSep="\n"))
     if manifest is None:
-        return _readable(_resynchronised(lines, layout), lenient)
-    listed = _readable(_resynchronised(lines.join(manifest, "_file", "semi"), layout), lenient)
-    scanned = _line_by_line(spark, path, layout, "PERMISSIVE")
+        return _readable(_resynchronised(lines, header), lenient)
+    listed = _resynchronised(lines.join(manifest, "_file", "semi").select(lines["*"]), header)
+    scanned = _line_by_line(spark, path, header.layout, "PERMISSIVE")
     marked = scanned.join(manifest, "_file", "left").select(scanned["*"], "_irregular")
-    return listed.union(_readable(marked, lenient, passed_over="_irregular").drop("_irregular"))
+    return _readable(listed, lenient).union(_readable(marked, lenient, passed_over="_irregular").drop("_irregular"))
 
 
 def read_records(
@@ -89,20 +121,13 @@ def read_records(
     If ``lenient``, a torn line and a record with too few or too many fields or a value of the wrong type
     are no errors. Their text is then given as ``unreadable_line``, which is null for all other records.
     """
-    irregular, figures = _irregular_files(spark, path) if multiline else (None, {"irregular_bytes": 0})
-    regular = not figures["irregular_bytes"]
-    header = _reader(spark, multiline=not regular).csv(path).schema
-    declared = header if schema is None else schema
-    fields = [declared[field.name] if field.name in declared.names else field for field in header]
-    layout = StructType([*fields, StructField(_UNREADABLE, StringType())])
-    if regular:
-        rows = _line_by_line(spark, path, layout, "PERMISSIVE" if lenient else "FAILFAST")
-    else:
-        mixed = figures["regular_files"] and figures["irregular_bytes"] <= _MOST_BROADCAST_BYTES
-        rows = _read_irregular(spark, path, layout, lenient, F.broadcast(irregular) if mixed else None)
-    wanted = [f"`{name}`" for name in declared.names if name in header.names]
-    extra = [f"{_UNREADABLE} AS {UNREADABLE_LINE}"] if lenient else []
-    rows = rows.selectExpr(*wanted, *extra, *POSITION)
+    header = _Header.of(spark, path, schema or StructType())
+    rows = _fields(spark, path, header, multiline, lenient)
+    found = rows.drop(_UNREADABLE, *POSITION).schema
+    wanted = [field for field in schema or found if field.name in found.names]
+    typed = [F.col(f"`{field.name}`").cast(field.dataType).alias(field.name) for field in wanted]
+    extra = [F.col(_UNREADABLE).alias(UNREADABLE_LINE)] if lenient else []
+    rows = rows.select(*typed, *extra, *POSITION)
     return with_inferred_types(rows, header.names) if schema is None else rows
 
 

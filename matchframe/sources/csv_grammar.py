@@ -14,6 +14,7 @@ LAX_RECORD = rf"\A{_LAX_FIELD}(?:,{_LAX_FIELD})*+\z"
 UNFINISHED_RECORD = rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z"
 # Finds the records of a whole file, one after the other.
 NEXT_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
+BLANK_LINE = r"\A[\x00-\x20]*\z"
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators.ordering import OrderedGroups
 from matchframe.runtime import materialize, materialize_counted
-from matchframe.sources.csv_grammar import UNFINISHED_RECORD, WHOLE_RECORD
+from matchframe.sources.csv_grammar import BLANK_LINE, UNFINISHED_RECORD, WHOLE_RECORD
 
 # Where a record was read: its file, a stretch of that file, and a number that counts through the stretch.
 POSITION = ("_file", "_stretch", "_serial")
@@ -21,8 +21,6 @@ FILE_PATH = "_metadata.file_path"
 # One task must hold a record. Quotes that lie farther apart are reported as torn, and the lines between are read.
 MAX_RECORD_LINES = 1_000_000
 
-_BLANK = r"\A[\x00-\x20]*\z"
-
 
 def with_position(scan: DataFrame) -> DataFrame:
     """Add the POSITION columns to the rows of a file scan."""
@@ -75,10 +73,11 @@ def resynchronise(lines: DataFrame, file: str, longest: int | None = None) -> Da
 def whole_records(scanned: DataFrame) -> DataFrame:
     """The ``text``, first ``line`` and POSITION of each record that is not blank, and whether it ``is_header``.
 
-    ``scanned`` has each line as ``value``, cut at line feeds only, with its POSITION.
+    ``scanned`` has each line as ``value``, cut at line feeds only, with its POSITION and partition columns.
     """
-    stored, count = materialize_counted(scanned.selectExpr(*POSITION, *line_columns("value", r"endswith(value, '\r')")))
-    filled = f"text NOT RLIKE r'{_BLANK}'"
+    ended = scanned.selectExpr("* EXCEPT (value)", *line_columns("value", r"endswith(value, '\r')"))
+    stored, count = materialize_counted(ended)
+    filled = f"text NOT RLIKE r'{BLANK_LINE}'"
     figures = ["count(*) AS lines", "max(_serial) AS last", f"min(_serial) FILTER (WHERE {filled}) AS first_filled"]
     in_file = Window.partitionBy("_file")
     shifts = materialize(
@@ -88,7 +87,7 @@ def whole_records(scanned: DataFrame) -> DataFrame:
         .select("_file", "_stretch", "shift", F.min(F.expr("first_filled + shift")).over(in_file).alias("header_line"))
     )
     lines = stored.join(shifts, ["_file", "_stretch"]).selectExpr(
-        "_file", "_stretch", "_serial + shift AS line", "line = header_line AS is_header", "text", "ending"
+        "* EXCEPT (_serial, shift, header_line)", "_serial + shift AS line", "line = header_line AS is_header"
     )
     # The optimiser removes this window unless the records are to be numbered.
     serial = F.row_number().over(Window.partitionBy("_file", "_stretch").orderBy("line")).cast("bigint")
