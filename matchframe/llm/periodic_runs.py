@@ -53,7 +53,7 @@ def _collapse(rows: pa.RecordBatch, min_words: int, min_repeats: int) -> pa.Arra
     found = [
         (first + start, period, length)
         for first, last in _recurring_stretches(ids, owners, _recurring_width(min_words, min_repeats), min_words)
-        for start, length, period in maximal_runs(ids[first:last].tolist())
+        for start, length, period in maximal_runs(memoryview(ids[first:last]))
         if length >= max(min_words, min_repeats * period)
     ]
     start, period, length = np.array(sorted(found), np.int64).reshape(-1, 3).T

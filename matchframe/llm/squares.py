@@ -5,30 +5,38 @@ The states on one preferred path share a colour. Appending a word accesses the p
 the root, which meets each earlier colour once and then recolours the path, in amortised O(log n).
 """
 
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 _NONE, _ROOT = 0, 1
+_NO_WORD = -1
 
 
 class SuffixAutomaton:
-    """The automaton of the words appended so far. It takes about 400 bytes a word."""
+    """The automaton of the words appended so far, which are numbers from 0. A loop takes about 40 bytes a word."""
 
     def __init__(self) -> None:
-        self._moves: list[dict[int, int]] = [{}, {}]
-        self._length, self._link, self._colour = [0, 0], [_NONE, _NONE], [0, 0]
+        self._length, self._link, self._colour = (array("i", [0, 0]) for _ in range(3))
+        # Most states have only the move that spells the sequence itself, which is kept apart from the rest.
+        self._next_word, self._next_state = array("i", [_NO_WORD] * 2), array("i", [_NONE] * 2)
+        self._other_moves: dict[int, dict[int, int]] = defaultdict(dict)
         # Each preferred path is a splay tree, whose root holds the colour and points to the path's parent.
-        self._parent, self._left, self._right = [_NONE, _NONE], [_NONE, _NONE], [_NONE, _NONE]
+        self._parent, self._left, self._right = (array("i", [_NONE] * 2) for _ in range(3))
         self._whole = _ROOT
 
     def append(self, word: int) -> list[tuple[int, int]]:
         """Add a word. For each place where a suffix last ended, return that exclusive end and the longest length."""
-        moves, length, link = self._moves, self._length, self._link
-        state, new = self._whole, self._add_state(length[self._whole] + 1, {})
-        while state and word not in moves[state]:
+        moves, length, link, next_word = self._other_moves, self._length, self._link, self._next_word
+        new = self._add_state(length[self._whole] + 1)
+        next_word[self._whole], self._next_state[self._whole] = word, new
+        state, suffix = link[self._whole], _ROOT
+        while state and next_word[state] != word and word not in moves[state]:
             moves[state][word] = new
             state = link[state]
-        suffix = moves[state][word] if state else _ROOT
-        if state and length[suffix] > length[state] + 1:
+        if state:
+            suffix = self._next_state[state] if next_word[state] == word else moves[state][word]
+        if length[suffix] > length[state] + 1:
             longer, suffix = suffix, self._clone_above(suffix, length[state] + 1)
             while moves[state].get(word) == longer:
                 moves[state][word] = suffix
@@ -37,16 +45,17 @@ class SuffixAutomaton:
         self._whole = new
         return self._access(new)
 
-    def _add_state(self, length: int, moves: dict[int, int]) -> int:
-        self._moves.append(moves)
+    def _add_state(self, length: int) -> int:
         self._length.append(length)
-        for column in (self._link, self._colour, self._parent, self._left, self._right):
+        self._next_word.append(_NO_WORD)
+        for column in (self._next_state, self._link, self._colour, self._parent, self._left, self._right):
             column.append(_NONE)
         return len(self._length) - 1
 
     def _clone_above(self, state: int, length: int) -> int:
         """Split off a state's suffixes of up to ``length`` words as its parent, on the same path."""
-        clone = self._add_state(length, self._moves[state].copy())
+        clone = self._add_state(length)
+        self._other_moves[clone] = {self._next_word[state]: self._next_state[state], **self._other_moves.get(state, {})}
         self._link[clone], self._link[state] = self._link[state], clone
         self._splay(state)
         above = self._left[state]
