@@ -21,7 +21,7 @@ def test_each_rule_finds_its_rows_and_no_others(spark):
         "unfilled": [row(1, 1, "A", h_odd=None), row(2, 1, "B", ls_winner=None)],
         "record": [row(3, 1, "C", at_points=4, at_wins=2, at_draws=1)],
         "streak": [row(4, 1, "D", ht_win_streak=1, ht_draw_streak=2)],
-        "rank": [row(5, 1, "E", ht_rank=1), row(6, None, "F", "E", at_rank=2), row(7, 1, "G", None, 2021, ht_ls_rank=3)],
+        "rank": [row(5, 1, "E", ht_rank=1), row(6, None, "F", "E"), row(7, 1, "G", season=2021, ht_ls_rank=-33)],
         "falling": [row(8, 9, "H", ht_goals=2), row(9, 9, "I", "H", at_goals=2)],
         None: [
             *[row(10, 1, "G"), row(11, 1, "G", season=2023, ht_ls_rank=5), row(12, 2, "J", ht_points=5, ht_wins=2)],
