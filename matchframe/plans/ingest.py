@@ -81,7 +81,7 @@ def run_file_load(
 ) -> DataFrame:
     """Load delivered CSV files into the raw table at ``output`` and return it. Bad files go to ``rejects``."""
     check_apart(spark, [source], [output, rejects])
-    parsed = materialize(deliveries.parse_deliveries(deliveries.read_deliveries(spark, source, pattern)))
+    parsed = deliveries.load_deliveries(spark, source, pattern)
     loaded, _ = run_together(
         spark,
         [
@@ -101,8 +101,7 @@ def run_salvage(
     overlong ``records`` and the ``files`` without a usable header. Returns every record with its status.
     """
     check_apart(spark, [source], [output, rejects])
-    parsed = deliveries.parse_deliveries(deliveries.read_deliveries(spark, source, pattern))
-    found = salvage(materialize(deliveries.rejected_files(parsed)))
+    found = salvage(deliveries.rejected_files(deliveries.load_deliveries(spark, source, pattern)))
     records, count = materialize_counted(found.records)
     kept = OrderedGroups.of(records.where(F.col("status") == KEPT), ["file_id"], ["line_no"], count)
     raw = kept.numbered("record_no").frame().select(*_RECORD_KEYS, "line_no", *RAW_FIELDS)
@@ -167,7 +166,7 @@ def run_file_cleaning(
     whose days and months cannot be told apart, and every file's votes as ``date_patterns``.
     """
     check_apart(spark, [source], [output, rejects])
-    parsed = materialize(deliveries.parse_deliveries(deliveries.read_deliveries(spark, source, pattern)))
+    parsed = deliveries.load_deliveries(spark, source, pattern)
     write_table(deliveries.rejected_files(parsed), f"{rejects}/files")
     return clean_loaded_records(deliveries.loaded_records(parsed, "file_name"), output, rejects, scheme).cleaned
 
@@ -181,7 +180,7 @@ def run_assembly(
     name and place, rejected ones too. ``rejects`` receives the tables ``files`` and ``records``.
     """
     check_apart(spark, [source], [output, rejects])
-    parsed = materialize(deliveries.parse_deliveries(deliveries.read_deliveries(spark, source)))
+    parsed = deliveries.load_deliveries(spark, source)
     checked = materialize(check_rows(deliveries.loaded_records(deliveries.latest_versions(parsed), "file_name")))
     records = number_rows(checked, ["file_name"], "record_no", "match_id", start=1)
     keys = ["match_id", *_RECORD_KEYS]

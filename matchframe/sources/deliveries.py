@@ -1,17 +1,19 @@
-"""Delivered result files: many small CSV files that differ in layout and are sometimes broken.
+"""Delivered result files: many CSV files that differ in layout and are sometimes broken.
 
 Spark's CSV reader assumes one layout for a whole folder and repairs bad quoting silently. Here each
 file is one row, which SQL expressions check and split, so that it is loaded or rejected as a whole.
+A large file is several rows (:mod:`.pieces`), which are checked side by side and then judged together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.runtime import session_setting, spread
+from matchframe.runtime import materialize, materialize_measured, session_setting, spread
 from matchframe.schemas import RAW_FIELDS, RESULT_FILES
 from matchframe.sources.csv_grammar import BYTE_ORDER_MARK, NEXT_RECORD, WHOLE_FILE, fields_sql
 from matchframe.sources.files import Location
 from matchframe.sources.manifest import FileManifest, Store, matches, write_files
+from matchframe.sources.pieces import LINES_BEFORE, read_in_pieces
 from matchframe.sources.tables import is_parquet
 
 LOADED = "loaded"
@@ -22,6 +24,7 @@ _IDS_PER_FOLDER = 10_000
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _WHOLE_FILES = "org.apache.spark.input.WholeTextFileInputFormat"
 _ONLY_LINE_ENDS = r"\A(?:\r?\n)*+\z"
+_WIDEST = "array_max(transform(records, record -> size(record)))"
 
 # Column types from the narrowest to the widest, and the form of the two numeric ones.
 _TYPES = ("empty", "integer", "decimal", "text")
@@ -34,8 +37,8 @@ def folder_options(pattern: str = CSV_FILES) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
 
 
-def as_deliveries(binary_files: DataFrame) -> DataFrame:
-    """Turn rows of Spark's ``binaryFile`` source into deliveries.
+def as_deliveries(binary_files: DataFrame, *also: str) -> DataFrame:
+    """Turn rows of Spark's ``binaryFile`` source into deliveries, which ``also`` keep some other columns.
 
     A file named ``file_id=<number>.csv``, or alone in a folder so named, has that id; any other has a hash of its path.
     """
@@ -44,6 +47,7 @@ def as_deliveries(binary_files: DataFrame) -> DataFrame:
         "path AS file_name",
         "CAST(modificationTime AS timestamp_ntz) AS fetched_at",
         "CAST(content AS string) AS content",
+        *also,
     )
 
 
@@ -68,7 +72,7 @@ def _read_through_hadoop(spark: SparkSession, path: str, pattern: str) -> DataFr
 def read_deliveries(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> DataFrame:
     """One row per file, from a Parquet table of their contents or from a folder of files named like ``pattern``.
 
-    The rows are dealt to all cores.
+    The rows are dealt to all cores. Every file must fit a task; :func:`load_deliveries` takes any size.
     """
     if is_parquet(spark, path):
         return spread(spark.read.schema(RESULT_FILES).parquet(path))
@@ -76,6 +80,15 @@ def read_deliveries(spark: SparkSession, path: str, pattern: str = CSV_FILES) ->
     return as_deliveries(manifest.with_contents()) if manifest else _read_through_hadoop(spark, path, pattern)
 
 
+def _read_files_and_pieces(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """Like :func:`read_deliveries`, with a large file as several rows that have their LINES_BEFORE."""
+    if is_parquet(spark, path):
+        return spread(spark.read.schema(f"{RESULT_FILES.toDDL()}, {LINES_BEFORE} bigint").parquet(path))
+    if manifest := FileManifest.of(spark, path, pattern):
+        return as_deliveries(read_in_pieces(manifest), LINES_BEFORE)
+    return _read_through_hadoop(spark, path, pattern).selectExpr("*", f"bigint(NULL) AS {LINES_BEFORE}")
+
+
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
     """Have the executors restore a table of deliveries in a new folder, named like UNPACKED_FILES and with their ids.
 
@@ -92,27 +105,75 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
         deliveries.select("file_id", "content").write.mode("append").partitionBy("file_id").text(folder, lineSep="\r\n")
 
 
-def parse_deliveries(deliveries: DataFrame) -> DataFrame:
+def _status_sql(is_empty: str, is_torn: str, header: str, widest: str) -> str:
+    """SQL for a file's status, given SQL for what is known about it. Its longest record has ``widest`` fields."""
+    required = ", ".join(f"'{name}'" for name in RAW_FIELDS)
+    return f"""CASE
+        WHEN {is_empty} THEN 'empty'
+        WHEN {is_torn} THEN 'bad_quoting'
+        WHEN size(array_except(array({required}), {header})) > 0 THEN 'missing_column'
+        WHEN {widest} > size({header}) THEN 'extra_fields'
+        ELSE '{LOADED}' END"""
+
+
+def parse_deliveries(deliveries: DataFrame, text: str = "content") -> DataFrame:
     """Add each file's ``header``, its data ``records`` as arrays of fields, and its ``status``.
 
-    The status is the first that applies of ``empty``, ``bad_quoting``, ``missing_column``,
-    ``extra_fields`` and ``loaded``.
+    The status is the first that applies of ``empty``, ``bad_quoting``, ``missing_column``, ``extra_fields``
+    and ``loaded``. ``text`` is SQL for what a row holds. That counts as a whole file, with no ``records_before``.
     """
-    required = ", ".join(f"'{name}'" for name in RAW_FIELDS)
-    status = f"""CASE
-        WHEN body RLIKE r'{_ONLY_LINE_ENDS}' THEN 'empty'
-        WHEN body NOT RLIKE r'{WHOLE_FILE}' THEN 'bad_quoting'
-        WHEN size(array_except(array({required}), header)) > 0 THEN 'missing_column'
-        WHEN exists(records, record -> size(record) > size(header)) THEN 'extra_fields'
-        ELSE '{LOADED}' END"""
+    status = _status_sql(f"body RLIKE r'{_ONLY_LINE_ENDS}'", f"body NOT RLIKE r'{WHOLE_FILE}'", "header", _WIDEST)
     # Exploding a one-element array stops the optimiser from copying the split into later filters.
     lines = f"explode(array(transform(regexp_extract_all(body, r'{NEXT_RECORD}', 0), line -> {fields_sql('line')})))"
     return (
-        deliveries.selectExpr("*", f"regexp_replace(nvl(content, ''), r'{BYTE_ORDER_MARK}', '') AS body")
+        deliveries.selectExpr("*", f"regexp_replace(nvl({text}, ''), r'{BYTE_ORDER_MARK}', '') AS body")
         .selectExpr("*", f"{lines} AS lines")
         .selectExpr("*", "get(lines, 0) AS header", "slice(lines, 2, size(lines)) AS records")
-        .selectExpr(*deliveries.columns, "header", "records", f"{status} AS status")
+        .selectExpr(*deliveries.columns, "header", "records", "0L AS records_before", f"{status} AS status")
+    )
+
+
+def _judged_together(pieces: DataFrame) -> DataFrame:
+    """Give pieces that were parsed as files of their own the header, status and record numbers of their file."""
+    in_file = "OVER (PARTITION BY file_id)"
+    status = _status_sql(
+        "file_header IS NULL", f"any(status = 'bad_quoting') {in_file}", "file_header", f"max(widest) {in_file}"
+    )
+    keys = ["file_id", LINES_BEFORE]
+    figures = ["IF(header IS NULL, 0, size(records) + 1) AS held", f"greatest(size(header), {_WIDEST}) AS widest"]
+    verdicts = materialize(
+        pieces.selectExpr(*keys, "header", "status", *figures)
+        .selectExpr(
+            "*",
+            f"min_by(header, IF(held > 0, {LINES_BEFORE}, NULL)) {in_file} AS file_header",
+            f"sum(held) OVER (PARTITION BY file_id ORDER BY {LINES_BEFORE}) - held AS earlier",
+        )
+        .selectExpr(*keys, "file_header", "earlier", f"{status} AS file_status")
+    )
+    corrected = {
+        "header": "file_header",
+        "records": "IF(earlier > 0 AND header IS NOT NULL, concat(array(header), records), records)",
+        "records_before": "greatest(earlier - 1, 0)",
+        "status": "file_status",
+    }
+    columns = [f"{corrected.get(name, name)} AS {name}" for name in pieces.columns]
+    return pieces.join(verdicts, keys).selectExpr(*columns)
+
+
+def load_deliveries(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> DataFrame:
+    """Read, parse and store the files of a folder or of a Parquet table of their contents, whatever their size.
+
+    The result has the columns of :func:`parse_deliveries`. A large file is several rows, each with a part of its
+    ``content`` and ``records`` and with the ``lines_before`` and ``records_before`` that part.
+    """
+    # The empty line keeps a byte order mark that is not at the beginning of its file.
+    text = rf"IF({LINES_BEFORE} > 0, '\n' || content, content)"
+    parsed, found = materialize_measured(
+        parse_deliveries(_read_files_and_pieces(spark, path, pattern), text), pieces=f"count({LINES_BEFORE})"
     )
+    if not found["pieces"]:
+        return parsed
+    return parsed.where(F.isnull(LINES_BEFORE)).union(_judged_together(parsed.where(F.isnotnull(LINES_BEFORE))))
 
 
 def loaded_records(parsed: DataFrame, *also: str) -> DataFrame:
@@ -120,11 +181,11 @@ def loaded_records(parsed: DataFrame, *also: str) -> DataFrame:
     places = [f"CAST(array_position(header, '{name}') - 1 AS int) AS {name}_at" for name in RAW_FIELDS]
     return (
         parsed.where(F.col("status") == LOADED)
-        .selectExpr("file_id", "records", *places, *also)
+        .selectExpr("file_id", "records", "records_before", *places, *also)
         .selectExpr("* EXCEPT (records)", "posexplode(records) AS (place, record)")
         .selectExpr(
             "file_id",
-            "place + 1L AS record_no",
+            "records_before + place + 1 AS record_no",
             *[f"nullif(get(record, {name}_at), '') AS {name}" for name in RAW_FIELDS],
             *also,
         )
@@ -140,7 +201,7 @@ def latest_versions(parsed: DataFrame) -> DataFrame:
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
     """The files that were not loaded, unchanged, with the reason in ``status``."""
-    return parsed.where(F.col("status") != LOADED).drop("header", "records")
+    return parsed.where(F.col("status") != LOADED).drop("header", "records", "records_before")
 
 
 def column_types(parsed: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from matchframe.runtime import materialize_measured, small_table
+from matchframe.runtime import materialize_measured, measure, small_table
 from matchframe.sources.files import DRAFT_PREFIX, Location
 
 _ENTRIES = pa.schema(
@@ -35,6 +35,7 @@ MAX_FILE_BYTES = 256 << 20
 # The names that Spark's readers leave out.
 _HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
+_FIGURES = {"count": "count(length)", "size": "nvl(sum(length), 0)", "largest": "nvl(max(length), 0)"}
 
 
 @dataclass(frozen=True)
@@ -138,18 +139,22 @@ class FileManifest:
         count = size = largest = 0
         while True:
             entries, found = materialize_measured(
-                waiting.mapInArrow(walk, from_arrow_schema(_ENTRIES)),
-                folders="count_if(is_folder)",
-                files="count(length)",
-                size="nvl(sum(length), 0)",
-                largest="nvl(max(length), 0)",
+                waiting.mapInArrow(walk, from_arrow_schema(_ENTRIES)), folders="count_if(is_folder)", **_FIGURES
             )
             passes.append(entries.where("NOT is_folder").drop("is_folder"))
-            count, size, largest = count + found["files"], size + found["size"], max(largest, found["largest"])
+            count, size, largest = count + found["count"], size + found["size"], max(largest, found["largest"])
             if not found["folders"]:
                 return cls(store, reduce(DataFrame.union, passes), count, size, largest)
             waiting = _dealt(entries.where("is_folder"), found["folders"], 2 * found["folders"] / _FOLDERS_PER_TASK)
 
+    def split_by_length(self, limit: int) -> tuple["FileManifest", "FileManifest"]:
+        """The files of at most ``limit`` bytes, and the larger ones."""
+        if self.largest <= limit:
+            return self, FileManifest(self.store, self.files.limit(0), count=0, size=0, largest=0)
+        sides = self.files.where(F.col("length") <= limit), self.files.where(F.col("length") > limit)
+        small, large = (FileManifest(self.store, files, **measure(files, **_FIGURES)) for files in sides)
+        return small, large
+
     def with_contents(self) -> DataFrame:
         """The files with their whole binary ``content``, which is read where it is used and never shuffled.
 
@@ -157,15 +162,20 @@ class FileManifest:
         """
         if self.largest > MAX_FILE_BYTES:
             path = self.files.where(F.col("length") == self.largest).first().path
-            raise ValueError(f"{path} is too large to be read whole; read it as a CSV table, which is split over tasks")
-        dealt = _dealt(self.files, self.count, (self.size + self.count * _OPEN_COST_BYTES) / _TASK_BYTES)
+            raise ValueError(f"{path} is too large to be read whole; read it in pieces")
+        dealt = dealt_for_reading(self.files, self.count, self.size)
         return dealt.mapInArrow(partial(_read, store=self.store), f"{self.files.schema.toDDL()}, content binary")
 
 
 def _dealt(entries: DataFrame, count: int, tasks: float) -> DataFrame:
     """Deal ``count`` entries to at least so many ``tasks``, and to every core if there are enough of them."""
     cores = entries.sparkSession.sparkContext.defaultParallelism
-    return entries.repartition(max(math.ceil(tasks), min(count, cores), 1), F.col("path"))
+    return entries.repartition(max(math.ceil(tasks), min(count, cores), 1))
+
+
+def dealt_for_reading(entries: DataFrame, count: int, size: int) -> DataFrame:
+    """Deal ``count`` files, or stretches of files, with ``size`` bytes in all to the tasks that are to read them."""
+    return _dealt(entries, count, (size + count * _OPEN_COST_BYTES) / _TASK_BYTES)
 
 
 def write_files(files: DataFrame, folder: str, store: Store) -> None:

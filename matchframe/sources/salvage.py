@@ -10,6 +10,7 @@ from matchframe.runtime import materialize, materialize_counted
 from matchframe.schemas import ODDS, RAW_FIELDS
 from matchframe.sources.csv_grammar import BYTE_ORDER_MARK, fields_sql, torn_sql
 from matchframe.sources.csv_lines import line_columns, resynchronise
+from matchframe.sources.pieces import LINES_BEFORE
 
 KEPT, TORN, OVERLONG = "kept", "torn", "overlong"
 # A match can do without odds, but not without these.
@@ -28,10 +29,15 @@ class Salvage(NamedTuple):
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    body = f"regexp_replace(nvl(content, ''), r'{BYTE_ORDER_MARK}', '')"
-    # The added ending keeps a carriage return at the very end of a file from being taken for half of one.
-    cut = files.selectExpr("file_id", rf"posexplode(split({body} || '\r\n', '\n')) AS (place, value)")
-    return cut.selectExpr("file_id", "place + 1L AS line", *line_columns("value", r"endswith(value, '\r')"))
+    before = f"nvl({LINES_BEFORE}, 0L)" if LINES_BEFORE in files.columns else "0L"
+    body = f"IF({before} > 0, content, regexp_replace(nvl(content, ''), r'{BYTE_ORDER_MARK}', ''))"
+    # The added carriage return keeps one at the very end of a file from being taken for half of an ending.
+    without_last_feed = r"IF(endswith(body, '\n'), left(body, length(body) - 1), body || '\r')"
+    return (
+        files.selectExpr("file_id", f"{before} AS before", f"{body} AS body")
+        .selectExpr("file_id", "before", rf"posexplode(split({without_last_feed}, '\n')) AS (place, value)")
+        .selectExpr("file_id", "before + place + 1 AS line", *line_columns("value", r"endswith(value, '\r')"))
+    )
 
 
 def _headers(records: DataFrame) -> DataFrame:
@@ -53,6 +59,7 @@ def salvage(files: DataFrame) -> Salvage:
 
     Lines are numbered from 1 and empty ones are ignored. A record is ``torn`` if its quotes break the rules,
     ``overlong`` with more fields than the header, and otherwise ``kept``. Empty and absent fields are null.
+    A file may be given in pieces, each with its ``lines_before``.
     """
     lines, count = materialize_counted(_lines(files))
     records = materialize(resynchronise(lines, "file_id", count).where("text <> ''"))
