@@ -86,7 +86,7 @@ def _read_files_and_pieces(spark: SparkSession, path: str, pattern: str) -> Data
         return spread(spark.read.schema(f"{RESULT_FILES.toDDL()}, {LINES_BEFORE} bigint").parquet(path))
     if manifest := FileManifest.of(spark, path, pattern):
         return as_deliveries(read_in_pieces(manifest), LINES_BEFORE)
-    return _read_through_hadoop(spark, path, pattern).selectExpr("*", f"bigint(NULL) AS {LINES_BEFORE}")
+    return _read_through_hadoop(spark, path, pattern)
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
@@ -160,22 +160,26 @@ def _judged_together(pieces: DataFrame) -> DataFrame:
     return pieces.join(verdicts, keys).selectExpr(*columns)
 
 
-def load_deliveries(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> DataFrame:
-    """Read, parse and store the files of a folder or of a Parquet table of their contents, whatever their size.
+def store_parsed(files: DataFrame) -> DataFrame:
+    """Like :func:`parse_deliveries` for files of which some may come in pieces, and stored.
 
-    The result has the columns of :func:`parse_deliveries`. A large file is several rows, each with a part of its
-    ``content`` and ``records`` and with the ``lines_before`` and ``records_before`` that part.
+    Each piece has its file's header and status, its own ``records``, and the number of ``records_before`` them.
     """
+    if LINES_BEFORE not in files.columns:
+        files = files.withColumn(LINES_BEFORE, F.lit(None).cast("bigint"))
     # The empty line keeps a byte order mark that is not at the beginning of its file.
     text = rf"IF({LINES_BEFORE} > 0, '\n' || content, content)"
-    parsed, found = materialize_measured(
-        parse_deliveries(_read_files_and_pieces(spark, path, pattern), text), pieces=f"count({LINES_BEFORE})"
-    )
+    parsed, found = materialize_measured(parse_deliveries(files, text), pieces=f"count({LINES_BEFORE})")
     if not found["pieces"]:
         return parsed
     return parsed.where(F.isnull(LINES_BEFORE)).union(_judged_together(parsed.where(F.isnotnull(LINES_BEFORE))))
 
 
+def load_deliveries(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> DataFrame:
+    """Read, parse and store the files of a folder, large ones in pieces, or those of a Parquet table of contents."""
+    return store_parsed(_read_files_and_pieces(spark, path, pattern))
+
+
 def loaded_records(parsed: DataFrame, *also: str) -> DataFrame:
     """The seven raw fields of every record of the loaded files, found by header name, and ``also`` file columns."""
     places = [f"CAST(array_position(header, '{name}') - 1 AS int) AS {name}_at" for name in RAW_FIELDS]

@@ -147,6 +147,12 @@ class FileManifest:
                 return cls(store, reduce(DataFrame.union, passes), count, size, largest)
             waiting = _dealt(entries.where("is_folder"), found["folders"], 2 * found["folders"] / _FOLDERS_PER_TASK)
 
+    @classmethod
+    def of_listing(cls, store: Store, files: DataFrame) -> "FileManifest":
+        """The manifest of some ``files`` that were listed elsewhere, such as those of a stream's batch."""
+        stored, figures = materialize_measured(files, **_FIGURES)
+        return cls(store, stored, **figures)
+
     def split_by_length(self, limit: int) -> tuple["FileManifest", "FileManifest"]:
         """The files of at most ``limit`` bytes, and the larger ones."""
         if self.largest <= limit:

@@ -13,6 +13,9 @@ from matchframe.operators.corrections import USABLE, typed_events
 from matchframe.runtime import materialize, run_together, spread
 from matchframe.schemas import RAW_FIELDS, RESULT_FEED, RESULT_FILES, TYPED_EVENTS
 from matchframe.sources import deliveries
+from matchframe.sources.files import Location
+from matchframe.sources.manifest import FileManifest, Store
+from matchframe.sources.pieces import LINES_BEFORE, read_in_pieces
 from matchframe.sources.schemes import fix_scheme
 from matchframe.sources.tables import is_parquet
 from matchframe.streaming.batches import CATCH_UP, Pace, batch_files
@@ -34,10 +37,13 @@ class FileLoader:
         """Follow a folder of ``*.csv`` files, or a Parquet table of their contents."""
         update = partial(self.update, fix_scheme(self.spark, self.folder, scheme))
         if is_parquet(self.spark, source):
-            return pace.start_updates(pace.read(self.spark, source, RESULT_FILES), self.folder, update)
+            contents = pace.read(self.spark, source, RESULT_FILES)
+            return pace.start_updates(contents, self.folder, lambda batch, at: update(spread(batch), at))
         reader = pace.reader(self.spark).format("binaryFile").options(**deliveries.folder_options())
-        files = deliveries.as_deliveries(reader.schema(_BINARY_FILES).load(source))
-        return pace.start_updates(files, self.folder, lambda batch, at: update(self._with_empty_files(batch, at), at))
+        files, store = reader.schema(_BINARY_FILES).load(source), Store.of(Location(self.spark, source).address())
+        # Where tasks can open the files themselves, the stream only names them, so that large ones can be cut.
+        named = files.drop("content") if store else files
+        return pace.start_updates(named, self.folder, lambda batch, at: update(self._delivered(batch, at, store), at))
 
     def read(self, table: str = "ledger") -> DataFrame:
         """One of the tables. The ledger has each file's status and its number of records, accepted and rejected."""
@@ -49,7 +55,7 @@ class FileLoader:
         def append(table: str, rows: DataFrame) -> None:
             rows.write.mode("overwrite").parquet(f"{self.folder}/{table}/batch={batch_id}")
 
-        parsed = materialize(deliveries.parse_deliveries(spread(files)))
+        parsed = deliveries.store_parsed(files)
         records = materialize(check_rows(deliveries.loaded_records(parsed)))
         keys = ["file_id", "record_no"]
         outputs = {
@@ -60,13 +66,17 @@ class FileLoader:
         run_together(self.spark, [partial(append, table, rows) for table, rows in outputs.items()])
         tallies = ["count(*) AS records", "count_if(fault IS NULL) AS accepted", "count(fault) AS rejected"]
         counts = records.groupBy("file_id").agg(*map(F.expr, tallies))
-        append("ledger", parsed.select("file_id", "file_name", "status").join(counts, "file_id", "left").fillna(0))
-
-    def _with_empty_files(self, files: DataFrame, batch_id: int) -> DataFrame:
-        """A file of zero bytes belongs to a batch but is no row of it, so the batch's manifest is compared."""
-        read = files.selectExpr("file_name AS path")
-        unread = batch_files(files.sparkSession, self.folder, batch_id).join(read, "path", "anti")
-        return files.unionByName(deliveries.empty_deliveries(materialize(unread)))
+        each_once = parsed.where(f"nvl({LINES_BEFORE}, 0) = 0").select("file_id", "file_name", "status")
+        append("ledger", each_once.join(counts, "file_id", "left").fillna(0))
+
+    def _delivered(self, batch: DataFrame, batch_id: int, store: Store | None) -> DataFrame:
+        """A batch's files with their contents. One of zero bytes is no row of it, so its manifest is compared."""
+        if store:
+            files = deliveries.as_deliveries(read_in_pieces(FileManifest.of_listing(store, batch)), LINES_BEFORE)
+        else:
+            files = spread(deliveries.as_deliveries(batch))
+        unread = batch_files(batch.sparkSession, self.folder, batch_id).join(batch.select("path"), "path", "anti")
+        return files.unionByName(deliveries.empty_deliveries(materialize(unread)), allowMissingColumns=True)
 
 
 class FeedCleaner:

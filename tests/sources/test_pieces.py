@@ -3,6 +3,7 @@ from itertools import groupby
 
 import pytest
 
+from matchframe.plans import streams
 from matchframe.plans.ingest import run_assembly, run_file_load, run_salvage
 from matchframe.schemas import RAW_FIELDS
 from matchframe.sources import deliveries, pieces
@@ -100,3 +101,11 @@ def test_a_record_too_long_for_a_task_sets_its_file_aside(spark, small_pieces, t
     rejected = deliveries.rejected_files(deliveries.load_deliveries(spark, str(tmp_path)))
     assert tuples(rejected.select("status").distinct()) == [("bad_quoting",)]
     assert restored(rejected) == {1: content}
+
+
+def test_a_stream_reads_large_files_in_pieces_and_lists_each_once(spark, files, folder, small_pieces, tmp_path):
+    ledger = streams.follow_files(spark, folder, f"{tmp_path}/job")
+    read = {file_id: read_file(content) for file_id, content in files.items()}
+    expected = [(file_id, status, len(records)) for file_id, (status, _, records) in read.items()]
+    assert tuples(ledger, "file_id", "status", "records") == expected
+    assert not spark.read.parquet(f"{tmp_path}/job/rejected_files").where("lines_before > 0").isEmpty()
