@@ -15,7 +15,7 @@ from matchframe.operators.ordering import rank_within
 from matchframe.operators.skew import HotKeys, join_on
 from matchframe.runtime import materialize_measured, small_table
 from matchframe.schemas import MISSING
-from matchframe.sources.tables import write_table
+from matchframe.sources.files import check_replaceable, staged
 
 _SETTINGS = "columns array<string>, missing string, width bigint, sizes array<bigint>"
 # A column's values are broadcast up to this size, counting so many bytes for each beside its text.
@@ -58,10 +58,12 @@ class CategoryEncoder:
         return cls(indicators.drop("place"), list(columns), missing, measured["width"], list(map(measured.get, sizes)))
 
     def save(self, path: str) -> None:
-        """Write the tables ``indicators`` and ``settings`` under ``path``, replacing an earlier encoder."""
-        settings = [(self.columns, self.missing, self.width, self.sizes)]
-        write_table(self.indicators.orderBy("index"), f"{path}/indicators")
-        write_table(small_table(self.indicators.sparkSession, settings, _SETTINGS), f"{path}/settings")
+        """Write the tables ``indicators`` and ``settings`` under ``path``. They replace an earlier encoder together."""
+        spark, settings = self.indicators.sparkSession, [(self.columns, self.missing, self.width, self.sizes)]
+        check_replaceable(spark, path, "indicators", "settings")
+        with staged(spark, path) as draft:
+            self.indicators.orderBy("index").write.parquet(f"{draft}/indicators")
+            small_table(spark, settings, _SETTINGS).write.parquet(f"{draft}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CategoryEncoder":

@@ -13,7 +13,7 @@ from matchframe.runtime import materialize, materialize_measured, measure
 from matchframe.schemas import SIDE_FEATURES, UNREADABLE_LINE
 from matchframe.sources.csv_files import read_records
 from matchframe.sources.csv_lines import POSITION, with_position
-from matchframe.sources.files import Location, check_replaceable
+from matchframe.sources.files import Location, check_replaceable, staged
 
 # Where a record of the table that `load-files` writes came from.
 _LOADED_POSITION = ("file_id", "record_no")
@@ -93,7 +93,8 @@ def _date_or_error(pattern: str) -> Column:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet table and return it as stored."""
+    """Replace a Parquet table and return it as stored. A write that fails leaves the earlier table as it was."""
     check_replaceable(df.sparkSession, path, "part-*.parquet")
-    df.write.mode("overwrite").parquet(path)
+    with staged(df.sparkSession, path) as draft:
+        df.write.mode("overwrite").parquet(draft)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,11 +2,20 @@ from pathlib import Path
 
 import pytest
 
+from matchframe.ml import encoding
+from matchframe.ml.bundle import load_model, refit_full, save_model
+from matchframe.ml.encoding import CategoryEncoder
+from matchframe.queries.inputs import feature_table
 from matchframe.sources.csv_files import read_csv, write_csv
 from matchframe.sources.files import Location, replaced_outputs
+from matchframe.sources.tables import write_table
 from tests.support.rows import tuples
 
 
+def out_of_space(*_):
+    raise OSError("out of space")
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     write_csv(spark.range(3), f"{tmp_path}/out put")
@@ -38,3 +47,40 @@ def test_replaced_outputs_are_kept_in_their_order(spark, output):
     write_csv(read_csv(spark, output).where("id > 0"), output)
     write_csv(spark.range(1), output)
     assert [read_csv(spark, folder).count() for folder in [*replaced_outputs(spark, output), output]] == [3, 2, 1]
+
+
+def test_a_parquet_table_outlasts_a_failed_write_and_can_be_rewritten_from_itself(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    stored = write_table(spark.range(3), path)
+    with pytest.raises(Exception, match="out of space"):
+        write_table(stored.selectExpr("IF(id < 2, id, raise_error('out of space')) AS id"), path)
+    assert tuples(spark.read.parquet(path)) == [(0,), (1,), (2,)]
+    assert tuples(write_table(stored.where("id > 0"), path)) == [(1,), (2,)]
+    assert [spark.read.parquet(folder).count() for folder in replaced_outputs(spark, path)] == [3]
+
+
+def test_a_model_outlasts_a_failed_save_and_can_be_loaded_after_it_is_replaced(spark, small_dir, tmp_path, monkeypatch):
+    path = f"{tmp_path}/model"
+    old, new = (refit_full(feature_table(spark, small_dir), [name]) for name in ("h_odd", "a_odd"))
+    save_model(spark, old, path)
+    with monkeypatch.context() as failing, pytest.raises(OSError, match="out of space"):
+        failing.setattr(Location, "publish_text", out_of_space)
+        save_model(spark, new, path)
+    assert load_model(spark, path).features == old.features
+    save_model(spark, new, path)
+    versions = [*replaced_outputs(spark, path), path]
+    assert [load_model(spark, folder).features for folder in versions] == [old.features, new.features]
+
+
+def test_the_two_tables_of_an_encoder_are_replaced_together(spark, tmp_path, monkeypatch):
+    path = f"{tmp_path}/encoder"
+    old, new = (CategoryEncoder.fit(spark.range(values), ["id"]) for values in (2, 5))
+    old.save(path)
+    with monkeypatch.context() as failing, pytest.raises(OSError, match="out of space"):
+        failing.setattr(encoding, "small_table", out_of_space)
+        new.save(path)
+    kept = CategoryEncoder.load(spark, path)
+    assert kept.width == kept.indicators.count() == 2
+    new.save(path)
+    saved = CategoryEncoder.load(spark, path)
+    assert saved.width == saved.indicators.count() == 5
