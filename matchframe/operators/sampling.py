@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchframe.operators.ordering import rank_within
 from matchframe.operators.skew import HotKeys
 from matchframe.runtime import materialize_measured, task_rows
 
@@ -93,15 +94,17 @@ def stratified_folds(
 ) -> DataFrame:
     """Add ``fold_of_<k>`` for each k: every label's rows are dealt to the k folds in shuffled order.
 
-    Rows are numbered within their bucket, so no task sorts a whole class. Labels must not be null.
+    Rows are numbered within their bucket, so no task sorts a whole class. Where even a bucket is too large
+    for a task, the classes are cut into as many sorted slices as they need. Labels must not be null.
     """
     shuffled = _shuffled(df, key, seed)
-    in_bucket = f"row_number() OVER (PARTITION BY `{label}`, bucket ORDER BY digest, `{key}`)"
-    return (
-        shuffled.join(_bucket_sizes(shuffled, label), [label, "bucket"])
-        .selectExpr(*df.columns, f"rows_before + {in_bucket} - 1 AS place")
-        .selectExpr(*df.columns, *[f"place % {k} AS fold_of_{k}" for k in folds])
-    )
+    sizes, largest = materialize_measured(_bucket_sizes(shuffled, label), rows="nvl(max(rows), 0)")
+    if largest["rows"] > task_rows(df.sparkSession):
+        placed = rank_within(shuffled, [label], ["digest", key], "place")
+    else:
+        in_bucket = f"row_number() OVER (PARTITION BY `{label}`, bucket ORDER BY digest, `{key}`)"
+        placed = shuffled.join(sizes, [label, "bucket"]).selectExpr(*df.columns, f"rows_before + {in_bucket} AS place")
+    return placed.selectExpr(*df.columns, *[f"(place - 1) % {k} AS fold_of_{k}" for k in folds])
 
 
 def sample_per_group(df: DataFrame, group: str, size: int, key: str = "match_id", seed: int = SEED) -> DataFrame:

@@ -2,7 +2,7 @@ import hashlib
 
 import pytest
 
-from matchframe.operators import sampling
+from matchframe.operators import ordering, sampling
 from tests.support.rows import tuples
 
 
@@ -23,7 +23,10 @@ def test_other_seeds_and_sizes(spark):
     assert {row.id for row in split.where("split = 'test'").collect()} == set(shuffled(range(100), seed=5)[:7])
 
 
-def test_folds_deal_each_label_in_shuffled_order(spark):
+@pytest.mark.parametrize("rows_per_task", [500_000, 1])
+def test_folds_deal_each_label_in_shuffled_order(spark, limit_tasks, monkeypatch, rows_per_task):
+    limit_tasks(rows_per_task)
+    monkeypatch.setattr(ordering, "MAX_SLICES", 12)
     rows = spark.range(3000).selectExpr("id AS match_id", "IF(id < 2900, 2, 0) AS label")
     labels = (range(2900), range(2900, 3000))
     expected = sorted((key, place % 4) for ids in labels for place, key in enumerate(shuffled(ids)))
