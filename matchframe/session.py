@@ -17,6 +17,9 @@ SETTINGS = {
     ),
     # Recording the Python call site of every expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Left alone, glibc hands NumPy's temporary arrays back to the system, and every reuse faults their pages in again.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(64 << 20),
 }
 
 
