@@ -84,7 +84,7 @@ def _read_files_and_pieces(spark: SparkSession, path: str, pattern: str) -> Data
     """Like :func:`read_deliveries`, with a large file as several rows that have their LINES_BEFORE."""
     if is_parquet(spark, path):
         return spread(spark.read.schema(f"{RESULT_FILES.toDDL()}, {LINES_BEFORE} bigint").parquet(path))
-    if manifest := FileManifest.of(spark, path, pattern):
+    if manifest := FileManifest.of(spark, path, pattern) or FileManifest.of_file(spark, path, pattern):
         return as_deliveries(read_in_pieces(manifest), LINES_BEFORE)
     return _read_through_hadoop(spark, path, pattern)
 

@@ -153,6 +153,15 @@ class FileManifest:
         stored, figures = materialize_measured(files, **_FIGURES)
         return cls(store, stored, **figures)
 
+    @classmethod
+    def of_file(cls, spark: SparkSession, path: str, pattern: str = "*") -> "FileManifest | None":
+        """The manifest of a lone file, if its name matches; None for a folder, an empty file or one without a Store."""
+        file = Location(spark, path)
+        folder = file.address().rpartition("/")[0]
+        if not (file.is_file() and file.size() and (store := Store.of(f"{folder}/"))):
+            return None
+        return cls.of_listing(store, spark.read.load(path, "binaryFile", pathGlobFilter=pattern).drop("content"))
+
     def split_by_length(self, limit: int) -> tuple["FileManifest", "FileManifest"]:
         """The files of at most ``limit`` bytes, and the larger ones."""
         if self.largest <= limit:

@@ -109,3 +109,11 @@ def test_a_stream_reads_large_files_in_pieces_and_lists_each_once(spark, files,
     expected = [(file_id, status, len(records)) for file_id, (status, _, records) in read.items()]
     assert tuples(ledger, "file_id", "status", "records") == expected
     assert not spark.read.parquet(f"{tmp_path}/job/rejected_files").where("lines_before > 0").isEmpty()
+
+
+def test_a_large_file_that_is_named_directly_is_cut_as_well(spark, small_pieces, tmp_path):
+    content = f"{HEADER}\n{(QUOTED + PLAIN) * 9}"
+    (tmp_path / "a é+5%.csv").write_bytes(content.encode())
+    parsed = deliveries.load_deliveries(spark, f"{tmp_path}/a é+5%.csv")
+    assert parsed.count() > 1
+    assert tuples(deliveries.loaded_records(parsed)) == raw_records({parsed.first().file_id: content})
