@@ -26,6 +26,8 @@ from matchframe.sources.files import Location
 
 TASK_ROWS_SETTING = "spark.matchframe.taskRows"
 DEFAULT_TASK_ROWS = 500_000
+POOL_PROPERTY = "spark.scheduler.pool"
+_OWN_POOLS = "matchframe-action"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_GROUP_BYTES = 128 << 20
 # Less of a file than this does not pay for a task of its own.
@@ -150,9 +152,23 @@ def read_spread(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_together(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(call)) for call in calls]
+    """Run independent Spark actions side by side and return their results in order.
+
+    Under Spark's fair scheduler each gets an equal share of the cores, so that a chain of short passes does
+    not wait behind another action's long stages. A caller who chose a scheduler pool stays in it.
+    """
+    outer = spark.sparkContext.getLocalProperty(POOL_PROPERTY) or _OWN_POOLS
+
+    def in_own_pool(number: int, call: Callable[[], Any]) -> Any:
+        if outer.startswith(_OWN_POOLS):
+            spark.sparkContext.setLocalProperty(POOL_PROPERTY, f"{outer}.{number}")
+        return call()
+
+    with ThreadPoolExecutor(max_workers=8) as threads:
+        futures = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(in_own_pool), number, call)
+            for number, call in enumerate(calls)
+        ]
         return [future.result() for future in futures]
 
 

@@ -1,5 +1,6 @@
 """A Spark session with the settings the jobs are tuned for. Any other session works too."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Steps that run side by side share the cores, and do not queue behind each other's stages.
+    "spark.scheduler.mode": "FAIR",
+    # No session adds code of its own, so generated code need not ask for classes over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Training repeats more than Spark's default of a hundred generated classes for every fold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams forget nothing, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,11 +28,17 @@ SETTINGS = {
     "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
     "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(64 << 20),
 }
+# For a session on one Linux machine. On a cluster these choices are its administrator's.
+LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.python.unix.domain.socket.enabled": "true",
+}
 
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("matchframe").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if sys.platform == "linux" and master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("matchframe").config(map={**SETTINGS, **local, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

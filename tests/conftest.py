@@ -16,7 +16,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
     # Thousands of small queries share one session.
     "spark.sql.ui.retainedExecutions": "10",
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

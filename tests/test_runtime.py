@@ -70,3 +70,15 @@ def test_only_a_lone_file_of_one_row_group_size_is_dealt_to_the_cores(spark, tmp
     assert (is_dealt(file), is_dealt(tmp_path)) == (spark.sparkContext.defaultParallelism > 1, False)
     monkeypatch.setattr(runtime, "_ROW_GROUP_BYTES", 1000)
     assert not is_dealt(file)
+
+
+def test_concurrent_calls_get_pools_of_their_own_unless_the_caller_chose_one(spark):
+    def pool():
+        return spark.sparkContext.getLocalProperty(runtime.POOL_PROPERTY)
+
+    def nested(chosen=None):
+        spark.sparkContext.setLocalProperty(runtime.POOL_PROPERTY, chosen or pool())
+        return runtime.run_together(spark, [pool, pool])
+
+    alone, inner, inside_chosen = runtime.run_together(spark, [pool, nested, lambda: nested("nightly")])
+    assert (len({alone, *inner} - {None}), inside_chosen, pool()) == (3, ["nightly"] * 2, None)
