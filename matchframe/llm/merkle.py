@@ -6,10 +6,11 @@ Trees are cut into tiers of a few levels, and tiers into aligned blocks, which t
 Proofs travel the other way: each block receives the one path that leads from it to the root. With it
 the block's task gives every changed leaf a version of the whole tree by path copying, first within the
 block and then along that path. So versions never gather at the upper nodes, which all of them share.
+Edits that are to stay become one version together, whose copies climb the stored tiers block by block.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +25,7 @@ from matchframe.runtime import discard, freeing_shuffles, materialize, materiali
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _BLOCK = ["tree", "block"]
+_COPIED = ["tree", "position", "new"]
 _LAYOUT = "fields array<string>, by string, fan_out int, block_levels int, tiers int, subroot_tier int"
 _PROVEN = pa.schema(
     {
@@ -62,6 +64,10 @@ class Layout:
         framed = [F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts]
         return F.sha2(F.concat(*[F.coalesce(field, F.lit("-")) for field in framed]), 256)
 
+    def leaves(self, docs: DataFrame) -> DataFrame:
+        """Each row's ``tree``, ``doc_id`` and ``digest``."""
+        return docs.select(F.col(self.by).cast("string").alias("tree"), "doc_id", self.leaf().alias("digest"))
+
 
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root that a leaf and its proof lead to. It lets anyone check a row without the manifest."""
@@ -126,6 +132,32 @@ def _tiers(nodes: DataFrame, order: Sequence[str], layout: Layout) -> list[DataF
     return tiers
 
 
+def _edited_leaves(leaves: DataFrame, edits: DataFrame, layout: Layout) -> DataFrame:
+    """A stored table of the ``tree`` and ``position`` of the leaf that each edit replaces, and its ``new`` digest."""
+    keys = ["tree", "doc_id"]
+    digests = [F.min("digest").alias("new"), (F.min("digest") == F.max("digest")).alias("agreed")]
+    listed = leaves.groupBy(*keys).agg(F.expr("IF(count(*) = 1, min(position), NULL) AS position"))
+    placed = join_on(layout.leaves(edits).groupBy(*keys).agg(*digests), listed, keys, "left", null_safe=keys)
+    stored, found = materialize_measured(placed, unclear="count_if(position IS NULL OR NOT agreed)")
+    if found["unclear"]:
+        raise ValueError(f"{found['unclear']} edits do not replace exactly one listed row; build a new manifest")
+    return stored.select(*_COPIED)
+
+
+def _with_copies(tier: DataFrame, copied: DataFrame) -> DataFrame:
+    """A version of a tier that reads all but the ``copied`` nodes from it."""
+    merged = join_on(tier, copied, ["tree", "position"], "left", null_safe=["tree"])
+    return merged.withColumn("digest", F.coalesce("new", "digest")).drop("new")
+
+
+def _copied_parents(tier: DataFrame, copied: DataFrame, above: DataFrame, layout: Layout) -> DataFrame:
+    """Hash anew the blocks of a tier that have ``copied`` nodes, and store the copies of their nodes ``above``."""
+    touched, below = _in_blocks(copied, layout).select(*_BLOCK).distinct(), ["below_tree", "below_block"]
+    roots = _block_roots(join_on(_in_blocks(tier, layout), touched, _BLOCK, "semi", null_safe=["tree"]), layout)
+    parents = join_on(above, roots.selectExpr(*below, "digest AS new"), below, "inner", null_safe=["below_tree"])
+    return materialize(parents.select(*_COPIED))
+
+
 def _prove_block(nodes: pa.Table, parent: pa.Table, layout: Layout) -> pa.Table:
     """Give a block's nodes their proofs, and a version of the tree to each that was ``found`` with another digest."""
     nodes = nodes.sort_by("position")
@@ -167,12 +199,26 @@ class Manifest:
     @classmethod
     def build(cls, docs: DataFrame, layout: Layout = Layout()) -> "Manifest":
         """Hash every row of ``docs``, and the trees above them."""
-        leaves = docs.select(F.col(layout.by).cast("string").alias("tree"), "doc_id", layout.leaf().alias("digest"))
         with freeing_shuffles(docs.sparkSession):
-            lower = _tiers(leaves, ["doc_id", "digest"], layout)
+            lower = _tiers(layout.leaves(docs), ["doc_id", "digest"], layout)
             subroots = _block_roots(lower[-1], layout).selectExpr("'' AS tree", "below_tree", "below_block", "digest")
             return cls(layout, lower + _tiers(subroots, ["below_tree"], layout), len(lower))
 
+    def revised(self, edits: DataFrame) -> "Manifest":
+        """The version in which each of the ``edits`` replaces the listed row with its ``doc_id`` and group.
+
+        It equals a manifest built from the edited dataset, but only the edited texts and the blocks above them
+        are hashed. All other nodes are read from this version, which stays as it is. Repeated edits count once,
+        and none change nothing. Edits that would move leaves are refused: those of an unlisted row, of an id
+        that its group lists twice, and different ones of the same row.
+        """
+        copied = _edited_leaves(self.tiers[0], edits, self.layout)
+        tiers = [_with_copies(self.tiers[0], copied)]
+        for above in self.tiers[1:]:
+            copied = _copied_parents(tiers[-1], copied, above, self.layout)
+            tiers.append(_with_copies(above, copied))
+        return replace(self, tiers=tiers)
+
     def save(self, path: str) -> None:
         """Store the manifest in a new folder. A manifest is evidence, so an existing one is never replaced."""
         for number, tier in enumerate(self.tiers):

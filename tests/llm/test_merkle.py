@@ -2,7 +2,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matchframe.llm import hash_tree
+from matchframe.llm import hash_tree, merkle
 from matchframe.llm.merkle import Layout, Manifest, fold_proof
 from matchframe.llm.queries import audit_report
 from tests.llm.plain_forms import digest, plain_leaf, plain_manifest, plain_path
@@ -90,3 +90,25 @@ def test_repeated_ids_clashing_columns_and_an_empty_table(spark):
     )
     nothing = Manifest.build(docs.limit(0))
     assert (nothing.root(), nothing.audit(docs).collect()) == (None, [])
+
+
+def test_revisions_equal_new_manifests_and_leave_their_predecessors_alone(spark, rows):
+    first = Manifest.build(table(spark, rows), Layout(block_levels=2))
+    edited = [row | {"source": "edited"} if at % 97 == 0 or row["lang"] == "" else row for at, row in enumerate(rows)]
+    edits = [row for row in edited if row["source"] == "edited"]
+    second = first.revised(table(spark, [*edits, edits[0]]).withColumn("new", F.lit("extra")))
+    assert listed(second.proofs()) == sorted(plain_manifest(edited), key=repr)
+    undone = second.revised(table(spark, rows))
+    assert undone.root() == first.root() == plain_manifest(rows)[0][3]
+
+
+def test_a_revision_copies_one_node_a_tier_and_refuses_to_move_leaves(spark, monkeypatch):
+    rows = [*map(document, range(20)), document(0, "Other")]
+    manifest, stored, store = Manifest.build(table(spark, rows), Layout(block_levels=1)), [], merkle.materialize
+    monkeypatch.setattr(merkle, "materialize", lambda nodes: stored.append(store(nodes)) or stored[-1])
+    manifest.revised(table(spark, [document(7, None)]))
+    assert [copies.count() for copies in stored] == [1, 1]
+    assert manifest.revised(table(spark, rows).limit(0)).root() == manifest.root()
+    unclear = [document(99), document(5, lang="xx"), document(0), document(6, "One"), document(6, "Two")]
+    with pytest.raises(ValueError, match="4 edits"):
+        manifest.revised(table(spark, [*unclear, document(8)]))
