@@ -81,7 +81,7 @@ def _resynchronised(lines: DataFrame, header: _Header) -> DataFrame:
     as_expected = F.replace("text", F.lit('"')) == header.text
     other_header = F.raise_error(F.concat("_file", F.lit(f" does not have the header {header.text}")))
     is_data = F.when(~F.col("is_header"), True).when(as_expected, False).otherwise(other_header)
-    data = whole_records(lines).where(is_data)
+    data = whole_records(lines, len(header.names)).where(is_data)
     parsed = data.withColumn("fields", F.from_csv("text", header.layout.toDDL(), _PARSING))
     unreadable = F.expr(f"IF({torn_sql('text', LAX_RECORD)}, text, fields.{_UNREADABLE})")
     return parsed.select(F.inline(F.array(F.col("fields").withField(_UNREADABLE, unreadable))), *lines.columns[1:])

@@ -18,6 +18,11 @@ BLANK_LINE = r"\A[\x00-\x20]*\z"
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
+def record_of(width: int) -> str:
+    """The pattern of a LAX_RECORD with exactly so many fields."""
+    return rf"\A{_LAX_FIELD}(?:,{_LAX_FIELD}){{{width - 1}}}+\z"
+
+
 def torn_sql(record: str, grammar: str = WHOLE_RECORD) -> str:
     """SQL for whether a record's quotes break the rules."""
     return f"""(contains({record}, '"') AND {record} NOT RLIKE r'{grammar}')"""

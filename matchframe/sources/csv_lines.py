@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators.ordering import OrderedGroups
 from matchframe.runtime import materialize, materialize_counted
-from matchframe.sources.csv_grammar import BLANK_LINE, UNFINISHED_RECORD, WHOLE_RECORD
+from matchframe.sources.csv_grammar import BLANK_LINE, UNFINISHED_RECORD, WHOLE_RECORD, record_of
 
 # Where a record was read: its file, a stretch of that file, and a number that counts through the stretch.
 POSITION = ("_file", "_stretch", "_serial")
@@ -70,10 +70,24 @@ def resynchronise(lines: DataFrame, file: str, longest: int | None = None) -> Da
     return lines.join(joined, [file, "line"], "anti").drop("ending").unionByName(records)
 
 
-def whole_records(scanned: DataFrame) -> DataFrame:
+def _without_false_joins(records: DataFrame, width: int) -> DataFrame:
+    """Take apart joined lines that do not have ``width`` fields together, if one after the first has them alone.
+
+    That is a torn quote which a stray one happened to close, with sound records in between.
+    """
+    sound, lines = f"RLIKE r'{record_of(width)}'", r"split(text, r'\r?\n')"
+    holds_record = f"exists(slice({lines}, 2, {MAX_RECORD_LINES}), later -> later {sound})"
+    parts = rf"IF(contains(text, '\n') AND text NOT {sound} AND {holds_record}, {lines}, array(text))"
+    apart = records.selectExpr("* EXCEPT (text)", f"posexplode({parts}) AS (_place, text)")
+    own = {"line": F.expr("line + _place"), "is_header": F.expr("is_header AND _place = 0")}
+    return apart.withColumns(own).drop("_place")
+
+
+def whole_records(scanned: DataFrame, width: int | None = None) -> DataFrame:
     """The ``text``, first ``line`` and POSITION of each record that is not blank, and whether it ``is_header``.
 
     ``scanned`` has each line as ``value``, cut at line feeds only, with its POSITION and partition columns.
+    Given the header's ``width``, two stray quotes cannot make one ragged record of the sound ones between them.
     """
     ended = scanned.selectExpr("* EXCEPT (value)", *line_columns("value", r"endswith(value, '\r')"))
     stored, count = materialize_counted(ended)
@@ -91,4 +105,5 @@ def whole_records(scanned: DataFrame) -> DataFrame:
     )
     # The optimiser removes this window unless the records are to be numbered.
     serial = F.row_number().over(Window.partitionBy("_file", "_stretch").orderBy("line")).cast("bigint")
-    return resynchronise(lines, "_file", count).where(filled).withColumn("_serial", serial)
+    records = resynchronise(lines, "_file", count)
+    return (_without_false_joins(records, width) if width else records).where(filled).withColumn("_serial", serial)
