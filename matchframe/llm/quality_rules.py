@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.columns import WORD, let, positions_below, total, whole_text, with_fields
-from matchframe.llm.robust import NestedMcd, chi_squared_quantile, squared_distance
+from matchframe.llm.robust import NestedMcd, chi_squared_quantile, with_squared_distance
 from matchframe.operators.skew import HotKeys
 from matchframe.runtime import materialize_counted
 
@@ -139,7 +139,7 @@ def judge_quality(
     estimator = NestedMcd(len(_COORDINATES), prior_points=prior_documents)
     estimates = estimator.fit(measured.where("x IS NOT NULL"), len(groups), hot)
     grouped = measured.withColumn("group", F.element_at("groups", -1))
-    judged = hot.left_join(grouped, estimates, ["group"], deal_by="serial")
-    squared = squared_distance(estimator.dimensions)
+    joined = hot.left_join(grouped, estimates, ["group"], deal_by="serial")
+    judged, squared = with_squared_distance(joined, estimator.dimensions), F.col("squared")
     kept = ~F.col("row.base_failed") & (squared <= chi_squared_quantile(1 - false_alarms, estimator.dimensions))
     return judged.select("row.*", F.sqrt(squared).alias("distance"), kept.alias("kept"))

@@ -47,13 +47,15 @@ def chi_squared_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-def squared_distance(dimensions: int) -> Column:
-    """The squared Mahalanobis distance of the array ``x`` from an estimate's ``centre`` and ``precision``."""
+def with_squared_distance(points: DataFrame, dimensions: int) -> DataFrame:
+    """Add the ``squared`` Mahalanobis distance of the array ``x`` from an estimate's ``centre`` and ``precision``."""
+    # With the offsets written out in every term, the generated method is too large for the JVM to compile.
+    offsets = {f"_offset{i}": F.expr(f"x[{i}] - centre[{i}]") for i in range(dimensions)}
     terms = [
-        f"{1 if i == j else 2} * precision[{i * dimensions + j}] * (x[{i}] - centre[{i}]) * (x[{j}] - centre[{j}])"
+        f"{1 if i == j else 2} * precision[{i * dimensions + j}] * _offset{i} * _offset{j}"
         for i, j in combinations_with_replacement(range(dimensions), 2)
     ]
-    return F.abs(F.expr(" + ".join(terms)))
+    return points.withColumns(offsets).withColumn("squared", F.abs(F.expr(" + ".join(terms)))).drop(*offsets)
 
 
 def _array(items: Sequence[str]) -> str:
@@ -83,7 +85,9 @@ class NestedMcd:
         members = points.selectExpr("*", "posexplode(groups) AS (level, group)")
         concentrated = self._concentrated(members, hot)
         bound = chi_squared_quantile(_REWEIGHTED_SHARE, self.dimensions)
-        inliers = self._measured(members, concentrated, hot).where(F.col("squared") <= bound)
+        # The generator keeps the optimiser from writing the distance out in the filter.
+        inside = F.explode(F.array(F.col("squared") <= bound)).alias("inside")
+        inliers = self._measured(members, concentrated, hot).select("group", "x", inside).where("inside")
         own = self._summed(inliers, "group").selectExpr("group", self._own(_REWEIGHTED_SHARE))
         reweighted, final = materialize(concentrated.select(*_SETTING).join(own, "group", "left")), None
         for level in range(levels):
@@ -159,7 +163,7 @@ class NestedMcd:
 
     def _measured(self, members: DataFrame, estimates: DataFrame, hot: HotKeys) -> DataFrame:
         joined = hot.left_join(members, estimates.select("group", "centre", "precision"), ["group"], deal_by="serial")
-        return joined.where("centre IS NOT NULL").withColumn("squared", squared_distance(self.dimensions))
+        return with_squared_distance(joined.where("centre IS NOT NULL"), self.dimensions)
 
     def _summed(self, members: DataFrame, *keys: str | Column) -> DataFrame:
         return members.groupBy(*keys).agg(*[F.expr(f"sum({sql}) AS {name}") for name, sql in self._moments.items()])
