@@ -1,5 +1,6 @@
 """Count what Spark's shuffles put on disk."""
 
+import time
 from contextlib import suppress
 from pathlib import Path
 
@@ -14,9 +15,13 @@ def shuffle_files(spark):
     return sizes
 
 
-def with_shuffled_bytes(spark, query):
-    """The rows of ``query()`` as an Arrow table, and the bytes of the shuffle files that it left."""
+def with_shuffled_bytes(spark, query, patience=0):
+    """The rows of ``query()``, and the bytes of its shuffle files that are left after ``patience`` seconds."""
     before = shuffle_files(spark)
     result = query()
-    rows = result.toArrow()
-    return rows, sum(size for path, size in shuffle_files(spark).items() if path not in before)
+    rows, deadline = result.toArrow(), time.monotonic() + patience
+    while left := sum(size for path, size in shuffle_files(spark).items() if path not in before):
+        if time.monotonic() >= deadline:
+            break
+        time.sleep(0.1)
+    return rows, left
