@@ -10,7 +10,7 @@ from matchframe.schemas import ODDS
 from tests.support.traffic import with_shuffled_bytes
 
 
-@pytest.mark.parametrize("compat", [False])
+@pytest.mark.parametrize("compat", [False, True])
 def test_a_finished_search_leaves_no_shuffle_files(spark, small_dir, compat):
     with Training.on(feature_table(spark, small_dir), compat=compat) as training:
         model = NearestNeighbours().fit(training.data, ODDS)
