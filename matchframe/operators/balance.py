@@ -8,26 +8,21 @@ sweeps, since a whole league can drift together. Anderson acceleration (Walker a
 the latest proposals so that their steps cancel, and needs about twenty.
 
 Every season is mixed and stopped by its own figures. It therefore takes the same steps, and gets the
-same ratings, whether one task solves it or joins do.
-
-The formulas take NumPy arrays with ``fn=numpy`` and Columns with ``fn=pyspark.sql.functions``.
+same ratings, whether one task solves it or many blocks do.
 """
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from types import ModuleType
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from matchframe.kernels import number_names
-from matchframe.operators.columns import seasons_of
-from matchframe.operators.skew import HotKeys
-from matchframe.runtime import discard, materialize
+from matchframe.operators.blocks import Blocks, Terms
+
+RATINGS = "season bigint, node string, rating double"
 
 # The largest relative error that a rating may have.
 TOLERANCE = 0.004
@@ -39,20 +34,18 @@ _MAX_SWEEPS = 10_000
 # With this damping an unmixed step always lowers the cost.
 _DAMPING = 0.8
 
-_NODE = ["node", "season"]
-_OTHER = ["other", "season"]
-_SUMS = ("expected", "slope", "cost")
+_VALUES = ("weight", "seen")
 
-Values = np.ndarray | Column
+_Parts = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def bradley_terry(weight: Values, own: Values, other: Values, fn: ModuleType) -> tuple[Values, Values, Values]:
+def bradley_terry(weight: np.ndarray, own: np.ndarray, other: np.ndarray) -> _Parts:
     """Wins in ``weight`` matches: their expected number, its slope in the log rating, and its integral."""
     expected = weight * own / (own + other)
-    return expected, expected * other / (own + other), weight * fn.log(own + other)
+    return expected, expected * other / (own + other), weight * np.log(own + other)
 
 
-def poisson(weight: Values, own: Values, other: Values, fn: ModuleType) -> tuple[Values, Values, Values]:
+def poisson(weight: np.ndarray, own: np.ndarray, other: np.ndarray) -> _Parts:
     """Goals at a base of ``weight``: their expected number, which is also its own slope and integral."""
     expected = weight * own * other
     return expected, expected, expected
@@ -62,35 +55,65 @@ def poisson(weight: Values, own: Values, other: Values, fn: ModuleType) -> tuple
 class Balance:
     """A rating model: :func:`bradley_terry` or :func:`poisson`, and the weight of the prior."""
 
-    term: Callable[[Values, Values, Values, ModuleType], tuple[Values, Values, Values]]
+    term: Callable[[np.ndarray, np.ndarray, np.ndarray], _Parts]
     prior: float
 
-    def review(self, x: Values, seen: Values, sums: Sequence[Values], sweep: int, fn: ModuleType) -> dict[str, Values]:
+    def review(self, x: np.ndarray, seen: np.ndarray, sums: np.ndarray, sweep: int) -> dict[str, np.ndarray]:
         """From each node's log rating and summed terms: its error, its part of the cost and its proposal."""
         expected, slope, cost = sums
-        prior_expected, prior_slope, prior_cost = self.term(self.prior, fn.exp(x), 1.0, fn)
-        target = seen + self.term(self.prior, 1.0, 1.0, np)[0]
+        prior_expected, prior_slope, prior_cost = self.term(self.prior, np.exp(x), 1.0)
+        target = seen + self.term(self.prior, 1.0, 1.0)[0]
         imbalance, steepness = target - expected - prior_expected, slope + prior_slope
-        step = _DAMPING * imbalance / (steepness + fn.abs(imbalance))
+        step = _DAMPING * imbalance / (steepness + np.abs(imbalance))
         return {
-            "rating": fn.exp(x),
+            "rating": np.exp(x),
             # The equations are diagonally dominant by the prior's slope. The rest allows for rounding.
-            "error": fn.abs(imbalance) / (prior_slope + 1e-5 + 1e-9 * seen),
+            "error": np.abs(imbalance) / (prior_slope + 1e-5 + 1e-9 * seen),
             "cost": cost / 2 + prior_cost - target * x,
             f"proposal_{sweep}": x + step,
-            f"step_{sweep}": step * fn.sqrt(steepness),
+            f"step_{sweep}": step * np.sqrt(steepness),
         }
 
 
-def _mixed(
-    nodes: Mapping[str, np.ndarray] | DataFrame, shares: Mapping[int, Values], newest: Values, fn: ModuleType
-) -> Values:
-    """Log ratings mixed from the proposals of some sweeps, never further than 1 from the ``newest`` of them."""
-    return newest + fn.tanh(sum(share * (nodes[f"proposal_{sweep}"] - newest) for sweep, share in shares.items()))
+class _Nodes(NamedTuple):
+    """Some nodes after a sweep: their ``columns``, and their largest error, summed cost and overlaps as ``figures``."""
 
+    columns: dict[str, np.ndarray]
+    figures: np.ndarray
 
-def _history(sweeps: Sequence[int]) -> list[str]:
-    return [f"{kind}_{sweep}" for sweep in sweeps for kind in ("proposal", "step")]
+
+@dataclass(frozen=True)
+class _Sweep:
+    """One sweep over any share of a season's nodes, from the proposals of earlier ones mixed by ``shares``."""
+
+    balance: Balance
+    number: int
+    shares: Mapping[int, float]
+    kept: Sequence[int]
+
+    def ratings(self, state: _Nodes | None, nodes: int) -> np.ndarray:
+        return np.exp(self._mixed(state, nodes))
+
+    def sums(self, terms: Terms, ratings: np.ndarray) -> np.ndarray:
+        weight, seen = terms.values
+        parts = self.balance.term(weight, ratings[terms.node], ratings[terms.other])
+        parts = (*parts, seen) if self.number == 1 else parts
+        return np.array([np.bincount(terms.node, values, len(ratings)) for values in parts], np.float64)
+
+    def after(self, state: _Nodes | None, sums: np.ndarray) -> _Nodes:
+        history = ["seen", *[f"{kind}_{sweep}" for sweep in self.kept for kind in ("proposal", "step")]]
+        nodes = {name: state.columns[name] for name in history} if state else {"seen": sums[3]}
+        nodes |= self.balance.review(self._mixed(state, sums.shape[1]), nodes["seen"], sums[:3], self.number)
+        overlaps = [nodes[f"step_{self.number}"] @ nodes[f"step_{sweep}"] for sweep in [*self.kept, self.number]]
+        return _Nodes(nodes, np.array([nodes.pop("error").max(initial=0), nodes.pop("cost").sum(), *overlaps]))
+
+    def _mixed(self, state: _Nodes | None, nodes: int) -> np.ndarray:
+        """Log ratings mixed from the proposals, never further than 1 from the newest of them."""
+        if not state:
+            return np.zeros(nodes)
+        proposals = {sweep: state.columns[f"proposal_{sweep}"] for sweep in self.shares}
+        newest = proposals[max(proposals)]
+        return newest + np.tanh(sum(share * (proposals[sweep] - newest) for sweep, share in self.shares.items()))
 
 
 class _Mixer:
@@ -99,8 +122,9 @@ class _Mixer:
     def __init__(self):
         self.shares, self.kept, self._overlaps, self._cost = {0: 1.0}, [], np.zeros((0, 0)), np.inf
 
-    def is_balanced_after(self, number: int, error: float, cost: float, overlaps: Mapping[int, float]) -> bool:
-        """Take a sweep's largest error, total cost, and the overlap of its steps with those of each sweep."""
+    def is_balanced_after(self, number: int, figures: Sequence[np.ndarray]) -> bool:
+        """Take from each share of the nodes a sweep's largest error, its cost, and the overlaps of its steps."""
+        error, (cost, *overlaps) = np.max(figures, axis=0)[0], np.sum(figures, axis=0)[1:]
         if error < TOLERANCE:
             return True
         if len(self.shares) > 1 and cost > self._cost + 1e-12 * abs(self._cost):
@@ -108,7 +132,7 @@ class _Mixer:
             self.shares, self.kept, self._overlaps = {self.kept[-1]: 1.0}, [], np.zeros((0, 0))
             return False
         matrix = np.pad(self._overlaps, (0, 1))
-        matrix[-1] = matrix[:, -1] = [overlaps[sweep] for sweep in [*self.kept, number]]
+        matrix[-1] = matrix[:, -1] = overlaps
         self.kept, self._cost = [*self.kept, number][-_MIXED_PROPOSALS:], cost
         self._overlaps = matrix = matrix[-_MIXED_PROPOSALS:, -_MIXED_PROPOSALS:]
         weights = np.linalg.solve(matrix + np.diag(_MIXING_RIDGE * matrix.diagonal()), np.ones(len(self.kept)))
@@ -119,54 +143,29 @@ class _Mixer:
 def solve_in_task(terms: pa.Table, balance: Balance) -> pa.Table:
     """The ``rating`` of every node of one season whose terms fit in memory."""
     names, node, other = number_names(terms["node"], terms["other"])
-    weight, seen = terms["weight"].to_numpy(), np.bincount(node, terms["seen"])
-    nodes, mixer = {"proposal_0": np.zeros(len(names))}, _Mixer()
+    numbered = Terms(node, other, np.array([terms[name].to_numpy() for name in _VALUES]))
+    state, mixer = None, _Mixer()
     for number in range(1, _MAX_SWEEPS):
-        x = _mixed(nodes, mixer.shares, nodes[f"proposal_{max(mixer.shares)}"], np)
-        rating = np.exp(x)
-        sums = [np.bincount(node, values) for values in balance.term(weight, rating[node], rating[other], np)]
-        nodes = {name: nodes[name] for name in _history(mixer.kept)} | balance.review(x, seen, sums, number, np)
-        overlaps = {sweep: nodes[f"step_{number}"] @ nodes[f"step_{sweep}"] for sweep in [*mixer.kept, number]}
-        if mixer.is_balanced_after(number, nodes["error"].max(), nodes["cost"].sum(), overlaps):
-            return pa.table({"season": terms["season"][: len(names)], "node": names, "rating": nodes["rating"]})
+        sweep = _Sweep(balance, number, mixer.shares, mixer.kept)
+        state = sweep.after(state, sweep.sums(numbered, sweep.ratings(state, len(names))))
+        if mixer.is_balanced_after(number, [state.figures]):
+            return pa.table({"season": terms["season"][: len(names)], "node": names, "rating": state.columns["rating"]})
     raise ArithmeticError("The ratings did not converge.")
 
 
-def _mixed_by_season(nodes: DataFrame, mixers: Mapping[int, _Mixer]) -> Column:
-    sweeps = sorted({sweep for mixer in mixers.values() for sweep in mixer.shares})
-    recipes = {
-        season: {"newest": sweeps.index(max(mixer.shares)), "shares": [mixer.shares.get(one, 0.0) for one in sweeps]}
-        for season, mixer in mixers.items()
-    }
-    by_season = F.from_json(F.lit(json.dumps(recipes)), "map<string, struct<newest: int, shares: array<double>>>")
-    recipe = by_season[F.col("season").cast("string")]
-    newest = F.array(*[f"proposal_{sweep}" for sweep in sweeps])[recipe["newest"]]
-    return _mixed(nodes, {sweep: recipe["shares"][place] for place, sweep in enumerate(sweeps)}, newest, F)
-
-
-def solve_by_joins(terms: DataFrame, balance: Balance) -> DataFrame:
-    """The ``rating`` of every node, for seasons of any size. A sweep returns a dozen sums per season."""
-    hubs = HotKeys.find(terms, _NODE)
-    nodes = materialize(terms.groupBy(*_NODE).agg(F.sum("seen").alias("seen")).withColumn("proposal_0", F.lit(0.0)))
-    parts = balance.term(F.col("weight"), F.col("own_rating"), F.col("other_rating"), F)
-    mixers, solved = {season: _Mixer() for season in seasons_of(nodes)}, []
-    for number in range(1, _MAX_SWEEPS):
-        unsolved = F.col("season").isin(*mixers)
-        kept = sorted({sweep for mixer in mixers.values() for sweep in mixer.kept})
-        mixed = _mixed_by_season(nodes, mixers).alias("x")
-        current = nodes.where(unsolved).select(*_NODE, "seen", *_history(kept), mixed)
-        ratings = current.select(*_NODE, F.exp("x"))
-        rated = hubs.left_join(terms.where(unsolved), ratings.toDF(*_OTHER, "other_rating"), _OTHER, deal_by="node")
-        rated = hubs.left_join(rated, ratings.toDF(*_NODE, "own_rating"), _NODE, deal_by="other")
-        sums = rated.groupBy(*_NODE).agg(*[F.sum(part).alias(name) for name, part in zip(_SUMS, parts, strict=True)])
-        review = balance.review(F.col("x"), F.col("seen"), [F.col(name) for name in _SUMS], number, F)
-        before, nodes = nodes, materialize(current.join(sums, _NODE).withColumns(review).drop("x", "expected", "slope"))
-        discard(before)
-        overlaps = ", ".join(f"{sweep}, sum(step_{number} * step_{sweep})" for sweep in [*kept, number])
-        figures = nodes.groupBy("season").agg(F.max("error"), F.sum("cost"), F.expr(f"map({overlaps})")).collect()
-        if balanced := [season for season, *found in figures if mixers[season].is_balanced_after(number, *found)]:
-            solved.append(materialize(nodes.where(F.col("season").isin(balanced)).select("season", "node", "rating")))
-            mixers = {season: mixer for season, mixer in mixers.items() if season not in balanced}
-        if not mixers:
-            return reduce(DataFrame.unionByName, solved)
+def solve_in_blocks(terms: DataFrame, parts: int, seasons: Sequence[int], balance: Balance) -> DataFrame:
+    """The ``rating`` of every node, for ``seasons`` of any size. A sweep returns a dozen sums per block."""
+    mixers = {season: _Mixer() for season in seasons}
+    with Blocks(terms, parts, _VALUES) as blocks:
+        for number in range(1, _MAX_SWEEPS):
+            sweeps = {season: _Sweep(balance, number, mixer.shares, mixer.kept) for season, mixer in mixers.items()}
+            for season, figures in blocks.run(sweeps, lambda state: state.figures).items():
+                if mixers[season].is_balanced_after(number, figures):
+                    del mixers[season]
+            if not mixers:
+                return blocks.rows(_named_ratings, RATINGS)
     raise ArithmeticError("The ratings did not converge.")
+
+
+def _named_ratings(state: _Nodes, names: pa.Array) -> list[tuple[str, float]]:
+    return list(zip(names.to_pylist(), state.columns["rating"].tolist(), strict=True))

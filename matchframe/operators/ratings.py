@@ -1,11 +1,12 @@
 """Team ratings that account for the opponent: strengths, attack and defence, and monthly Elo.
 
-Matches are first summed per season, team and opponent. Seasons are independent, so each is rated in
-a task of its own if its sums fit one, and by repeated joins if they do not.
+Matches are first summed per season and pair of teams. Seasons are independent, so each is rated in
+a task of its own if its sums fit one, and in blocks that exchange ratings if they do not.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+import math
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.kernels import number_names
-from matchframe.operators.balance import Balance, bradley_terry, poisson, solve_by_joins, solve_in_task
+from matchframe.operators.balance import RATINGS, Balance, bradley_terry, poisson, solve_in_blocks, solve_in_task
 from matchframe.operators.columns import seasons_of
 from matchframe.operators.sides import GUEST_NAME, OPPONENT_SEASON, TEAM_SEASON, both_sides
 from matchframe.operators.skew import HotKeys
@@ -28,48 +29,74 @@ ELO_SCALE = 400.0
 _SCORE = f"CASE winner WHEN '{HOME_WIN}' THEN double(at_home) WHEN '{AWAY_WIN}' THEN double(NOT at_home) ELSE 0.5D END"
 
 
-def _rate_seasons(
-    sums: DataFrame,
-    rows: int,
-    in_task: Callable[[pa.Table], pa.Table],
-    by_joins: Callable[[DataFrame], DataFrame],
-    schema: str,
-) -> DataFrame:
-    """Rate the seasons of a stored table of ``rows`` sums, each in the way its size allows."""
-    limit = task_rows(sums.sparkSession)
-    large = seasons_of(sums.groupBy("season").count().where(f"count > {limit}")) if rows > limit else []
-    is_large = F.col("season").isin(large)
-    rated = sums.where(~is_large).groupBy("season").applyInArrow(in_task, schema)
-    return rated.unionByName(by_joins(sums.where(is_large))) if large else rated
+def _large_seasons(ties: DataFrame, rows: int, terms_per_tie: int) -> list[int]:
+    """The seasons, in a stored table of so many ``rows``, whose terms do not fit a task."""
+    limit = task_rows(ties.sparkSession) // terms_per_tie
+    return seasons_of(ties.groupBy("season").count().where(f"count > {limit}")) if rows > limit else []
+
+
+def _in_circles(ties: DataFrame, links_per_tie: int = 1) -> tuple[DataFrame, int]:
+    """Deal stored ties into even partitions that keep together teams which meet one another. Returns their number too.
+
+    Every team draws a lot, and a tie goes with its team of the higher lot. That team joins the circle of the lowest
+    lot among its opponents, so a league ends up in one circle. Hubs draw no lot, since they meet everyone.
+    """
+    parts = math.ceil(links_per_tie * ties.count() / task_rows(ties.sparkSession))
+    hubs = HotKeys.find(ties, TEAM_SEASON, OPPONENT_SEASON)
+    marked = hubs.marked(hubs.marked(ties, TEAM_SEASON, "team_is_hub"), OPPONENT_SEASON, "opponent_is_hub")
+    lots = ", ".join(f"IF({side}_is_hub, NULL, xxhash64({side}))" for side in ("team", "opponent"))
+    higher, lower = f"nvl(greatest({lots}), xxhash64(team, opponent)) AS higher", f"least({lots}) AS lower"
+    circled = marked.selectExpr(*ties.columns, higher, lower).selectExpr(
+        *ties.columns, "higher", "min(lower) OVER (PARTITION BY higher, season) AS circle"
+    )
+    ranged = circled.repartitionByRange(parts, "season", "circle", "higher", "team", "opponent")
+    return ranged.select(*ties.columns), parts
 
 
-def _solve(terms: DataFrame, rows: int, balance: Balance) -> DataFrame:
+def _solve(ties: DataFrame, rows: int, terms: Sequence[str], balance: Balance, means: DataFrame | None) -> DataFrame:
+    """Rate each season in the way its size allows.
+
+    ``terms`` are SQL for the node, other node, weight and amount seen that a tie and its season's ``means`` give.
+    """
+
+    def terms_of(some: DataFrame) -> DataFrame:
+        some = some if means is None else some.join(F.broadcast(means), "season")
+        return some.selectExpr("season", f"stack({len(terms)}, {', '.join(terms)}) AS (node, other, weight, seen)")
+
     def in_task(season: pa.Table) -> pa.Table:
         return solve_in_task(season, balance)
 
-    by_joins = partial(solve_by_joins, balance=balance)
-    return _rate_seasons(terms, rows, in_task, by_joins, "season bigint, node string, rating double")
+    large = _large_seasons(ties, rows, len(terms))
+    is_large = F.col("season").isin(large)
+    rated = terms_of(ties.where(~is_large)).groupBy("season").applyInArrow(in_task, RATINGS)
+    if not large:
+        return rated
+    dealt, parts = _in_circles(ties.where(is_large), len(terms) // 2)
+    return rated.unionByName(solve_in_blocks(terms_of(dealt), parts, large, balance))
 
 
 def _contests(matches: DataFrame) -> DataFrame:
     return both_sides(matches.where("home_team <> away_team"))
 
 
+def _ties(contests: DataFrame, keys: Sequence[str], *sums: str) -> tuple[DataFrame, int]:
+    """Store the number of matches ``played`` and other ``sums`` of each pair of teams, seen from one of the two."""
+    pairs = contests.where("team < opponent").groupBy(*map(F.expr, keys), "team", "opponent")
+    return materialize_counted(pairs.agg(F.expr("count(*) AS played"), *map(F.expr, sums)))
+
+
 def team_strengths(matches: DataFrame, prior_draws: float = 2.0) -> DataFrame:
     """Bradley-Terry strengths per season: a team beats another with chance ``s / (s + other s)``.
 
     Every team is also given ``prior_draws`` against an imaginary team of strength 1, which keeps
     unbeaten teams finite and puts unconnected leagues on one scale.
     """
-    ties, rows = materialize_counted(
-        _contests(matches)
-        .groupBy("season", "team", "opponent")
-        .agg(F.expr("count(*) AS played"), F.expr(f"sum({_SCORE}) AS score"))
-    )
-    terms = ties.selectExpr("season", "team AS node", "opponent AS other", "double(played) AS weight", "score AS seen")
-    strengths = _solve(terms, rows, Balance(bradley_terry, prior_draws)).toDF("season", "team", "strength")
-    totals = ties.groupBy("season", "team").agg(F.sum("played").alias("played"), F.sum("score").alias("score"))
-    return totals.join(strengths, ["season", "team"])
+    contests = _contests(matches)
+    ties, rows = _ties(contests, ["season"], f"sum({_SCORE}) AS score")
+    terms = ["team, opponent, double(played), score", "opponent, team, double(played), played - score"]
+    strengths = _solve(ties, rows, terms, Balance(bradley_terry, prior_draws), means=None)
+    totals = contests.groupBy("season", "team").agg(F.expr("count(*) AS played"), F.expr(f"sum({_SCORE}) AS score"))
+    return totals.join(strengths.toDF("season", "team", "strength"), ["season", "team"])
 
 
 def attack_defence_ratings(matches: DataFrame, prior_goals: float = 3.0) -> DataFrame:
@@ -77,38 +104,26 @@ def attack_defence_ratings(matches: DataFrame, prior_goals: float = 3.0) -> Data
 
     ``prior_goals`` pulls the ratings of teams with few matches towards 1. A lower defence is better.
     """
-    ties, rows = materialize_counted(
-        _contests(matches.where("home_score >= 0 AND away_score >= 0"))
-        .groupBy("season", "team", "opponent")
-        .agg(
-            F.expr("count(*) AS played"),
-            F.expr("count_if(at_home) AS hosted"),
-            F.expr("sum(goals) AS goals"),
-            F.expr("sum(goals_sf) AS goals_sf"),
-            F.expr("sum(IF(at_home, goals, 0)) AS home_goals"),
-        )
-    )
-    means = ties.groupBy("season").agg(
-        F.expr("sum(home_goals) / sum(hosted) AS home_mean"),
-        F.expr("sum(goals - home_goals) / sum(hosted) AS away_mean"),
-    )
+    contests = _contests(matches.where("home_score >= 0 AND away_score >= 0"))
+    goals = ["sum(goals) AS goals", "sum(goals_sf) AS goals_sf"]
+    ties, rows = _ties(contests, ["season"], "count_if(at_home) AS hosted", *goals)
+    hosts = contests.where("at_home").groupBy("season")
+    means = hosts.agg(F.expr("sum(goals) / count(*) AS home_mean"), F.expr("sum(goals_sf) / count(*) AS away_mean"))
+    scorers = [
+        ("'A' || team", "'D' || opponent", "hosted * home_mean + (played - hosted) * away_mean, double(goals)"),
+        ("'A' || opponent", "'D' || team", "(played - hosted) * home_mean + hosted * away_mean, double(goals_sf)"),
+    ]
     # Goals tie the scorer's attack to the other team's defence.
-    large = HotKeys.among(ties, rows, ["season"])
-    terms = large.left_join(ties, materialize(means), ["season"], deal_by="opponent").selectExpr(
-        "season",
-        "stack(2, 'A' || team, 'D' || opponent, 'D' || opponent, 'A' || team) AS (node, other)",
-        "hosted * home_mean + (played - hosted) * away_mean AS weight",
-        "double(goals) AS seen",
-    )
+    terms = [f"{node}, {other}, {amounts}" for *ends, amounts in scorers for node, other in (ends, ends[::-1])]
     ratings = (
-        _solve(terms, 2 * rows, Balance(poisson, prior_goals))
+        _solve(ties, rows, terms, Balance(poisson, prior_goals), materialize(means))
         .groupBy("season", F.expr("substr(node, 2) AS team"))
         .agg(
             F.expr("max(rating) FILTER (WHERE startswith(node, 'A')) AS attack"),
             F.expr("max(rating) FILTER (WHERE startswith(node, 'D')) AS defence"),
         )
     )
-    totals = ties.groupBy("season", "team").agg(*[F.sum(name).alias(name) for name in ("played", "goals", "goals_sf")])
+    totals = contests.groupBy("season", "team").agg(F.expr("count(*) AS played"), *map(F.expr, goals))
     return totals.join(ratings, ["season", "team"])
 
 
@@ -124,7 +139,10 @@ def elo_ratings(matches: DataFrame, shared_names: Sequence[str] = (GUEST_NAME,))
         .agg(F.expr("count(*) AS played"), F.expr(f"sum({_SCORE}) AS score"))
     )
     schema = "season bigint, team string, month date, played bigint, rating_before double, rating_after double"
-    return _rate_seasons(ties, rows, _elo_in_task, _elo_by_joins, schema)
+    large = _large_seasons(ties, rows, 1)
+    is_large = F.col("season").isin(large)
+    rated = ties.where(~is_large).groupBy("season").applyInArrow(_elo_in_task, schema)
+    return rated.unionByName(_elo_by_joins(ties.where(is_large))) if large else rated
 
 
 def _elo_change(played, score, own, other):
