@@ -1,32 +1,34 @@
 """How the current season is likely to end, by the odds on its remaining fixtures."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme
+from matchframe.operators import endings
 from matchframe.operators.networks import infer_leagues
 from matchframe.operators.sampling import SEED
 from matchframe.operators.sides import attach_to_sides, both_sides
-from matchframe.runtime import materialize, measure
+from matchframe.operators.skew import HotKeys
+from matchframe.runtime import materialize, materialize_counted, measure, task_rows
 
-_RUNS_PER_BLOCK = 1000
+_TEAM = ["league", "league_size", "league_rank"]
 
 
-def _by_run(aggregate: Callable[[Column], Column], values: str) -> Column:
-    """An aggregate of arrays, taken position by position and in part before the shuffle."""
-    return vector_to_array(aggregate(array_to_vector(F.expr(values))))
+def _in_order(rows: DataFrame, kernel: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    return rows.sortWithinPartitions("league", "league_rank").mapInArrow(kernel, schema)
 
 
 def _remaining_sides(fixtures: DataFrame, teams: DataFrame, scheme: PointScheme) -> DataFrame:
     """Both sides of each fixture within a league, with the chances of a ``home`` win and a ``draw``."""
-    paired = attach_to_sides(fixtures.where("home_team <> away_team"), teams.select("team", "league"), [])
+    paired = attach_to_sides(fixtures.where("home_team <> away_team"), teams.select("team", *_TEAM), [])
     priced, book = "h_odd > 1 AND d_odd > 1 AND a_odd > 1", "(1 / h_odd + 1 / d_odd + 1 / a_odd)"
     return both_sides(paired.where("ht_league = at_league"), ["team"]).selectExpr(
         "team",
+        *[f"IF(at_home, ht_{name}, at_{name}) AS {name}" for name in _TEAM],
         "match_id",
         f"IF({priced}, 1 / h_odd / {book}, 1D / 3) AS home",
         f"IF({priced}, 1 / d_odd / {book}, 1D / 3) AS draw",
@@ -46,32 +48,25 @@ def season_outlook(
     """
     current = F.col("season") == measure(matches, latest="max(season)")["latest"]
     teams = materialize(infer_leagues(matches.where(current)))
-    sides = materialize(_remaining_sides(fixtures.where(current), teams, scheme))
-    tasks = matches.sparkSession.sparkContext.defaultParallelism
+    sides, count = materialize_counted(_remaining_sides(fixtures.where(current), teams, scheme))
+    spark, runs = matches.sparkSession, thousand_runs * endings.RUNS_PER_BLOCK
+    tasks = max(spark.sparkContext.defaultParallelism, count // task_rows(spark) + 1)
 
-    # A team's points so far enter as one more game, which always brings just these.
-    so_far = teams.selectExpr("team", "0L", "1D", "0D", "points", "points")
-    luck = f"hash({SEED}, match_id, block, run) / 4294967296D + 0.5D"
-    gain = f"CASE WHEN {luck} < home THEN if_home WHEN {luck} < home + draw THEN {scheme.draw} ELSE if_away END"
-    totals = (
-        sides.union(so_far)
-        .selectExpr("*", f"explode(sequence(1, {thousand_runs})) AS block")
-        .repartition(tasks, "team", "block", F.expr("match_id DIV 100000"))
-        .groupBy("team", "block")
-        .agg(_by_run(Summarizer.sum, f"transform(sequence(1, {_RUNS_PER_BLOCK}), run -> double({gain}))").alias("ends"))
-    )
-    # Points and present rank make one number, from which the rank can be read back.
-    standing = "transform(ends, points -> rint(points) * league_size - league_rank)"
-    extremes = (
-        totals.join(teams.drop("points"), "team")
-        .groupBy("league", "league_size", "block")
-        .agg(_by_run(Summarizer.max, standing).alias("best"), _by_run(Summarizer.min, standing).alias("worst"))
-        .selectExpr("league", "league_size", "stack(2, true, best, false, worst) AS (is_first, standings)")
-        .selectExpr("*", "explode(standings) AS standing")
-    )
-    runs = thousand_runs * _RUNS_PER_BLOCK
-    chances = extremes.groupBy("league", F.expr("pmod(-bigint(standing) - 1, league_size) + 1 AS league_rank")).agg(
-        F.expr(f"count_if(is_first) / {runs} AS p_first"), F.expr(f"count_if(NOT is_first) / {runs} AS p_last")
+    seeds = f"transform(sequence(1, {thousand_runs}), block -> hash({SEED}, match_id, block)) AS seeds"
+    games = sides.selectExpr("*", seeds, f"{scheme.draw} AS if_draw", "binary(NULL) AS gains")
+    if (hubs := HotKeys.among(sides, count, ["team"])).table is not None:
+        # The games of a very busy team are played where they are read, and only their sums travel.
+        games = hubs.marked(games, ["team"], "busy")
+        summed = _in_order(games.where("busy"), endings.summed_gains, endings.GAINS)
+        games = games.where("NOT busy").unionByName(summed, allowMissingColumns=True)
+    # A team's points so far enter as a gain that is the same in every run.
+    games = games.unionByName(teams.select(*_TEAM, "points"), allowMissingColumns=True).drop("team", "match_id")
+    piece = F.expr(f"(league_rank - 1) DIV {min(endings.TEAMS_PER_PIECE, task_rows(spark))}")
+    pieces = games.repartition(tasks, "league", piece)
+    ended = materialize(_in_order(pieces, partial(endings.play_leagues, runs=runs), endings.ENDINGS))
+    merged = _in_order(ended.where("extremes IS NOT NULL").repartition("league"), endings.merge_pieces, endings.ENDINGS)
+    chances = merged.union(ended.where("extremes IS NULL")).selectExpr(
+        "league", "league_rank", f"firsts / {runs} AS p_first", f"lasts / {runs} AS p_last"
     )
     expected = f"sum(home * if_home + draw * {scheme.draw} + (1 - home - draw) * if_away) AS gain"
     return (
