@@ -4,6 +4,8 @@ The series consists of entries (see :func:`matchframe.operators.sides.team_date_
 kick-off with the home entry first. One sort per team replaces a rescan of the table per match.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from matchframe.functions.outcomes import TWO_FOR_A_WIN, PointScheme, days_betwe
 from matchframe.operators.ordering import OrderedGroups, as_of, streak_runs, timeline_bound
 from matchframe.operators.sides import AWAY, HOME, MEASURES, TEAM_SEASON, both_sides, team_date_totals
 from matchframe.operators.skew import HotKeys
+from matchframe.runtime import task_rows
 
 FORM_LENGTH = 3
 
@@ -119,14 +122,22 @@ def states_as_of(
     return _with_rest(found.selectExpr(*KICK_OFF, "earlier.date AS last_date", *values))
 
 
-def current_form(entries: DataFrame, n: int = FORM_LENGTH, scheme: PointScheme = TWO_FOR_A_WIN) -> DataFrame:
+def current_form(
+    entries: DataFrame, n: int = FORM_LENGTH, scheme: PointScheme = TWO_FOR_A_WIN, rows: int = 0
+) -> DataFrame:
     """Each team's totals, form and streak after its latest entry of the season.
 
-    ``entries`` may hold several partial sums of one entry, as a log of arriving batches does.
+    ``entries`` may hold several partial sums of one entry, as a log of arriving batches does. Given a
+    bound on their ``rows``, they are added up in as many tasks as that needs.
     """
     values = [f"state_{name} AS {name}" for name in (*MEASURES, *FORM)]
     state = f"struct(date AS last_date, {', '.join(values)}, streak_kind, streak)"
-    states = _with_states(team_date_totals(entries), 0, timeline_bound(entries), n, scheme)
+    longest, tasks = timeline_bound(entries), math.ceil(rows / task_rows(entries.sparkSession))
+    if tasks > 1:
+        # Few rows share an entry, so summing them where they are read would hold a whole file split in memory.
+        tasks = max(tasks, entries.sparkSession.sparkContext.defaultParallelism)
+        entries = entries.repartition(tasks, *(TEAM_SEASON if longest <= task_rows(entries.sparkSession) else KICK_OFF))
+    states = _with_states(team_date_totals(entries), 0, longest, n, scheme)
     latest = states.groupBy(*TEAM_SEASON).agg(F.expr(f"max_by({state}, ordinal) AS state"))
     return latest.select("season", "team", "state.*")
 

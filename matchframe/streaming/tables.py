@@ -98,7 +98,7 @@ class LiveForm:
         buckets = touched["buckets"]
         entries = self.entries.through(batch_id, buckets)
         own = HotKeys.find(entries, TEAM_SEASON).left_join(entries, teams, TEAM_SEASON, deal_by="date").where("plays")
-        form = current_form(own, scheme=scheme)
+        form = current_form(own, scheme=scheme, rows=entries.count())
         if batch_id:
             form = form.unionByName(self.table.read(buckets, version=batch_id - 1).join(teams, TEAM_SEASON, "anti"))
         self.table.replace(form, buckets, version=batch_id)
