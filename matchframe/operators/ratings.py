@@ -5,8 +5,9 @@ a task of its own if its sums fit one, and in blocks that exchange ratings if th
 """
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from matchframe.kernels import number_names
 from matchframe.operators.balance import RATINGS, Balance, bradley_terry, poisson, solve_in_blocks, solve_in_task
+from matchframe.operators.blocks import Blocks, Terms
 from matchframe.operators.columns import seasons_of
 from matchframe.operators.sides import GUEST_NAME, OPPONENT_SEASON, TEAM_SEASON, both_sides
 from matchframe.operators.skew import HotKeys
-from matchframe.runtime import materialize, materialize_counted, materialize_measured, task_rows
+from matchframe.runtime import materialize, materialize_counted, task_rows
 from matchframe.schemas import AWAY_WIN, HOME_WIN
 
 ELO_START = 1500.0
@@ -133,20 +135,22 @@ def elo_ratings(matches: DataFrame, shared_names: Sequence[str] = (GUEST_NAME,))
     Ratings start anew each season, and all matches of a month use the ratings from its start.
     """
     shared = F.col("home_team").isin(*shared_names) | F.col("away_team").isin(*shared_names)
-    ties, rows = materialize_counted(
-        _contests(matches.where(F.col("date").isNotNull() & ~shared))
-        .groupBy("season", F.expr("trunc(to_date(date), 'month') AS month"), "team", "opponent")
-        .agg(F.expr("count(*) AS played"), F.expr(f"sum({_SCORE}) AS score"))
-    )
-    schema = "season bigint, team string, month date, played bigint, rating_before double, rating_after double"
-    large = _large_seasons(ties, rows, 1)
+    contests = _contests(matches.where(F.col("date").isNotNull() & ~shared))
+    ties, rows = _ties(contests, ["season", "trunc(to_date(date), 'month') AS month"], f"sum({_SCORE}) AS score")
+    large = _large_seasons(ties, rows, 2)
     is_large = F.col("season").isin(large)
-    rated = ties.where(~is_large).groupBy("season").applyInArrow(_elo_in_task, schema)
-    return rated.unionByName(_elo_by_joins(ties.where(is_large))) if large else rated
+    schema = "season bigint, team string, month date, played bigint, rating_before double, rating_after double"
+    rated = _from_both_sides(ties.where(~is_large)).groupBy("season").applyInArrow(_elo_in_task, schema)
+    return rated.unionByName(_elo_in_blocks(ties.where(is_large))) if large else rated
+
+
+def _from_both_sides(ties: DataFrame) -> DataFrame:
+    sides = "stack(2, team, opponent, score, opponent, team, played - score) AS (team, opponent, score)"
+    return ties.selectExpr("season", "month", "played", sides)
 
 
-def _elo_change(played, score, own, other):
-    """The rating change from some matches against one opponent, for arrays and Columns alike."""
+def _elo_change(played: np.ndarray, score: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The rating change from some matches against one opponent."""
     return ELO_STEP * (score - played / (1 + 10 ** ((other - own) / ELO_SCALE)))
 
 
@@ -166,25 +170,48 @@ def _elo_in_task(ties: pa.Table) -> pa.Table:
     return pa.concat_tables(rated)
 
 
-def _elo_by_joins(ties: DataFrame) -> DataFrame:
+class _EloSeason(NamedTuple):
+    """Some teams' ``ratings``, and per month so far the places, matches and ratings of those that played."""
+
+    ratings: np.ndarray
+    months: dict[int, tuple[np.ndarray, ...]]
+
+
+@dataclass(frozen=True)
+class _EloMonth:
+    """The pass that rates the month which begins on ``first_day``, counted from 1970."""
+
+    first_day: int
+
+    def ratings(self, state: _EloSeason | None, nodes: int) -> np.ndarray:
+        return state.ratings if state else np.full(nodes, ELO_START)
+
+    def sums(self, terms: Terms, ratings: np.ndarray) -> np.ndarray:
+        games = np.flatnonzero(terms.values[0] == self.first_day)
+        own, (_, played, score) = terms.node[games], terms.values[:, games]
+        change = _elo_change(played, score, ratings[own], ratings[terms.other[games]])
+        return np.array([np.bincount(own, values, len(ratings)) for values in (played, change)], np.float64)
+
+    def after(self, state: _EloSeason | None, sums: np.ndarray) -> _EloSeason:
+        (played, change), before = sums, self.ratings(state, sums.shape[1])
+        active, after = np.flatnonzero(played), before + change
+        month = {self.first_day: (active, played[active].astype(np.int64), before[active], after[active])}
+        return _EloSeason(after, state.months | month if state else month)
+
+
+def _elo_rows(state: _EloSeason, teams: pa.Array) -> Iterator[tuple]:
+    for first_day, (active, *figures) in state.months.items():
+        rows = zip(teams.take(active).to_pylist(), *[column.tolist() for column in figures], strict=True)
+        yield from ((first_day, *row) for row in rows)
+
+
+def _elo_in_blocks(ties: DataFrame) -> DataFrame:
     """Rate the first month of every season together, then the second, and so on."""
-    calendar = ties.select("season", "month").distinct()
-    calendar, last = materialize_measured(
-        calendar.selectExpr("*", "row_number() OVER (PARTITION BY season ORDER BY month) AS step"), step="max(step)"
-    )
-    ties = materialize(ties.join(calendar, ["season", "month"]).hint("rebalance", "step"), partition_by=["step"])
-    ratings = materialize(ties.select("season", "team").distinct().withColumn("rating_before", F.lit(ELO_START)))
-    change = _elo_change(*map(F.col, ["played", "score", "rating_before", "other"]))
-    outcome = ["max(month) AS month", "sum(played) AS played", "rating_before + nvl(sum(change), 0) AS rating_after"]
-    # Every tie is listed from both sides, so the hot teams are also the hot opponents.
-    hubs = HotKeys.find(ties, TEAM_SEASON)
-    months = []
-    for step in range(1, last["step"] + 1):
-        rated = hubs.left_join(ties.where(f"step = {step}"), ratings, TEAM_SEASON, deal_by="opponent")
-        rated = hubs.left_join(rated, ratings.toDF("season", "opponent", "other"), OPPONENT_SEASON, deal_by="team")
-        games = rated.select(*ratings.columns, "month", "played", change.alias("change"))
-        # Idle teams come along without a month, so one table holds this month's rows and the next one's ratings.
-        everyone = games.unionByName(ratings, allowMissingColumns=True)
-        months.append(materialize(everyone.groupBy(*ratings.columns).agg(*map(F.expr, outcome))))
-        ratings = months[-1].selectExpr("season", "team", "rating_after AS rating_before")
-    return reduce(DataFrame.unionByName, months).where("month IS NOT NULL")
+    calendar = dict(ties.groupBy("season").agg(F.expr("sort_array(collect_set(unix_date(month)))")).collect())
+    dealt, parts = _in_circles(ties)
+    terms = _from_both_sides(dealt).selectExpr("*", "team AS node", "opponent AS other", "unix_date(month) AS day")
+    with Blocks(terms, parts, ["day", "played", "score"]) as blocks:
+        for step in range(max(map(len, calendar.values()))):
+            blocks.run({season: _EloMonth(months[step]) for season, months in calendar.items() if step < len(months)})
+        schema = "season bigint, month int, team string, played bigint, rating_before double, rating_after double"
+        return blocks.rows(_elo_rows, schema).withColumn("month", F.date_from_unix_date("month"))
