@@ -11,7 +11,8 @@ from matchframe.kernels import column_matrix, in_chunks
 from matchframe.operators.distributions import long_form, name_of
 from matchframe.runtime import materialize
 
-_CHUNK_ROWS = 131_072
+# A chunk is copied several times while it is summarised, so this sets the memory of a task.
+_CHUNK_ROWS = 16_384
 
 
 def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,12 @@
 """Estimates stay within their stated error, and statistics within that of their arithmetic."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from matchframe.operators.correlation import correlation_pairs
+from matchframe.operators.correlation import _pair_moments, correlation_pairs
 from matchframe.operators.distributions import PERCENTS, feature_histograms
 from matchframe.queries.analysis import approx_feature_quantiles
 from matchframe.queries.archive import approx_season_coverage
@@ -61,3 +64,16 @@ def test_correlation_pools_tasks_without_losing_digits(spark):
 def test_a_fixed_number_of_bins_puts_the_maximum_in_the_last(spark):
     counts = feature_histograms(spark.range(11).selectExpr("id", "7 AS flat"), ["id", "flat"], bins=2)
     assert tuples(counts, "feature", "bin", "row_count") == [("flat", 0, 11), ("id", 0, 5), ("id", 1, 6)]
+
+
+def test_correlations_summarise_a_long_partition_in_little_memory():
+    random = np.random.default_rng(0)
+    batch = pa.record_batch({name: random.random(10_000) for name in NUMERIC_FEATURES})
+    tracemalloc.start()
+    try:
+        rows = sum(moments["rows"][0].as_py() for moments in _pair_moments([batch] * 30))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 300_000
+    assert peak < 50e6
