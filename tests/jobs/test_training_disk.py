@@ -1,7 +1,12 @@
 """The steps of a training run do not add up on disk."""
 
+import os
+
 import pytest
 
+from matchframe.ml import forest
+from matchframe.ml.classifier import Fold
+from matchframe.ml.dataset import Dataset
 from matchframe.ml.neighbours import NearestNeighbours
 from matchframe.plans.training import Training
 from matchframe.queries.inputs import feature_table
@@ -27,3 +32,37 @@ def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name) == "7"
     assert spark.conf.get(name) == before
+
+
+@pytest.fixture
+def thirty_predictors(spark):
+    names = [f"x{number}" for number in range(30)]
+    values = [f"double(pmod(hash(id, '{name}'), 12)) AS {name}" for name in names]
+    rows = spark.range(8000).selectExpr("id AS match_id", "id % 3 AS label", *values)
+    with Dataset(rows, names, part="match_id % 2") as data:
+        yield data
+
+
+def test_a_forest_shuffles_under_two_bytes_per_value(spark, thirty_predictors, monkeypatch):
+    dealt, deal = [], forest.dealt_rows
+    monkeypatch.setattr(forest, "dealt_rows", lambda *arguments: dealt.append(deal(*arguments)) or dealt[-1])
+    forest.RandomForest(trees=2, max_depth=2).fit(thirty_predictors, thirty_predictors.columns)
+    rows, shuffled = with_shuffled_bytes(spark, lambda: dealt[0])
+    assert 0 < shuffled < 2 * 30 * len(rows)
+
+
+def test_large_folds_take_turns_and_free_their_forests(thirty_predictors, limit_tasks, monkeypatch):
+    files, left_at_start, fit = [], [], forest.RandomForest.fit
+
+    def watched_fit(*arguments):
+        left_at_start.append(list(map(os.path.exists, files)))
+        model = fit(*arguments)
+        files.append(model.arrays._path)
+        return model
+
+    folds, trees = [Fold((0,), (1,)), Fold((1,), (0,))], forest.RandomForest(trees=2, max_depth=2)
+    side_by_side = trees.fold_hits(thirty_predictors, thirty_predictors.columns, folds)
+    monkeypatch.setattr(forest.RandomForest, "fit", watched_fit)
+    limit_tasks(5000)
+    assert trees.fold_hits(thirty_predictors, thirty_predictors.columns, folds) == side_by_side
+    assert left_at_start == [[], [False]]
