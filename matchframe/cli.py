@@ -25,7 +25,7 @@ BATCH_JOBS = {
         ingest.run_cleaning,
         ["source", "output", "--rejects", "--compat", "--points", "--date-pattern", "--single-line"],
     ),
-    "features": (features.run_features, ["source", "output", "--compat", "--points", "--date-pattern"]),
+    "features": (features.run_features, ["source", "output", "--compat", "--points", "--date-pattern", "--gzip"]),
     "analyze": (analysis.run_analysis, ["source", "output", "--model"]),
     "audit": (analysis.run_audit, ["source", "findings", "--points"]),
     "fit-encoder": (encoding.run_encoder_fit, ["source", "encoder", "--columns", "--last-season"]),
@@ -62,6 +62,7 @@ _OPTIONS = {
     "--points": dict(dest="scheme", type=_point_scheme, metavar="WIN,DRAW,LOSS"),
     "--date-pattern": dict(help="how dates are written, as a Spark datetime pattern such as dd.MM.yyyy"),
     "--single-line": dict(dest="multiline", action="store_false", help="no field holds a line break"),
+    "--gzip": dict(action="store_true", help="compress the parts of the CSV that is written"),
     "--pattern": dict(help="a glob pattern for the names of the files to load"),
     "--model": dict(help="a saved model whose features are to be shown"),
     "--exclude": dict(nargs="+", metavar="PREDICTOR", help="predictors to train without"),
