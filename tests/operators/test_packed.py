@@ -10,7 +10,7 @@ from matchframe.operators.skew import join_on, join_sized
 from matchframe.plans.features import run_features
 from matchframe.sources.csv_files import write_csv
 from tests.support.compare import assert_same_rows
-from tests.support.plans import plan_of
+from tests.support.plans import plan_of, record_plans
 from tests.support.rows import frame, match
 from tests.support.traffic import with_shuffled_bytes
 
@@ -70,3 +70,13 @@ def test_compressed_files_hold_the_same_features_and_can_be_replaced(spark, tmp_
     compressed = run_features(spark, source, str(output), gzip=True).toArrow()
     assert list(output.glob("part-*.csv.gz")) and not list(output.glob("part-*.csv"))
     assert_same_rows(run_features(spark, source, str(output)), compressed)
+
+
+def test_older_features_of_a_large_archive_look_up_contained_names_in_parcels(spark, limit_tasks, monkeypatch):
+    matches = frame(spark, awkward_matches()).coalesce(2)
+    expected = build_features(matches, compat=True).toArrow()
+    limit_tasks(200)
+    plans = record_plans(monkeypatch, spark)
+    assert_same_rows(build_features(matches, compat=True), expected)
+    # One stored table each for the kick-offs and for the meetings that mention a team.
+    assert sum("MapInArrow" in plan for plan in plans) == 2
