@@ -5,9 +5,11 @@ from datetime import datetime
 import pytest
 
 from matchframe.operators import packed
+from matchframe.operators.corrections import changed_rows
 from matchframe.operators.features import build_features
 from matchframe.operators.skew import join_on, join_sized
-from matchframe.plans.features import run_features
+from matchframe.plans.features import refresh_features, run_features, store_features
+from matchframe.runtime import materialize
 from matchframe.sources.csv_files import write_csv
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_of, record_plans
@@ -80,3 +82,17 @@ def test_older_features_of_a_large_archive_look_up_contained_names_in_parcels(sp
     assert_same_rows(build_features(matches, compat=True), expected)
     # One stored table each for the kick-offs and for the meetings that mention a team.
     assert sum("MapInArrow" in plan for plan in plans) == 2
+
+
+def test_a_large_feature_table_is_refreshed_without_shuffling_it_by_season(spark, limit_tasks, monkeypatch, tmp_path):
+    played = awkward_matches()[:400]
+    revised = [played[2] | {"home_score": 9}, played[3] | {"season": 2020}, played[4] | {"match_id": 999}]
+    before, after = (frame(spark, rows).coalesce(2) for rows in (played, played[5:] + revised))
+    expected = materialize(build_features(after))
+    limit_tasks(200)
+    plans = record_plans(monkeypatch, spark)
+    table = store_features(before, str(tmp_path))
+    changes = refresh_features(table, after, frame(spark, played[:5] + revised))
+    assert "REBALANCE" not in "".join(plans)
+    assert_same_rows(changes, changed_rows(table.read(version=0), expected))
+    assert_same_rows(table.read(), expected)
