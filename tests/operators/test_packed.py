@@ -1,15 +1,17 @@
 """Large archives get the same features from smaller shuffles."""
 
+import re
 from datetime import datetime
 
 import pytest
 
 from matchframe.operators import packed
 from matchframe.operators.corrections import changed_rows
-from matchframe.operators.features import build_features
+from matchframe.operators.features import build_features, fixture_features
 from matchframe.operators.skew import join_on, join_sized
 from matchframe.plans.features import refresh_features, run_features, store_features
 from matchframe.runtime import materialize
+from matchframe.schemas import FIXTURES
 from matchframe.sources.csv_files import write_csv
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_of, record_plans
@@ -96,3 +98,13 @@ def test_a_large_feature_table_is_refreshed_without_shuffling_it_by_season(spark
     assert "REBALANCE" not in "".join(plans)
     assert_same_rows(changes, changed_rows(table.read(version=0), expected))
     assert_same_rows(table.read(), expected)
+
+
+def test_fixtures_get_the_same_features_from_a_large_history_that_is_shuffled_by_pair(spark, limit_tasks):
+    matches = frame(spark, awkward_matches()).coalesce(2)
+    fixtures = matches.where("match_id % 9 = 1").select(*FIXTURES.names)
+    expected = fixture_features(fixtures, matches).toArrow()
+    limit_tasks(400)
+    found = fixture_features(fixtures, matches)
+    assert re.search(r"hashpartitioning\(team_a#\d+, team_b#\d+, \d+\), REPARTITION_BY_NUM", plan_of(found))
+    assert_same_rows(found, expected)
