@@ -12,10 +12,11 @@ from matchframe.operators.backtest import bet_payouts
 from matchframe.plans.features import run_features
 from matchframe.plans.ingest import run_cleaning
 from matchframe.plans.training import Training
-from matchframe.runtime import run_together
-from matchframe.schemas import MATCH_FEATURES
+from matchframe.runtime import materialize, run_together
+from matchframe.schemas import MATCH_FEATURES, NUMERIC_FEATURES
+from matchframe.sources.csv_files import read_written_csv
 from matchframe.sources.files import Location
-from matchframe.sources.tables import read_table, write_table
+from matchframe.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +52,12 @@ def run_all_stages(
 
 
 def _train(spark: SparkSession, source: str, predictions: str, model: str) -> None:
-    features = read_table(spark, source, MATCH_FEATURES, reused=True)
-    with Training.on(features) as training:
-        picks = training.tuning.model.transform(training.test_rows).select("match_id", "label", "prediction")
+    used = ("match_id", "winner", *NUMERIC_FEATURES, "ls_winner")
+    features = materialize(read_written_csv(spark, source, MATCH_FEATURES).select(*used))
+    with Training.on(features, linear_only=True) as training:
+        scored = training.tuning.model.transform(training.test_rows)
+        # The pick comes out of a one-row generator, so that settling it does not repeat the scoring in a filter.
+        picks = scored.selectExpr("match_id", "label", "stack(1, prediction) AS prediction")
         settled = bet_payouts(picks.join(features, "match_id"))
         shown = settled.select("match_id", *SHOWN_FEATURES, "label", "prediction", "payout")
         run_together(

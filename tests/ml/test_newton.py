@@ -30,3 +30,18 @@ def test_a_large_table_reaches_the_same_fit_in_fewer_passes(spark, limit_tasks,
         found = linear.LogisticRegression().fit(data, data.columns)
     assert len(passes) - from_zero <= from_zero - 2
     np.testing.assert_allclose(found.coefficients, expected.coefficients, atol=1e-6)
+
+
+def test_models_of_nested_predictors_share_their_products(monkeypatch):
+    random, calls, second_moments = np.random.default_rng(0), [], newton._second_moments
+    block = Block(np.zeros(200), random.integers(0, 3, 200), random.random((4, 200)))
+    nested = [(3, 1), (0, 1, 2, 3), (0, 2, 3), (2,)]
+    views = [newton.View(None, own, tuple(at / 9 for at in own), tuple(at + 1.0 for at in own)) for own in nested]
+    points = [(linear._LOG_LOSS, random.random(3), random.normal(size=(2, len(own) + 1))) for own in nested]
+    alone = [next(newton._derivatives(block, [view], [point]))[1] for view, point in zip(views, points, strict=True)]
+    monkeypatch.setattr(newton, "_second_moments", lambda *rows: calls.append(1) or second_moments(*rows))
+    together = dict(newton._derivatives(block, views, points))
+    assert len(calls) == 1
+    for number, sums in enumerate(alone):
+        np.testing.assert_allclose(together[number], sums, rtol=1e-10)
+    np.testing.assert_allclose(dict(newton._derivatives(block, views, points, known={0}))[0], alone[0][:7], rtol=1e-10)

@@ -8,7 +8,7 @@ import pytest
 from matchframe.operators import packed
 from matchframe.operators.corrections import changed_rows
 from matchframe.operators.features import build_features, fixture_features
-from matchframe.operators.skew import join_on, join_sized
+from matchframe.operators.skew import HotKeys, join_on, join_sized
 from matchframe.plans.features import refresh_features, run_features, store_features
 from matchframe.runtime import materialize
 from matchframe.schemas import FIXTURES
@@ -108,3 +108,14 @@ def test_fixtures_get_the_same_features_from_a_large_history_that_is_shuffled_by
     found = fixture_features(fixtures, matches)
     assert re.search(r"hashpartitioning\(team_a#\d+, team_b#\d+, \d+\), REPARTITION_BY_NUM", plan_of(found))
     assert_same_rows(found, expected)
+
+
+def test_a_large_archive_and_its_states_are_packed_once_for_both_sides(spark, limit_tasks, monkeypatch):
+    limit_tasks(200)
+    monkeypatch.setattr(HotKeys, "find", lambda *_: HotKeys())
+    matches = frame(spark, awkward_matches()).coalesce(2)
+    features = build_features(matches)
+    # Three steps attach the last meetings. Then two pack, and one joins each side.
+    assert len(re.findall(r"\(\d+\) MapInArrow", plan_of(features))) == 7
+    limit_tasks(500)
+    assert_same_rows(features, build_features(matches))
